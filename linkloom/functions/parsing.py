@@ -3,6 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard JSON only, and without the parser's default limit of 20 million characters to a string.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def quote(text: str) -> str:
     """``text`` as a Spark SQL string literal."""

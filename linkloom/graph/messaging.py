@@ -31,10 +31,16 @@ class Graph:
     results before it ends.
     """
 
-    def __init__(self, edges: DataFrame, message_cost: int = 1):
-        """``message_cost`` is how many times the work of a single number one message takes."""
-        self.edges, counted = measure(edges, size="count(*)")
-        self.size: int = counted["size"]
+    def __init__(self, edges: DataFrame, message_cost: int = 1, is_stored: bool = False):
+        """``message_cost`` is how many times the work of a single number one message takes.
+
+        ``is_stored`` says that the edges are a table already and need not be written again.
+        """
+        if is_stored:
+            self.edges, self.size = edges, edges.count()
+        else:
+            self.edges, counted = measure(edges, size="count(*)")
+            self.size = counted["size"]
         work = self.size * message_cost
         cores = edges.sparkSession.sparkContext.defaultParallelism
         self.partitions: int = max(

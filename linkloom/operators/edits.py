@@ -60,10 +60,19 @@ def views_after(edits: DataFrame, hourly: DataFrame) -> DataFrame:
     ``hourly`` has one row per ``title`` and ``hour_start``. An edit is matched to the hours of its
     own date and the next, so it meets at most 48 rows however busy its title is.
     """
-    date = utc_date("edited_at")
-    dated_edits = edits.withColumn("date", F.explode(F.array(date, F.date_add(date, 1))))
     dated_hours = hourly.withColumn("date", utc_date("hour_start"))
     delay = "unix_micros(hour_start) - unix_micros(edited_at)"
     counted = f"if({delay} >= 0 AND {delay} < {_MICROS_PER_DAY}, view_count, 0)"
-    matched = lookup(dated_edits, dated_hours, ["title", "date"], "left")
+    matched = lookup(_on_both_dates(edits), dated_hours, ["title", "date"], "left")
     return matched.groupBy(*edits.columns).agg(F.expr(f"sum({counted}) AS views_after"))
+
+
+def edits_before(edits: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The edits whose :func:`views_after` may depend on these hours, some of them twice."""
+    dates = hourly.select("title", utc_date("hour_start").alias("date")).distinct()
+    return lookup(_on_both_dates(edits), dates, ["title", "date"], "left_semi").drop("date")
+
+
+def _on_both_dates(edits: DataFrame) -> DataFrame:
+    date = utc_date("edited_at")
+    return edits.withColumn("date", F.explode(F.array(date, F.date_add(date, 1))))

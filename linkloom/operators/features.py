@@ -1,32 +1,46 @@
-"""One feature record per article: its text, its views and its edits."""
+"""One feature record per article: its text, its views and its edits.
+
+Counts are summed over the spellings of a title, and the highest page id wins a shared title.
+"""
 
 from pyspark.sql import DataFrame
 
-from linkloom.operators.links import articles, title_owners
+from linkloom.operators.links import articles, normalize_titles, title_owners
 from linkloom.operators.markup import article_texts
+from linkloom.operators.ordering import top_per_group
 from linkloom.operators.traffic import sum_per_title
 
 
 def page_features(
-    texts: DataFrame, owners: DataFrame, views: DataFrame, edits: DataFrame, fill: int | None = 0
+    texts: DataFrame, views: DataFrame, edits: DataFrame, fill: int | None = 0
 ) -> DataFrame:
-    """The texts of the title ``owners``, with ``pageview`` and ``editcount``.
+    """Plain ``texts``, which may repeat a page, reduced to one per title and given their counts.
 
-    Counts are summed over the spellings of a title. A missing count becomes ``fill``; ``None``
-    leaves it null, for strict publishing to refuse. Counts meet their owners before the text is
-    joined in, so the text is shuffled once at most, and by the page id that later joins use.
+    A missing ``pageview`` or ``editcount`` becomes ``fill``; ``None`` leaves it null, for strict
+    publishing to refuse. The texts are read once and shuffled once.
     """
-    counts = (
-        owners.join(sum_per_title(views, "pageview", "pageview"), "title", "left")
-        .join(sum_per_title(edits, "editcount", "editcount"), "title", "left")
-        .drop("title")
+    titled = normalize_titles(texts.selectExpr("*", "title AS stored_title"))
+    owned = top_per_group(titled, "title", 1, "page_id", "stored_title, description")
+    return _with_counts(owned, views, edits, fill).selectExpr(
+        "page_id", "stored_title AS title", "description", "pageview", "editcount"
     )
-    return texts.join(counts if fill is None else counts.fillna(fill), "page_id")
 
 
 def article_features(
     pages: DataFrame, redirects: DataFrame, views: DataFrame, edits: DataFrame
 ) -> DataFrame:
-    """The features of every article with a text; the highest page id wins a shared title."""
+    """The features of every article with a text, straight from the page table.
+
+    Counts meet the titles before the text is joined in, so the text is shuffled once at most, and
+    by the page id that a later join with the ranks uses too.
+    """
     owners = title_owners(articles(pages.where("wikitext IS NOT NULL"), redirects))
-    return page_features(article_texts(pages), owners, views, edits)
+    return article_texts(pages).join(_with_counts(owners, views, edits, 0).drop("title"), "page_id")
+
+
+def _with_counts(
+    titles: DataFrame, views: DataFrame, edits: DataFrame, fill: int | None
+) -> DataFrame:
+    viewed = titles.join(sum_per_title(views, "pageview", "pageview"), "title", "left")
+    counted = viewed.join(sum_per_title(edits, "editcount", "editcount"), "title", "left")
+    return counted if fill is None else counted.fillna(fill, ["pageview", "editcount"])

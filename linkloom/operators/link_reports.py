@@ -9,7 +9,7 @@ from linkloom.operators.links import (
     drop_redirect_sources,
     normalize_titles,
     redirect_ids,
-    split_malformed,
+    row_status,
     title_owners,
     titled_pages,
 )
@@ -19,7 +19,10 @@ def malformed_rows(pages: DataFrame, links: DataFrame, redirects: DataFrame) ->
     """The rows of all three tables that lack an id or a title, led by their ``source_table``."""
 
     def of(table: str, rows: DataFrame, id_column: str) -> DataFrame:
-        return split_malformed(rows, id_column)[1].selectExpr(f"'{table}' AS source_table", "*")
+        malformed = rows.withColumn("reason", row_status(id_column)).where("reason <> 'ok'")
+        return malformed.selectExpr(
+            f"'{table}' AS source_table", f"{id_column} AS page_id", "title", "ns", "reason"
+        )
 
     return (
         of("wiki_pages", pages, "page_id")

@@ -4,7 +4,7 @@ Titles are compared with underscores as spaces and otherwise exactly. Redirects
 not followed here; :mod:`linkloom.operators.redirects` follows them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
@@ -21,16 +21,10 @@ def normalize_titles(rows: DataFrame) -> DataFrame:
     return rows.withColumn("title", normal_title())
 
 
-def split_malformed(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows with an id and a title, and ``page_id``, ``title``, ``ns``, ``reason`` of others."""
-    well_formed = f"{id_column} IS NOT NULL AND title IS NOT NULL AND title <> ''"
-    malformed = rows.where(f"NOT ({well_formed})").selectExpr(
-        f"{id_column} AS page_id",
-        "title",
-        "ns",
-        f"if({id_column} IS NULL, 'missing_id', 'missing_title') AS reason",
-    )
-    return rows.where(well_formed), malformed
+def row_status(id_column: str) -> Column:
+    """``missing_id``, ``missing_title`` (null or empty) or ``ok``, for a page, link or redirect."""
+    return F.expr(f"""CASE WHEN {id_column} IS NULL THEN 'missing_id'
+                           WHEN title IS NULL OR title = '' THEN 'missing_title' ELSE 'ok' END""")
 
 
 def main_links(links: DataFrame) -> DataFrame:

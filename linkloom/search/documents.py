@@ -17,23 +17,29 @@ def sanitize(features: DataFrame) -> DataFrame:
     )
 
 
-def search_documents(features: DataFrame, scores: DataFrame, strict: bool = False) -> DataFrame:
-    """One document per page with a title and a description; a missing score or count is 0.
+def judge_pages(features: DataFrame, scores: DataFrame, strict: bool = False) -> DataFrame:
+    """Every page on either side with the columns of its document, or the ``reason`` it gets none.
 
-    In ``strict`` mode a page with a missing count gets no document.
+    A document needs a title and a description, and in ``strict`` mode both counts. A score or a
+    count that it lacks is 0.
     """
-    usable = sanitize(features.where(f"{_reject_reason(strict)} IS NULL"))
-    signals = ("score", "descriptionsize", "pageview", "editcount")
-    return usable.join(scores.select("page_id", "score"), "page_id", "left").selectExpr(
-        "page_id", "title", "description", *[f"double(nvl({s}, 0)) AS {s}" for s in signals]
+    pages = sanitize(features).join(scores.select("page_id", "score"), "page_id", "full")
+    return pages.selectExpr("*", f"{_reject_reason(strict)} AS reason").selectExpr(
+        *_document_columns("if(reason IS NULL, nvl(score, 0), score)"), "reason"
     )
 
 
+def search_documents(features: DataFrame, scores: DataFrame, strict: bool = False) -> DataFrame:
+    """The documents of :func:`judge_pages`, without the cost of finding the other pages."""
+    usable = sanitize(features.where(f"{_reject_reason(strict)} IS NULL"))
+    scored = usable.join(scores.select("page_id", "score"), "page_id", "left")
+    return scored.selectExpr(*_document_columns("nvl(score, 0)"))
+
+
 def search_rejects(features: DataFrame, scores: DataFrame, strict: bool = False) -> DataFrame:
     """``page_id``, ``score`` and ``reason`` of each page on either side that gets no document."""
-    verdicts = features.selectExpr("page_id", f"nvl({_reject_reason(strict)}, 'ok') AS reason")
-    pages = scores.select("page_id", "score").join(verdicts, "page_id", "full")
-    return pages.fillna({"reason": "missing_description"}).where("reason <> 'ok'")
+    refused = judge_pages(features, scores, strict).where("reason IS NOT NULL")
+    return refused.select("page_id", "score", "reason")
 
 
 def index_changes(old: DataFrame, new: DataFrame, score_tolerance: float = 1e-6) -> DataFrame:
@@ -55,6 +61,11 @@ def index_changes(old: DataFrame, new: DataFrame, score_tolerance: float = 1e-6)
     return both.select(*new.columns, action).where("action IS NOT NULL")
 
 
+def _document_columns(score: str) -> list[str]:
+    sizes = [f"double(nvl({n}, 0)) AS {n}" for n in ("descriptionsize", "pageview", "editcount")]
+    return ["page_id", "title", "description", f"{score} AS score", *sizes]
+
+
 def _reject_reason(strict: bool) -> str:
     return f"""
         CASE WHEN title IS NULL OR description IS NULL THEN 'missing_description'

@@ -1,9 +1,12 @@
-"""Spark session set-up, and settings that hold for one block of work."""
+"""Starting a Spark session, and running work in it under other settings or side by side."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import SparkConf, SparkContext
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -22,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting in use: the session's own value, then those of the open blocks.
+_layers: dict[tuple[SparkSession, str], list[str | None]] = {}
+_layers_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "linkloom", overrides: Mapping[str, str] | None = None
@@ -38,15 +45,36 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the session for one block and put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Apply SQL settings to the session for one block and put the earlier ones back.
+
+    Blocks in different threads may overlap: the session's own value returns when the last ends.
+    """
+    with _layers_lock:
         for key, value in values.items():
+            _layers.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _layers_lock:
+            for key, value in values.items():
+                original, *applied = _layers.pop((spark, key))
+                applied.remove(value)
+                if applied:
+                    _layers[spark, key] = [original, *applied]
+                    spark.conf.set(key, applied[-1])
+                elif original is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, original)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    All of them run to their end before the first failure is raised.
+    """
+    first, *others = actions
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in started)]

@@ -4,27 +4,28 @@ The page id is the document id, so loading the same files twice duplicates nothi
 and its document are one row, so they always land in the same file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linkloom.functions.parsing import quote
+from linkloom.functions.parsing import STRICT_JSON, quote
 from linkloom.sources import schemas
 
 
-def format_index_actions(documents: DataFrame, index: str) -> DataFrame:
-    """Lines that insert or overwrite each document."""
+def index_lines(index: str) -> str:
+    """SQL for the two lines that insert or overwrite a document."""
     document = f"to_json(struct({', '.join(schemas.fields(schemas.DOCUMENTS))}))"
-    return documents.selectExpr(f"concat({_action('index', index)}, '\n', {document}) AS value")
+    return f"concat({_action('index', index)}, '\n', {document})"
 
 
-def format_delete_actions(pages: DataFrame, index: str) -> DataFrame:
-    """Lines that delete the document of each ``page_id``."""
-    return pages.selectExpr(f"{_action('delete', index)} AS value")
+def delete_line(index: str) -> str:
+    """SQL for the line that deletes the document of ``page_id``."""
+    return _action("delete", index)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents that bulk files hold."""
-    lines = spark.read.text(path).where("""startswith(value, '{"page_id":')""")
-    return lines.selectExpr(f"inline(array(from_json(value, '{schemas.DOCUMENTS}')))")
+def parse_documents(lines: DataFrame) -> DataFrame:
+    """The documents among the lines of bulk files."""
+    document = F.from_json("value", schemas.DOCUMENTS, STRICT_JSON)
+    return lines.where("""startswith(value, '{"page_id":')""").select(F.inline(F.array(document)))
 
 
 def _action(verb: str, index: str) -> str:

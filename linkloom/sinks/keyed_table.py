@@ -7,7 +7,7 @@ A marker also carries the caller's batch id, which makes submitting a batch twic
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote_plus
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom import folders
 from linkloom.operators.joins import lookup
+from linkloom.session import together
 from linkloom.sources import schemas
 
 
@@ -53,10 +54,6 @@ class KeyedTable:
         markers = folders.child_names(spark, f"{path}/commits")
         self._commits = [_Commit(*name.split(".", 3)) for name in markers if name[0].isdigit()]
 
-    def exists(self) -> bool:
-        """Whether anything has been committed yet."""
-        return bool(self._commits)
-
     def has_batch(self, batch_id: str) -> bool:
         """Whether an upsert with this id has been committed."""
         batch = quote_plus(batch_id)
@@ -76,16 +73,35 @@ class KeyedTable:
             rows = lookup(rows, newest, self._key, "left_anti").union(changes)
         return rows.where("NOT is_removal").drop("is_removal", "commit_number")
 
-    def upsert(self, rows: DataFrame, batch_id: str, remove_if: str = "false") -> None:
+    def read_batch(self, batch_id: str) -> DataFrame:
+        """The rows that a committed upsert wrote."""
+        commit = next(commit for commit in self._commits if commit.batch == quote_plus(batch_id))
+        return self._load(commit).where("NOT is_removal").drop("is_removal", "commit_number")
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: str,
+        remove_if: str = "false",
+        rejected: DataFrame | None = None,
+    ) -> None:
         """Replace the rows of every key in ``rows``, unless this batch is already in the table.
 
-        A row that meets the SQL condition ``remove_if`` only removes its key.
+        A row that meets the SQL condition ``remove_if`` only removes its key. The batch's
+        ``rejected`` input is stored with the same commit.
         """
         if self.has_batch(batch_id):
             return
-        self._commit(rows, "changes" if self._commits else "full", batch_id, remove_if)
+        self._commit(rows, "changes" if self._commits else "full", batch_id, remove_if, rejected)
         if len(self._current_commits()) > self._compact_after:
-            self._commit(self.read(), "full", batch_id, "false")
+            self._commit(self.read(), "full", batch_id, "false", None)
+
+    def rejected(self) -> DataFrame:
+        """The input that all committed batches set aside; at least one must have given some."""
+        committed = {commit.folder for commit in self._commits}
+        names = folders.child_names(self._spark, f"{self._path}/rejected")
+        paths = [f"{self._path}/rejected/{name}" for name in names if name in committed]
+        return self._spark.read.parquet(*paths)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no new reader needs, for a retention job to remove."""
@@ -102,10 +118,17 @@ class KeyedTable:
         rows = reader.parquet(f"{self._path}/data/{commit.folder}")
         return rows.selectExpr("*", f"{int(commit.number)} AS commit_number")
 
-    def _commit(self, rows: DataFrame, kind: str, batch_id: str, remove_if: str) -> None:
+    def _commit(
+        self, rows: DataFrame, kind: str, batch_id: str, remove_if: str, rejected: DataFrame | None
+    ) -> None:
         commit = _Commit(f"{len(self._commits):09d}", kind, uuid.uuid4().hex, quote_plus(batch_id))
         typed = [f"cast({name} AS {type_}) AS {name}" for name, type_ in self._types.items()]
         stored = rows.selectExpr(*typed, f"({remove_if}) IS TRUE AS is_removal")
-        stored.write.parquet(f"{self._path}/data/{commit.folder}")
+        writes = [
+            partial(frame.write.parquet, f"{self._path}/{area}/{commit.folder}")
+            for area, frame in (("data", stored), ("rejected", rejected))
+            if frame is not None
+        ]
+        together(self._spark, *writes)
         folders.create_marker(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
         self._commits.append(commit)

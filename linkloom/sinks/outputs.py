@@ -1,55 +1,114 @@
 """Writing output folders safely.
 
-No job deletes a folder that it was given. What a job replaces is moved to ``_previous`` beside
-it, where Spark's readers do not look and where it stays until someone decides it can go.
+A write fails if its folder exists, unless it is asked to replace it. No job deletes a folder that
+it was given: what it replaces is moved to ``_previous`` beside it, where Spark's readers do not
+look and where it stays until someone decides it can go. Input that a job could not use is kept
+in ``OUTPUT.rejected``, as a table beside a table and as JSON lines beside text files.
 """
 
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom import folders
-from linkloom.sources.tsv import format_tsv
+from linkloom.session import settings, together
+from linkloom.sources import schemas
+from linkloom.sources.tsv import parse_tsv, tsv_line
 
 # Restarts depend on the _SUCCESS marker, so it is asked for even where a cluster turns it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the column ``value`` as text files into a new folder."""
-    lines.write.options(**_MARK_SUCCESS).text(path)
+def write_table(
+    rows: DataFrame, path: str, *, replace: bool = False, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Write a Parquet table and return it as stored."""
+    _write_with_rejected(rows, rejected, "parquet", path, replace)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_tsv(rows: DataFrame, path: str) -> None:
-    """Write tab-separated files into a new folder."""
-    write_lines(format_tsv(rows), path)
+def write_lines(
+    rows: DataFrame,
+    line: str,
+    path: str,
+    *,
+    replace: bool = False,
+    rejected: DataFrame | None = None,
+) -> DataFrame:
+    """Write the SQL expression ``line`` of every row as text files and return the stored lines."""
+    _write_with_rejected(rows.selectExpr(f"{line} AS value"), rejected, "text", path, replace)
+    return rows.sparkSession.read.text(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table into a new folder and return it as stored."""
-    rows.write.options(**_MARK_SUCCESS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_tsv(
+    rows: DataFrame, path: str, *, replace: bool = False, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Write tab-separated files and return the rows that they hold."""
+    schema = schemas.of(rows)
+    lines = write_lines(rows, tsv_line(schema), path, replace=replace, rejected=rejected)
+    return parse_tsv(lines, schema)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one and return it as stored."""
-    with replacing(rows.sparkSession, path) as pending:
-        rows.write.options(**_MARK_SUCCESS).parquet(pending)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_parsed_table(parsed: DataFrame, path: str) -> DataFrame:
+    """Write the ok rows of a parser as a new table, quarantine the others, and return both."""
+    if "record" in parsed.columns:
+        parsed = parsed.withColumn("record", F.expr("if(status = 'ok', NULL, record)"))
+    _write_by_status(parsed, path, "parquet")
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path, rejected_path(path))
+
+
+def write_parsed_lines(parsed: DataFrame, line: str, path: str) -> DataFrame:
+    """Write and return ``line`` for the ok rows of a parser, and quarantine the others."""
+    _write_by_status(parsed.selectExpr("status", line_or_reject(line)), path, "text")
+    return parsed.sparkSession.read.text(path)
+
+
+def line_or_reject(line: str) -> str:
+    """SQL for the ``value`` of a parsed row: ``line`` if it is ok, else its quarantine line."""
+    return f"if(status = 'ok', {line}, to_json(struct(status AS reason, record))) AS value"
+
+
+def write_routed(rows: DataFrame, route: str, paths: Mapping[str, str], file_format: str) -> None:
+    """Write each row to the one of ``paths`` that its expression ``route`` names.
+
+    This takes one pass and no cache, so a dump is parsed once however many outputs it feeds. The
+    outputs appear in the order of ``paths``, each complete, in place of earlier ones.
+    """
+    spark = rows.sparkSession
+    for path in paths.values():
+        _require_replaceable(spark, path)
+    pending = _hidden_sibling(next(iter(paths.values())), "_pending")
+    content = "value" if file_format == "text" else "*"
+    routed = rows.selectExpr(content, f"string({route}) AS route")
+    # With a writer open for every route, tasks need not sort their rows by it.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(paths) + 1)}):
+        routed.write.partitionBy("route").save(pending, file_format)
+    for name, path in paths.items():
+        folders.create_marker(spark, f"{pending}/route={name}/_SUCCESS")
+        _put_in_place(spark, f"{pending}/route={name}", path)
+    system, leftover = folders.locate(spark, pending)
+    system.delete(leftover, True)
+
+
+def quarantine(rows: DataFrame, output: str, file_format: str) -> None:
+    """Keep unusable input beside an output in ``text`` or ``parquet`` format."""
+    stored = rows.selectExpr("to_json(struct(*))") if file_format == "text" else rows
+    _write(stored, file_format, rejected_path(output))
 
 
 def beside(output: str, suffix: str) -> str:
-    """The path of a side output, such as ``titles.rejected`` for ``titles``."""
+    """The path of a side output, such as ``edges.counts`` for ``edges``."""
     return f"{output.rstrip('/')}.{suffix}"
 
 
-def quarantine(rows: DataFrame, output: str) -> DataFrame:
-    """Keep the rows that a job could not use as the Parquet table ``OUTPUT.rejected``."""
-    return replace_table(rows, beside(output, "rejected"))
+def rejected_path(output: str) -> str:
+    """Where the job that writes ``output`` keeps the input that it could not use."""
+    return beside(output, "rejected")
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
@@ -64,19 +123,45 @@ def set_aside(spark: SparkSession, path: str) -> None:
         folders.move(spark, path, _hidden_sibling(path, "_previous"))
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a folder to write to, and put it in the place of ``path`` once the block succeeds.
+def _write_by_status(rows: DataFrame, path: str, file_format: str) -> None:
+    require_absent(rows.sparkSession, path)
+    routes = {"rejected": rejected_path(path), "kept": path}
+    write_routed(rows, "if(status = 'ok', 'kept', 'rejected')", routes, file_format)
 
-    Until then readers see the earlier output. A folder that holds anything other than a
-    finished output is not replaced, since the path is then most likely a mistake.
-    """
-    if not folders.is_complete(spark, path) and folders.child_names(spark, path):
-        raise FileExistsError(f"not replacing {path}: it is not the output of a finished job")
+
+def _write_with_rejected(
+    rows: DataFrame, rejected: DataFrame | None, file_format: str, path: str, replace: bool
+) -> None:
+    spark = rows.sparkSession
+    if not replace:
+        require_absent(spark, path)
+    writes = [partial(_write, rows, file_format, path)]
+    if rejected is not None:
+        writes.append(partial(quarantine, rejected, path, file_format))
+    together(spark, *writes)
+
+
+def _write(rows: DataFrame, file_format: str, path: str) -> None:
+    """Write to ``path``. Readers see an earlier output there until the new one is complete."""
+    spark = rows.sparkSession
+    if not folders.exists(spark, path):
+        rows.write.save(path, file_format, **_MARK_SUCCESS)
+        return
+    _require_replaceable(spark, path)
     pending = _hidden_sibling(path, "_pending")
-    yield pending
+    rows.write.save(pending, file_format, **_MARK_SUCCESS)
+    _put_in_place(spark, pending, path)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder with anything in it that Spark did not write: the path is a mistake."""
+    if not all(name.startswith(("part-", "_", ".")) for name in folders.child_names(spark, path)):
+        raise FileExistsError(f"not replacing {path}: it is not the output of a job")
+
+
+def _put_in_place(spark: SparkSession, written: str, path: str) -> None:
     set_aside(spark, path)
-    folders.move(spark, pending, path)
+    folders.move(spark, written, path)
 
 
 def _hidden_sibling(path: str, area: str) -> str:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from linkloom.functions.parsing import cast_matching, whole_number
 
 
-def parse_links(lines: DataFrame, default_ns: int | None = None) -> DataFrame:
+def parse_links(lines: DataFrame, with_ns: bool = True) -> DataFrame:
     """Lines of ``from_id``, ``title`` and ``ns``, tab-separated.
 
-    ``default_ns`` stands in for a missing third field, as in files that an earlier job has
-    already reduced to one namespace.
+    Files that an earlier job has reduced to the main namespace come without that field.
     """
-    ns = "get(fields, 2)" if default_ns is None else f"nvl(get(fields, 2), '{default_ns}')"
+    ns = "get(fields, 2)" if with_ns else "'0'"
     return _parse(
         lines,
         "\t",
@@ -26,6 +25,16 @@ def parse_links(lines: DataFrame, default_ns: int | None = None) -> DataFrame:
     )
 
 
+def parse_titles(lines: DataFrame) -> DataFrame:
+    """Lines of ``page_id`` and ``title``, tab-separated."""
+    return _parse(
+        lines,
+        "\t",
+        ("page_id", whole_number("get(fields, 0)"), "bad_id"),
+        ("title", _filled(1), "bad_title"),
+    )
+
+
 def parse_traffic(lines: DataFrame) -> DataFrame:
     """Lines of site, ``title``, ``view_count`` and bytes, space-separated."""
     return _parse(

@@ -23,12 +23,18 @@ def read_table(spark: SparkSession, source: Source, schema: str, **defaults: int
 
     ``defaults`` gives the values of trailing fields that tab-separated files may leave out.
     """
+    if not is_table(spark, source):
+        return parse_tsv(read_lines(spark, source), schema, **defaults)
+    table = source if isinstance(source, DataFrame) else spark.read.parquet(source)
+    return table.selectExpr(*schemas.fields(schema))
+
+
+def is_table(spark: SparkSession, source: Source) -> bool:
+    """Whether a source has typed columns, as opposed to lines of text."""
     if isinstance(source, DataFrame):
-        return source.selectExpr(*schemas.fields(schema))
+        return source.columns != ["value"]
     first_name, _ = next(folders.data_files(spark, source), ("", 0))
-    if first_name.endswith(".parquet"):
-        return spark.read.schema(schema).parquet(source)
-    return parse_tsv(spark.read.text(source), schema, **defaults)
+    return first_name.endswith(".parquet")
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:

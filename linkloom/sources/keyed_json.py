@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.parsing import evaluate_once, whole_number
+from linkloom.functions.parsing import STRICT_JSON, evaluate_once, whole_number
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def format_keyed_json(rows: DataFrame) -> DataFrame:
-    """Lines keyed by ``page_id``, with every other column as a string. Nulls are left out."""
-    members = ", ".join(f"string({name}) AS {name}" for name in rows.columns if name != "page_id")
-    return rows.selectExpr(f"concat(string(page_id), '\t', to_json(struct({members}))) AS value")
+def keyed_json_line(*names: str) -> str:
+    """SQL for a line keyed by ``page_id`` with the named columns as strings, leaving out nulls."""
+    members = ", ".join(f"string({name}) AS {name}" for name in names)
+    return f"concat(string(page_id), '\t', to_json(struct({members})))"
 
 
 def parse_keyed_json(
@@ -33,7 +31,7 @@ def parse_keyed_json(
     # Spark's JSON parser stops after the first value and would accept anything behind it. Inside
     # an array that must end in a mark of ours, the line has to be exactly one object.
     wrapped = F.expr("""concat('[', substr(value, length(id) + 2), ',{"_end":', end_mark, '}]')""")
-    objects = F.from_json(wrapped, f"array<struct<{members}>>", _STRICT_JSON)
+    objects = F.from_json(wrapped, f"array<struct<{members}>>", STRICT_JSON)
     parsed = split.select("*", evaluate_once(objects).alias("objects")).withColumns(
         {
             "page_id": whole_number("id"),

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from linkloom.functions.parsing import cast_matching, whole_number
 
+# The line of a row with ``page_id``, ``score`` and ``links``; an empty list is left out.
+SNAPSHOT_LINE = "concat_ws('\t', string(page_id), string(score), nullif(links, ''))"
+
 _SCORE = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _LINK_LIST = r"(?:[0-9]{1,18}+(?:,[0-9]{1,18}+)*+)?"
 
@@ -34,10 +37,3 @@ def parse_rank_state(lines: DataFrame) -> DataFrame:
            AS out_degree""",
         "value AS record",
     )
-
-
-def format_rank_state(state: DataFrame) -> DataFrame:
-    """The snapshot lines of ``page_id``, ``score`` and ``links``; an empty list is left out."""
-    return state.selectExpr(
-        "concat_ws('\t', string(page_id), string(score), nullif(links, '')) AS value"
-    )

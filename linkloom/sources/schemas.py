@@ -1,14 +1,17 @@
 """Declared schemas. In tab-separated files the fields stand in the order given here."""
 
+from pyspark.sql import DataFrame
+
 PAGES = "page_id bigint, ns int, title string, wikitext string, edited_at timestamp"
 PAGE_TITLES = "page_id bigint, title string, ns int"
 TITLES = "page_id bigint, title string"
+TEXTS = "page_id bigint, title string, description string"
+FEATURES = f"{TEXTS}, pageview bigint, editcount bigint"
 LINKS = "from_id bigint, title string, ns int"
-KEPT_LINKS = "from_id bigint, title string"
 EDGES = "src bigint, dst bigint"
+WEIGHTED_EDGES = f"{EDGES}, weight bigint"
 SCORES = "page_id bigint, score double"
 SORTED_SCORES = "score double, page_id bigint"
-NAMED_SCORES = "title string, page_id bigint, score double"
 VIEW_TOTALS = "title string, pageview bigint"
 EDIT_COUNTS = "title string, editcount bigint"
 PAGECOUNTS = (
@@ -22,7 +25,6 @@ DOCUMENTS = (
     "descriptionsize double, pageview double, editcount double"
 )
 REJECTED_PAGES = "page_id bigint, score double, reason string"
-QUARANTINE = "reason string, record string"
 SEARCH_QUERIES = "query_id bigint, query_text string"
 JUDGMENTS = "query_id bigint, page_id bigint, grade int"
 
@@ -30,3 +32,8 @@ JUDGMENTS = "query_id bigint, page_id bigint, grade int"
 def fields(schema: str) -> dict[str, str]:
     """The type of each column of one of these flat schemas, by name and in order."""
     return dict(field.split() for field in schema.split(","))
+
+
+def of(rows: DataFrame) -> str:
+    """The schema of a frame with flat columns, written like those above."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

@@ -26,43 +26,36 @@ def read_statements(spark: SparkSession, sources: Source | Sequence[str]) -> Dat
     return lines.union(read_statements(spark, others)) if others else lines
 
 
-def parse_inserts(lines: DataFrame) -> DataFrame:
+def parse_statements(lines: DataFrame) -> DataFrame:
     """``source_table``, ``from_id``, ``title`` and ``ns`` of every complete inserted tuple.
 
     Both tables start with the page id, the target namespace and the target title. NULL, a
-    missing value and an unreadable number give null.
+    missing value and an unreadable number give null. These rows have the status ``ok``. A
+    statement that ends before its last tuple does adds one row with the status ``cut_off``.
     """
-    tuples = _inserts(lines).selectExpr(
-        "source_table", f"explode(regexp_extract_all(value, {quote(_TUPLE)}, 1)) AS tuple"
-    )
-    values = tuples.selectExpr(
-        "source_table", f"regexp_extract_all(concat(tuple, ','), {quote(_VALUE)}, 1) AS fields"
+    cases = " ".join(
+        f"WHEN startswith(value, 'INSERT INTO `{table}` VALUES') THEN '{table}'" for table in TABLES
     )
-    return values.select(
+    inserts = lines.selectExpr(f"CASE {cases} END AS source_table", "value").dropna()
+    tuples = f"regexp_extract_all(value, {quote(_TUPLE)}, 1)"
+    unfinished = "if(endswith(rtrim(value), ');'), NULL, array(value))"
+    records = inserts.selectExpr(
+        "source_table", f"stack(2, 'ok', {tuples}, 'cut_off', {unfinished}) AS (status, records)"
+    ).selectExpr("source_table", "status", "explode(records) AS record")
+    fields = f"regexp_extract_all(concat(record, ','), {quote(_VALUE)}, 1)"
+    return records.selectExpr("*", f"if(status = 'ok', {fields}, NULL) AS fields").select(
+        "status",
         "source_table",
         cast_matching("trim(get(fields, 0))", "[+-]?[0-9]+", "bigint").alias("from_id"),
         _text_value("trim(get(fields, 2))").alias("title"),
         cast_matching("trim(get(fields, 1))", "[+-]?[0-9]+", "int").alias("ns"),
+        "record",
     )
 
 
-def rows_of(inserts: DataFrame, table: str) -> DataFrame:
-    """The rows that :func:`parse_inserts` found for one table."""
-    return inserts.where(f"source_table = {quote(table)}").drop("source_table")
-
-
-def cut_off_inserts(lines: DataFrame) -> DataFrame:
-    """``reason`` and ``record`` of the statements that end before their last tuple does."""
-    unfinished = _inserts(lines).where("NOT endswith(rtrim(value), ');')")
-    return unfinished.selectExpr("'cut_off' AS reason", "value AS record")
-
-
-def _inserts(lines: DataFrame) -> DataFrame:
-    cases = " ".join(
-        f"WHEN startswith(value, 'INSERT INTO `{table}` VALUES') THEN '{table}'" for table in TABLES
-    )
-    tagged = lines.selectExpr(f"CASE {cases} END AS source_table", "value")
-    return tagged.where("source_table IS NOT NULL")
+def rows_of(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of one table among the valid rows of :func:`parse_statements`."""
+    return rows.where(f"source_table = {quote(table)}").drop("source_table")
 
 
 def _text_value(value: str) -> Column:

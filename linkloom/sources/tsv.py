@@ -13,23 +13,21 @@ from linkloom.sources import schemas
 
 _EXACT = "exact="
 _SEPARATORS = r"[\t\r\n]"
-# A byte order mark at the start of a file would be dropped on reading.
-_UNWRITABLE = rf"{_SEPARATORS}|\A(?:\x{{FEFF}}|{_EXACT})"
 
 
-def format_tsv(rows: DataFrame) -> DataFrame:
-    """One line per row, in the column ``value``. Null numbers are empty fields."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    fields = [
-        f"regexp_replace({name}, {quote(_SEPARATORS)}, '\ufffd')" if name in texts else name
-        for name in rows.columns
-    ]
-    fields = [f"coalesce(string({field}), '')" for field in fields]
-    if texts:
-        altered = " OR ".join(f"nvl({name} RLIKE {quote(_UNWRITABLE)}, true)" for name in texts)
-        exact = f"concat('{_EXACT}', to_json(struct({', '.join(texts)})))"
-        fields.append(f"CASE WHEN {altered} THEN {exact} END")
-    return rows.selectExpr(f"concat_ws('\t', {', '.join(fields)}) AS value")
+def tsv_line(schema: str) -> str:
+    """SQL for the line that holds the columns of ``schema``. Null numbers are empty fields."""
+    types = schemas.fields(schema)
+    texts = [name for name, data_type in types.items() if data_type == "string"]
+    fields = {name: f"nvl(string({name}), '')" for name in types}
+    plain = f"concat_ws('\t', {', '.join(fields.values())})"
+    if not texts:
+        return plain
+    for name in texts:
+        fields[name] = f"regexp_replace({fields[name]}, {quote(_SEPARATORS)}, '\ufffd')"
+    exact = f"concat('{_EXACT}', to_json(struct({', '.join(texts)})))"
+    altered = " OR ".join(map(_is_unwritable, texts))
+    return f"if({altered}, concat_ws('\t', {', '.join(fields.values())}, {exact}), {plain})"
 
 
 def parse_tsv(lines: DataFrame, schema: str, **defaults: int) -> DataFrame:
@@ -52,3 +50,10 @@ def parse_tsv(lines: DataFrame, schema: str, **defaults: int) -> DataFrame:
         columns.append(f"{field} AS {name}")
     others = [name for name in lines.columns if name != "value"]
     return lines.selectExpr("split(value, '\t') AS fields", *others).selectExpr(*columns, *others)
+
+
+def _is_unwritable(text: str) -> str:
+    """A leading byte order mark counts, since it would be dropped at the start of a file."""
+    inside = [f"contains({text}, '{separator}')" for separator in "\t\r\n"]
+    leading = [f"startswith({text}, '{start}')" for start in ("\ufeff", _EXACT)]
+    return " OR ".join([f"{text} IS NULL", *inside, *leading])

@@ -7,6 +7,7 @@ and the raw text in ``record``. These functions split such a frame.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.parsing import quote
 from linkloom.operators.joins import lookup
 
 _LINES_AGREE = "min(xxhash64(record)) = max(xxhash64(record)) AS agreed"
@@ -17,9 +18,10 @@ def valid(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'").drop("status", "record")
 
 
-def invalid(parsed: DataFrame) -> DataFrame:
-    """``reason`` and ``record`` of the records that are not ok."""
-    return parsed.where("status <> 'ok'").selectExpr("status AS reason", "record")
+def invalid(parsed: DataFrame, source: str | None = None) -> DataFrame:
+    """``reason`` and ``record`` of the records that are not ok, after ``source`` if one is named."""
+    label = [] if source is None else [f"{quote(source)} AS source"]
+    return parsed.where("status <> 'ok'").selectExpr(*label, "status AS reason", "record")
 
 
 def one_per_page(parsed: DataFrame) -> DataFrame:
