@@ -60,3 +60,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = locate(spark, path)
     system.create(location, False).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that this process named with a random id and made itself."""
+    system, location = locate(spark, path)
+    system.delete(location, True)

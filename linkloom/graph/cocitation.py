@@ -38,7 +38,7 @@ def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFram
         F.expr("count(*) AS linkers"), F.expr("nvl(bit_or(hub), 0) AS mask")
     )
     described = materialize(lookup(marked, targets, "dst"))
-    partners = _through_ordinary_sources(described.where("hub IS NULL"), long_lists, block)
+    partners = _through_ordinary_sources(described.where("hub IS NULL"), long_lists, k, block)
     if found["hubs"]:
         counted = top_per_group(partners, "page_id", k, _SIMILARITY, "related_id").drop("place")
         both = counted.union(_through_hubs(described.where("hub IS NOT NULL"), k, block))
@@ -48,12 +48,18 @@ def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFram
     return best.selectExpr("page_id", "place", "related_id", "shared", f"{_SIMILARITY} similarity")
 
 
-def _through_ordinary_sources(links: DataFrame, long_lists: DataFrame, block: int) -> DataFrame:
-    """The exact ``shared`` of all pairs with an ordinary linker in common, in both directions."""
+def _through_ordinary_sources(
+    links: DataFrame, long_lists: DataFrame, k: int, block: int
+) -> DataFrame:
+    """The exact ``shared`` of the pairs with an ordinary linker in common, in both directions.
+
+    Of the partners that share nothing but one source, only those with the fewest linkers can be
+    among the best, so the others are dropped before anything is sorted.
+    """
     sizes = long_lists.selectExpr("src", f"bigint(ceil(count / {block})) AS blocks")
     placed = lookup(links, sizes, "src", "left").selectExpr(
         "src",
-        "struct(dst, linkers, mask, pmod(xxhash64(dst), nvl(blocks, 1)) AS block) AS target",
+        "struct(linkers, dst, mask, pmod(xxhash64(dst), nvl(blocks, 1)) AS block) AS target",
         "explode(sequence(0, nvl(blocks, 1) - 1)) AS other_block",
     )
     cells = placed.groupBy(
@@ -66,19 +72,22 @@ def _through_ordinary_sources(links: DataFrame, long_lists: DataFrame, block: in
     pairs = (
         cells.repartition(partitions, "src", "low", "high")
         .selectExpr("low = high AS one_block", "targets", "posexplode(targets) AS (position, a)")
-        .selectExpr("one_block", "a", "explode(slice(targets, 1, position)) AS b")
+        .selectExpr("one_block", "a", "posexplode(slice(targets, 1, position)) AS (ahead, b)")
         .where("one_block OR a.block <> b.block")
         .selectExpr(
             "a.dst AS one",
             "b.dst AS other",
             "a.linkers + b.linkers AS both_linkers",
             "bit_count(a.mask & b.mask) AS shared_hubs",
+            "ahead",
         )
     )
     counted = pairs.groupBy("one", "other").agg(
-        F.expr("max(both_linkers) AS both_linkers"), F.expr("count(*) + max(shared_hubs) AS shared")
+        F.expr("max(both_linkers) AS both_linkers"),
+        F.expr("count(*) + max(shared_hubs) AS shared"),
+        F.expr("min(ahead) AS ahead"),
     )
-    return counted.selectExpr(
+    return counted.where(f"shared > 1 OR ahead <= {k}").selectExpr(
         "stack(2, one, other, other, one) AS (page_id, related_id)", "both_linkers", "shared"
     )
 

@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.components import name_groups
-from linkloom.graph.messaging import Graph, both_ways, starting_at
-from linkloom.operators.joins import lookup
+from linkloom.graph.messaging import Direction, Graph, attach, simple, starting_at
 from linkloom.scratch import checkpoint, materialize, measure
 
-# There are never more communities than pages, and this many of them make a broadcast of 16 MB.
-MAX_BROADCAST_PAGES = 1_000_000
-
 
 def communities(
     pages: DataFrame,
@@ -27,51 +23,40 @@ def communities(
     swallowing the wiki. A higher ``resolution`` gives smaller communities. It stops when no more
     than ``settled_share`` of the pages move. A rerun gives the same result.
     """
-    pairs, totals = measure(
-        both_ways(starting_at(edges, pages).where("src <> dst")).select("src", "dst"),
-        pages="count_if(src = dst)",
-        ends="greatest(count_if(src <> dst), 1)",
-    )
-    degrees = pairs.groupBy("dst").agg(F.expr("count(*) - 1 AS degree"))
-    with Graph(lookup(pairs, degrees, "dst")) as graph:
-        state = graph.edges.where("src = dst").selectExpr("src AS page_id", "src AS label", "degree")
+    pairs = starting_at(edges, pages).selectExpr("least(src, dst) src", "greatest(src, dst) dst")
+    with Graph(simple(pairs), message_cost=4) as graph:
+        chance = resolution / max(2 * graph.size, 1)
+        state = graph.senders(Direction.BOTH).selectExpr("*", "page_id AS label")
         for number in range(max_passes):
-            offers = graph.send(_with_volumes(state, graph, totals["pages"]).drop("degree"))
-            chosen = _choose(offers.where(_is_heard(number)), resolution / totals["ends"])
-            state, progress = checkpoint(chosen, moved="count_if(moved)")
-            if progress["moved"] <= settled_share * totals["pages"]:
+            chosen = _choose(graph, _with_volumes(state, graph.partitions), chance, number)
+            state, now = measure(chosen, moved="count_if(moved)", pages="count(*)")
+            if now["moved"] <= settled_share * now["pages"]:
                 break
         labels = materialize(state.select("page_id", "label"))
     return name_groups(pages, labels).toDF("page_id", "community_id", "community_size")
 
 
-def _is_heard(number: int) -> str:
-    """Which offers a pass considers. If all moved at once, neighbours would swap for ever.
-
-    At first pages only follow lower ids; afterwards a changing fifth of them sits out.
-    """
-    may_move = f"pmod(xxhash64({number}, page_id), 5) > 0" if number else "sender < page_id"
-    return f"sender = page_id OR {may_move}"
-
-
-def _with_volumes(state: DataFrame, graph: Graph, page_count: int) -> DataFrame:
+def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
     """Add ``volume``, the total degree of a page's community, without gathering a community."""
-    if page_count <= MAX_BROADCAST_PAGES:
-        volumes = state.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-        return state.join(F.broadcast(volumes), "label")
-    salted = state.selectExpr("*", f"pmod(xxhash64(page_id), {graph.partitions}) AS salt")
+    salted = state.selectExpr("page_id", "degree", "label", f"pmod(hash(page_id), {salts}) salt")
     volume = F.expr("sum(sum(degree)) OVER (PARTITION BY label) AS volume")
-    return salted.join(salted.groupBy("label", "salt").agg(volume), ["label", "salt"])
+    volumes = salted.groupBy("label", "salt").agg(volume)
+    return checkpoint(salted.join(volumes, ["label", "salt"]).repartition("page_id"))[0]
+
 
+def _choose(graph: Graph, state: DataFrame, chance: float, number: int) -> DataFrame:
+    """Each page's best community. ``chance`` is the links expected between two ends of links.
 
-def _choose(offers: DataFrame, chance: float) -> DataFrame:
-    """Each page's best community. ``chance`` is the links expected between two ends of links."""
-    options = offers.groupBy("page_id", "label").agg(
-        F.expr("count_if(sender <> page_id) AS links"),
-        F.expr("bool_or(sender = page_id) AS is_own"),
-        F.expr("max(volume) AS volume"),
-        F.expr("max(degree) AS degree"),
+    If all moved at once, neighbours would swap for ever. So at first pages only follow lower ids,
+    and afterwards a changing fifth of them sits out.
+    """
+    may_move = f"pmod(xxhash64({number}, page_id), 5) > 0" if number else "sender < page_id"
+    messages = graph.send(state.selectExpr("page_id", "label AS offer", "volume"), Direction.BOTH)
+    offers = messages.where(may_move).groupBy("page_id", "offer", "volume").count()
+    gain = f"count - {chance!r}D * degree * (volume - if(offer = label, degree, 0))"
+    tie_break = "if(offer = label, 1E-6, xxhash64(offer) / 1E25)"
+    choices = attach(offers, state.select("page_id", "degree", "label")).groupBy("page_id")
+    best = choices.agg(F.expr(f"max_by(offer, {gain} + {tie_break}) AS best"))
+    return attach(state, best).selectExpr(
+        "page_id", "degree", "nvl(best, label) AS label", "best <> label AS moved"
     )
-    gain = f"links - {chance!r}D * degree * (volume - if(is_own, degree, 0))"
-    best = options.groupBy("page_id").agg(F.expr(f"max(struct({gain}, is_own, label, degree)) best"))
-    return best.selectExpr("page_id", "best.label", "best.degree", "NOT best.is_own AS moved")

@@ -1,7 +1,7 @@
 """Connected and strongly connected components, for paths of any length.
 
 Both spread the lowest of random-looking page labels along the edges and then go on with a much
-smaller graph. A label is ``xxhash64(level, page_id)``. For one 64-bit input that hash is a
+smaller graph, level after level. A label is a 64-bit hash of the page id. That hash is a
 permutation, so labels never collide, and chains of ascending ids are no harder than others.
 """
 
@@ -11,13 +11,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Graph, both_ways, label_ends
+from linkloom.graph.messaging import Direction, Graph, attach, label_ends
 from linkloom.operators.joins import lookup
 from linkloom.scratch import checkpoint, materialize, measure
 from linkloom.session import settings
 
-_HOPS_PER_JOB = 6
-_JOBS_BEFORE_SHORTCUTS = 3
+_HOPS_PER_LEVEL = 5
+_HOPS_BEFORE_SHORTCUTS = 16
 
 
 def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
@@ -29,15 +29,18 @@ def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     """
     levels = []
     for level in count():
-        with Graph(both_ways(edges).select("src", "dst")) as graph:
-            if levels and not graph.size:
-                break
-            labels = _nodes(graph).selectExpr("*", f"xxhash64({level}, page_id) AS label")
-            for _ in range(_HOPS_PER_JOB):
-                labels = graph.send(labels).groupBy("page_id").agg(F.expr("min(label) AS label"))
-            levels.append(materialize(labels.selectExpr("*", f"{level} AS level")))
-        merged = label_ends(graph.edges.where("src < dst"), levels[-1], "label")
-        edges = merged.selectExpr("src_label AS src", "dst_label AS dst").where("src <> dst")
+        with Graph(edges, message_cost=2) as graph:
+            nodes = graph.senders(Direction.BOTH)
+            state = nodes.selectExpr("page_id", f"{_label(nodes, level)} AS label", "true changed")
+            for _ in range(_HOPS_PER_LEVEL):
+                state, is_settled = _spread(graph, state, label="true")
+                if is_settled:
+                    break
+            levels.append(materialize(state.selectExpr("page_id", "label", f"{level} AS level")))
+        if is_settled:
+            break
+        crossing = label_ends(graph.edges, levels[-1], "label").where("src_label <> dst_label")
+        edges = crossing.selectExpr("src_label AS src", "dst_label AS dst").distinct()
     labels = reduce(_inherit_labels, reversed(levels))
     groups = labels.selectExpr("page_id", "struct(level, label) AS label")
     return name_groups(pages, groups).toDF("page_id", "component_id", "component_size")
@@ -53,21 +56,20 @@ def strong_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     agree it shares a component with that label's page. Pages that differ in either cannot share
     one, so the edges between them are dropped, and all remaining parts are split again at once.
     """
-    distinct = materialize(edges.distinct())
-    remaining, found = distinct.where("src <> dst"), []
+    stored = remaining = materialize(edges)
+    found = []
     for level in count():
-        with Graph(both_ways(remaining)) as graph:
+        with Graph(remaining, message_cost=2, is_stored=not level) as graph:
             labels, facts = measure(_lowest_labels(graph, level), open="count_if(up <> down)")
         settled = labels.where("up = down")
         found.append(settled.selectExpr("page_id", f"struct({level} AS level, up) AS label"))
         if not facts["open"]:
             break
-        directed = graph.edges.where("along AND src <> dst").select("src", "dst")
-        ends = label_ends(directed, labels.where("up <> down"), "struct(up, down)")
-        remaining = _trim(ends.where("src_label = dst_label").select("src", "dst"))
-    everyone = pages.select("page_id").union(distinct.selectExpr("explode(array(src, dst))"))
+        ends = label_ends(graph.edges, labels.where("up <> down"), "struct(up, down)")
+        remaining = ends.where("src_label = dst_label AND src <> dst")
+    everyone = pages.select("page_id").union(stored.selectExpr("stack(2, src, dst)"))
     members = materialize(name_groups(everyone.distinct(), reduce(DataFrame.union, found)))
-    traps = label_ends(distinct, members, "group_id").groupBy(F.expr("src_label AS group_id"))
+    traps = label_ends(stored, members, "group_id").groupBy(F.expr("src_label AS group_id"))
     closed = traps.agg(F.expr("bool_and(src_label = dst_label) AS is_trap"))
     return lookup(members, closed, "group_id", "left").selectExpr(
         "page_id",
@@ -91,8 +93,29 @@ def name_groups(pages: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(graph: Graph) -> DataFrame:
-    return graph.edges.where("src = dst").selectExpr("src AS page_id")
+def _label(nodes: DataFrame, level: int) -> str:
+    """SQL for the label of a page. The page with the highest ``degree`` gets the lowest.
+
+    Its label floods the giant component of a wiki in a few hops, and is the only one that does.
+    """
+    centre = nodes.selectExpr("nvl(max_by(page_id, degree), 0)").first()[0]
+    return f"xxhash64({level}, page_id) ^ xxhash64({level}, {centre}L) ^ shiftleft(1L, 63)"
+
+
+def _spread(graph: Graph, state: DataFrame, **heard_if: str) -> tuple[DataFrame, bool]:
+    """Pass changed labels one hop on, and say whether nothing changed any more.
+
+    Each keyword names a label column and gives the condition on the messages that carry it.
+    """
+    messages = graph.send(state.where("changed"), Direction.BOTH).groupBy("page_id")
+    offers = messages.agg(
+        *[F.expr(f"min(if({heard}, {name}, NULL)) offered_{name}") for name, heard in heard_if.items()]
+    )
+    lowest = [f"least({name}, offered_{name}) AS {name}" for name in heard_if]
+    improved = " OR ".join(f"offered_{name} < {name}" for name in heard_if)
+    updated = attach(state, offers).selectExpr("page_id", *lowest, f"({improved}) IS TRUE changed")
+    saved, progress = checkpoint(updated, changed="count_if(changed)")
+    return saved, not progress["changed"]
 
 
 def _inherit_labels(coarse: DataFrame, fine: DataFrame) -> DataFrame:
@@ -104,25 +127,21 @@ def _inherit_labels(coarse: DataFrame, fine: DataFrame) -> DataFrame:
 
 
 def _lowest_labels(graph: Graph, level: int) -> DataFrame:
-    """For every page the lowest label upstream (``up``) and downstream (``down``) of it."""
-    own = f"xxhash64({level}, page_id)"
-    state = _nodes(graph).selectExpr("*", f"{own} AS up", f"{own} AS down", "true AS changed")
-    up, down = "min(up) FILTER (WHERE along)", "min(down) FILTER (WHERE against)"
-    updates = [
-        F.expr(f"{up} AS up"),
-        F.expr(f"{down} AS down"),
-        F.expr(f"""{up} < min(up) FILTER (WHERE sender = page_id)
-                   OR {down} < min(down) FILTER (WHERE sender = page_id) AS changed"""),
-    ]
-    for jobs in count(1):
-        for _ in range(_HOPS_PER_JOB):
-            news = graph.send(state).where("changed OR sender = page_id")
-            state = news.groupBy("page_id").agg(*updates)
-        state, progress = checkpoint(state, changed="count_if(changed)")
-        if not progress["changed"]:
-            break
-        if jobs >= _JOBS_BEFORE_SHORTCUTS:
+    """The lowest label upstream (``up``) and downstream (``down``) of each page.
+
+    Pages that lack a way in or a way out are on no cycle and take no part.
+    """
+    ends = graph.edges.where("src <> dst").selectExpr("stack(2, src, 1, dst, 0) (page_id, leaves)")
+    ways = ends.groupBy("page_id").agg(F.expr("least(sum(leaves), sum(1 - leaves)) AS degree"))
+    nodes, facts = checkpoint(ways.where("degree > 0"), nodes="count(*)")
+    own = _label(nodes, level)
+    state = nodes.selectExpr("page_id", f"{own} AS up", f"{own} AS down", "true AS changed")
+    is_settled, hops = not facts["nodes"], 0
+    while not is_settled:
+        if hops >= _HOPS_BEFORE_SHORTCUTS:
             state = _shortcut(state, own)
+        state, is_settled = _spread(graph, state, up="is_along", down="NOT is_along")
+        hops += 1
     return state.drop("changed")
 
 
@@ -138,11 +157,3 @@ def _shortcut(state: DataFrame, own_label: str) -> DataFrame:
         return materialize(
             leapt.selectExpr("page_id", "further_up AS up", "further_down AS down", changed)
         )
-
-
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges of pages that cannot be on a cycle because they lack a way in or out."""
-    saved = materialize(edges)
-    ends = saved.selectExpr("stack(2, src, true, dst, false) AS (page_id, is_source)")
-    kinds = ends.groupBy("page_id").agg(F.expr("min(is_source) < max(is_source) AS passable"))
-    return label_ends(saved, kinds.where("passable"), "passable").select("src", "dst")

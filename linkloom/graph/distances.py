@@ -5,60 +5,71 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Graph, with_loops
+from linkloom.graph.messaging import Direction, Graph, simple
 from linkloom.operators.joins import lookup
-from linkloom.scratch import materialize, measure
+from linkloom.scratch import checkpoint, materialize
 from linkloom.session import settings
 
-_FIRST_HOPS = 5
-_LATER_HOPS = 12
+_HOPS_PER_LAYOUT = 16
 # Sketches that a task may merge in memory before it sorts instead: some 40 MB at precision 11.
-_SKETCHES_IN_MEMORY = 16_384
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
 
 def click_depth(pages: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``depth`` of each of ``pages``: the fewest edges from one of ``starts``, null if unreachable.
+    """``depth`` of each of ``pages``: the fewest edges from one of ``starts``, else null.
 
-    A breadth-first search without a depth limit, several hops to a job. After each job the edges
-    into reached pages are dropped, so the long thin tail of a wiki is searched on what little of
-    the graph is left.
+    A breadth-first search without a depth limit, one job per hop. Now and then the edges into
+    reached pages are dropped, so that a long thin tail is searched on what is left of the graph.
     """
     frontier = materialize(starts.selectExpr("page_id", "0 AS depth"))
-    found, depth, edges = [frontier], 0, with_loops(edges)
-    nearest = F.expr("min(depth + int(sender <> page_id)) AS depth")
+    found, depth = [frontier], 0
     while True:
         with Graph(edges) as graph:
-            reached, known_depth = frontier, depth
-            for _ in range(_LATER_HOPS if depth else _FIRST_HOPS):
-                messages = graph.send(reached).where(f"depth = {depth} OR sender = page_id")
-                reached = messages.groupBy("page_id").agg(nearest)
-                depth += 1
-            reached, facts = measure(reached, frontier=f"count_if(depth = {depth})")
-        found.append(reached.where(f"depth > {known_depth}"))
-        if not facts["frontier"]:
-            break
+            reached, is_finished = _search(graph, frontier, depth)
+        found.append(reached.where(f"depth > {depth}"))
+        if is_finished:
+            return pages.select("page_id").join(reduce(DataFrame.union, found), "page_id", "left")
+        depth += _HOPS_PER_LAYOUT
         frontier = reached.where(f"depth = {depth}")
         edges = lookup(graph.edges, reached.selectExpr("page_id AS dst"), "dst", "left_anti")
-    return pages.select("page_id").join(reduce(DataFrame.union, found), "page_id", "left")
 
 
 def estimated_reach(
     pages: DataFrame, edges: DataFrame, clicks: int = 3, precision: int = 11
 ) -> DataFrame:
-    """``reach`` of each of ``pages``: about how many pages, itself included, lie within ``clicks``.
+    """``reach`` of each of ``pages``: about how many, itself included, lie within ``clicks``.
 
     Every page holds a HyperLogLog sketch of what it reaches and merges in those of its targets once
     per click (Boldi, Rosa and Vigna, 2011). The work is linear in the edges and no pair of pages
-    is ever listed. The standard error is ``1.04 / sqrt(2 ** precision)``, 2.3% by default.
+    is ever listed. The standard error is ``1.04 / sqrt(2 ** precision)``, 2.3% by default. All
+    edges must end at one of ``pages``.
     """
     if clicks < 1:
         raise ValueError("clicks must be at least 1")
-    fallback = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _SKETCHES_IN_MEMORY}
-    with Graph(with_loops(edges), message_cost=20) as graph, settings(edges.sparkSession, fallback):
+    # A link from every page to itself keeps what it reached with fewer clicks in its sketch.
+    looped = simple(edges).union(pages.selectExpr("page_id", "page_id"))
+    with Graph(looped, message_cost=20) as graph, settings(edges.sparkSession, _SKETCHES_IN_MEMORY):
         first = F.expr(f"hll_sketch_agg(dst, {int(precision)}) AS sketch")
         sketches = graph.edges.groupBy(F.expr("src AS page_id")).agg(first)
         for _ in range(clicks - 1):
-            messages = graph.send(sketches, backward=True)
+            messages = graph.send(sketches, Direction.AGAINST)
             sketches = messages.groupBy("page_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
         sizes = materialize(sketches.selectExpr("page_id", "hll_sketch_estimate(sketch) AS reach"))
-    return pages.select("page_id").join(sizes, "page_id", "left").fillna({"reach": 1})
+    return pages.select("page_id").join(sizes, "page_id")
+
+
+def _search(graph: Graph, frontier: DataFrame, depth: int) -> tuple[DataFrame, bool]:
+    """Go some hops on from a frontier at ``depth``; also says whether nothing more is reachable.
+
+    Pages count the hops since they were reached, so that every hop runs the same compiled code.
+    """
+    reached = frontier.selectExpr("page_id", "0 AS age")
+    for hops in range(1, _HOPS_PER_LAYOUT + 1):
+        arrivals = graph.send(reached.where("age = 0")).select("page_id")
+        seen = reached.selectExpr("page_id", "age + 1 AS age").union(arrivals.selectExpr("*", "0"))
+        oldest = seen.groupBy("page_id").agg(F.expr("max(age) AS age"))
+        reached, facts = checkpoint(oldest, new="count_if(age = 0)")
+        if not facts["new"]:
+            break
+    depths = materialize(reached.selectExpr("page_id", f"{depth + hops} - age AS depth"))
+    return depths, not facts["new"]

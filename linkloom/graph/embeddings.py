@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Graph, both_ways, starting_at
+from linkloom.graph.messaging import Direction, Graph, simple, starting_at
 from linkloom.scratch import measure
 
 
@@ -16,23 +16,21 @@ def link_embeddings(
     ``hops`` times, direction ignored. That is a random projection of where walks from the page
     end (Chen et al., 2019), at one aggregation per hop and without generating any walks. What all
     pages have in common, such as the pull of the front page, is subtracted. A page without links
-    keeps its random vector and so resembles no other.
+    keeps its random vector and so resembles no other. All edges must end at one of ``pages``.
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
-    linked = starting_at(edges, pages).union(pages.selectExpr("page_id", "page_id"))
-    with Graph(both_ways(linked).select("src", "dst"), message_cost=1 + dimensions // 8) as graph:
-        start = [f"xxhash64({seed}, '{axis}', src) / 9.3E18 AS {axis}" for axis in axes]
-        vectors = graph.edges.where("src = dst").selectExpr("src AS page_id", "1 AS degree", *start)
-        mean = ", ".join(f"avg({axis}) AS {axis}" for axis in axes)
+    looped = simple(starting_at(edges, pages)).union(pages.selectExpr("page_id", "page_id"))
+    with Graph(looped, message_cost=2 + dimensions // 4) as graph:
+        start = [f"xxhash64({seed}, '{axis}', page_id) / 9.3E18 AS {axis}" for axis in axes]
+        vectors = graph.senders(Direction.BOTH).selectExpr("*", *start)
+        totals = [F.expr("count(*) AS degree"), *(F.expr(f"sum({axis}) {axis}") for axis in axes)]
+        means = [f"{axis} / degree AS {axis}" for axis in axes]
         for _ in range(hops):
-            messages = graph.send(vectors).groupBy("page_id")
-            means = messages.agg(F.expr(f"struct(count(*) AS degree, {mean}) AS mean"))
-            vectors = means.selectExpr("page_id", "mean.*")
-        common = {axis: f"nvl(sum({axis} * degree) / sum(degree), 0)" for axis in axes}
-        vectors, centre = measure(vectors, **common)
-    centred = ", ".join(f"{axis} - ({centre[axis]!r}D)" for axis in axes)
+            sums = graph.send(vectors, Direction.BOTH).groupBy("page_id").agg(*totals)
+            vectors = sums.selectExpr("page_id", "degree", *means)
+        common = ", ".join(f"nvl(sum({axis} * degree) / sum(degree), 0)" for axis in axes)
+        vectors, facts = measure(vectors, centre=f"array_join(array({common}), 'D, ')")
+    centred = f"zip_with(array({', '.join(axes)}), array({facts['centre']}D), (x, c) -> x - c)"
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
     unit = "transform(vector, x -> float(round(if(length > 1E-12, x / length, 0), 6))) AS embedding"
-    return vectors.selectExpr("page_id", f"array({centred}) AS vector", length).selectExpr(
-        "page_id", unit
-    )
+    return vectors.selectExpr("page_id", f"{centred} AS vector", length).selectExpr("page_id", unit)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Graph, simple
+from linkloom.graph.messaging import Direction, Graph, simple
 from linkloom.scratch import checkpoint, materialize
 
 # An iteration multiplies values by at most the number of edges, so five cannot overflow a double.
@@ -20,12 +20,12 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         raise ValueError("iterations must be at least 1")
     total = F.expr("sum(value) AS value")
     with Graph(simple(edges)) as graph:
-        hubs = graph.edges.selectExpr("src AS page_id").distinct().selectExpr("*", "1D AS value")
+        hubs = graph.senders().selectExpr("page_id", "1D AS value")
         for number in range(1, iterations + 1):
             authorities = graph.send(hubs).groupBy("page_id").agg(total)
             if number % _ITERATIONS_PER_SCALING == 0 or number == iterations:
                 authorities = _scaled(authorities)
-            hubs = graph.send(authorities, backward=True).groupBy("page_id").agg(total)
+            hubs = graph.send(authorities, Direction.AGAINST).groupBy("page_id").agg(total)
         named_hubs = _scaled(hubs).toDF("page_id", "hub")
         both = named_hubs.join(authorities.toDF("page_id", "authority"), "page_id", "full")
         return materialize(both.fillna(0.0, ["hub", "authority"]))

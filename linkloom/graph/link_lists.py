@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import weighted
-
 
 def adjacency(edges: DataFrame) -> DataFrame:
     """``page_id``, a ``score`` of 1.0 and ``links``: its targets, ascending and comma-joined.
@@ -15,10 +13,10 @@ def adjacency(edges: DataFrame) -> DataFrame:
     """
     links = F.expr("""
         trim(TRAILING ',' FROM array_join(transform(
-            sort_array(collect_list(struct(dst, weight))),
-            target -> repeat(concat(string(target.dst), ','), int(target.weight))), '')) AS links
+            sort_array(collect_list(struct(dst, count))),
+            target -> repeat(concat(string(target.dst), ','), int(target.count))), '')) AS links
     """)
-    lists = weighted(edges).groupBy("src").agg(links)
+    lists = edges.groupBy("src", "dst").count().groupBy("src").agg(links)
     return lists.selectExpr("src AS page_id", "1D AS score", "links")
 
 

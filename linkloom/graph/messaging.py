@@ -2,29 +2,42 @@
 
 import math
 from contextlib import ExitStack
-from typing import Self
+from enum import Enum
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
-from linkloom.scratch import cached, measure
+from linkloom.scratch import cached, checkpoint, measure
 from linkloom.session import settings
 
 # Below the first figure a task costs more to start than to run. The second bounds a task's work.
 MIN_EDGES_PER_TASK = 60_000
 MAX_EDGES_PER_TASK = 2_000_000
-# A page with fewer edges than this is never worth splitting.
-MIN_HUB_EDGES = 500_000
+
+
+class Direction(Enum):
+    """Which way messages travel, as the columns that an edge becomes."""
+
+    ALONG = ("src AS sender", "dst AS page_id")
+    AGAINST = ("dst AS sender", "src AS page_id")
+    BOTH = ("stack(2, src, dst, true, dst, src, false) AS (sender, page_id, is_along)",)
+
+
+class _Layout(NamedTuple):
+    edges: DataFrame
+    senders: DataFrame
+    hubs: DataFrame | None
 
 
 class Graph:
     """Edges laid out once for many joins. Use it as a context manager.
 
-    The edges, one row per ``src`` and ``dst`` with any further columns, are written to the shared
-    folder and then cached by sender. A step therefore shuffles only its messages, summed per task,
-    and never the edges, and a lost executor costs one re-read. The edges of a page that would
-    overfill a partition are salted into slices, each of which gets a copy of the page's value.
+    The edges are written to the shared folder and then cached by sender. A step therefore shuffles
+    only its messages, combined per task, and never the edges, and a lost executor costs one
+    re-read. The edges of a page that would fill half a partition are salted into slices, each of
+    which gets a copy of the page's value.
 
     Inside the block the session's shuffles are sized to the graph and adaptive execution is off,
     since merging partitions would undo the layout. Materialize inputs before the block, and
@@ -32,29 +45,33 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame, message_cost: int = 1, is_stored: bool = False):
-        """``message_cost`` is how many times the work of a single number one message takes.
+        """``message_cost`` is how many times the work of a single number one edge causes.
 
-        ``is_stored`` says that the edges are a table already and need not be written again.
+        ``is_stored`` says that the edges are a Parquet table and need not be written again.
         """
         if is_stored:
             self.edges, self.size = edges, edges.count()
         else:
-            self.edges, counted = measure(edges, size="count(*)")
+            self.edges, counted = measure(edges.select("src", "dst"), size="count(*)")
             self.size = counted["size"]
         work = self.size * message_cost
         cores = edges.sparkSession.sparkContext.defaultParallelism
-        self.partitions: int = max(
-            1, min(cores, math.ceil(work / MIN_EDGES_PER_TASK)), math.ceil(work / MAX_EDGES_PER_TASK)
-        )
-        self._layouts: dict[bool, tuple[DataFrame, DataFrame | None]] = {}
+        busy_cores = max(1, min(cores, math.ceil(work / MIN_EDGES_PER_TASK)))
+        self.partitions = max(busy_cores, math.ceil(work / MAX_EDGES_PER_TASK))
+        self._layouts: dict[Direction, _Layout] = {}
         self._cleanup = ExitStack()
 
     def __enter__(self) -> Self:
         loop_settings = {
             "spark.sql.shuffle.partitions": str(self.partitions),
             "spark.sql.adaptive.enabled": "false",
+            # Size estimates mean nothing after a few steps, so nothing is decided by them.
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            # Lets identical steps share one generated class instead of compiling one each.
+            "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+            # Ids hardly compress, and every step would pay for decoding them.
+            "spark.sql.inMemoryColumnarStorage.compressed": "false",
+            # These two make a long chain of identical steps cheap to plan and to compile.
+            "spark.sql.constraintPropagation.enabled": "false",
             "spark.sql.codegen.useIdInClassName": "false",
         }
         self._cleanup.enter_context(settings(self.edges.sparkSession, loop_settings))
@@ -67,48 +84,50 @@ class Graph:
         """Cache ``frame`` until the block ends."""
         return self._cleanup.enter_context(cached(frame))
 
-    def send(self, state: DataFrame, backward: bool = False) -> DataFrame:
+    def senders(self, direction: Direction = Direction.ALONG) -> DataFrame:
+        """``page_id`` and ``degree`` of every page with an edge to send on."""
+        return self._layout(direction).senders
+
+    def send(self, state: DataFrame, direction: Direction = Direction.ALONG) -> DataFrame:
         """One message per edge whose sender has a row in ``state``, which is keyed by ``page_id``.
 
-        A message has the ``sender``, the receiver as ``page_id``, the columns of the edge and the
-        other columns of the sender's state. ``backward`` sends against the edges.
+        A message has the ``sender``, the receiver as ``page_id`` and the other columns of the
+        sender's state. Sent both ways, it also says whether it travels along its edge.
         """
-        if backward not in self._layouts:
-            self._layouts[backward] = self._lay_out(backward)
-        edges, hubs = self._layouts[backward]
+        edges, _, hubs = self._layout(direction)
         values = state.withColumnRenamed("page_id", "sender")
         if hubs is None:
             return edges.join(values.hint("shuffle_hash"), "sender")
-        copies = values.join(F.broadcast(hubs), "sender", "left").selectExpr(
+        copies = values.join(hubs, "sender", "left").selectExpr(
             *values.columns, "explode(sequence(0, nvl(slices, 1) - 1)) AS slice"
         )
         return edges.join(copies.hint("shuffle_hash"), ["sender", "slice"]).drop("slice")
 
-    def _lay_out(self, backward: bool) -> tuple[DataFrame, DataFrame | None]:
-        sender, receiver = ("dst", "src") if backward else ("src", "dst")
-        edges = self.edges.withColumnsRenamed({sender: "sender", receiver: "page_id"})
-        hubs = self._hubs(edges)
-        if hubs is None:
-            return self.hold(edges.repartition(self.partitions, "sender")), None
-        sliced = edges.join(F.broadcast(hubs), "sender", "left").selectExpr(
-            *edges.columns, "pmod(xxhash64(page_id), nvl(slices, 1)) AS slice"
-        )
-        return self.hold(sliced.repartition(self.partitions, "sender", "slice")), hubs
-
-    def _hubs(self, edges: DataFrame) -> DataFrame | None:
-        """Senders that fill over half a partition, so there are at most two per partition."""
-        limit = max(MIN_HUB_EDGES, math.ceil(self.size / self.partitions / 2))
-        if self.size <= limit:
-            return None
-        crowded = edges.groupBy("sender").count().where(f"count > {limit}")
-        slices = crowded.selectExpr("sender", f"bigint(ceil(2 * count / {limit})) AS slices")
-        hubs, found = measure(slices, hubs="count(*)")
-        return hubs if found["hubs"] else None
-
-
-def weighted(edges: DataFrame) -> DataFrame:
-    """One row per pair of pages, with the number of its edges as ``weight``."""
-    return edges.groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
+    def _layout(self, direction: Direction) -> _Layout:
+        if direction not in self._layouts:
+            self._layouts[direction] = self._lay_out(direction)
+        return self._layouts[direction]
+
+    def _lay_out(self, direction: Direction) -> _Layout:
+        edges = self.edges.selectExpr(*direction.value, "_metadata.row_index AS position")
+        degrees = edges.groupBy(F.expr("sender AS page_id")).agg(F.expr("count(*) AS degree"))
+        senders, found = checkpoint(degrees, most="nvl(max(degree), 0)", all="nvl(sum(degree), 0)")
+        limit = max(MIN_EDGES_PER_TASK, math.ceil(found["all"] / self.partitions)) // 2
+        hubs, keys = None, ["sender"]
+        if found["most"] > limit:
+            # Each hub fills half a partition, so there are at most two rows per partition here.
+            slices = f"bigint(ceil(8 * degree / {limit})) AS slices"
+            crowded = senders.where(f"degree > {limit}").selectExpr("page_id AS sender", slices)
+            hubs, keys = F.broadcast(crowded), ["sender", "slice"]
+            sliced = edges.join(hubs, "sender", "left")
+            edges = sliced.selectExpr("*", "pmod(xxhash64(position), nvl(slices, 1)) AS slice")
+        arranged = edges.drop("position", "slices").repartition(*keys).sortWithinPartitions("sender")
+        return _Layout(self.hold(arranged), senders, hubs)
+
+
+def attach(pages: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:
+    """Join two frames with one row per ``page_id`` inside a graph's block, without sorting."""
+    return pages.join(values.hint("shuffle_hash"), "page_id", how)
 
 
 def simple(edges: DataFrame) -> DataFrame:
@@ -121,31 +140,8 @@ def starting_at(edges: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup(edges, pages.selectExpr("page_id AS src"), "src", "left_semi")
 
 
-def with_loops(edges: DataFrame) -> DataFrame:
-    """The distinct edges and a self-link at each of their ends.
-
-    The self-link hands a page its own value with the messages. A step then reads the state once,
-    so a chain of steps is a plan that grows by one join each time instead of doubling.
-    """
-    return edges.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (src, dst)").distinct()
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Like :func:`with_loops`, with every edge in both directions.
-
-    ``along`` says that the edge is one of ``edges`` and ``against`` that its reverse is.
-    """
-    rows = edges.selectExpr("""
-        stack(4, src, dst, true, false,  dst, src, false, true,
-                 src, src, true, true,   dst, dst, true, true) AS (src, dst, along, against)
-    """)
-    return rows.groupBy("src", "dst").agg(
-        F.expr("bool_or(along) AS along"), F.expr("bool_or(against) AS against")
-    )
-
-
 def label_ends(edges: DataFrame, pages: DataFrame, label: str) -> DataFrame:
-    """The edges between ``pages``, with their expression ``label`` as ``src_label``, ``dst_label``."""
+    """The edges between ``pages``, with their ``label`` as ``src_label`` and ``dst_label``."""
     for end in ("src", "dst"):
         edges = lookup(edges, pages.selectExpr(f"page_id AS {end}", f"{label} AS {end}_label"), end)
     return edges

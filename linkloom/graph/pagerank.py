@@ -12,7 +12,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Graph, starting_at, weighted
+from linkloom.graph.messaging import Graph, attach, starting_at
 from linkloom.scratch import checkpoint, materialize, small_table
 
 DAMPING = 0.85
@@ -23,23 +23,18 @@ _STEPS_PER_ERROR_CHECK = 5
 _TRACE = "step int, max_change double, mean_change double, total_score double"
 
 
-def out_degrees(graph: Graph) -> DataFrame:
-    """``page_id`` and ``out_degree`` of every source of a graph of weighted edges."""
-    return graph.edges.groupBy(F.expr("src AS page_id")).agg(F.expr("sum(weight) AS out_degree"))
-
-
 def step(graph: Graph, pages: DataFrame, scores: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``pages`` with their ``score`` one step after ``scores``, which also holds ``out_degree``."""
+    """``pages`` with their ``score`` one step after ``scores``, which also holds ``degree``."""
     return _advance(graph, pages, scores, 1, damping, {"score": "1"})
 
 
 def pagerank(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """The scores after a fixed number of steps from 1.0."""
-    with Graph(weighted(edges)) as graph:
-        pages = graph.hold(out_degrees(graph))
+    with Graph(edges) as graph:
+        pages = graph.senders()
         start = pages.selectExpr("*", "1D AS score")
         scores = _advance(graph, pages, start, steps, damping, {"score": "1"})
-        return materialize(scores.drop("out_degree"))
+        return materialize(scores.drop("degree"))
 
 
 def pagerank_until_stable(
@@ -57,7 +52,7 @@ def pagerank_until_stable(
     if max_steps < 1:
         raise ValueError("max_steps must be at least 1")
     saved = None if initial is None else materialize(initial.select("page_id", "score"))
-    with Graph(weighted(edges)) as graph:
+    with Graph(edges) as graph:
         for number, scores, change in _tracked_steps(graph, saved, damping):
             converged = (change["max_change"] or 0.0) < tolerance
             if converged or number == max_steps:
@@ -68,7 +63,7 @@ def pagerank_until_stable(
 
 def convergence_trace(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Per ``step``: the largest and the mean relative change of a score, and their total."""
-    with Graph(weighted(edges)) as graph:
+    with Graph(edges) as graph:
         run = islice(_tracked_steps(graph, None, damping), steps if graph.size else 0)
         trace = [{"step": number, **change} for number, _, change in run]
     return small_table(edges.sparkSession, trace, _TRACE)
@@ -85,19 +80,19 @@ def settled_pagerank(edges: DataFrame, error: float = 0.01, damping: float = DAM
     """
     if error <= 0 or not 0 <= damping < 1:
         raise ValueError("scores only settle for a positive error and a damping below 1")
-    with Graph(weighted(edges)) as graph:
+    with Graph(edges) as graph:
 
         def block(pages: DataFrame) -> DataFrame:
-            start = pages.selectExpr("page_id", "out_degree", "before AS score")
+            start = pages.selectExpr("page_id", "degree", "before AS score")
             return _advance(graph, pages, start, _STEPS_PER_ERROR_CHECK, damping, {"score": "1"})
 
-        from_zero = block(graph.hold(out_degrees(graph)).selectExpr("*", "0D AS before"))
+        from_zero = block(graph.senders().selectExpr("*", "0D AS before"))
         scores, _ = checkpoint(from_zero.selectExpr("*", "score AS floor"))
         leap = 0.0
         for number in count(2):
             ahead = f"score + {leap!r}D * (score - before) AS before"
             scores, change = checkpoint(
-                block(scores.selectExpr("page_id", "out_degree", "floor", ahead)),
+                block(scores.selectExpr("page_id", "degree", "floor", ahead)),
                 worst="nvl(max(abs(score - before) / floor), 0)",
                 rate="sum(score - before) / sum(floor)",
             )
@@ -115,11 +110,11 @@ def normalized_pagerank(
     Edges from other pages are left out, and all edges must end at one of ``pages``.
     """
     ids = materialize(pages.select("page_id"))
-    with Graph(weighted(starting_at(edges, ids))) as graph:
+    with Graph(starting_at(edges, ids)) as graph:
         everyone, counts = checkpoint(
-            ids.join(out_degrees(graph), "page_id", "left"),
+            attach(ids, graph.senders()),
             pages="greatest(count(*), 1)",
-            dead_ends="count_if(out_degree IS NULL)",
+            dead_ends="count_if(degree IS NULL)",
         )
         scores = everyone.selectExpr("*", f"{1 / counts['pages']!r}D AS score")
         stranded = counts["dead_ends"] / counts["pages"]
@@ -127,11 +122,11 @@ def normalized_pagerank(
             equal_share = (_restart_share(damping) + damping * stranded) / counts["pages"]
             score = f"{equal_share!r}D + {damping!r}D * nvl(incoming_score, 0) AS score"
             scores, totals = checkpoint(
-                _receive(graph, everyone, scores).selectExpr("page_id", "out_degree", score),
-                stranded="nvl(sum(if(out_degree IS NULL, score, 0)), 0)",
+                _receive(graph, everyone, scores).selectExpr("page_id", "degree", score),
+                stranded="nvl(sum(if(degree IS NULL, score, 0)), 0)",
             )
             stranded = totals["stranded"]
-        return materialize(scores.drop("out_degree"))
+        return materialize(scores.drop("degree"))
 
 
 def weighted_pagerank(
@@ -142,10 +137,8 @@ def weighted_pagerank(
     Weights are scaled to a mean of 1 over the ranked pages; if all are 0, all count alike.
     """
     given = materialize(weights.selectExpr("page_id", "weight AS base"))
-    with Graph(weighted(edges)) as graph:
-        pages, facts = checkpoint(
-            out_degrees(graph).join(given, "page_id", "left"), mean="avg(nvl(base, 0))"
-        )
+    with Graph(edges) as graph:
+        pages, facts = checkpoint(attach(graph.senders(), given), mean="avg(nvl(base, 0))")
         base = f"nvl(base, 0) / {facts['mean']!r}D" if facts["mean"] else "1D"
         start = pages.selectExpr("*", f"{base} AS score")
         scores = _advance(graph, pages, start, steps, damping, {"score": base})
@@ -170,8 +163,8 @@ def topic_pagerank(
     chosen = members.where(F.col("category").isin(*categories))
     membership = materialize(chosen.groupBy("page_id").agg(*flags))
     restarts = {topic: f"if(in_{topic}, 1D, 0D)" for topic in topics}
-    with Graph(weighted(edges)) as graph:
-        pages = graph.hold(out_degrees(graph).join(membership, "page_id", "left"))
+    with Graph(edges) as graph:
+        pages, _ = checkpoint(attach(graph.senders(), membership))
         start = pages.selectExpr("*", *[f"{base} AS {t}" for t, base in restarts.items()])
         scores = _advance(graph, pages, start, steps, damping, restarts)
         labelled = [
@@ -190,9 +183,8 @@ def _receive(
     graph: Graph, pages: DataFrame, scores: DataFrame, columns: Sequence[str] = ("score",)
 ) -> DataFrame:
     """``pages`` with ``incoming_<column>``: the shares sent to each, null if there are none."""
-    sums = [F.expr(f"sum({name} * weight / out_degree) AS incoming_{name}") for name in columns]
-    incoming = graph.send(scores).groupBy("page_id").agg(*sums)
-    return pages.join(incoming.hint("shuffle_hash"), "page_id", "left")
+    sums = [F.expr(f"sum({name} / degree) AS incoming_{name}") for name in columns]
+    return attach(pages, graph.send(scores).groupBy("page_id").agg(*sums))
 
 
 def _advance(
@@ -221,16 +213,15 @@ def _tracked_steps(
     """Step without end, giving the step's number, its scores and how far they moved."""
     lowest = f"{_restart_share(damping)!r}D"
     if initial is None:
-        scores = out_degrees(graph).selectExpr("*", "1D AS score")
+        scores = graph.senders().selectExpr("*", "1D AS score")
     else:
         start = f"if(score IS NULL, 1D, greatest(score, {lowest})) AS score"
-        saved = out_degrees(graph).join(initial, "page_id", "left")
-        scores = saved.selectExpr("page_id", "out_degree", start)
+        scores = attach(graph.senders(), initial).selectExpr("page_id", "degree", start)
     update = f"{lowest} + {damping!r}D * nvl(incoming_score, 0) AS score"
     for number in count(1):
         received = _receive(graph, scores, scores)
         scores, change = checkpoint(
-            received.selectExpr("page_id", "out_degree", "score AS before", update),
+            received.selectExpr("page_id", "degree", "score AS before", update),
             max_change="max(abs(score - before) / before)",
             mean_change="avg(abs(score - before) / before)",
             total_score="sum(score)",

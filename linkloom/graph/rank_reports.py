@@ -6,7 +6,6 @@ Scores are rounded before they are ordered, so that floating-point noise does no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import weighted
 from linkloom.graph.pagerank import DAMPING
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group, top_rows
@@ -39,8 +38,8 @@ def top_contributors(
     """For every link target, the ``k`` sources that pass it the most rank, and how much."""
     degrees = edges.groupBy("src").agg(F.expr("count(*) AS out_degree"))
     sources = degrees.join(scores.withColumnRenamed("page_id", "src"), "src")
-    flows = lookup(weighted(edges), sources, "src").selectExpr(
-        "dst AS page_id", "src", f"{damping!r}D * score * weight / out_degree AS contribution"
+    flows = lookup(edges.groupBy("src", "dst").count(), sources, "src").selectExpr(
+        "dst AS page_id", "src", f"{damping!r}D * score * count / out_degree AS contribution"
     )
     best = top_per_group(flows, "page_id", k, "round(contribution, 12)", "src")
     return best.select("page_id", "place", "src", "contribution")

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import links as link_operators
+from linkloom.operators import traffic
 from linkloom.session import together
 from linkloom.sinks import outputs
 from linkloom.sources import exports, schemas
@@ -33,6 +34,16 @@ def keep_main_namespace(
     return reduce(DataFrame.union, together(spark, *writes))
 
 
+def tag_namespaces(spark: SparkSession, views: Source, namespaces: Source, output: str) -> DataFrame:
+    """Write the view totals as a new table, with the namespace that each title's prefix names."""
+    totals = read_table(spark, views, schemas.VIEW_TOTALS)
+    tagged = traffic.tag_namespaces(
+        traffic.sum_per_title(totals, "pageview", "pageview"),
+        read_table(spark, namespaces, schemas.NAMESPACES),
+    )
+    return outputs.write_table(tagged, output)
+
+
 def separate_malformed(
     spark: SparkSession, pages: Source, links: Source, redirects: Source, output: str
 ) -> DataFrame:
@@ -63,7 +74,7 @@ def remove_redirect_pages(
 ) -> DataFrame:
     """Write id and title of the articles, the main-namespace pages that are not redirects."""
     articles = link_operators.articles(
-        read_table(spark, pages, schemas.PAGE_TITLES, ns=0), _read_links(spark, redirects)
+        read_table(spark, pages, schemas.PAGE_TITLES, ns="0"), _read_links(spark, redirects)
     )
     return outputs.write_tsv(articles.select("page_id", "title"), output, replace=True)
 
@@ -111,4 +122,4 @@ def resolve_links(
 
 
 def _read_links(spark: SparkSession, source: Source) -> DataFrame:
-    return read_table(spark, source, schemas.LINKS, ns=0)
+    return read_table(spark, source, schemas.LINKS, ns="0")

@@ -1,16 +1,14 @@
-"""Jobs that assemble search documents and the tables that serve them."""
+"""Jobs that assemble search documents and write them as bulk-load files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.features import page_features
-from linkloom.search import indexes, signals
 from linkloom.search.documents import index_changes, judge_pages, search_rejects
 from linkloom.sinks import bulk, outputs
 from linkloom.sources import keyed_json, schemas
 from linkloom.sources.files import Source, read_table
 from linkloom.sources.saved import read_documents, read_features, read_scores, read_texts
 from linkloom.sources.tsv import tsv_line
-from linkloom.sources.validation import valid
 
 
 def join_features(
@@ -31,8 +29,9 @@ def join_features(
         read_table(spark, edits, schemas.EDIT_COUNTS),
         fill=None if keep_missing else 0,
     )
-    line = keyed_json.keyed_json_line("title", "description", "pageview", "editcount")
-    return valid(keyed_json.parse_features(outputs.write_lines(features, line, output)))
+    members = ("title", "description", "pageview", "editcount")
+    lines = outputs.write_lines(features, keyed_json.keyed_json_line(*members), output)
+    return keyed_json.read_back(lines, schemas.FEATURES)
 
 
 def publish_documents(
@@ -74,15 +73,3 @@ def sync_index(
     line = f"if(action = 'delete', {bulk.delete_line(index)}, {bulk.index_lines(index)})"
     outputs.write_lines(stored, line, output, replace=True)
     return stored
-
-
-def build_term_index(spark: SparkSession, documents: Source, output: str) -> DataFrame:
-    """Write the postings of the documents. Each file is sorted by term, so lookups skip pages."""
-    postings = indexes.term_index(read_documents(spark, documents))
-    return outputs.write_table(postings.sortWithinPartitions("term"), output, replace=True)
-
-
-def build_suggestions(spark: SparkSession, documents: Source, output: str) -> DataFrame:
-    """Write the five best titles for every prefix of up to three characters."""
-    blended = signals.blend(read_documents(spark, documents).drop("description"))
-    return outputs.write_table(indexes.title_suggestions(blended), output, replace=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom import folders
 from linkloom.graph import link_lists, pagerank
-from linkloom.graph.messaging import Graph, weighted
+from linkloom.graph.messaging import Graph, attach
 from linkloom.graph.rank_reports import rank_titles
 from linkloom.operators.ordering import running_total
 from linkloom.scratch import materialize
@@ -26,7 +26,9 @@ from linkloom.sources.files import Source, read_lines, read_table
 from linkloom.sources.rank_state import SNAPSHOT_LINE, parse_rank_state
 from linkloom.sources.saved import read_scores
 from linkloom.sources.tsv import parse_tsv, tsv_line
-from linkloom.sources.validation import invalid_or_conflicting, one_per_page, valid
+from linkloom.sources.validation import invalid_or_conflicting, one_per_page
+
+_STATE = f"{schemas.SCORES}, links string"
 
 _log = logging.getLogger(__name__)
 
@@ -47,12 +49,12 @@ def seed_ranks(
     outputs.require_absent(spark, snapshot_path(folder, 0))
     pairs = read_table(spark, edges, schemas.EDGES).dropna()
     if edge_table:
-        stored = outputs.write_table(weighted(pairs), _edges_path(folder), replace=True)
+        stored = outputs.write_table(pairs, _edges_path(folder), replace=True)
         state = stored.select("src").distinct().selectExpr("src page_id", "1D score", "'' links")
     else:
         outputs.require_absent(spark, _edges_path(folder))
         state = link_lists.adjacency(pairs)
-    return _snapshot_rows(outputs.write_lines(state, SNAPSHOT_LINE, snapshot_path(folder, 0)))
+    return _write_snapshot(state, folder, 0)
 
 
 def restore_snapshot(spark: SparkSession, snapshot: Source, folder: str, step: int) -> DataFrame:
@@ -65,31 +67,20 @@ def run_ranking(
 ) -> DataFrame:
     """Go on from the last complete snapshot of a folder until the one after ``steps`` is written.
 
-    That snapshot is validated, and its unusable lines are quarantined beside it. Complete
-    snapshots are left untouched and a half-written one is replaced. Each step starts from the
-    files of the one before, so a restart gives what an unbroken run gives.
+    Complete snapshots are left untouched and a half-written one is replaced. Each step starts
+    from the files of the one before, so a restart gives what an unbroken run gives.
     """
     done = _last_complete_step(spark, folder, steps)
-    parsed = parse_rank_state(spark.read.text(snapshot_path(folder, done)))
-    if done == steps:
-        return one_per_page(parsed).drop("out_degree")
-    refused = invalid_or_conflicting(parsed)
-    state, _ = together(
-        spark,
-        partial(materialize, one_per_page(parsed)),
-        partial(outputs.quarantine, refused, snapshot_path(folder, done), "text"),
-    )
-    with _link_graph(spark, folder, state) as graph:
-        pages = graph.hold(state.select("page_id", "links").repartition("page_id"))
-        degrees = graph.hold(pagerank.out_degrees(graph)).hint("shuffle_hash")
-        scores = state.select("page_id", "score")
-        for step in range(done + 1, steps + 1):
-            stepped = pagerank.step(graph, pages, scores.join(degrees, "page_id"), damping)
-            path = snapshot_path(folder, step)
-            lines = outputs.write_lines(stepped, SNAPSHOT_LINE, path, replace=True)
-            scores = parse_tsv(lines, schemas.SCORES)
-            _log.info("wrote %s", path)
-    return _snapshot_rows(lines)
+    if done < steps:
+        has_table = folders.is_complete(spark, _edges_path(folder))
+        state, graph = (_open_with_table if has_table else _open_with_lists)(spark, folder, done)
+        with graph:
+            pages = graph.hold(state.select("page_id", "links").repartition("page_id"))
+            for step in range(done + 1, steps + 1):
+                scores = attach(graph.senders(), state.select("page_id", "score"), "inner")
+                stepped = pagerank.step(graph, pages, scores, damping)
+                state = _write_snapshot(stepped, folder, step, replace=True)
+    return parse_tsv(spark.read.text(snapshot_path(folder, steps)), _STATE, links="''")
 
 
 def sort_ranks(spark: SparkSession, snapshot: Source, output: str) -> DataFrame:
@@ -121,15 +112,28 @@ def _last_complete_step(spark: SparkSession, folder: str, steps: int) -> int:
     raise FileNotFoundError(f"no complete snapshot in {folder}")
 
 
-def _link_graph(spark: SparkSession, folder: str, state: DataFrame) -> Graph:
-    if folders.is_complete(spark, _edges_path(folder)):
-        table = spark.read.schema(schemas.WEIGHTED_EDGES).parquet(_edges_path(folder))
-        return Graph(table, is_stored=True)
-    graph = Graph(weighted(link_lists.contributions(state)))
-    if not graph.size:
-        _log.warning("%s has neither link lists nor an edge table", folder)
-    return graph
+def _open_with_lists(spark: SparkSession, folder: str, step: int) -> tuple[DataFrame, Graph]:
+    """Such a snapshot may come from anywhere, so its unusable lines are quarantined beside it."""
+    path = snapshot_path(folder, step)
+    parsed = parse_rank_state(spark.read.text(path))
+    state, _ = together(
+        spark,
+        partial(materialize, one_per_page(parsed)),
+        partial(outputs.quarantine, invalid_or_conflicting(parsed), path, "text"),
+    )
+    return state, Graph(link_lists.contributions(state))
+
+
+def _open_with_table(spark: SparkSession, folder: str, step: int) -> tuple[DataFrame, Graph]:
+    """Such a snapshot was written by these jobs, so an unusable line means damage and stops them."""
+    path = snapshot_path(folder, step)
+    rows = parse_tsv(spark.read.text(path), _STATE, links="''")
+    check = F.assert_true(F.expr("page_id IS NOT NULL AND score >= 0"), f"damaged line in {path}")
+    edges = spark.read.schema(schemas.EDGES).parquet(_edges_path(folder))
+    return rows.where(check.isNull()), Graph(edges, is_stored=True)
 
 
-def _snapshot_rows(lines: DataFrame) -> DataFrame:
-    return valid(parse_rank_state(lines)).drop("out_degree")
+def _write_snapshot(state: DataFrame, folder: str, step: int, replace: bool = False) -> DataFrame:
+    lines = outputs.write_lines(state, SNAPSHOT_LINE, snapshot_path(folder, step), replace=replace)
+    _log.info("wrote %s", snapshot_path(folder, step))
+    return parse_tsv(lines, _STATE, links="''")

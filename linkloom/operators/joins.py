@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.scratch import measure
+
+# Spark's broadcast threshold leaves room for bad estimates. A measured size needs less of it.
+_MEASURED_SIZE_ALLOWANCE = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one or a few rows per key.
 
-    Nothing is broadcast by hint. Spark broadcasts the table if it finds it small, and otherwise
-    shuffles both sides and splits the partitions of hot keys over many tasks. It only does that
+    A table that is known to be small is broadcast. Otherwise both sides are shuffled, and
+    adaptive execution splits the partitions of hot keys over many tasks. It only does that
     if both sides come straight from a shuffle and nothing after the join reuses the partitioning.
     A table that was grouped by the key, or a later grouping by it, would therefore send a hot key
     through one task. Comparing ``greatest(key, key)``, which equals the key but is not recognised
@@ -24,3 +29,16 @@ def lookup(
     equal = " AND ".join(f"greatest({a}, {a}) = greatest({b}, {b})" for a, b in theirs.items())
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(equal), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Materialize a lookup table, and mark it for broadcast only if it is measured to be small.
+
+    Left to itself, Spark learns that a derived table is small only after it has shuffled the large
+    side. The limit is a multiple of ``spark.sql.autoBroadcastJoinThreshold``, 80 MB by default.
+    """
+    texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(16 * len(table.columns)), *texts])
+    stored, found = measure(table, size=f"nvl(sum({row_bytes}), 0)")
+    limit = _MEASURED_SIZE_ALLOWANCE * table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(stored) if found["size"] <= limit else stored

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import lookup, sized
 
 
 def main_namespace(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def drop_redirect_own_links(links: DataFrame, redirects: DataFrame) -> DataFrame
 def resolve_links(links: DataFrame, owners: DataFrame) -> DataFrame:
     """One edge ``src``, ``dst`` per link whose title has an owner; repeats and self-links stay."""
     named = links.select(F.expr("from_id AS src"), normal_title().alias("title"))
-    return lookup(named, owners, "title").selectExpr("src", "page_id AS dst")
+    return lookup(named, sized(owners), "title").selectExpr("src", "page_id AS dst")
 
 
 def link_graph(pages: DataFrame, links: DataFrame, redirects: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def heavy_targets(links: DataFrame, share: float = 0.001) -> DataFrame:
     sketches = titles.groupBy("task_group").agg(
         F.expr(f"approx_top_k_accumulate(title, {slots}) AS sketch"), F.expr("count(*) AS total")
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {slots}) AS sketch", "sum(total) AS total"
+    # Grouped by a constant, since Spark cannot combine no sketches at all.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {slots}) AS sketch"), F.expr("sum(total) AS total")
     )
     leaders = merged.selectExpr(
         "total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"

@@ -68,7 +68,7 @@ def _read_graph_tables(
     spark: SparkSession, pages: Source, links: Source, redirects: Source
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        read_table(spark, pages, schemas.PAGE_TITLES, ns=0),
+        read_table(spark, pages, schemas.PAGE_TITLES, ns="0"),
         read_table(spark, links, schemas.LINKS),
         read_table(spark, redirects, schemas.LINKS),
     )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs import training
+from linkloom.jobs import searching, training
 from linkloom.learning import missing_links, missing_views
 from linkloom.queries import inputs
-from linkloom.scratch import new_path
+from linkloom.scratch import materialize, new_path
+from linkloom.search.indexes import term_index
+from linkloom.search.retrieval import query_terms
 from linkloom.sources.wiki import Wiki
 
 
@@ -14,6 +16,15 @@ def learn_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
     return training.learn_weights(spark, *_graded_search(Wiki(spark, folder)), new_path(spark))
 
 
+def search_with_learned_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each standing query, by the grade that those weights predict."""
+    wiki, weights = Wiki(spark, folder), new_path(spark)
+    documents, queries = materialize(inputs.saved_documents(wiki)), wiki.search_queries
+    training.learn_weights(spark, documents, queries, wiki.judgments, weights)
+    postings = term_index(documents, query_terms(queries))
+    return searching.answer_queries(spark, queries, postings, documents, new_path(spark), weights)
+
+
 def learned_reranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each judged result with the grade predicted by a model that has not seen its query."""
     return training.train_reranker(spark, *_graded_search(Wiki(spark, folder)), new_path(spark))

@@ -30,6 +30,13 @@ def publish_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_documents(spark, features, ranks, new_path(spark), INDEX)
 
 
+def publish_strict_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, without the pages whose views or edits are missing and would count as 0."""
+    wiki = Wiki(spark, folder)
+    features, ranks = wiki.stage_lines("features"), wiki.stage_lines("ranks")
+    return publishing.publish_documents(spark, features, ranks, new_path(spark), INDEX, strict=True)
+
+
 def search_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The saved pages that strict publishing refuses, with the reason."""
     wiki = Wiki(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs import publishing
+from linkloom.jobs import searching
 from linkloom.queries import inputs
 from linkloom.scratch import materialize, new_path
 from linkloom.search import evaluation, indexes, retrieval, signals, stems
@@ -27,7 +27,7 @@ def approx_signal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_index(spark: SparkSession, folder: str) -> DataFrame:
     """How often each term occurs in each document."""
-    return publishing.build_term_index(spark, _documents(spark, folder), new_path(spark))
+    return searching.build_term_index(spark, _documents(spark, folder), new_path(spark))
 
 
 def morpheme_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def morpheme_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_autocomplete(spark: SparkSession, folder: str) -> DataFrame:
     """The five best titles to suggest for every prefix of up to three characters."""
-    return publishing.build_suggestions(spark, _documents(spark, folder), new_path(spark))
+    return searching.build_suggestions(spark, _documents(spark, folder), new_path(spark))
 
 
 def search_top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +52,14 @@ def search_bm25(spark: SparkSession, folder: str) -> DataFrame:
     return retrieval.search_bm25(*_search_inputs(Wiki(spark, folder)))
 
 
+def search_by_stem(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`search_top_k`, but a word also matches its inflected forms and compounds."""
+    wiki = Wiki(spark, folder)
+    documents = signals.blend(inputs.saved_documents(wiki))
+    postings = materialize(indexes.term_index(documents))
+    return retrieval.search_by_stem(retrieval.query_terms(wiki.search_queries), postings, documents)
+
+
 def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a standing query of several words as an exact phrase."""
     wiki = Wiki(spark, folder)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkloom import folders
 
 _RUN_FOLDER = f"linkloom-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -26,22 +27,25 @@ def run_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if shared is None:
         if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="linkloom-")
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
+        return run_folder(spark)
     if in_use is None:
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    folder = f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    _own_folders.add(folder)
+    return folder
 
 
-def new_path(spark: SparkSession, label: str = "table") -> str:
+def new_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def clear(spark: SparkSession) -> None:
     """Remove this application's intermediate tables. Frames built on them become unreadable."""
-    system, location = folders.locate(spark, run_folder(spark))
-    system.delete(location, True)
+    while _own_folders:
+        folders.remove_own(spark, _own_folders.pop())
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -59,8 +63,7 @@ def materialized(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
         frame.write.parquet(path)
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
-        system, location = folders.locate(spark, path)
-        system.delete(location, True)
+        folders.remove_own(spark, path)
 
 
 def observed(

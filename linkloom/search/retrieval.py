@@ -11,8 +11,11 @@ from linkloom.functions.text import terms
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group
 from linkloom.scratch import materialize, measure
+from linkloom.search import stems
 from linkloom.search.indexes import document_terms
 
+BLENDED_MATCH = "blended * text_match"
+
 
 def query_terms(queries: DataFrame) -> DataFrame:
     """One row per ``query_id`` and distinct ``term``, with the query's ``n_terms``."""
@@ -32,7 +35,7 @@ def search(
     postings: DataFrame,
     documents: DataFrame,
     k: int = 10,
-    relevance: str = "blended * text_match",
+    relevance: str = BLENDED_MATCH,
 ) -> DataFrame:
     """The ``k`` best documents that hold any of the ``wanted`` terms of each query.
 
@@ -67,6 +70,18 @@ def search_bm25(
     return _top_hits(scored, k)
 
 
+def search_by_stem(
+    wanted: DataFrame, postings: DataFrame, documents: DataFrame, k: int = 10
+) -> DataFrame:
+    """Like :func:`search`, with queries and the whole ``postings`` reduced to the same stems."""
+    words = stems.vocabulary(postings)
+    all_terms = words.select("term").union(wanted.select("term")).distinct()
+    term_stems = materialize(stems.stem_terms(all_terms, words))
+    asked = lookup(wanted, term_stems, "term").selectExpr("query_id", "n_terms", "stem AS term")
+    index = stems.stem_index(postings, term_stems).withColumnRenamed("stem", "term")
+    return search(asked.distinct(), index, documents, k)
+
+
 def phrase_search(queries: DataFrame, documents: DataFrame) -> DataFrame:
     """``query_id``, ``page_id`` and ``occurrences`` of every query of two or more terms as a phrase.
 

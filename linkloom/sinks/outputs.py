@@ -91,8 +91,7 @@ def write_routed(rows: DataFrame, route: str, paths: Mapping[str, str], file_for
     for name, path in paths.items():
         folders.create_marker(spark, f"{pending}/route={name}/_SUCCESS")
         _put_in_place(spark, f"{pending}/route={name}", path)
-    system, leftover = folders.locate(spark, pending)
-    system.delete(leftover, True)
+    folders.remove_own(spark, pending)
 
 
 def quarantine(rows: DataFrame, output: str, file_format: str) -> None:

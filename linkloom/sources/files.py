@@ -18,10 +18,10 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     return source if isinstance(source, DataFrame) else spark.read.text(source)
 
 
-def read_table(spark: SparkSession, source: Source, schema: str, **defaults: int) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, schema: str, **defaults: str) -> DataFrame:
     """The columns of ``schema`` from a frame, a Parquet table or tab-separated files.
 
-    ``defaults`` gives the values of trailing fields that tab-separated files may leave out.
+    ``defaults`` gives SQL values for trailing fields that tab-separated files may leave out.
     """
     if not is_table(spark, source):
         return parse_tsv(read_lines(spark, source), schema, **defaults)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.parsing import STRICT_JSON, evaluate_once, whole_number
+from linkloom.sources import schemas
 
 
 def keyed_json_line(*names: str) -> str:
@@ -14,6 +15,15 @@ def keyed_json_line(*names: str) -> str:
     return f"concat(string(page_id), '\t', to_json(struct({members})))"
 
 
+def read_back(lines: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema`` from lines that :func:`keyed_json_line` made, without checks."""
+    types = schemas.fields(schema)
+    members = ", ".join(f"{name} string" for name in types if name != "page_id")
+    body = F.from_json(F.expr("substr(value, instr(value, '\t') + 1)"), members, STRICT_JSON)
+    rows = lines.select(F.expr("substring_index(value, '\t', 1) page_id"), F.inline(F.array(body)))
+    return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in types.items()])
+
+
 def parse_keyed_json(
     lines: DataFrame, texts: Sequence[str], counts: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,6 @@ TEXTS = "page_id bigint, title string, description string"
 FEATURES = f"{TEXTS}, pageview bigint, editcount bigint"
 LINKS = "from_id bigint, title string, ns int"
 EDGES = "src bigint, dst bigint"
-WEIGHTED_EDGES = f"{EDGES}, weight bigint"
 SCORES = "page_id bigint, score double"
 SORTED_SCORES = "score double, page_id bigint"
 VIEW_TOTALS = "title string, pageview bigint"
@@ -25,6 +24,7 @@ DOCUMENTS = (
     "descriptionsize double, pageview double, editcount double"
 )
 REJECTED_PAGES = "page_id bigint, score double, reason string"
+POSTINGS = "term string, page_id bigint, tf bigint"
 SEARCH_QUERIES = "query_id bigint, query_text string"
 JUDGMENTS = "query_id bigint, page_id bigint, grade int"
 

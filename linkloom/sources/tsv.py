@@ -30,10 +30,10 @@ def tsv_line(schema: str) -> str:
     return f"if({altered}, concat_ws('\t', {', '.join(fields.values())}, {exact}), {plain})"
 
 
-def parse_tsv(lines: DataFrame, schema: str, **defaults: int) -> DataFrame:
+def parse_tsv(lines: DataFrame, schema: str, **defaults: str) -> DataFrame:
     """Typed columns from lines; other columns of ``lines`` than ``value`` are passed on.
 
-    An unreadable number is null, a missing field is its value in ``defaults`` or null, and
+    An unreadable number is null, a missing field is its SQL value in ``defaults`` or null, and
     further fields are ignored.
     """
     has_exact = f"startswith(element_at(fields, -1), '{_EXACT}{{')"

@@ -45,7 +45,7 @@ def stream_daily_views(
     table = KeyedTable(spark, f"{folder}/daily", DAILY_VIEWS, ["page_id", "view_date"])
     owners = title_owners(
         articles(
-            read_table(spark, pages, schemas.PAGE_TITLES, ns=0),
+            read_table(spark, pages, schemas.PAGE_TITLES, ns="0"),
             read_table(spark, redirects, schemas.LINKS),
         )
     )

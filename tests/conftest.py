@@ -7,6 +7,14 @@ import pytest
 from linkloom import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--wikis",
+        default="odd_rows,sf0.001",
+        help="the wikis to run every query on: odd_rows, empty, or folders in TEST_DATA_DIR",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

@@ -12,6 +12,8 @@ from tests import brute_force
 from tests.brute_force import Page
 from tests.support import defined, rows_of, table_rows
 
+_SIGNALS = ("score", "pageview", "editcount", "descriptionsize")
+
 
 @dataclass
 class Facts:
@@ -46,6 +48,31 @@ class Facts:
     def dumped_rows(self, table: str) -> list[tuple]:
         return [row[1:] for row in self.sql("export_sql_dump") if row[0] == table]
 
+    @cached_property
+    def scaled(self) -> dict[tuple, float]:
+        return {(page_id, name): x for page_id, name, x in self.sql("scaled_signals")}
+
+    @cached_property
+    def text_matches(self) -> Counter:
+        matches = Counter()
+        for query_id, _, page_id, tf in self.sql("term_matches"):
+            matches[query_id, page_id] += math.log1p(tf)
+        return matches
+
+    @cached_property
+    def judgments(self) -> list[tuple]:
+        """The valid grades of documents for known queries."""
+        queries = dict(self.sql("query_terms"))
+        rows = table_rows(self.folder, "search_judgments", "query_id", "page_id", "grade")
+        return [
+            (query_id, page_id, grade)
+            for query_id, page_id, grade in rows
+            if grade in range(4) and query_id in queries and (page_id, "score") in self.scaled
+        ]
+
+    def features(self, query_id: int, page_id: int) -> list[float]:
+        return [self.text_matches[query_id, page_id], *(self.scaled[page_id, s] for s in _SIGNALS)]
+
 
 class Expected(Facts):
     """One method per query, named like it."""
@@ -139,25 +166,19 @@ class Expected(Facts):
         for page_id, title, *_ in self.sql("publish_search_documents"):
             for prefix in {title.lower()[:length] for length in (1, 2, 3)} - {""}:
                 offers[prefix].append((-round(blended[page_id], 9), page_id, title))
-        return [
-            (prefix, place, page_id, title)
-            for prefix, titles in offers.items()
-            for place, (_, page_id, title) in enumerate(sorted(titles)[:5], 1)
-        ]
+        return _first(5, offers)
 
     def learn_blend_weights(self):
-        signals = ("score", "pageview", "editcount", "descriptionsize")
-        scaled = {(page_id, name): x for page_id, name, x in self.sql("scaled_signals")}
-        queries, matches = dict(self.sql("query_terms")), defaultdict(float)
-        for query_id, _, page_id, tf in self.sql("term_matches"):
-            matches[query_id, page_id] += math.log1p(tf)
-        judgments = table_rows(self.folder, "search_judgments", "query_id", "page_id", "grade")
-        examples = [
-            (matches[query_id, page_id], *(scaled[page_id, name] for name in signals), grade)
-            for query_id, page_id, grade in judgments
-            if grade in range(4) and query_id in queries and (page_id, "score") in scaled
-        ]
-        return zip(("intercept", "text_match", *signals), _ridge(examples), strict=False)
+        examples = [(*self.features(query, page), grade) for query, page, grade in self.judgments]
+        return list(zip(("intercept", "text_match", *_SIGNALS), _ridge(examples), strict=False))
+
+    def search_with_learned_weights(self):
+        weights = [weight for _, weight in self.learn_blend_weights()] or [0] * 6
+        hits = defaultdict(list)
+        for query_id, page_id in self.text_matches:
+            grade = float(np.dot(weights, [1, *self.features(query_id, page_id)]))
+            hits[query_id].append((-round(grade, 9), page_id, grade))
+        return _first(10, hits)
 
     def estimate_missing_views(self):
         known = {row[0] for row in self.sql("read_saved_features") if row[3] is not None}
@@ -171,6 +192,15 @@ class Expected(Facts):
             yield page_id, page_id not in known, float(estimate)
 
 
+def _first(k: int, groups: dict) -> list[tuple]:
+    """Group, place and values of the first rows of each group; a row starts with its sort key."""
+    return [
+        (group, place, *values)
+        for group, rows in groups.items()
+        for place, (_, *values) in enumerate(sorted(rows)[:k], 1)
+    ]
+
+
 def _texts(pages: list[Page]) -> list[tuple[Page, str]]:
     written = [page for page in pages if page.ns == 0 and page.wikitext is not None]
     return [(page, brute_force.plain_text(page.wikitext)) for page in written]
