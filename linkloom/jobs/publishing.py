@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.features import page_features
+from linkloom.operators.joins import lookup
 from linkloom.search.documents import index_changes, judge_pages, search_rejects
 from linkloom.sinks import bulk, outputs
 from linkloom.sources import keyed_json, schemas
@@ -17,14 +18,19 @@ def join_features(
     texts: Source,
     edits: Source,
     output: str,
+    articles: Source | None = None,
     keep_missing: bool = False,
 ) -> DataFrame:
     """Write each page's text, views and edits as one keyed JSON line to a new folder.
 
-    A missing count is 0, or with ``keep_missing`` left out, for strict publishing to refuse.
+    Texts straight from a dump include redirects; ``articles`` lists the pages to keep. A missing
+    count is 0, or with ``keep_missing`` left out, for strict publishing to refuse.
     """
+    pages = read_texts(spark, texts)
+    if articles is not None:
+        pages = lookup(pages, read_table(spark, articles, "page_id bigint"), "page_id", "left_semi")
     features = page_features(
-        read_texts(spark, texts),
+        pages,
         read_table(spark, views, schemas.VIEW_TOTALS),
         read_table(spark, edits, schemas.EDIT_COUNTS),
         fill=None if keep_missing else 0,
