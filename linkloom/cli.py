@@ -126,7 +126,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     name, default = parameter.name, parameter.default
     option = f"--{name.replace('_', '-')}"
     if name == "name":
-        command.add_argument(name, choices=sorted(QUERIES), metavar=name, help="one of: %(choices)s")
+        command.add_argument(name, choices=sorted(QUERIES), metavar=name, help="%(choices)s")
     elif default is parameter.empty:
         command.add_argument(name, type=int if parameter.annotation is int else str)
     elif default is False:

@@ -1,7 +1,8 @@
 """Expressions over wiki markup: links, categories, headings and the steps to plain text.
 
 Everything is a built-in string or array function, so whole texts of any length are processed
-in the JVM. Markup that is never closed matches no pattern and stays in the text.
+in the JVM. Markup that is never closed matches no pattern and stays in the text. Patterns start
+with a fixed character where they can, which Java scans for several times faster.
 """
 
 import json
@@ -19,13 +20,14 @@ CATEGORY_PREFIXES = ("Category", "분류")
 FILE_PREFIXES = ("File", "Image", "파일")
 
 _FLAT_LINK_BODY = r"([^\[\]\n]*+)\]\]"
-_HEADING = r"(?md)^(=++[^=\n].*=) *+$"
+_HEADING = r"\n(=++[^=\n][^\n]*=) *+(?=\n)"
 _ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#[0-9]{1,8}|#[xX][0-9A-Fa-f]{1,8});"
 
 # While text is being laid out, these two white space characters stand for breaks that must
 # survive. Any that the source holds are turned into spaces first, so they cannot be confused.
 _LINE_BREAK = "\r"
 _PARAGRAPH_BREAK = "\f"
+_RARE_SPACE = "\t\r\f\v"
 
 
 def link_bodies(text: str) -> Column:
@@ -57,13 +59,18 @@ def category_names(text: str, prefixes: Sequence[str] = CATEGORY_PREFIXES) -> Co
 
 def headings(text: str) -> Column:
     """The headings in order, as structs of ``level``, ``number`` (like ``1.2.``), ``heading``."""
-    return F.expr(_headings(text))
+    return F.expr(_headings(_between_newlines(text)))
 
 
-def drop_comments_and_notes(text: str) -> Column:
-    """Delete comments, then footnotes, formulas and galleries with their content."""
+def drop_comments(text: str) -> Column:
+    """Delete comments. An unclosed one is matched too and put back, which ends the search."""
+    return F.expr(_replace(text, "<!--", (r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))", "$1$2")))
+
+
+def drop_notes(text: str) -> Column:
+    """Delete footnotes, formulas and galleries with their content."""
     element = r"(?is)<(ref|math|gallery)(?:(?:\s[^<>]*)?/>|(?:\s[^<>]*)?>.*?</\1\s*>)"
-    return F.expr(_replace(text, (r"(?s)<!--.*?-->|(<!--.*)", "$1"), (element, "")))
+    return F.expr(_replace(text, "<", (element, "")))
 
 
 def drop_templates(text: str) -> Column:
@@ -78,10 +85,15 @@ def drop_tables(text: str) -> Column:
     return F.expr(_replace_inside_out(text, "{|", innermost, ""))
 
 
-def drop_switches_and_web_links(text: str) -> Column:
-    """Delete ``__SWITCHES__`` and ``[URL label]`` links. Bare URLs stay."""
-    web_link = r"(?i)\[(?:(?:[a-z][a-z0-9+.-]*+:)?//|mailto:)[^\[\]\n]*+\]"
-    return F.expr(_replace(text, ("__[A-Z]++__", ""), (web_link, "")))
+def drop_switches(text: str) -> Column:
+    """Delete ``__SWITCHES__``."""
+    return F.expr(_replace(text, "__", ("__[A-Z]++__", "")))
+
+
+def drop_web_links(text: str) -> Column:
+    """Delete ``[URL label]`` links. Bare URLs stay."""
+    link = r"\[(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//[^\[\]\n]*+\]"
+    return F.expr(_replace(text, "//", (link, "")))
 
 
 def flatten_links(text: str, hidden: Sequence[str] = CATEGORY_PREFIXES + FILE_PREFIXES) -> Column:
@@ -93,38 +105,45 @@ def flatten_links(text: str, hidden: Sequence[str] = CATEGORY_PREFIXES + FILE_PR
     return F.expr(_replace_inside_out(text, "[[", rf"\[\[(?:{'|'.join(forms)})\]\]", "$1$2"))
 
 
-def drop_formatting(text: str) -> Column:
-    """Delete bold and italic marks and tags, keeping their content; ``br`` becomes a break."""
-    return F.expr(
-        _replace(
-            text,
-            (r"[\t\r\f\x0B]", " "),
-            ("''++", ""),
-            (r"(?i)</?br(?:\s[^<>]*+|/)?>", _LINE_BREAK),
-            (r"</?[A-Za-z][^<>]*+>", ""),
-        )
-    )
+def drop_emphasis(text: str) -> Column:
+    """Delete the runs of apostrophes that mark bold and italic text."""
+    return F.expr(_replace(text, "''", ("''++", "")))
+
+
+def prepare_lines(text: str) -> Column:
+    """Leave no white space but spaces and newlines, with a newline on both sides of every line."""
+    is_needed = " OR ".join(f"contains({text}, '{mark}')" for mark in _RARE_SPACE)
+    spaced = f"if({is_needed}, regexp_replace({text}, '[{_RARE_SPACE}]', ' '), {text})"
+    return F.expr(_between_newlines(spaced))
+
+
+def drop_tags(text: str) -> Column:
+    """Delete the tags in prepared lines, keeping their content; ``br`` becomes a break."""
+    line_break = r"(?i)</?br(?:\s[^<>]*+|/)?>"
+    return F.expr(_replace(text, "<", (line_break, _LINE_BREAK), (r"</?[A-Za-z][^<>]*+>", "")))
 
 
 def number_headings(text: str) -> Column:
-    """Turn every heading line into a paragraph made of its number and its text."""
+    """Turn every heading among prepared lines into a paragraph of its number and its text."""
     paragraph = quote(_PARAGRAPH_BREAK)
-    rendered = f"concat({paragraph}, found.number, ' ', found.heading, {paragraph})"
+    rendered = f"concat('\n', {paragraph}, found.number, ' ', found.heading, {paragraph})"
     replacements = f"transform({_headings(text)}, found -> {rendered})"
-    return F.expr(_replace_each(text, "=", _HEADING, replacements))
+    return F.expr(_replace_each(text, "\n=", _HEADING, replacements))
 
 
 def lay_out(text: str) -> Column:
-    """Keep list items and paragraphs apart and collapse all other white space to one space."""
-    laid_out = _replace(
+    """Keep list items and paragraphs apart, and shrink all white space to its largest break."""
+    marked = _replace(
         text,
-        (r"(?md)^(?:-{4,}+)? *+$", _PARAGRAPH_BREAK),
-        (r"(?md)^[*#]++(.*+)", f"{_LINE_BREAK}$1{_LINE_BREAK}"),
-        (r"[ \n]{2,}+|\n", " "),
-        (rf"(?<!\s)[ {_LINE_BREAK}]*+{_PARAGRAPH_BREAK}\s*+", "\n\n"),
-        (rf" ?{_LINE_BREAK}\s*+", "\n"),
+        "\n",
+        (r"\n(?:-{4,}+)? *+(?=\n)", f"\n{_PARAGRAPH_BREAK}"),
+        (r"\n[*#]++([^\n]*+)", f"{_LINE_BREAK}$1{_LINE_BREAK}"),
     )
-    return F.expr(f"btrim({laid_out}, ' \n')")
+    largest = rf"[ {_LINE_BREAK}]*+({_PARAGRAPH_BREAK})| *+({_LINE_BREAK})|( )"
+    run = quote(rf"(?=\s\s)(?:{largest})\s*+")
+    collapsed = f"regexp_replace(replace({marked}, '\n', ' '), {run}, '$1$2$3')"
+    broken = f"replace(replace({collapsed}, '{_LINE_BREAK}', '\n'), '{_PARAGRAPH_BREAK}', '\n\n')"
+    return F.expr(f"btrim({broken}, ' \n')")
 
 
 def decode_entities(text: str) -> Column:
@@ -149,10 +168,16 @@ def _any_prefix(prefixes: Sequence[str]) -> str:
     return f"(?iu:{'|'.join(map(re.escape, prefixes)) or '(?!)'}):"
 
 
-def _replace(text: str, *rules: tuple[str, str]) -> str:
+def _between_newlines(text: str) -> str:
+    return f"concat('\n', {text}, '\n')"
+
+
+def _replace(text: str, mark: str, *rules: tuple[str, str]) -> str:
+    """Apply rules of a pattern and its replacement, unless the text lacks the ``mark`` of them."""
+    replaced = text
     for pattern, replacement in rules:
-        text = f"regexp_replace({text}, {quote(pattern)}, {quote(replacement)})"
-    return text
+        replaced = f"regexp_replace({replaced}, {quote(pattern)}, {quote(replacement)})"
+    return f"if(contains({text}, {quote(mark)}), {replaced}, {text})"
 
 
 def _replace_each(text: str, mark: str, pattern: str, replacements: str) -> str:
@@ -171,15 +196,13 @@ def _replace_inside_out(text: str, opener: str, innermost: str, replacement: str
     once a pass leaves the length as it was, the remaining ones are skipped.
     """
     openers = f"(octet_length({text}) - octet_length(replace({text}, {quote(opener)}))) div 2"
+    rewritten = _replace("state.text", opener, (innermost, replacement))
     return f"""
         aggregate(
             array_repeat(0, int({openers})),
             named_struct('text', {text}, 'size_before', -1),
             (state, level) -> named_struct(
-                'text', if(octet_length(state.text) <> state.size_before
-                               AND contains(state.text, {quote(opener)}),
-                           {_replace("state.text", (innermost, replacement))},
-                           state.text),
+                'text', if(octet_length(state.text) = state.size_before, state.text, {rewritten}),
                 'size_before', octet_length(state.text)),
             state -> state.text)
     """

@@ -45,7 +45,8 @@ def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFram
         pairs = both.groupBy("page_id", "related_id", "both_linkers")
         partners = pairs.agg(F.expr("max(shared) AS shared"))
     best = top_per_group(partners, "page_id", k, _SIMILARITY, "related_id")
-    return best.selectExpr("page_id", "place", "related_id", "shared", f"{_SIMILARITY} similarity")
+    similarity = F.expr(_SIMILARITY).alias("similarity")
+    return best.select("page_id", "place", "related_id", "shared", similarity)
 
 
 def _through_ordinary_sources(

@@ -23,7 +23,8 @@ def communities(
     swallowing the wiki. A higher ``resolution`` gives smaller communities. It stops when no more
     than ``settled_share`` of the pages move. A rerun gives the same result.
     """
-    pairs = starting_at(edges, pages).selectExpr("least(src, dst) src", "greatest(src, dst) dst")
+    links = starting_at(edges, pages)
+    pairs = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     with Graph(simple(pairs), message_cost=4) as graph:
         chance = resolution / max(2 * graph.size, 1)
         state = graph.senders(Direction.BOTH).selectExpr("*", "page_id AS label")
@@ -38,7 +39,7 @@ def communities(
 
 def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
     """Add ``volume``, the total degree of a page's community, without gathering a community."""
-    salted = state.selectExpr("page_id", "degree", "label", f"pmod(hash(page_id), {salts}) salt")
+    salted = state.selectExpr("page_id", "degree", "label", f"pmod(hash(page_id), {salts}) AS salt")
     volume = F.expr("sum(sum(degree)) OVER (PARTITION BY label) AS volume")
     volumes = salted.groupBy("label", "salt").agg(volume)
     return checkpoint(salted.join(volumes, ["label", "salt"]).repartition("page_id"))[0]
@@ -53,10 +54,10 @@ def _choose(graph: Graph, state: DataFrame, chance: float, number: int) -> DataF
     may_move = f"pmod(xxhash64({number}, page_id), 5) > 0" if number else "sender < page_id"
     messages = graph.send(state.selectExpr("page_id", "label AS offer", "volume"), Direction.BOTH)
     offers = messages.where(may_move).groupBy("page_id", "offer", "volume").count()
-    gain = f"count - {chance!r}D * degree * (volume - if(offer = label, degree, 0))"
-    tie_break = "if(offer = label, 1E-6, xxhash64(offer) / 1E25)"
+    expected = chance * F.col("degree") * F.expr("volume - if(offer = label, degree, 0)")
+    tie_break = F.expr("if(offer = label, 1E-6, xxhash64(offer) / 1E25)")
     choices = attach(offers, state.select("page_id", "degree", "label")).groupBy("page_id")
-    best = choices.agg(F.expr(f"max_by(offer, {gain} + {tie_break}) AS best"))
+    best = choices.agg(F.max_by("offer", F.col("count") - expected + tie_break).alias("best"))
     return attach(state, best).selectExpr(
         "page_id", "degree", "nvl(best, label) AS label", "best <> label AS moved"
     )

@@ -31,7 +31,7 @@ def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     for level in count():
         with Graph(edges, message_cost=2) as graph:
             nodes = graph.senders(Direction.BOTH)
-            state = nodes.selectExpr("page_id", f"{_label(nodes, level)} AS label", "true changed")
+            state = nodes.selectExpr("*", f"{_label(nodes, level)} AS label", "true AS changed")
             for _ in range(_HOPS_PER_LEVEL):
                 state, is_settled = _spread(graph, state, label="true")
                 if is_settled:
@@ -107,13 +107,12 @@ def _spread(graph: Graph, state: DataFrame, **heard_if: str) -> tuple[DataFrame,
 
     Each keyword names a label column and gives the condition on the messages that carry it.
     """
-    messages = graph.send(state.where("changed"), Direction.BOTH).groupBy("page_id")
-    offers = messages.agg(
-        *[F.expr(f"min(if({heard}, {name}, NULL)) offered_{name}") for name, heard in heard_if.items()]
-    )
+    heard = [f"min(if({way}, {name}, NULL)) AS offered_{name}" for name, way in heard_if.items()]
     lowest = [f"least({name}, offered_{name}) AS {name}" for name in heard_if]
-    improved = " OR ".join(f"offered_{name} < {name}" for name in heard_if)
-    updated = attach(state, offers).selectExpr("page_id", *lowest, f"({improved}) IS TRUE changed")
+    changed = " OR ".join(f"offered_{name} < {name}" for name in heard_if)
+    messages = graph.send(state.where("changed"), Direction.BOTH)
+    offers = messages.groupBy("page_id").agg(*map(F.expr, heard))
+    updated = attach(state, offers).selectExpr("page_id", *lowest, f"{changed} AS changed")
     saved, progress = checkpoint(updated, changed="count_if(changed)")
     return saved, not progress["changed"]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.graph.messaging import Direction, Graph, simple
 from linkloom.operators.joins import lookup
+from linkloom.operators.sketches import distinct_estimate
 from linkloom.scratch import checkpoint, materialize
 from linkloom.session import settings
 
@@ -54,7 +55,7 @@ def estimated_reach(
         for _ in range(clicks - 1):
             messages = graph.send(sketches, Direction.AGAINST)
             sketches = messages.groupBy("page_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
-        sizes = materialize(sketches.selectExpr("page_id", "hll_sketch_estimate(sketch) AS reach"))
+        sizes = materialize(sketches.select("page_id", distinct_estimate("sketch").alias("reach")))
     return pages.select("page_id").join(sizes, "page_id")
 
 

@@ -23,14 +23,14 @@ def link_embeddings(
     with Graph(looped, message_cost=2 + dimensions // 4) as graph:
         start = [f"xxhash64({seed}, '{axis}', page_id) / 9.3E18 AS {axis}" for axis in axes]
         vectors = graph.senders(Direction.BOTH).selectExpr("*", *start)
-        totals = [F.expr("count(*) AS degree"), *(F.expr(f"sum({axis}) {axis}") for axis in axes)]
+        totals = [F.count("*").alias("degree"), *(F.sum(axis).alias(axis) for axis in axes)]
         means = [f"{axis} / degree AS {axis}" for axis in axes]
         for _ in range(hops):
             sums = graph.send(vectors, Direction.BOTH).groupBy("page_id").agg(*totals)
             vectors = sums.selectExpr("page_id", "degree", *means)
-        common = ", ".join(f"nvl(sum({axis} * degree) / sum(degree), 0)" for axis in axes)
-        vectors, facts = measure(vectors, centre=f"array_join(array({common}), 'D, ')")
-    centred = f"zip_with(array({', '.join(axes)}), array({facts['centre']}D), (x, c) -> x - c)"
+        common = {axis: f"nvl(sum({axis} * degree) / sum(degree), 0)" for axis in axes}
+        vectors, centre = measure(vectors, **common)
+    centred = F.array([F.col(axis) - centre[axis] for axis in axes])
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
     unit = "transform(vector, x -> float(round(if(length > 1E-12, x / length, 0), 6))) AS embedding"
-    return vectors.selectExpr("page_id", f"{centred} AS vector", length).selectExpr("page_id", unit)
+    return vectors.withColumn("vector", centred).selectExpr("*", length).selectExpr("page_id", unit)

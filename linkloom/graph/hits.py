@@ -33,4 +33,4 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
 
 def _scaled(values: DataFrame) -> DataFrame:
     saved, facts = checkpoint(values, total="nvl(sum(value), 1)")
-    return saved.selectExpr("page_id", f"value / {facts['total']!r}D AS value")
+    return saved.withColumn("value", F.col("value") / facts["total"])

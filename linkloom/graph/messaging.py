@@ -14,7 +14,7 @@ from linkloom.session import settings
 
 # Below the first figure a task costs more to start than to run. The second bounds a task's work.
 MIN_EDGES_PER_TASK = 60_000
-MAX_EDGES_PER_TASK = 2_000_000
+MAX_EDGES_PER_TASK = 8_000_000
 
 
 class Direction(Enum):
@@ -121,8 +121,8 @@ class Graph:
             hubs, keys = F.broadcast(crowded), ["sender", "slice"]
             sliced = edges.join(hubs, "sender", "left")
             edges = sliced.selectExpr("*", "pmod(xxhash64(position), nvl(slices, 1)) AS slice")
-        arranged = edges.drop("position", "slices").repartition(*keys).sortWithinPartitions("sender")
-        return _Layout(self.hold(arranged), senders, hubs)
+        arranged = edges.drop("position", "slices").repartition(*keys)
+        return _Layout(self.hold(arranged.sortWithinPartitions("sender")), senders, hubs)
 
 
 def attach(pages: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:

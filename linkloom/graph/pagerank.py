@@ -2,14 +2,14 @@
 
 The basic step is ``score(v) = (1 - d) + d * sum(score(u) / out_degree(u))`` over the edges from
 ``u`` to ``v``. Scores are not normalised. Repeated edges and self-links count. Only pages with an
-edge of their own are ranked, and what is sent to other pages is lost. Every function returns a
-materialized frame with ``page_id`` and ``score`` unless it says otherwise.
+edge of their own are ranked, and what is sent to other pages is lost. A ranking is returned as a
+materialized frame with ``page_id`` and ``score``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.messaging import Graph, attach, starting_at
@@ -23,18 +23,44 @@ _STEPS_PER_ERROR_CHECK = 5
 _TRACE = "step int, max_change double, mean_change double, total_score double"
 
 
-def step(graph: Graph, pages: DataFrame, scores: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``pages`` with their ``score`` one step after ``scores``, which also holds ``degree``."""
-    return _advance(graph, pages, scores, 1, damping, {"score": "1"})
+def advance(
+    graph: Graph,
+    pages: DataFrame,
+    scores: DataFrame,
+    steps: int = 1,
+    damping: float = DAMPING,
+    restarts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``pages`` with their score some ``steps`` after ``scores``, which also holds ``degree``.
+
+    ``restarts`` names the score columns, each with what a page gets whatever links to it. The steps
+    are chained into one lazy plan with one shuffle each.
+    """
+    restarts = restarts or {"score": F.lit(lowest_score(damping))}
+    shares = [F.sum(F.col(name) / F.col("degree")).alias(f"incoming_{name}") for name in restarts]
+    updates = [
+        (restart + damping * F.coalesce(f"incoming_{name}", F.lit(0.0))).alias(name)
+        for name, restart in restarts.items()
+    ]
+    columns = [*map(F.col, pages.columns), *updates]
+    for done in range(steps):
+        if done and done % _STEPS_PER_CHECKPOINT == 0:
+            scores, _ = checkpoint(scores)
+        incoming = graph.send(scores).groupBy("page_id").agg(*shares)
+        scores = attach(pages, incoming).select(columns)
+    return scores
+
+
+def lowest_score(damping: float = DAMPING) -> float:
+    """``1 - damping`` without binary noise, so that a page nobody links to scores exactly 0.15."""
+    return round(1.0 - damping, 12)
 
 
 def pagerank(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """The scores after a fixed number of steps from 1.0."""
     with Graph(edges) as graph:
-        pages = graph.senders()
-        start = pages.selectExpr("*", "1D AS score")
-        scores = _advance(graph, pages, start, steps, damping, {"score": "1"})
-        return materialize(scores.drop("degree"))
+        start = graph.senders().withColumn("score", F.lit(1.0))
+        return materialize(advance(graph, graph.senders(), start, steps, damping).drop("degree"))
 
 
 def pagerank_until_stable(
@@ -53,20 +79,20 @@ def pagerank_until_stable(
         raise ValueError("max_steps must be at least 1")
     saved = None if initial is None else materialize(initial.select("page_id", "score"))
     with Graph(edges) as graph:
-        for number, scores, change in _tracked_steps(graph, saved, damping):
-            converged = (change["max_change"] or 0.0) < tolerance
-            if converged or number == max_steps:
-                break
-        outcome = (f"{number} AS iterations", f"{converged} AS converged")
-        return materialize(scores.selectExpr("page_id", "score", *outcome))
+        run = _tracked_steps(graph, saved, damping)
+        steps, converged = 0, False
+        while steps < max_steps and not converged:
+            scores, change = next(run)
+            steps, converged = change["step"], change["max_change"] < tolerance
+        outcome = {"iterations": F.lit(steps), "converged": F.lit(converged)}
+        return materialize(scores.select("page_id", "score").withColumns(outcome))
 
 
 def convergence_trace(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Per ``step``: the largest and the mean relative change of a score, and their total."""
     with Graph(edges) as graph:
         run = islice(_tracked_steps(graph, None, damping), steps if graph.size else 0)
-        trace = [{"step": number, **change} for number, _, change in run]
-    return small_table(edges.sparkSession, trace, _TRACE)
+        return small_table(edges.sparkSession, [change for _, change in run], _TRACE)
 
 
 def settled_pagerank(edges: DataFrame, error: float = 0.01, damping: float = DAMPING) -> DataFrame:
@@ -76,30 +102,30 @@ def settled_pagerank(edges: DataFrame, error: float = 0.01, damping: float = DAM
     zero. The fixed point is ``(I - B)^-1 c``, and the distance to it from any ``x`` is
     ``(I - B)^-1`` of the change that the block makes. So once no page changes by more than
     ``error * c``, none is off by more than ``error`` of its true score. Since that holds for any
-    ``x``, the slowly filling total is extrapolated after the second block to get there sooner.
+    ``x``, each score is extrapolated after the second block to get there sooner.
     """
     if error <= 0 or not 0 <= damping < 1:
         raise ValueError("scores only settle for a positive error and a damping below 1")
+    gain = F.col("score") - F.col("before")
+    rate = F.least(gain / F.col("from_zero"), F.lit(damping**_STEPS_PER_ERROR_CHECK))
+    extrapolated = F.col("score") + gain * rate / (1 - rate)
     with Graph(edges) as graph:
 
-        def block(pages: DataFrame) -> DataFrame:
-            start = pages.selectExpr("page_id", "degree", "before AS score")
-            return _advance(graph, pages, start, _STEPS_PER_ERROR_CHECK, damping, {"score": "1"})
+        def block(state: DataFrame, start: Column) -> DataFrame:
+            pages = state.withColumn("before", start).drop("score")
+            scores = pages.withColumnRenamed("before", "score")
+            return advance(graph, pages, scores, _STEPS_PER_ERROR_CHECK, damping)
 
-        from_zero = block(graph.senders().selectExpr("*", "0D AS before"))
-        scores, _ = checkpoint(from_zero.selectExpr("*", "score AS floor"))
-        leap = 0.0
+        first = block(graph.senders(), F.lit(0.0))
+        state, _ = checkpoint(first.withColumn("from_zero", F.col("score")))
         for number in count(2):
-            ahead = f"score + {leap!r}D * (score - before) AS before"
-            scores, change = checkpoint(
-                block(scores.selectExpr("page_id", "degree", "floor", ahead)),
-                worst="nvl(max(abs(score - before) / floor), 0)",
-                rate="sum(score - before) / sum(floor)",
+            state, change = checkpoint(
+                block(state, extrapolated if number == 3 else F.col("score")),
+                worst="nvl(max(abs(score - before) / from_zero), 0)",
             )
             if change["worst"] <= error:
                 break
-            leap = change["rate"] / (1 - change["rate"]) if number == 2 else 0.0
-        return materialize(scores.select("page_id", "score"))
+        return materialize(state.select("page_id", "score"))
 
 
 def normalized_pagerank(
@@ -110,22 +136,15 @@ def normalized_pagerank(
     Edges from other pages are left out, and all edges must end at one of ``pages``.
     """
     ids = materialize(pages.select("page_id"))
+    size = max(ids.count(), 1)
+    stranded = "nvl(sum(if(degree IS NULL, score, 0)), 0)"
     with Graph(starting_at(edges, ids)) as graph:
-        everyone, counts = checkpoint(
-            attach(ids, graph.senders()),
-            pages="greatest(count(*), 1)",
-            dead_ends="count_if(degree IS NULL)",
-        )
-        scores = everyone.selectExpr("*", f"{1 / counts['pages']!r}D AS score")
-        stranded = counts["dead_ends"] / counts["pages"]
+        start = attach(ids, graph.senders()).withColumn("score", F.lit(1 / size))
+        scores, total = checkpoint(start, stranded=stranded)
         for _ in range(steps):
-            equal_share = (_restart_share(damping) + damping * stranded) / counts["pages"]
-            score = f"{equal_share!r}D + {damping!r}D * nvl(incoming_score, 0) AS score"
-            scores, totals = checkpoint(
-                _receive(graph, everyone, scores).selectExpr("page_id", "degree", score),
-                stranded="nvl(sum(if(degree IS NULL, score, 0)), 0)",
-            )
-            stranded = totals["stranded"]
+            share = F.lit((lowest_score(damping) + damping * total["stranded"]) / size)
+            stepped = advance(graph, scores.drop("score"), scores, 1, damping, {"score": share})
+            scores, total = checkpoint(stepped, stranded=stranded)
         return materialize(scores.drop("degree"))
 
 
@@ -136,12 +155,11 @@ def weighted_pagerank(
 
     Weights are scaled to a mean of 1 over the ranked pages; if all are 0, all count alike.
     """
-    given = materialize(weights.selectExpr("page_id", "weight AS base"))
+    given = materialize(weights.select("page_id", "weight"))
     with Graph(edges) as graph:
-        pages, facts = checkpoint(attach(graph.senders(), given), mean="avg(nvl(base, 0))")
-        base = f"nvl(base, 0) / {facts['mean']!r}D" if facts["mean"] else "1D"
-        start = pages.selectExpr("*", f"{base} AS score")
-        scores = _advance(graph, pages, start, steps, damping, {"score": base})
+        pages, facts = checkpoint(attach(graph.senders(), given), mean="avg(nvl(weight, 0))")
+        base = F.zeroifnull("weight") / facts["mean"] if facts["mean"] else F.lit(1.0)
+        scores = _personalized(graph, pages, {"score": base}, steps, damping)
         return materialize(scores.select("page_id", "score"))
 
 
@@ -157,73 +175,45 @@ def topic_pagerank(
     The rankings travel as columns of the same messages, so together they cost the shuffles of one.
     """
     if not categories:
-        return members.selectExpr("category", "page_id", "0D AS score").limit(0)
+        return members.select("category", "page_id", F.lit(0.0).alias("score")).limit(0)
     topics = {f"topic_{index}": name for index, name in enumerate(categories)}
     flags = [F.bool_or(F.col("category") == name).alias(f"in_{t}") for t, name in topics.items()]
     chosen = members.where(F.col("category").isin(*categories))
     membership = materialize(chosen.groupBy("page_id").agg(*flags))
-    restarts = {topic: f"if(in_{topic}, 1D, 0D)" for topic in topics}
+    bases = {topic: F.when(F.col(f"in_{topic}"), 1.0).otherwise(0.0) for topic in topics}
+    labelled = [
+        F.struct(F.lit(name).alias("category"), "page_id", F.col(topic).alias("score"))
+        for topic, name in topics.items()
+    ]
     with Graph(edges) as graph:
         pages, _ = checkpoint(attach(graph.senders(), membership))
-        start = pages.selectExpr("*", *[f"{base} AS {t}" for t, base in restarts.items()])
-        scores = _advance(graph, pages, start, steps, damping, restarts)
-        labelled = [
-            F.struct(F.lit(name).alias("category"), "page_id", F.col(topic).alias("score"))
-            for topic, name in topics.items()
-        ]
+        scores = _personalized(graph, pages, bases, steps, damping)
         return materialize(scores.select(F.inline(F.array(*labelled))))
 
 
-def _restart_share(damping: float) -> float:
-    """``1 - damping`` without binary noise, so that a page nobody links to scores exactly 0.15."""
-    return round(1.0 - damping, 12)
-
-
-def _receive(
-    graph: Graph, pages: DataFrame, scores: DataFrame, columns: Sequence[str] = ("score",)
+def _personalized(
+    graph: Graph, pages: DataFrame, bases: dict[str, Column], steps: int, damping: float
 ) -> DataFrame:
-    """``pages`` with ``incoming_<column>``: the shares sent to each, null if there are none."""
-    sums = [F.expr(f"sum({name} / degree) AS incoming_{name}") for name in columns]
-    return attach(pages, graph.send(scores).groupBy("page_id").agg(*sums))
-
-
-def _advance(
-    graph: Graph,
-    pages: DataFrame,
-    scores: DataFrame,
-    steps: int,
-    damping: float,
-    restarts: dict[str, str],
-) -> DataFrame:
-    """Chain steps into one plan. ``restarts`` gives each score column its restart weight."""
-    updates = [
-        f"{_restart_share(damping)!r}D * ({base}) + {damping!r}D * nvl(incoming_{name}, 0) AS {name}"
-        for name, base in restarts.items()
-    ]
-    for done in range(steps):
-        if done and done % _STEPS_PER_CHECKPOINT == 0:
-            scores, _ = checkpoint(scores)
-        scores = _receive(graph, pages, scores, list(restarts)).selectExpr(*pages.columns, *updates)
-    return scores
+    """Score columns that start at their base and restart in proportion to it."""
+    restarts = {name: lowest_score(damping) * base for name, base in bases.items()}
+    return advance(graph, pages, pages.withColumns(bases), steps, damping, restarts)
 
 
 def _tracked_steps(
     graph: Graph, initial: DataFrame | None, damping: float
-) -> Iterator[tuple[int, DataFrame, dict[str, float | None]]]:
-    """Step without end, giving the step's number, its scores and how far they moved."""
-    lowest = f"{_restart_share(damping)!r}D"
+) -> Iterator[tuple[DataFrame, dict]]:
+    """Step without end, giving each step's scores and its row of the convergence trace."""
     if initial is None:
-        scores = graph.senders().selectExpr("*", "1D AS score")
+        scores = graph.senders().withColumn("score", F.lit(1.0))
     else:
-        start = f"if(score IS NULL, 1D, greatest(score, {lowest})) AS score"
-        scores = attach(graph.senders(), initial).selectExpr("page_id", "degree", start)
-    update = f"{lowest} + {damping!r}D * nvl(incoming_score, 0) AS score"
+        start = F.greatest(F.coalesce("score", F.lit(1.0)), F.lit(lowest_score(damping)))
+        scores = attach(graph.senders(), initial).withColumn("score", start)
     for number in count(1):
-        received = _receive(graph, scores, scores)
+        pages = scores.selectExpr("page_id", "degree", "score AS before")
         scores, change = checkpoint(
-            received.selectExpr("page_id", "degree", "score AS before", update),
-            max_change="max(abs(score - before) / before)",
+            advance(graph, pages, scores, 1, damping),
+            max_change="nvl(max(abs(score - before) / before), 0)",
             mean_change="avg(abs(score - before) / before)",
             total_score="sum(score)",
         )
-        yield number, scores, change
+        yield scores, {"step": number, **change}

@@ -6,7 +6,7 @@ Scores are rounded before they are ordered, so that floating-point noise does no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.pagerank import DAMPING
+from linkloom.graph.pagerank import DAMPING, lowest_score
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group, top_rows
 
@@ -38,9 +38,9 @@ def top_contributors(
     """For every link target, the ``k`` sources that pass it the most rank, and how much."""
     degrees = edges.groupBy("src").agg(F.expr("count(*) AS out_degree"))
     sources = degrees.join(scores.withColumnRenamed("page_id", "src"), "src")
-    flows = lookup(edges.groupBy("src", "dst").count(), sources, "src").selectExpr(
-        "dst AS page_id", "src", f"{damping!r}D * score * count / out_degree AS contribution"
-    )
+    passed = damping * F.col("score") * F.col("count") / F.col("out_degree")
+    pairs = edges.groupBy("src", F.col("dst").alias("page_id")).count()
+    flows = lookup(pairs, sources, "src").withColumn("contribution", passed)
     best = top_per_group(flows, "page_id", k, "round(contribution, 12)", "src")
     return best.select("page_id", "place", "src", "contribution")
 
@@ -54,9 +54,7 @@ def category_ranks(members: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def underlinked_articles(
-    views: DataFrame, scores: DataFrame, k: int = 100, lowest_score: float = 0.15
-) -> DataFrame:
+def underlinked_articles(views: DataFrame, scores: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` read articles with the most views per unit of score."""
     read = views.where("pageview > 0").join(scores, "page_id", "left").fillna({"score": 0.0})
-    return top_rows(read, k, f"round(pageview / greatest(score, {lowest_score!r}D), 3)", "page_id")
+    return top_rows(read, k, f"round(pageview / greatest(score, {lowest_score()}D), 3)", "page_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import links as link_operators
 from linkloom.operators import traffic
+from linkloom.operators.joins import lookup
 from linkloom.session import together
 from linkloom.sinks import outputs
 from linkloom.sources import exports, schemas
@@ -34,7 +35,9 @@ def keep_main_namespace(
     return reduce(DataFrame.union, together(spark, *writes))
 
 
-def tag_namespaces(spark: SparkSession, views: Source, namespaces: Source, output: str) -> DataFrame:
+def tag_namespaces(
+    spark: SparkSession, views: Source, namespaces: Source, output: str
+) -> DataFrame:
     """Write the view totals as a new table, with the namespace that each title's prefix names."""
     totals = read_table(spark, views, schemas.VIEW_TOTALS)
     tagged = traffic.tag_namespaces(
@@ -56,8 +59,9 @@ def separate_malformed(
         rows = read_table(spark, source, schema)
         judged = rows.withColumn("status", link_operators.row_status(id_column))
         stored = outputs.write_parsed_table(judged, f"{output}/{table}")
-        return stored.where("status <> 'ok'").selectExpr(
-            f"'{table}' AS source_table", f"{id_column} AS page_id", "title", "ns", "status reason"
+        refused = stored.where("status <> 'ok'").withColumnRenamed("status", "reason")
+        return refused.selectExpr(
+            f"'{table}' AS source_table", f"{id_column} AS page_id", "title", "ns", "reason"
         )
 
     malformed = together(
@@ -94,14 +98,15 @@ def remove_redirect_own_links(
 ) -> DataFrame:
     """Write the main-namespace links, less the link from each redirect to its own target.
 
-    A third field, which readers of id and title ignore, says whether the title lost a link.
-    ``only_losers`` writes only the links to such titles.
+    ``only_losers`` writes only the links to titles that lost one. The returned rows tell these by
+    ``title_lost_link``.
     """
-    kept = link_operators.drop_redirect_own_links(
+    kept, losers = link_operators.drop_redirect_own_links(
         _read_links(spark, links), _read_links(spark, redirects)
     )
-    wanted = kept.where("title_lost_link") if only_losers else kept
-    return outputs.write_tsv(wanted, output, replace=True)
+    wanted = lookup(kept, losers, "title", "left_semi") if only_losers else kept
+    written = outputs.write_tsv(wanted, output, replace=True)
+    return lookup(written, losers, "title", "left").fillna({"title_lost_link": False})
 
 
 def resolve_links(

@@ -111,7 +111,10 @@ def add_views(spark: SparkSession, logs: Source, store: str, delivery: str) -> D
     _deliver(table, delivery, raised, rejected=invalid(parsed))
     is_new = f"delivery = {quote(delivery)}"
     return table.read().selectExpr(
-        "title", "pageview", f"if({is_new}, added, 0) added", f"if({is_new}, action, 'kept') action"
+        "title",
+        "pageview",
+        f"if({is_new}, added, 0) AS added",
+        f"if({is_new}, action, 'kept') AS action",
     )
 
 

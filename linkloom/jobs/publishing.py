@@ -58,7 +58,7 @@ def publish_documents(
     routes = {"rejected": outputs.rejected_path(output), "published": output}
     lines = pages.selectExpr("reason", f"{value} AS value")
     outputs.write_routed(lines, "if(reason IS NULL, 'published', 'rejected')", routes, "text")
-    return bulk.parse_documents(spark.read.text(output))
+    return read_documents(spark, spark.read.text(output))
 
 
 def list_rejects(spark: SparkSession, features: Source, snapshot: Source, output: str) -> DataFrame:

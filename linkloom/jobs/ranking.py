@@ -50,7 +50,7 @@ def seed_ranks(
     pairs = read_table(spark, edges, schemas.EDGES).dropna()
     if edge_table:
         stored = outputs.write_table(pairs, _edges_path(folder), replace=True)
-        state = stored.select("src").distinct().selectExpr("src page_id", "1D score", "'' links")
+        state = stored.selectExpr("src AS page_id", "1D AS score", "'' AS links").distinct()
     else:
         outputs.require_absent(spark, _edges_path(folder))
         state = link_lists.adjacency(pairs)
@@ -78,7 +78,7 @@ def run_ranking(
             pages = graph.hold(state.select("page_id", "links").repartition("page_id"))
             for step in range(done + 1, steps + 1):
                 scores = attach(graph.senders(), state.select("page_id", "score"), "inner")
-                stepped = pagerank.step(graph, pages, scores, damping)
+                stepped = pagerank.advance(graph, pages, scores, 1, damping)
                 state = _write_snapshot(stepped, folder, step, replace=True)
     return parse_tsv(spark.read.text(snapshot_path(folder, steps)), _STATE, links="''")
 
@@ -125,7 +125,7 @@ def _open_with_lists(spark: SparkSession, folder: str, step: int) -> tuple[DataF
 
 
 def _open_with_table(spark: SparkSession, folder: str, step: int) -> tuple[DataFrame, Graph]:
-    """Such a snapshot was written by these jobs, so an unusable line means damage and stops them."""
+    """These jobs wrote such a snapshot, so an unusable line means damage and fails the step."""
     path = snapshot_path(folder, step)
     rows = parse_tsv(spark.read.text(path), _STATE, links="''")
     check = F.assert_true(F.expr("page_id IS NOT NULL AND score >= 0"), f"damaged line in {path}")

@@ -35,7 +35,7 @@ def answer_queries(
 
     With ``model``, the weights that a training job saved decide instead.
     """
-    relevance = retrieval.BLENDED_MATCH
+    relevance = None
     if model is not None:
         relevance = LinearModel.from_table(read_table(spark, model, MODEL_SCHEMA)).prediction
     hits = retrieval.search(

@@ -1,3 +1 @@
 """Models learned from the wiki: search relevance, missing views, categories and missing links."""
-
-FOLDS = 5

@@ -1,19 +1,18 @@
 """Assigning categories from text with complement naive Bayes (Rennie et al., 2003).
 
-The model is a table of term counts that is joined to the texts, so the vocabulary is neither
+The model is a table of term weights that is joined to the texts, so the vocabulary is neither
 hashed nor collected, and the models of all folds come from a single count.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import terms
-from linkloom.learning import FOLDS
+from linkloom.learning.folds import fold_of, for_other_folds
 from linkloom.operators.joins import lookup
-from linkloom.scratch import materialize, measure
+from linkloom.scratch import materialize
 
 # Log-likelihoods are whole millionths, so that their sums do not depend on the order of rows.
 _UNIT = 1_000_000
@@ -24,27 +23,19 @@ def predict_categories(texts: DataFrame, members: DataFrame, classes: Sequence[s
 
     ``actual`` is the first of ``classes`` that the page is a member of. ``predicted`` comes from
     its description alone, by a model of the labelled pages in the other folds, and is null only if
-    there are none.
+    there are none. A text without a known term gets their commonest class.
     """
     names = F.lit(list(classes)).cast("array<string>")
     numbered = members.select("page_id", F.array_position(names, F.col("category")).alias("label"))
     labels = numbered.where("label > 0").groupBy("page_id").agg(F.expr("int(min(label)) AS label"))
-    words = texts.select(
-        "page_id", F.expr(f"int(pmod(page_id, {FOLDS})) AS fold"), terms("description").alias("terms")
-    )
-    pages = materialize(words.join(labels, "page_id", "left"))
-    occurrences = pages.selectExpr("page_id", "fold", "label", "explode(terms) AS term")
-    numbers = range(1, max(len(classes), 1) + 1)
-    weights, vocabulary_sizes = _term_weights(occurrences.where("label IS NOT NULL"), numbers)
-    sums = F.expr(f"array({', '.join(f'sum(weight_{n})' for n in numbers)}) AS evidence")
-    scored = lookup(occurrences, weights, ["fold", "term"]).groupBy("page_id")
-    evidence = scored.agg(sums, F.expr("count(*) AS known_terms"))
-    choice = _best_class(pages, vocabulary_sizes)
-    return pages.drop("terms").join(evidence, "page_id", "left").select(
+    split = texts.select("page_id", fold_of("page_id"), terms("description").alias("terms"))
+    pages = materialize(split.join(labels, "page_id", "left"))
+    chosen = _classify(pages, range(1, max(len(classes), 1) + 1))
+    return chosen.select(
         "page_id",
         "fold",
         F.try_element_at(names, "label").alias("actual"),
-        F.try_element_at(names, F.expr(choice)).alias("predicted"),
+        F.try_element_at(names, "choice").alias("predicted"),
     )
 
 
@@ -55,42 +46,46 @@ def fold_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _term_weights(labelled: DataFrame, numbers: range) -> tuple[DataFrame, list[int]]:
-    """How much each ``term`` speaks for each class when ``fold`` is held out.
+def _classify(pages: DataFrame, labels: range) -> DataFrame:
+    """Add to each page the ``choice`` among the labels that its terms speak for the most."""
+    occurrences = pages.select("page_id", "fold", "label", F.explode("terms").alias("term"))
+    weights = materialize(_term_weights(occurrences.where("label IS NOT NULL"), labels))
+    evidence = lookup(occurrences, weights, ["fold", "term"]).groupBy("page_id").agg(
+        F.array([F.sum(f"weight_{label}") for label in labels]).alias("evidence"),
+        F.count("*").alias("known_terms"),
+    )
+    options = _class_sizes(pages.where("label IS NOT NULL"), weights)
+    best = """array_max(transform(options, class -> struct(
+        nvl(evidence[class.label - 1] + known_terms * class.per_term, 0) AS likelihood,
+        class.members AS members, class.label AS label))).label"""
+    scored = lookup(pages.drop("terms").join(evidence, "page_id", "left"), options, "fold", "left")
+    return scored.withColumn("choice", F.expr(best))
+
+
+def _term_weights(labelled: DataFrame, labels: range) -> DataFrame:
+    """How much each ``term`` speaks for each label, by being rare in the others, per ``fold``."""
+    counts = for_other_folds(labelled.groupBy("term", "fold", "label").count())
+    weights = [
+        f"bigint({_UNIT} * ln((1 + sum(count)) / (1 + sum(if(label = {label}, 0, count)))))"
+        f" AS weight_{label}"
+        for label in labels
+    ]
+    return counts.groupBy("fold", "term").agg(*map(F.expr, weights))
+
+
+def _class_sizes(labelled: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row per ``fold`` with its ``options``: the labels that its model has seen.
 
-    A term speaks for a class by being rare in all the others. Also gives the number of terms that
-    each fold's model knows.
+    Each has its number of ``members``, and ``per_term``, which evens out how much text the other
+    labels have.
     """
-    counts = labelled.groupBy("term", "fold", "label").count()
-    for_others = counts.selectExpr(
-        "term", "label", "count", f"explode(array_remove(sequence(0, {FOLDS - 1}), fold)) AS fold"
+    sizes = for_other_folds(labelled.selectExpr("fold", "label", "size(terms) AS length"))
+    classes = sizes.groupBy("fold", "label").agg(
+        F.expr("count(*) AS members"),
+        F.expr("sum(sum(length)) OVER (PARTITION BY fold) - sum(length) AS elsewhere"),
     )
-    weights = ", ".join(
-        f"bigint({_UNIT} * ln((1 + sum(count)) / (1 + sum(if(label = {n}, 0, count))))) weight_{n}"
-        for n in numbers
+    vocabularies = weights.groupBy("fold").agg(F.expr("count(*) AS vocabulary"))
+    per_term = f"bigint({_UNIT} * ln(elsewhere + vocabulary)) AS per_term"
+    return classes.join(vocabularies, "fold", "left").groupBy("fold").agg(
+        F.expr(f"collect_list(struct(label, members, {per_term})) AS options")
     )
-    table = for_others.groupBy("fold", "term").agg(F.expr(f"struct({weights}) AS weights"))
-    sizes = {f"fold_{fold}": f"count_if(fold = {fold})" for fold in range(FOLDS)}
-    stored, known = measure(table.selectExpr("fold", "term", "weights.*"), **sizes)
-    return stored, [known[name] for name in sizes]
-
-
-def _best_class(pages: DataFrame, vocabulary_sizes: Sequence[int]) -> str:
-    """SQL for the number of the likeliest class; without evidence, that of the commonest."""
-    sizes = pages.where("label IS NOT NULL").groupBy("fold", "label")
-    totals = sizes.agg(F.expr("count(*) AS pages"), F.expr("sum(size(terms)) AS terms")).collect()
-    cases = []
-    for fold, known in enumerate(vocabulary_sizes):
-        training = [row for row in totals if row.fold != fold]
-        options = []
-        for label in sorted({row.label for row in training}):
-            elsewhere = known + sum(row.terms for row in training if row.label != label)
-            per_term = int(_UNIT * math.log(max(elsewhere, 1)))
-            members = sum(row.pages for row in training if row.label == label)
-            options.append(f"""
-                struct(nvl(evidence[{label - 1}] + known_terms * {per_term}L, 0) AS likelihood,
-                       {members}L AS members, {label} AS label)
-            """)
-        best = f"array_max(array({', '.join(options)})).label" if options else "int(NULL)"
-        cases.append(f"WHEN {fold} THEN {best}")
-    return f"CASE fold {' '.join(cases)} END"

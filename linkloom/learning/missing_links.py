@@ -40,9 +40,8 @@ def suggest_links(
     )
     untrained = LinearModel(dict.fromkeys(_REASONS, 1.0))
     model = _train(candidates) if counts["linked"] and counts["unlinked"] else untrained
-    missing = candidates.where("label = 0").selectExpr(
-        "*", f"round(1 / (1 + exp(-{model.prediction})), 6) AS probability"
-    )
+    probability = F.round(1 / (1 + F.exp(-model.prediction)), 6)
+    missing = candidates.where("label = 0").withColumn("probability", probability)
     return top_per_group(missing, "src", k, "probability", "dst").selectExpr(
         "src AS page_id",
         "place",
@@ -121,7 +120,8 @@ def _candidates(articles: DataFrame, links: DataFrame, min_peer_share: float) ->
 
 
 def _train(candidates: DataFrame) -> LinearModel:
-    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(candidates)
-    fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4)
+    fitted = regression.fit(assembler.transform(candidates))
     weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel({"intercept": fitted.intercept, **weights})

@@ -1,6 +1,7 @@
 """Estimating the views of pages whose count was lost."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.learning import ridge
 from linkloom.scratch import materialize
@@ -24,8 +25,8 @@ def estimate_missing_views(features: DataFrame, scores: DataFrame) -> DataFrame:
     pages = materialize(pages)
     sums = ridge.moments(pages.where("log_views IS NOT NULL"), FEATURES, "log_views")
     model = ridge.fit(sums.values(), FEATURES)
-    return pages.selectExpr(
+    return pages.select(
         "page_id",
-        "log_views IS NULL AS was_missing",
-        f"nvl(log_views, {model.prediction}) AS log_views",
+        F.isnull("log_views").alias("was_missing"),
+        F.coalesce("log_views", model.prediction).alias("log_views"),
     )

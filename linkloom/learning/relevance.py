@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning import FOLDS, ridge
+from linkloom.learning import ridge
+from linkloom.learning.folds import FOLDS, fold_of
 from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize
 from linkloom.search.evaluation import mean_grades
@@ -20,11 +21,11 @@ def graded_examples(queries: DataFrame, judgments: DataFrame, blended: DataFrame
 
     Only the judged pairs are matched against the text, so a common term costs no more than any.
     """
-    pairs = lookup(mean_grades(judgments), queries, "query_id", "left_semi")
-    wanted = query_terms(queries)
-    asked = lookup(pairs.select("query_id", "page_id"), wanted, "query_id")
+    grades, wanted = mean_grades(judgments), query_terms(queries)
+    asked = lookup(grades.select("query_id", "page_id"), wanted, "query_id")
     matches = text_matches(lookup(asked, term_index(blended, wanted), ["term", "page_id"]))
-    matched = pairs.join(matches, ["query_id", "page_id"], "left")
+    known = lookup(grades, queries, "query_id", "left_semi")
+    matched = known.join(matches, ["query_id", "page_id"], "left")
     examples = lookup(matched, blended.select("page_id", *SIGNALS), "page_id")
     return examples.fillna(0.0, ["text_match", "coverage"])
 
@@ -37,16 +38,16 @@ def learn_blend(examples: DataFrame) -> ridge.LinearModel:
 
 def cross_validate(examples: DataFrame) -> tuple[DataFrame, ridge.LinearModel]:
     """Each example's grade as ``predicted`` without its ``fold`` of queries, and the full model."""
-    folded = materialize(examples.selectExpr("*", f"int(pmod(query_id, {FOLDS})) AS fold"))
+    folded = materialize(examples.select("*", fold_of("query_id")))
     sums = ridge.moments(folded, RERANKING_FEATURES, "mean_grade", copies="n_grades", fold="fold")
 
     def without(held_out: int) -> ridge.LinearModel:
         return ridge.fit((m for fold, m in sums.items() if fold != held_out), RERANKING_FEATURES)
 
-    cases = " ".join(f"WHEN {fold} THEN {without(fold).prediction}" for fold in range(FOLDS))
+    held_out = F.array([without(fold).prediction for fold in range(FOLDS)])[F.col("fold")]
     # Rounding hides the order in which tasks happened to add up, so that reruns agree.
-    predicted = f"round(least(greatest(CASE fold {cases} END, 0), 3), 6) AS predicted"
-    predictions = folded.selectExpr("query_id", "page_id", "fold", "mean_grade", predicted)
+    predicted = F.round(F.least(F.greatest(held_out, F.lit(0.0)), F.lit(3.0)), 6).alias("predicted")
+    predictions = folded.select("query_id", "page_id", "fold", "mean_grade", predicted)
     return predictions, ridge.fit(sums.values(), RERANKING_FEATURES)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.scratch import small_table
@@ -25,13 +25,11 @@ class LinearModel:
     weights: Mapping[str, float]
 
     @property
-    def prediction(self) -> str:
-        """The model as a SQL expression over columns named after its features."""
-        products = [
-            f"{weight!r}D" if name == "intercept" else f"{weight!r}D * {name}"
-            for name, weight in self.weights.items()
-        ]
-        return f"({' + '.join(products) or '0D'})"
+    def prediction(self) -> Column:
+        """The model as an expression over columns named after its features."""
+        slopes = {name: weight for name, weight in self.weights.items() if name != "intercept"}
+        intercept = F.lit(self.weights.get("intercept", 0.0))
+        return sum((weight * F.col(name) for name, weight in slopes.items()), intercept)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row of ``feature`` and ``weight`` per weight."""
@@ -53,7 +51,7 @@ def moments(
     """
     terms = ["1D", *features, target]
     upper = np.triu_indices(len(terms))
-    sums = ", ".join(f"sum({copies} * {terms[i]} * {terms[j]})" for i, j in zip(*upper, strict=True))
+    sums = ", ".join(f"sum({copies} * {terms[i]} * {terms[j]})" for i, j in np.transpose(upper))
     matrices = {}
     for row in rows.groupBy(F.expr(f"{fold} AS fold")).agg(F.expr(f"array({sums})")).collect():
         matrix = np.zeros((len(terms), len(terms)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import lookup, sized
 from linkloom.operators.links import (
     drop_redirect_sources,
     normalize_titles,
@@ -74,7 +74,7 @@ def link_fates(pages: DataFrame, links: DataFrame, redirects: DataFrame) -> Data
              WHEN NOT is_article THEN 'to_redirect'
              ELSE 'unknown_target' END AS fate
     """)
-    targeted = lookup(normalize_titles(sourced), titles, "title", "left")
+    targeted = lookup(normalize_titles(sourced), sized(titles), "title", "left")
     return targeted.groupBy(fate).agg(
         F.expr("count(*) AS n_links"), F.expr("count(DISTINCT from_id) AS n_sources")
     )
@@ -83,7 +83,7 @@ def link_fates(pages: DataFrame, links: DataFrame, redirects: DataFrame) -> Data
 def wanted_titles(pages: DataFrame, links: DataFrame, redirects: DataFrame) -> DataFrame:
     """Linked titles that no main-namespace page bears, with their links and linking pages."""
     linked = normalize_titles(drop_redirect_sources(links, redirects))
-    wanted = lookup(linked, title_owners(titled_pages(pages)), "title", "left_anti")
+    wanted = lookup(linked, sized(title_owners(titled_pages(pages))), "title", "left_anti")
     return wanted.groupBy("title").agg(
         F.expr("count(*) AS n_links"), F.expr("count(DISTINCT from_id) AS n_sources")
     )

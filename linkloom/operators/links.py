@@ -58,20 +58,16 @@ def drop_redirect_sources(links: DataFrame, redirects: DataFrame) -> DataFrame:
     return lookup(main_links(links), redirect_ids(redirects, "from_id"), "from_id", "left_anti")
 
 
-def drop_redirect_own_links(links: DataFrame, redirects: DataFrame) -> DataFrame:
+def drop_redirect_own_links(links: DataFrame, redirects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The main-namespace links except those from a redirect to its own target.
 
-    Titles come back in normal form, and ``title_lost_link`` says whether any link to the title
-    was dropped.
+    Also gives the titles that lost a link. Titles are in normal form in both.
     """
     candidates = normalize_titles(main_links(links))
-    own = normalize_titles(main_links(redirects)).distinct()
+    own = sized(normalize_titles(main_links(redirects)).distinct())
     kept = lookup(candidates, own, ["from_id", "title"], "left_anti")
     dropped = lookup(candidates, own, ["from_id", "title"], "left_semi")
-    losers = dropped.selectExpr("title", "true AS lost").distinct()
-    return lookup(kept, losers, "title", "left").selectExpr(
-        "from_id", "title", "lost IS NOT NULL AS title_lost_link"
-    )
+    return kept, sized(dropped.selectExpr("title", "true AS title_lost_link").distinct())
 
 
 def resolve_links(links: DataFrame, owners: DataFrame) -> DataFrame:

@@ -20,12 +20,16 @@ def plain_text(pages: DataFrame, hidden_prefixes: Sequence[str] = HIDDEN_PREFIXE
     numbered, and paragraphs and list items stay apart. No shuffle is involved.
     """
     steps = (
-        wikitext.drop_comments_and_notes,
+        wikitext.drop_comments,
+        wikitext.drop_notes,
         wikitext.drop_templates,
         wikitext.drop_tables,
-        wikitext.drop_switches_and_web_links,
+        wikitext.drop_switches,
+        wikitext.drop_web_links,
         partial(wikitext.flatten_links, hidden=hidden_prefixes),
-        wikitext.drop_formatting,
+        wikitext.drop_emphasis,
+        wikitext.prepare_lines,
+        wikitext.drop_tags,
         wikitext.number_headings,
         wikitext.lay_out,
     )

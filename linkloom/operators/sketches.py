@@ -2,21 +2,30 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
 from linkloom.operators.links import main_links
 
 
+def distinct_estimate(sketch: str) -> Column:
+    """The number of distinct values in a HyperLogLog sketch, whatever order they came in.
+
+    A sketch that was never merged estimates from its history, so it is merged with itself.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_linkers(links: DataFrame, precision: int = 13) -> DataFrame:
     """Every linked normal ``title`` with an estimate of its distinct ``linkers``.
 
     The standard error is about ``1.04 / sqrt(2 ** precision)``, 1.1% by default, and small counts
     are practically exact.
     """
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(from_id, {int(precision)})) AS linkers"
-    return main_links(links).groupBy(normal_title().alias("title")).agg(F.expr(estimate))
+    sketch = F.expr(f"hll_sketch_agg(from_id, {int(precision)}) AS sketch")
+    titles = main_links(links).groupBy(normal_title().alias("title")).agg(sketch)
+    return titles.select("title", distinct_estimate("sketch").alias("linkers"))
 
 
 def heavy_targets(links: DataFrame, share: float = 0.001) -> DataFrame:

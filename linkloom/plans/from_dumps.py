@@ -16,6 +16,7 @@ from linkloom.session import together
 from linkloom.sinks import outputs
 from linkloom.sources import exports, page_dump, sql_dump
 from linkloom.sources.files import Source, read_lines
+from linkloom.sources.saved import read_documents
 
 
 def index_dumps(
@@ -51,8 +52,10 @@ def index_dumps(
         partial(stages.table, "features", build_features),
     )
     scores = stages.table("ranks", partial(pagerank, edges))
+    publish = partial(publish_documents, spark, features, scores, index=index)
+    documents = stages.files("bulk", publish, partial(read_documents, spark))
     outputs.write_tsv(stages.report(), stages.path("report"), replace=True)
-    return publish_documents(spark, features, scores, stages.path("bulk"), index)
+    return documents
 
 
 def refresh_ranks(

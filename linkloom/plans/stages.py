@@ -33,21 +33,33 @@ class Stages:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows of a stage; ``build`` is only called if they are not there yet."""
-        if folders.is_complete(self._spark, self.path(name)):
+        if self._is_complete(name):
             return self._reuse(name)
         return self._write(name, build(), outputs.write_table, "count(*)")
 
     def parsed(self, name: str, records: DataFrame) -> DataFrame:
         """The ok rows of a parser as a stage, with the others quarantined beside it."""
-        if folders.is_complete(self._spark, self.path(name)):
+        if self._is_complete(name):
             return valid(self._reuse(name))
         kept = "count_if(status = 'ok')"
         return valid(self._write(name, records, outputs.write_parsed_table, kept))
 
+    def files(
+        self, name: str, job: Callable[[str], DataFrame], read: Callable[[str], DataFrame]
+    ) -> DataFrame:
+        """A stage that a ``job`` writes in a format of its own, given how to ``read`` that."""
+        reused = self._is_complete(name)
+        rows = (read if reused else job)(self.path(name))
+        self._record(name, rows.count(), reused)
+        return rows
+
     def report(self) -> DataFrame:
         """Each ``stage`` so far with its ``n_rows`` and whether it was ``reused``."""
         return small_table(self._spark, self._report, REPORT)
 
+    def _is_complete(self, name: str) -> bool:
+        return folders.is_complete(self._spark, self.path(name))
+
     def _reuse(self, name: str) -> DataFrame:
         stored = self._spark.read.parquet(self.path(name))
         self._record(name, stored.count(), reused=True)

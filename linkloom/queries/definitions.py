@@ -17,7 +17,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement for a definition, with those it builds on as named subqueries."""
+    """One self-contained statement for a definition, with those that it builds on."""
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_texts()[part]})" for part in _in_order(name))
     return f"WITH {parts}\nSELECT * FROM {name}"
 

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT src AS page_id, coalesce(in_text, false) AS in_text, coalesce(in_table, false) AS in_table
+    SELECT src AS page_id,
+           coalesce(in_text, false) AS in_text, coalesce(in_table, false) AS in_table
     FROM (SELECT DISTINCT src, dst, true AS in_text FROM written_links)
     FULL JOIN (SELECT DISTINCT src, dst, true AS in_table FROM link_graph) USING (src, dst))
 SELECT page_id,

@@ -3,7 +3,8 @@ WITH contributions AS (
     FROM link_graph JOIN link_rank ON page_id = src
     GROUP BY dst, src, score)
 SELECT dst AS page_id,
-       row_number() OVER (PARTITION BY dst ORDER BY round(contribution, 12) DESC, src)::INT AS place,
+       row_number() OVER (PARTITION BY dst
+                          ORDER BY round(contribution, 12) DESC, src)::INT AS place,
        src, contribution
 FROM contributions
 QUALIFY place <= 3

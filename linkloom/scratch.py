@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import folders
+from linkloom.session import SPLIT_HOT_KEYS, settings
 
 _RUN_FOLDER = f"linkloom-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
@@ -51,7 +52,8 @@ def clear(spark: SparkSession) -> None:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet, which cuts its lineage and tells Spark its true size."""
     path = new_path(frame.sparkSession)
-    frame.write.parquet(path)
+    with settings(frame.sparkSession, SPLIT_HOT_KEYS):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

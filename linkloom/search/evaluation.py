@@ -8,7 +8,7 @@ from linkloom.operators.ordering import top_per_group
 
 def mean_grades(judgments: DataFrame) -> DataFrame:
     """``mean_grade`` and ``n_grades`` per query and page, over the grades from 0 to 3."""
-    usable = judgments.where("query_id IS NOT NULL AND page_id IS NOT NULL AND grade BETWEEN 0 AND 3")
+    usable = judgments.dropna(subset=["query_id", "page_id"]).where("grade BETWEEN 0 AND 3")
     return usable.groupBy("query_id", "page_id").agg(
         F.expr("avg(grade) AS mean_grade"), F.expr("count(*) AS n_grades")
     )

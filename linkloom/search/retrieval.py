@@ -4,7 +4,7 @@ Hits have ``query_id``, ``place``, ``page_id`` and ``relevance``. Documents are
 :func:`linkloom.search.signals.blend` returns them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import terms
@@ -14,8 +14,6 @@ from linkloom.scratch import materialize, measure
 from linkloom.search import stems
 from linkloom.search.indexes import document_terms
 
-BLENDED_MATCH = "blended * text_match"
-
 
 def query_terms(queries: DataFrame) -> DataFrame:
     """One row per ``query_id`` and distinct ``term``, with the query's ``n_terms``."""
@@ -35,14 +33,17 @@ def search(
     postings: DataFrame,
     documents: DataFrame,
     k: int = 10,
-    relevance: str = BLENDED_MATCH,
+    relevance: Column | None = None,
 ) -> DataFrame:
     """The ``k`` best documents that hold any of the ``wanted`` terms of each query.
 
-    ``relevance`` is a SQL expression over the columns of :func:`text_matches` and ``documents``.
+    ``relevance`` may use the columns of :func:`text_matches` and ``documents``. By default it is
+    the text match times the blended score.
     """
+    if relevance is None:
+        relevance = F.col("blended") * F.col("text_match")
     matches = lookup(text_matches(lookup(postings, wanted, "term")), documents, "page_id")
-    return _top_hits(matches.selectExpr("query_id", "page_id", f"{relevance} AS relevance"), k)
+    return _top_hits(matches.withColumn("relevance", relevance), k)
 
 
 def search_bm25(
@@ -60,14 +61,13 @@ def search_bm25(
         mean_length="nvl(nullif(avg(length), 0), 1)",
     )
     hits = materialize(lookup(postings, wanted.select("term").distinct(), "term", "left_semi"))
-    idf = F.expr(f"ln(1 + ({corpus['size']} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf")
+    holders, tf = F.count("*"), F.col("tf")
+    idf = F.log(1 + (corpus["size"] - holders + 0.5) / (holders + 0.5)).alias("idf")
     weighted_terms = lookup(wanted, hits.groupBy("term").agg(idf), "term")
-    norm = f"{k1!r}D * ({1 - b!r}D + {b!r}D * length / {corpus['mean_length']!r}D)"
+    saturated = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / corpus["mean_length"]))
+    relevance = F.max("blended") * F.sum(F.col("idf") * saturated)
     matched = lookup(lookup(hits, sized, "page_id"), weighted_terms, "term")
-    scored = matched.groupBy("query_id", "page_id").agg(
-        F.expr(f"max(blended) * sum(idf * {k1 + 1!r}D * tf / (tf + {norm})) AS relevance")
-    )
-    return _top_hits(scored, k)
+    return _top_hits(matched.groupBy("query_id", "page_id").agg(relevance.alias("relevance")), k)
 
 
 def search_by_stem(
@@ -83,13 +83,14 @@ def search_by_stem(
 
 
 def phrase_search(queries: DataFrame, documents: DataFrame) -> DataFrame:
-    """``query_id``, ``page_id`` and ``occurrences`` of every query of two or more terms as a phrase.
+    """``query_id``, ``page_id`` and ``occurrences`` of each query of several terms as a phrase.
 
     Queries and texts are cut into pairs of neighbouring terms, which match far more rarely than
     single terms do. Each match votes for the position where the phrase would have to start, and
     the phrase is there if all its pairs agree.
     """
-    texts = documents.selectExpr("page_id", "posexplode(array(title, description)) AS (field, text)")
+    fields = F.posexplode(F.array("title", "description")).alias("field", "text")
+    texts = documents.select("page_id", fields)
     in_texts = _term_pairs(texts, "text").select("page_id", "field", "position", "pair")
     in_queries = _term_pairs(queries, "query_text").selectExpr(
         "query_id", "n_pairs", "position AS offset", "pair"

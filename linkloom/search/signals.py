@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
@@ -21,28 +21,21 @@ def blend(documents: DataFrame, weights: Mapping[str, float] = EQUAL_WEIGHTS) ->
     views from drowning everything else. The documents are materialized, and the largest values are
     taken in that same pass, so the result is cheap to use several times.
     """
-    stored, largest = measure(documents, **{name: f"max(ln(1 + {name}))" for name in SIGNALS})
-    scaled = {
-        name: F.expr(f"ln(1 + {name}) / {top!r}D" if top else "0D") for name, top in largest.items()
-    }
-    total = " + ".join(f"{float(weight)!r}D * {name}" for name, weight in weights.items())
-    return stored.withColumns(scaled).selectExpr("*", f"{total} AS blended")
+    stored, largest = measure(documents, **{name: f"max(log1p({name}))" for name in SIGNALS})
+    scaled = {name: F.log1p(name) / top if top else F.lit(0.0) for name, top in largest.items()}
+    blended = sum((weight * F.col(name) for name, weight in weights.items()), F.lit(0.0))
+    return stored.withColumns(scaled).withColumn("blended", blended)
 
 
 def quantiles(
     documents: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """``signal_name``, ``pct`` and an ``estimate`` whose rank errs by about ``1 / accuracy``."""
-    shares = ", ".join(f"{percent / 100!r}D" for percent in percents)
-    sketches = ", ".join(
-        f"'{name}', percentile_approx({name}, array({shares}), {int(accuracy)})" for name in SIGNALS
-    )
-    labelled = f"map_from_arrays(array({', '.join(map(str, percents))}), estimates)"
-    return (
-        documents.selectExpr(f"map({sketches}) AS signals")
-        .selectExpr("explode(signals) AS (signal_name, estimates)")
-        .selectExpr("signal_name", f"explode({labelled}) AS (pct, estimate)")
-    )
+    shares = [percent / 100 for percent in percents]
+    sketches = [F.percentile_approx(name, shares, accuracy).alias(name) for name in SIGNALS]
+    per_signal = documents.agg(*sketches).unpivot([], list(SIGNALS), "signal_name", "estimates")
+    labelled = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    return per_signal.select("signal_name", F.explode(labelled).alias("pct", "estimate"))
 
 
 def correlations(documents: DataFrame) -> DataFrame:
@@ -61,12 +54,14 @@ def correlations(documents: DataFrame) -> DataFrame:
     placed = lookup(values, positions, ["signal", "value"]).groupBy("page_id").agg(
         *[F.expr(f"max(position) FILTER (WHERE signal = '{name}') AS {name}") for name in SIGNALS]
     )
-    pairs = ", ".join(
-        f"""struct('{a}' AS signal_a, '{b}' AS signal_b,
-                   if(min({a}) < max({a}) AND min({b}) < max({b}),
-                      try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})),
-                      NULL) AS correlation,
-                   count(*) AS n_documents)"""
-        for a, b in combinations(sorted(SIGNALS), 2)
-    )
-    return placed.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    pairs = F.array([_correlation(a, b) for a, b in combinations(sorted(SIGNALS), 2)])
+    return placed.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+
+
+def _correlation(a: str, b: str) -> Column:
+    """The result row of two columns. ``corr`` would fail on one that never varies."""
+    both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+    pearson = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+    return F.expr(f"""struct('{a}' AS signal_a, '{b}' AS signal_b,
+                             if({both_vary}, {pearson}, NULL) AS correlation,
+                             count(*) AS n_documents)""")

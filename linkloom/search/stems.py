@@ -1,7 +1,7 @@
 """Word stems learned from the corpus itself, so that inflected forms and compounds match.
 
 No dictionary is needed, and any language that appends particles to its words will do. An ending
-is a particle if taking it off leaves a more common word far more often than other endings do. A
+is a particle if taking it off leaves a common word far more often than other endings do. A
 word is a compound if its two halves are, in the geometric mean, more common than it is (Koehn and
 Knight, 2003). All of it is joins of the vocabulary with itself.
 """
@@ -13,23 +13,27 @@ from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize
 
 _MAX_PARTICLE_LENGTH = 3
-_MAX_WORD_LENGTH = 40
 # The shortest stem: two Hangul syllables or four Latin letters.
 _MIN_STEM_BYTES = 4
 
 
-def particles(words: DataFrame, min_stems: int = 5, min_share: float = 0.25) -> DataFrame:
-    """The particles of a vocabulary of ``term`` and ``frequency``: ``ending``, ``n_stems``, ``share``.
+def particles(words: DataFrame, min_stems: int = 5, min_lead: float = 0.3) -> DataFrame:
+    """Each particle of a vocabulary as ``ending``, with its ``n_stems`` and their ``share``.
 
-    A particle follows at least ``min_stems`` words that are more common without it, and these make
-    up at least ``min_share`` of all the words that end in it.
+    Its stems are the words that are at least as common without it. Their share of all words with
+    that ending must lead the mean of the other endings of its length by ``min_lead`` of the way
+    to 1, since in a large vocabulary any cut leaves some word.
     """
     stems = words.selectExpr("term AS stem", "frequency AS stem_frequency")
-    endings = lookup(_cuts(words), stems, "stem", "left").groupBy("ending").agg(
-        F.expr("count_if(stem_frequency > frequency) AS n_stems"),
-        F.expr("count_if(stem_frequency > frequency) / count(*) AS share"),
-    )
-    return endings.where(f"n_stems >= {min_stems} AND share >= {min_share!r}D")
+    size = F.expr("octet_length(ending) AS size")
+    cuts = lookup(_cuts(words), stems, "stem", "left").groupBy("ending", size)
+    n_stems = "count_if(stem_frequency >= frequency)"
+    endings = cuts.agg(F.expr(f"{n_stems} AS n_stems"), F.expr(f"{n_stems} / count(*) AS share"))
+    alike = endings.groupBy("size").agg(F.expr("sum(share) AS shares"), F.expr("count(*) AS n"))
+    chance = F.expr("(shares - share) / greatest(n - 1, 1)")
+    common = lookup(endings.where(F.col("n_stems") >= min_stems), alike, "size")
+    leading = common.where(F.col("share") >= chance + min_lead * (1 - chance))
+    return leading.select("ending", "n_stems", "share")
 
 
 def vocabulary(postings: DataFrame) -> DataFrame:
@@ -66,12 +70,17 @@ def _cuts(words: DataFrame) -> DataFrame:
 
 
 def _compounds(stems: DataFrame, words: DataFrame) -> DataFrame:
-    """The ``stem`` and best two ``halves`` of each compound. Numbers are never split."""
+    """The ``stem`` and best two ``halves`` of each compound. Numbers are never split.
+
+    A stem is only cut where both halves have the length of some word, so a very long one is cheap.
+    """
+    lengths = words.selectExpr("collect_set(length(term))").first()[0]
+    known_lengths = f"array({', '.join(map(str, [0, *lengths]))})"
+    cuts = f"filter({known_lengths}, n -> array_contains({known_lengths}, length(stem) - n))"
     own = words.selectExpr("term AS stem", "frequency AS own")
-    lettered = stems.where(r"stem RLIKE r'^\p{L}{2,}$'").join(own, "stem", "left")
-    cut_points = f"explode(sequence(1, least(length(stem) - 1, {_MAX_WORD_LENGTH}))) AS n"
+    lettered = stems.where(r"stem RLIKE r'^\p{L}++$'").join(own, "stem", "left")
     splits = (
-        lettered.selectExpr("*", cut_points)
+        lettered.selectExpr("*", f"explode({cuts}) AS n")
         .selectExpr("stem", "own", "left(stem, n) AS head", "substring(stem, n + 1) AS tail")
         .where(f"least(octet_length(head), octet_length(tail)) >= {_MIN_STEM_BYTES}")
     )

@@ -20,7 +20,8 @@ def read_back(lines: DataFrame, schema: str) -> DataFrame:
     types = schemas.fields(schema)
     members = ", ".join(f"{name} string" for name in types if name != "page_id")
     body = F.from_json(F.expr("substr(value, instr(value, '\t') + 1)"), members, STRICT_JSON)
-    rows = lines.select(F.expr("substring_index(value, '\t', 1) page_id"), F.inline(F.array(body)))
+    key = F.substring_index("value", "\t", 1).alias("page_id")
+    rows = lines.select(key, F.inline(F.array(body)))
     return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in types.items()])
 
 
@@ -40,17 +41,20 @@ def parse_keyed_json(
     )
     # Spark's JSON parser stops after the first value and would accept anything behind it. Inside
     # an array that must end in a mark of ours, the line has to be exactly one object.
-    wrapped = F.expr("""concat('[', substr(value, length(id) + 2), ',{"_end":', end_mark, '}]')""")
-    objects = F.from_json(wrapped, f"array<struct<{members}>>", STRICT_JSON)
-    parsed = split.select("*", evaluate_once(objects).alias("objects")).withColumns(
+    body = "substr(value, length(id) + 2)"
+    wrapped = F.expr(f"""concat('{{"objects":[', {body}, ',{{"_end":', end_mark, '}}]}}')""")
+    schema = f"objects array<struct<{members}>>, unreadable string"
+    read = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"})
+    parsed = split.select("*", evaluate_once(read).alias("json")).withColumns(
         {
             "page_id": whole_number("id"),
-            **{name: F.expr(f"get(objects, 0).{name}") for name in texts},
-            **{name: whole_number(f"get(objects, 0).{name}") for name in counts},
+            **{name: F.expr(f"get(json.objects, 0).{name}") for name in texts},
+            **{name: whole_number(f"get(json.objects, 0).{name}") for name in counts},
         }
     )
     status = """CASE WHEN page_id IS NULL THEN 'bad_id'
-                     WHEN get(objects, 0) IS NOT NULL AND get(objects, 1)._end = end_mark THEN 'ok'
+                     WHEN json.unreadable IS NULL AND get(json.objects, 0) IS NOT NULL
+                          AND get(json.objects, 1)._end = end_mark THEN 'ok'
                      ELSE 'bad_json' END AS status"""
     return parsed.selectExpr(status, "page_id", *texts, *counts, "value AS record")
 

@@ -1,8 +1,9 @@
 """The usable rows of what earlier jobs saved, whether as text files or as a table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkloom.sinks.bulk import parse_documents
+from linkloom.functions.parsing import STRICT_JSON
 from linkloom.sources import schemas
 from linkloom.sources.files import Source, is_table, read_lines, read_table
 from linkloom.sources.keyed_json import parse_features, parse_texts
@@ -35,4 +36,5 @@ def read_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Search documents from bulk files or a table."""
     if is_table(spark, source):
         return read_table(spark, source, schemas.DOCUMENTS)
-    return parse_documents(read_lines(spark, source))
+    bodies = read_lines(spark, source).where("""startswith(value, '{"page_id":')""")
+    return bodies.select(F.inline(F.array(F.from_json("value", schemas.DOCUMENTS, STRICT_JSON))))

@@ -19,7 +19,7 @@ def valid(parsed: DataFrame) -> DataFrame:
 
 
 def invalid(parsed: DataFrame, source: str | None = None) -> DataFrame:
-    """``reason`` and ``record`` of the records that are not ok, after ``source`` if one is named."""
+    """``reason`` and ``record`` of the records that are not ok, led by any ``source``."""
     label = [] if source is None else [f"{quote(source)} AS source"]
     return parsed.where("status <> 'ok'").selectExpr(*label, "status AS reason", "record")
 

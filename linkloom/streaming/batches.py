@@ -14,7 +14,7 @@ FILES_PER_BATCH = 10_000
 def arriving(
     spark: SparkSession, path: str, schema: str, files_per_batch: int, **options: str
 ) -> DataFrame:
-    """The files under ``path``, or that one file, as a stream: Parquet unless ``options`` differ."""
+    """The files under ``path``, or that one file, as a stream. They are Parquet by default."""
     parent, name = posixpath.split(path.rstrip("/"))
     # Spark streams a single file only through a glob, and by default skips files a week old.
     reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", "36500d")

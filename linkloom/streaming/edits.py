@@ -26,11 +26,20 @@ def stream_edit_counts(
 ) -> DataFrame:
     """Keep the number of distinct revisions and the last edit time of every title."""
     table = KeyedTable(spark, f"{folder}/counts", COUNTS, ["title"])
-    edits = _edits(spark, revisions, files_per_batch).dropDuplicates(["rev_id"])
-    counts = edits.groupBy("title").agg(
-        F.expr("count(*) AS editcount"), F.expr("max(edited_at) AS last_edited_at")
-    )
-    catch_up(into_table(counts, table, f"{folder}/checkpoint"))
+
+    def add(edits: DataFrame, batch_id: str) -> None:
+        new = edits.groupBy("title").agg(
+            F.expr("count(*) AS added"), F.expr("max(edited_at) AS latest")
+        )
+        counts = new.join(table.read(), "title", "left").selectExpr(
+            "title",
+            "nvl(editcount, 0) + added AS editcount",
+            "greatest(last_edited_at, latest) AS last_edited_at",
+        )
+        table.upsert(counts, batch_id)
+
+    new_edits = _first_deliveries(_edits(spark, revisions, files_per_batch))
+    catch_up(into_table(new_edits, table, f"{folder}/checkpoint", add))
     return table.read()
 
 
@@ -53,8 +62,8 @@ def stream_edit_bursts(
             stored = lookup(table.read(), spans.select("title").distinct(), "title", "left_semi")
             table.upsert(edit_operators.merge_spans(spans.union(stored), gap_minutes), batch_id)
 
-    first_deliveries = _edits(spark, revisions, files_per_batch).dropDuplicates(["rev_id"])
-    catch_up(into_table(first_deliveries, table, f"{folder}/checkpoint", merge))
+    new_edits = _first_deliveries(_edits(spark, revisions, files_per_batch))
+    catch_up(into_table(new_edits, table, f"{folder}/checkpoint", merge))
     return table.read()
 
 
@@ -97,3 +106,14 @@ def stream_views_after_edits(
 def _edits(spark: SparkSession, revisions: str, files_per_batch: int) -> DataFrame:
     feed = arriving(spark, revisions, schemas.REVISIONS, files_per_batch)
     return normalize_titles(feed.where("title <> ''")).select("rev_id", "title", "edited_at")
+
+
+def _first_deliveries(edits: DataFrame) -> DataFrame:
+    """Each revision once, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy to the revision's task, where an aggregation merges
+    them first. In a stream, the current time is that of the batch, also when it is replayed.
+    """
+    stamped = edits.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*edits.columns)
+    deliveries = stamped.agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+    return deliveries.where("is_first").drop("is_first")

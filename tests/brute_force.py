@@ -3,8 +3,9 @@
 import html
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import UTC, datetime
 from html.entities import html5
+from statistics import fmean
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -35,10 +36,8 @@ def parse_record(record: str) -> tuple[str, Page | None]:
     is_int = re.fullmatch("[+-]?[0-9]+", ns) and -(2**31) <= int(ns) < 2**31
     if not (re.fullmatch("[0-9]{1,18}", page_id) and is_int and title):
         return "bad_field", None
-    try:
-        edited_at = datetime.fromisoformat(time)
-    except ValueError:
-        edited_at = None
+    is_time = re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\dZ?", time)
+    edited_at = datetime.fromisoformat(time).replace(tzinfo=UTC) if is_time else None
     return "ok", Page(int(page_id), int(ns), title, page.findtext(".//text"), edited_at)
 
 
@@ -109,6 +108,38 @@ def documents(feature_rows: list[tuple], scores: dict[int, float]) -> list[tuple
     return [document(*row) for row in feature_rows]
 
 
+def stems(frequencies: Counter, terms: set[str]) -> dict[str, list[str]]:
+    """What each term stands for, by the particles and the words of a corpus."""
+
+    def cuts(word: str) -> list[tuple[str, str]]:
+        parts = [(word[:at], word[at:]) for at in range(1, len(word))]
+        return [(head, tail) for head, tail in parts if len(head.encode()) >= 4 and tail.isalpha()]
+
+    votes, shares = defaultdict(list), defaultdict(dict)
+    for word, frequency in frequencies.items():
+        for stem, ending in cuts(word):
+            if len(ending) <= 3:
+                votes[ending].append(frequencies[stem] >= frequency)
+    for ending, cast in votes.items():
+        shares[len(ending.encode())][ending] = fmean(cast)
+
+    def is_particle(ending: str) -> bool:
+        alike = shares[len(ending.encode())]
+        chance = fmean([share for other, share in alike.items() if other != ending] or [0])
+        return alike[ending] >= 0.3 + 0.7 * chance
+
+    particles = {ending for ending, cast in votes.items() if sum(cast) >= 5 and is_particle(ending)}
+
+    def split(term: str) -> list[str]:
+        stem = next((head for head, ending in cuts(term) if ending in particles), term)
+        halves = [(a, b) for a, b in cuts(stem) if a.isalpha() and len(b.encode()) >= 4]
+        weighed = [(frequencies[a] * frequencies[b], a, b) for a, b in halves]
+        evidence, *best = max(weighed, default=[0])
+        return [stem, *best] if evidence > frequencies[stem] ** 2 else [stem]
+
+    return {term: split(term) for term in terms}
+
+
 def neighbours(edges: list[tuple]) -> dict[int, set[int]]:
     targets = defaultdict(set)
     for src, dst in edges:

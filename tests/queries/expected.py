@@ -70,6 +70,14 @@ class Facts:
             if grade in range(4) and query_id in queries and (page_id, "score") in self.scaled
         ]
 
+    @cached_property
+    def stems(self) -> dict[str, list[str]]:
+        frequencies = Counter()
+        for term, _, tf in self.sql("term_index"):
+            frequencies[term] += tf
+        asked = {term for _, terms in self.sql("query_terms") for term in terms or []}
+        return brute_force.stems(frequencies, {*frequencies, *asked})
+
     def features(self, query_id: int, page_id: int) -> list[float]:
         return [self.text_matches[query_id, page_id], *(self.scaled[page_id, s] for s in _SIGNALS)]
 
@@ -168,6 +176,24 @@ class Expected(Facts):
                 offers[prefix].append((-round(blended[page_id], 9), page_id, title))
         return _first(5, offers)
 
+    def morpheme_index(self):
+        counts = Counter()
+        for term, page_id, tf in self.sql("term_index"):
+            for stem in self.stems[term]:
+                counts[stem, page_id] += tf
+        return [(*key, tf) for key, tf in counts.items()]
+
+    def search_by_stem(self):
+        blended, postings, hits = dict(self.sql("blended_score")), defaultdict(list), {}
+        for stem, page_id, tf in self.morpheme_index():
+            postings[stem].append((page_id, tf))
+        for query_id, terms in self.sql("query_terms"):
+            found = Counter()
+            for stem in {stem for term in terms or [] for stem in self.stems[term]}:
+                found.update({page: blended[page] * math.log1p(tf) for page, tf in postings[stem]})
+            hits[query_id] = [(-round(score, 9), page, score) for page, score in found.items()]
+        return _first(10, hits)
+
     def learn_blend_weights(self):
         examples = [(*self.features(query, page), grade) for query, page, grade in self.judgments]
         return list(zip(("intercept", "text_match", *_SIGNALS), _ridge(examples), strict=False))

@@ -6,7 +6,7 @@ from statistics import fmean, pvariance
 import numpy as np
 import pytest
 
-from linkloom.queries import learning, searching, structure
+from linkloom.queries import learning, structure
 from tests.queries.expected import Facts
 from tests.support import assert_same_rows, rows_of
 
@@ -33,20 +33,6 @@ def test_suggested_links_join_articles_that_are_not_linked(spark, wiki):
     assert {page for pair in suggested for page in pair} <= set(wiki.article_ids)
 
 
-def test_stem_index_loses_no_occurrence(spark, wiki):
-    occurrences = Counter()
-    for _, page_id, tf in rows_of(searching.morpheme_index(spark, wiki.folder)):
-        occurrences[page_id] += tf
-    for _, page_id, tf in wiki.sql("term_index"):
-        occurrences[page_id] -= tf
-    assert all(surplus >= 0 for surplus in occurrences.values())
-
-
-def test_search_by_stem_finds_at_least_as_much_as_search_by_term(spark, wiki):
-    hits = Counter(row[0] for row in rows_of(searching.search_by_stem(spark, wiki.folder)))
-    assert hits >= Counter(row[0] for row in wiki.sql("search_top_k"))
-
-
 def test_categories_are_predicted_for_every_article_with_a_text(spark, wiki):
     members = set(wiki.sql("category_members"))
     sizes = Counter(category for _, category in members)

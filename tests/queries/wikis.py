@@ -36,7 +36,8 @@ def page_xml(page_id, title, text="x", ns=0, time="2024-04-01T00:00:00Z") -> str
     body = "" if text is None else f'<text xml:space="preserve">{escape(text)}</text>'
     return (
         f"<page><title>{escape(title)}</title><ns>{ns}</ns><id>{page_id}</id><revision><id>900</id>"
-        f"<timestamp>{time}</timestamp><contributor><id>77</id></contributor>{body}</revision></page>"
+        f"<timestamp>{time}</timestamp><contributor><id>77</id></contributor>{body}"
+        "</revision></page>"
     )
 
 
@@ -151,7 +152,7 @@ ODD_ROWS = {
             r"INSERT INTO `pagelinks` VALUES (1,0,'Sink',0),(4,0,'New_Alpha',0),(4,0,'a),(b',0);",
             r"INSERT INTO `pagelinks` VALUES (4,0,'\'\"\\n\n\t\r\x\\',0),(2,0,NULL,0),(3,0,'',0);",
             r"INSERT INTO `pagelinks` VALUES (x,NULL,'NULL'),(7),(40,0,'007',0),(8,0,'cut (1,0,2)",
-            "INSERT INTO `redirect` VALUES (6,0,'Sink','',''),(6,0,'Sink','',''),(2,0,'Sink','','');",
+            "INSERT INTO `redirect` VALUES (6,0,'Sink','',''),(6,0,'Sink','',''),(2,0,'Sink');",
             "",
         )
     ],
@@ -159,7 +160,7 @@ ODD_ROWS = {
         *[("links", line) for line in ("1\tSink\t0", "1\tSink\t0\tmore", '2\t"Q\t-1', "", "x")],
         *[("links", line) for line in ("3\t\t0", "3\t007", " 3\t007\t0", "9" * 19 + "\tSink\t0")],
         *[("traffic", line) for line in ("ko Sink 5 0", "ko Sink 5", " A_B 4294967296 0 0", "")],
-        *[("traffic", line) for line in ("ko  5 0", "ko Sink -5 0", "ko New_Alpha 1 0", "k a\tb 1")],
+        *[("traffic", line) for line in ("ko  5", "ko Sink -5", "ko New_Alpha 1 0", "k a\tb 1")],
         *[("edits", line) for line in ("Sink\t2", "Sink\t2\tx", "New_Alpha\t1", "\t3", "Sink\t")],
     ],
     "stage_lines": [
@@ -172,7 +173,7 @@ ODD_ROWS = {
         _features(4, title="🌋al", description="It's\nA-B", pageview="4294967296", editcount="0"),
         *[_features(6, title="T"), _features(30, title=7, description=True, pageview="x")],
         *[_features(31, title="T", description=text) for text in ("one", "two")],
-        *[("features", line) for line in ('32\t{"title":"cut', "33\t[]", "34\t{} x", "35", "x\t{}")],
+        *[("features", line) for line in ('32\t{"title":"c', "33\t[]", "34\t{} x", "35", "x\t{}")],
     ],
     "search_queries": [
         *[(1, "a b"), (2, "B, A!"), (3, "a b a"), (4, "정렬"), (-5, "ALPHA alpha")],

@@ -67,7 +67,7 @@ def test_the_jobs_chain_through_their_files_on_the_command_line(spark, seven_pag
     assert bulk[::2] == [{"index": {"_index": "wiki", "_id": page_id}} for page_id in ids]
     assert stored_lines(f"{out}/bulk.rejected") == ["7\t0.15\tmissing_description"]
     assert "Orphan\t6\t0.15" in stored_lines(f"{out}/named")
-    assert sorted(stored_lines(f"{out}/own")) == [f"{n}\tAlpha\ttrue" for n in (3, 6, 7)]
+    assert sorted(stored_lines(f"{out}/own")) == [f"{n}\tAlpha" for n in (3, 6, 7)]
 
 
 def test_a_failing_command_has_a_failure_status(spark, out):
@@ -88,7 +88,7 @@ def test_a_stopped_index_build_reuses_its_complete_stages(spark, seven_pages, ou
     documents = from_dumps.index_dumps(spark, *inputs, out, "wiki")
     assert_same_rows(documents, seven_pages.search_corpus())
     report = set(stored_lines(f"{out}/report"))
-    assert {"traffic\t6\ttrue", "edges\t8\ttrue", "features\t5\ttrue", "ranks\t5\tfalse"} <= report
+    assert {"traffic\t6\ttrue", "edges\t8\ttrue", "ranks\t5\tfalse", "bulk\t5\tfalse"} <= report
     rejected = spark.read.parquet(f"{out}/traffic.rejected").select("status", "record")
     assert rows_of(rejected) == [("bad_title", "bad")]
 

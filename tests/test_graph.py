@@ -8,6 +8,7 @@ import pytest
 
 from linkloom.graph import cocitation, communities, components, distances, embeddings, messaging
 from linkloom.graph.pagerank import pagerank
+from linkloom.operators import sketches
 from linkloom.sources import schemas
 from tests import brute_force
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -109,3 +110,16 @@ def test_the_nearest_vector_lies_in_the_same_planted_group(spark):
     page_ids, vectors = map(np.array, zip(*rows_of(found), strict=True))
     nearest = (vectors @ vectors.T - 2 * np.eye(len(vectors))).argmax(axis=1)
     assert (page_ids[nearest] // 100 == page_ids // 100).all()
+
+
+def test_estimates_ignore_repeats_and_the_order_of_rows(spark):
+    pages = spark.range(3000).toDF("page_id")
+    edges = spark.range(0, 6000, 1, 1).selectExpr("id div 1500 AS src", "id * 7 % 3000 AS dst")
+    repeated = edges.union(edges).union(pages.selectExpr("*", "*")).repartition(3).sort("dst")
+
+    def linkers(rows):
+        links = rows.where("src <> dst").selectExpr("dst from_id", "string(src) title", "0 ns")
+        return sketches.distinct_linkers(links)
+
+    assert_same_rows(linkers(repeated), linkers(edges))
+    assert_same_rows(*(distances.estimated_reach(pages, rows) for rows in (repeated, edges)))
