@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+import linkloom
 from linkloom import scratch
 from linkloom.jobs import cleaning, loading, merging, publishing, ranking, searching, training
 from linkloom.plans import from_dumps, from_tables
@@ -86,7 +87,7 @@ COMMANDS: tuple[Callable, ...] = (
 
 def build_parser() -> argparse.ArgumentParser:
     """Required parameters become positional arguments, and those with a default options."""
-    parser = argparse.ArgumentParser(prog="linkloom", description=__doc__)
+    parser = argparse.ArgumentParser(prog="linkloom", description=linkloom.__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for function in COMMANDS:
         text = inspect.getdoc(function).replace("``", "")

@@ -59,7 +59,8 @@ def seed_ranks(
 
 def restore_snapshot(spark: SparkSession, snapshot: Source, folder: str, step: int) -> DataFrame:
     """Copy a snapshot that was kept elsewhere into a snapshot folder, as the one after ``step``."""
-    return outputs.write_lines(read_lines(spark, snapshot), "value", snapshot_path(folder, step))
+    one_line = r"regexp_replace(value, '[\r\n\uFEFF]', '\uFFFD')"
+    return outputs.write_lines(read_lines(spark, snapshot), one_line, snapshot_path(folder, step))
 
 
 def run_ranking(

@@ -9,6 +9,7 @@ from linkloom.scratch import measure
 
 # Spark's broadcast threshold leaves room for bad estimates. A measured size needs less of it.
 _MEASURED_SIZE_ALLOWANCE = 8
+_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def lookup(
@@ -16,13 +17,11 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one or a few rows per key.
 
-    A table that is known to be small is broadcast. Otherwise both sides are shuffled, and
-    adaptive execution splits the partitions of hot keys over many tasks. It only does that
-    if both sides come straight from a shuffle and nothing after the join reuses the partitioning.
-    A table that was grouped by the key, or a later grouping by it, would therefore send a hot key
-    through one task. Comparing ``greatest(key, key)``, which equals the key but is not recognised
-    as it, gives the join shuffles of its own. For the same reason, combine two tables with the
-    same key before looking them up, not after.
+    A table that is known to be small is broadcast. Otherwise both sides are shuffled, and adaptive
+    execution splits the partition of a hot key over many tasks. It only does that if both sides
+    come straight from a shuffle, which a table that was grouped by the key does not. Comparing
+    ``greatest(key, key)``, which equals the key but is not recognised as it, gives the join
+    shuffles of its own, whatever is grouped by the key before or after it.
     """
     keys = [on] if isinstance(on, str) else on
     theirs = {key: f"looked_up_{key}" for key in keys}
@@ -41,4 +40,4 @@ def sized(table: DataFrame) -> DataFrame:
     row_bytes = " + ".join([str(16 * len(table.columns)), *texts])
     stored, found = measure(table, size=f"nvl(sum({row_bytes}), 0)")
     limit = _MEASURED_SIZE_ALLOWANCE * table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(stored) if found["size"] <= limit else stored
+    return F.broadcast(stored) if found["size"] <= min(limit, _MAX_BROADCAST_BYTES) else stored

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     **SPLIT_HOT_KEYS,
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Observed counts arrive through this queue, which drops events when many tasks fill it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams count rows however late they come, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -51,8 +51,7 @@ class KeyedTable:
         self._key = list(key)
         self._compact_after = compact_after
         self._types = schemas.fields(schema)
-        markers = folders.child_names(spark, f"{path}/commits")
-        self._commits = [_Commit(*name.split(".", 3)) for name in markers if name[0].isdigit()]
+        self._commits = self._list_commits()
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether an upsert with this id has been committed."""
@@ -109,6 +108,10 @@ class KeyedTable:
         names = folders.child_names(self._spark, f"{self._path}/data")
         return [f"{self._path}/data/{name}" for name in names if name not in current]
 
+    def _list_commits(self) -> list[_Commit]:
+        markers = folders.child_names(self._spark, f"{self._path}/commits")
+        return [_Commit(*name.split(".", 3)) for name in markers if name[0].isdigit()]
+
     def _current_commits(self) -> list[_Commit]:
         full = [index for index, commit in enumerate(self._commits) if commit.kind == "full"]
         return self._commits[max(full, default=0) :]
@@ -130,5 +133,7 @@ class KeyedTable:
             if frame is not None
         ]
         together(self._spark, *writes)
+        if self._list_commits() != self._commits:
+            raise OSError(f"another writer has changed {self._path}; nothing was committed")
         folders.create_marker(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
         self._commits.append(commit)

@@ -11,6 +11,7 @@ from linkloom.sources.tsv import parse_tsv
 Source = str | DataFrame
 
 _SPLIT_BYTES = 128 * 1024 * 1024
+_MIN_BYTES_PER_TASK = 128 * 1024
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,4 +47,5 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files = list(islice(folders.data_files(rows.sparkSession, path), cores))
     splits = sum(1 if name.endswith(".gz") else 1 + size // _SPLIT_BYTES for name, size in files)
-    return rows.repartition(cores) if splits < cores else rows
+    tasks = min(cores, sum(size for _, size in files) // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if splits < tasks else rows

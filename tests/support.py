@@ -77,7 +77,7 @@ def defined(folder: str, name: str) -> pa.Table:
     """The result of a SQL definition over the tables in ``folder``."""
     with duckdb.connect() as database:
         for file in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(file)).create_view(file.stem)
+            database.read_parquet(str(file / "*" if file.is_dir() else file)).create_view(file.stem)
         return pa.table(database.sql(definitions.statement(name)))
 
 

@@ -64,6 +64,14 @@ def test_a_failed_upsert_changes_nothing_and_can_be_retried(spark, out):
     assert rows_of(table.read()) == [(0, "new")]
 
 
+def test_a_writer_that_missed_a_commit_is_refused(spark, out):
+    first, second = (KeyedTable(spark, out, ROWS, ["id"]) for _ in range(2))
+    first.upsert(frame(spark, [(1, "first")], ROWS), "1")
+    with pytest.raises(OSError, match="another writer"):
+        second.upsert(frame(spark, [(1, "second")], ROWS), "2")
+    assert rows_of(KeyedTable(spark, out, ROWS, ["id"]).read()) == [(1, "first")]
+
+
 def test_compaction_bounds_what_a_read_merges(spark, out):
     table = KeyedTable(spark, out, ROWS, ["id"], compact_after=2)
     for number in range(3):

@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 
 from linkloom import Wiki, scratch
+from linkloom.graph import pagerank
 from linkloom.operators import links, ordering, traffic
 from linkloom.operators.joins import lookup, sized
 from linkloom.session import settings, together
-from tests.support import physical_plan
+from linkloom.sources import schemas
+from tests import brute_force
+from tests.support import assert_same_rows, frame, physical_plan
 
 # Under these settings a hundred thousand rows are treated as billions would be.
 AS_IF_HUGE = {
@@ -66,6 +69,22 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert list(Path(shared).glob("*/rdd-*/part-*")) and saved.count() == 3
 
 
+def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_files(spark, monkeypatch):
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def checkpoint_and_lose_the_executor(rows, **aggregates):
+        saved = scratch.checkpoint(rows, **aggregates)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return saved
+
+    monkeypatch.setattr(pagerank, "checkpoint", checkpoint_and_lose_the_executor)
+    edges = [(page, page * factor % 11) for page in range(11) for factor in range(page % 3 + 1)]
+    scores = pagerank.pagerank_until_stable(frame(spark, edges, schemas.EDGES), None, 0, 3)
+    assert_same_rows(scores.select("page_id", "score"), brute_force.pagerank(edges, 3).items())
+
+
 def test_clearing_scratch_removes_only_this_applications_folder(spark):
     foreign = Path(spark.conf.get("spark.checkpoint.dir")) / "someone-else"
     foreign.mkdir()
