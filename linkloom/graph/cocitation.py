@@ -68,10 +68,8 @@ def _through_ordinary_sources(
         F.expr("least(target.block, other_block) AS low"),
         F.expr("greatest(target.block, other_block) AS high"),
     ).agg(F.expr("sort_array(collect_list(target)) AS targets"))
-    # A cell is small but yields many pairs, so partitions must not be merged by their input size.
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        cells.repartition(partitions, "src", "low", "high")
+        _spread(cells, "src", "low", "high")
         .selectExpr("low = high AS one_block", "targets", "posexplode(targets) AS (position, a)")
         .selectExpr("one_block", "a", "posexplode(slice(targets, 1, position)) AS (ahead, b)")
         .where("one_block OR a.block <> b.block")
@@ -113,7 +111,8 @@ def _through_hubs(links: DataFrame, k: int, block: int) -> DataFrame:
     salted_leaders = leaders.join(salts, "hub").selectExpr(
         *leaders.columns, "explode(sequence(0, salts - 1)) AS salt"
     )
-    compared = salted_profiles.join(salted_leaders.hint("merge"), ["hub", "salt"]).selectExpr(
+    askers = _spread(salted_profiles, "hub", "salt")
+    compared = askers.join(salted_leaders.hint("merge"), ["hub", "salt"]).selectExpr(
         *profiles.columns,
         "related_id",
         "linkers + their_linkers AS both_linkers",
@@ -122,3 +121,8 @@ def _through_hubs(links: DataFrame, k: int, block: int) -> DataFrame:
     best = top_per_group(compared, "hub, kind, linkers", k + 1, _SIMILARITY, "related_id")
     candidates = lookup(members, best, ["hub", "kind", "linkers"]).where("dst <> related_id")
     return candidates.selectExpr("dst AS page_id", "related_id", "both_linkers", "shared")
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, which Spark would else merge for being few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -12,8 +12,8 @@ from linkloom.scratch import checkpoint, materialize
 from linkloom.session import settings
 
 _HOPS_PER_LAYOUT = 16
-# Sketches that a task may merge in memory before it sorts instead: some 40 MB at precision 11.
-_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+# Messages come sorted by receiver, so a task can merge them holding one sketch at a time.
+_MERGE_IN_ORDER = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def click_depth(pages: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def estimated_reach(
         raise ValueError("clicks must be at least 1")
     # A link from every page to itself keeps what it reached with fewer clicks in its sketch.
     looped = simple(edges).union(pages.selectExpr("page_id", "page_id"))
-    with Graph(looped, message_cost=20) as graph, settings(edges.sparkSession, _SKETCHES_IN_MEMORY):
+    graph = Graph(looped, message_cost=20, by_receiver=True)
+    with graph, settings(edges.sparkSession, _MERGE_IN_ORDER):
         first = F.expr(f"hll_sketch_agg(dst, {int(precision)}) AS sketch")
         sketches = graph.edges.groupBy(F.expr("src AS page_id")).agg(first)
         for _ in range(clicks - 1):

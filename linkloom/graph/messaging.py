@@ -44,11 +44,19 @@ class Graph:
     results before it ends.
     """
 
-    def __init__(self, edges: DataFrame, message_cost: int = 1, is_stored: bool = False):
+    def __init__(
+        self,
+        edges: DataFrame,
+        message_cost: int = 1,
+        is_stored: bool = False,
+        by_receiver: bool = False,
+    ):
         """``message_cost`` is how many times the work of a single number one edge causes.
 
         ``is_stored`` says that the edges are a Parquet table and need not be written again.
+        ``by_receiver`` makes each task yield the messages to one page in a row.
         """
+        self._order = "page_id" if by_receiver else "sender"
         if is_stored:
             self.edges, self.size = edges, edges.count()
         else:
@@ -122,7 +130,7 @@ class Graph:
             sliced = edges.join(hubs, "sender", "left")
             edges = sliced.selectExpr("*", "pmod(xxhash64(position), nvl(slices, 1)) AS slice")
         arranged = edges.drop("position", "slices").repartition(*keys)
-        return _Layout(self.hold(arranged.sortWithinPartitions("sender")), senders, hubs)
+        return _Layout(self.hold(arranged.sortWithinPartitions(self._order)), senders, hubs)
 
 
 def attach(pages: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:
