@@ -31,7 +31,7 @@ def publish_search_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_strict_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The same, without the pages whose views or edits are missing and would count as 0."""
+    """The published documents of only those saved pages whose views and edits are both known."""
     wiki = Wiki(spark, folder)
     features, ranks = wiki.stage_lines("features"), wiki.stage_lines("ranks")
     return publishing.publish_documents(spark, features, ranks, new_path(spark), INDEX, strict=True)

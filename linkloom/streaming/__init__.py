@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep a table current as Parquet files arrive.
+"""Structured Streaming jobs that keep a table current as files arrive.
 
 Each job works in a ``folder`` of its own, which holds its checkpoint and its tables. A call takes
 in whatever has arrived since the last one, in batches of at most ``files_per_batch`` files, and
