@@ -1,6 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -56,10 +57,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if it is already there."""
     system, location = locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

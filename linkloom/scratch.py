@@ -5,11 +5,11 @@ of its own, and only that subfolder is ever cleaned up.
 """
 
 import json
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +19,17 @@ from linkloom.session import SPLIT_HOT_KEYS, settings
 
 _RUN_FOLDER = f"linkloom-{uuid.uuid4().hex}"
 _own_folders: set[str] = set()
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# A written table has no more use for the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def run_folder(spark: SparkSession) -> str:
     """This application's subfolder of the shared folder."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if shared is None:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
-        return run_folder(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or in_use or _default_folder(spark)
     if in_use is None:
         context.setCheckpointDir(shared)
     folder = f"{shared.rstrip('/')}/{_RUN_FOLDER}"
@@ -38,6 +37,15 @@ def run_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _default_folder(spark: SparkSession) -> str:
+    """A folder on the default Hadoop file system, provided that all executors can see it."""
+    base = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    system, location = folders.locate(spark, f"{base}/linkloom")
+    if system.getScheme() == "file" and not spark._jsc.isLocal():
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return system.makeQualified(location).toString()
+
+
 def new_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{run_folder(spark)}/{uuid.uuid4().hex}"
@@ -52,9 +60,21 @@ def clear(spark: SparkSession) -> None:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet, which cuts its lineage and tells Spark its true size."""
     path = new_path(frame.sparkSession)
-    with settings(frame.sparkSession, SPLIT_HOT_KEYS):
+    with settings(frame.sparkSession, SPLIT_HOT_KEYS | _FREE_SHUFFLES):
         frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _own_tables[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is passed over, so a loop may release its first state like all later ones.
+    """
+    for frame in frames:
+        if path := _own_tables.pop(frame, None):
+            folders.remove_own(frame.sparkSession, path)
 
 
 @contextmanager

@@ -135,5 +135,5 @@ class KeyedTable:
         together(self._spark, *writes)
         if self._list_commits() != self._commits:
             raise OSError(f"another writer has changed {self._path}; nothing was committed")
-        folders.create_marker(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
+        folders.create_file(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
         self._commits.append(commit)

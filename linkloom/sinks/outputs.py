@@ -89,7 +89,7 @@ def write_routed(rows: DataFrame, route: str, paths: Mapping[str, str], file_for
     with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(paths) + 1)}):
         routed.write.partitionBy("route").save(pending, file_format)
     for name, path in paths.items():
-        folders.create_marker(spark, f"{pending}/route={name}/_SUCCESS")
+        folders.create_file(spark, f"{pending}/route={name}/_SUCCESS")
         _put_in_place(spark, f"{pending}/route={name}", path)
     folders.remove_own(spark, pending)
 
