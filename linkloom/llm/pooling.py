@@ -3,7 +3,7 @@
 Documents are dealt into blocks of bounded size. A block combines its own values for each key and
 sends its distinct keys, sorted and delta-coded, to the tasks that own their ranges. The owners
 combine what they get and answer in the order of the question, so no key travels back and no
-position travels at all. A key costs about three bytes, and even one that is in every document is
+position travels at all. A key costs two or three bytes, and even one that is in every document is
 sent only once per block.
 
 With very many blocks, messages from each to each would be tiny. Keys then reach their owner in
@@ -28,8 +28,8 @@ from linkloom.llm.tasks import Columns, map_cogroups, map_groups
 # About a million words, whose arrays take some 100 MB.
 BLOCK_BYTES = 8 * 1024 * 1024
 
-# With a million keys per owner, one shortened key in a thousand is mistaken for another.
-_SHORT_KEY_BITS_PER_OWNER = 30
+# With a million keys per owner, one shortened key in a hundred is mistaken for another.
+_SHORT_KEY_BITS_PER_OWNER = 26
 
 _QUESTIONS = "block int, sender int, size int, keys binary, amounts binary"
 _ANSWERS = "block int, sender int, size int, amounts binary"
