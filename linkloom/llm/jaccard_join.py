@@ -40,7 +40,8 @@ from linkloom.scratch import materialize, measure, release
 _MIN_WEIGHT = 2048
 
 _PROFILES = """
-    doc_id long, n_shingles long, n_shared long, digest binary, shared binary, leading array<long>
+    doc_id long, n_shingles long, n_shared long, digest binary, shared binary,
+    leading array<long>, most_holders long
 """
 _LINKS = "src long, dst long, n_common long, n_union long"
 
@@ -96,18 +97,17 @@ def similar_pairs(
 
 
 class _Join(NamedTuple):
-    """The stored sets, their classes, and which representatives are members of which cells."""
+    """The classes, which representatives are members of which cells, and the members' sets."""
 
     similarity: Similarity
-    profiles: DataFrame
     classes: DataFrame
     members: DataFrame
+    sets: DataFrame
 
     def links(self, tiles: DataFrame, skip_connected: bool = True) -> DataFrame:
         """Bring the sets to their ``tiles`` and join each tile."""
-        sets = self.profiles.where("digest IS NOT NULL").select("doc_id", "shared")
         work = partial(_join_tile, self.similarity.percent, skip_connected)
-        return map_groups(lookup(tiles, sets, "doc_id"), "tile", work, _LINKS)
+        return map_groups(lookup(tiles, self.sets, "doc_id"), "tile", work, _LINKS)
 
     def slices(self) -> DataFrame:
         """Tiles that hold a whole cell, or a slice of a large one.
@@ -144,19 +144,26 @@ def _prepared(texts: DataFrame, similarity: Similarity) -> Iterator[_Join]:
     tally = partial(_count_shingles, similarity)
     profiles = materialize(pool(texts, blocks, tally, _PROFILES, short_keys=True))
     linkable = profiles.where("digest IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    firsts = linkable.groupBy("digest").agg(
+        F.expr("min(doc_id) AS class_id"), F.expr("max(most_holders) > count(*) AS has_rivals")
+    )
     classes = materialize(
         lookup(linkable, firsts, "digest")
-        .select("doc_id", "n_shingles", "class_id")
-        .union(profiles.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id"))
+        .select("doc_id", "n_shingles", "class_id", "has_rivals")
+        .union(profiles.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "false"))
     )
-    representatives = linkable.join(firsts.selectExpr("class_id AS doc_id"), "doc_id", "left_semi")
-    unsliced = materialize(_cell_members(representatives, similarity.percent))
+    # A class whose leading shingles are all its own links to nothing outside it.
+    representatives = sized(classes.where("has_rivals AND doc_id = class_id").select("doc_id"))
+    leaders = linkable.join(representatives, "doc_id", "left_semi")
+    unsliced = materialize(_cell_members(leaders, similarity.percent))
     members = materialize(lookup(unsliced, _slice_counts(unsliced, similarity), "cell"))
+    needed = sized(members.groupBy("doc_id").agg(F.expr("max(slices) > 1 AS is_sliced")))
+    sets = materialize(linkable.join(needed, "doc_id").select("doc_id", "is_sliced", "shared"))
+    release(profiles, unsliced)
     try:
-        yield _Join(similarity, profiles, classes, members)
+        yield _Join(similarity, classes.drop("has_rivals"), members, sets)
     finally:
-        release(profiles, unsliced, members)
+        release(members, sets)
 
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +171,8 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         roots = [_roots(join.links(join.slices()))]
         divided = join.members.where("slices > 1").withColumn("label", F.col("doc_id"))
         if not divided.isEmpty():
-            roots += _roots_across_slices(join, _relabel(divided, roots[0]))
+            remainder = join._replace(sets=join.sets.where("is_sliced"))
+            roots += _roots_across_slices(remainder, _relabel(divided, roots[0]))
     labelled = join.classes.withColumnRenamed("class_id", "label")
     for found in roots:
         labelled = _relabel(labelled, found)
@@ -268,11 +276,12 @@ def _count_shingles(similarity: Similarity, block: pa.Table) -> Tally:
         is_kept = (holders > 1) & sets.each(n_leading > 0)
         shared, counts = sets.where(is_kept), sets.with_values(holders).where(is_kept)
         leading = Ragged.of_lengths(np.empty(n_leading.sum(), np.int64), n_leading)
-        digests = [None] * len(sets)
+        digests, most_holders = [None] * len(sets), np.zeros(len(sets), np.int64)
         for row in np.flatnonzero(n_leading):
             rarest = np.argsort(counts[row], kind="stable")[: n_leading[row]]
             leading[row][:] = shared[row][rarest].view(np.int64)
             digests[row] = xxhash.xxh3_128_digest(sets[row])
+            most_holders[row] = counts[row][rarest[-1]]
         return {
             "doc_id": block["doc_id"],
             "n_shingles": sets.lengths,
@@ -280,6 +289,7 @@ def _count_shingles(similarity: Similarity, block: pa.Table) -> Tally:
             "digest": digests,
             "shared": shared.to_binary(),
             "leading": leading.to_list(),
+            "most_holders": most_holders,
         }
 
     return Tally(sets.values, np.broadcast_to(np.int64(1), len(sets.values)), describe)
