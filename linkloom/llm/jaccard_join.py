@@ -26,9 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.components import connected_components
 from linkloom.llm.corpus import task_count, texts_of, total_bytes, unique_documents, without
 from linkloom.llm.count_tree import CountTree, Points, count_vectors, is_similar
+from linkloom.llm.linkage import smallest_linked
 from linkloom.llm.pooling import BLOCK_BYTES, Tally, pool
 from linkloom.llm.ragged import Ragged
 from linkloom.llm.tasks import Columns, map_groups
@@ -200,10 +200,10 @@ def _roots_across_slices(join: _Join, members: DataFrame) -> list[DataFrame]:
 
 def _roots(links: DataFrame) -> DataFrame:
     """For each linked ``label`` but the smallest of its group, that smallest one as ``root``."""
-    stored = materialize(links.select("src", "dst").distinct())
-    components = connected_components(stored.selectExpr("src AS page_id").limit(0), stored)
-    moved = components.where("page_id <> component_id")
-    return sized(moved.selectExpr("page_id AS label", "component_id AS root"))
+    stored = materialize(links.select("src", "dst"))
+    roots = smallest_linked(stored).toDF("root", "label")
+    release(stored)
+    return roots
 
 
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -253,7 +253,6 @@ def _tiled(members: DataFrame, place: str, is_probe: bool, is_indexed: bool) ->
         "label",
         "n_shingles",
         "reach",
-        "priority",
         f"{is_probe} AS is_probe",
         f"{is_indexed} AS is_indexed",
     )
@@ -300,7 +299,7 @@ def _join_tile(percent: int, skip_connected: bool, tile: pa.Table) -> Columns:
 
     Links are between labels, and sets with one label are not compared.
     """
-    tile = tile.sort_by([("priority", "ascending"), ("doc_id", "ascending")])
+    tile = tile.sort_by("doc_id")
     sets = Ragged.from_binary(tile["shared"], np.uint64)
     labels, sizes, reaches, is_probe, is_indexed = (
         tile[name].to_numpy() for name in ("label", "n_shingles", "reach", "is_probe", "is_indexed")

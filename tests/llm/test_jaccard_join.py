@@ -1,6 +1,7 @@
 """The similarity join finds exactly the links that comparing all pairs finds."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from linkloom.llm import jaccard_join
 from linkloom.llm.count_tree import CountTree, Points, count_vectors
 from linkloom.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
+from linkloom.llm.linkage import smallest_linked
 from linkloom.llm.ragged import Ragged
 from tests.llm import brute_force, corpora
 
@@ -57,6 +59,14 @@ def test_a_huge_family_is_connected_in_small_tiles_and_without_its_pairs(spark,
     assert max(sizes) < 120 and sum(sizes) < 12 * len(rows)
 
 
+def test_long_chains_end_at_their_smallest_id(spark):
+    shuffled = random.Random(1).sample(range(1000, 1100), 100)
+    links = [sorted(ends) for chain in (range(300), shuffled) for ends in pairwise(chain)]
+    found = smallest_linked(spark.createDataFrame(links, "src long, dst long"))
+    expected = [(0, n) for n in range(1, 300)] + [(1000, n) for n in range(1001, 1100)]
+    assert sorted(found.collect()) == expected
+
+
 def test_the_tree_returns_just_the_points_whose_bound_suffices():
     rng = np.random.default_rng(1)
     families = rng.integers(0, 2**63, (20, 60), np.uint64)
