@@ -20,8 +20,7 @@ from linkloom.llm.pooling import BLOCK_BYTES, Tally, pool
 from linkloom.llm.ragged import Ragged, run_bounds
 from linkloom.llm.tasks import Columns
 from linkloom.llm.words import split_words, widen_windows
-from linkloom.operators.joins import sized
-from linkloom.scratch import measure, release, small_table
+from linkloom.scratch import materialize, measure, release, small_table
 
 _STRETCHES = "doc_id long, start int, hashes binary"
 _SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
@@ -55,7 +54,9 @@ def cut_repeats(
     """
     rows = unique_documents(docs)
     found = _find_spans(texts_of(rows), window, first_length, BLOCK_BYTES)
-    joined = rows.select("doc_id", F.struct("*").alias("row")).join(found, "doc_id", "left")
+    # Spans grow with the corpus but are tiny beside their texts, so they are hashed per partition.
+    whole = rows.select("doc_id", F.struct("*").alias("row"))
+    joined = whole.join(found.hint("shuffle_hash"), "doc_id", "left")
     spans = F.col("spans")
     columns = {name: F.col("row")[name] for name in rows.columns}
     text = columns["text"]
@@ -84,7 +85,7 @@ def _find_spans(texts: DataFrame, window: int, first_length: int, block_bytes: i
         spans = pool(rows, task_count(rows, n_bytes, block_bytes), tally, _SPANS, np.minimum)
     else:
         spans = small_table(texts.sparkSession, [], _SPANS)
-    stored = sized(spans, nested_bytes="32 * size(spans)")
+    stored = materialize(spans)
     release(rows)
     return stored
 
