@@ -1,15 +1,17 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library, for batches of texts."""
 
 import os
-from functools import lru_cache
-from itertools import chain, product
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from linkloom.llm.ragged import Ragged
-from linkloom.llm.words import WordMemo, objects, split_words
+from linkloom.llm.words import WordMemo, Words, coded, objects, split_words
 
 # Binary columns of token ids hold little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -17,6 +19,7 @@ TOKEN_ID = np.dtype("<u4")
 _WORDS_PER_CALL = 256
 _SAMPLE_WORDS = ("The", "it", "'s", "12", "?!", "\N{COMBINING ACUTE ACCENT}e", "가람")
 _SAMPLE_GAPS = (*" \t\n\v\f\r", "  ")
+_SENTENCE_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,40 +36,85 @@ def token_ids(texts: pa.Array, path: str, end_id: int) -> Ragged:
 
 
 class _Encoder:
-    """Encodes each distinct word only once if the tokenizer just drops white space."""
+    """Encodes each distinct word only once, as far as the tokenizer treats words independently.
+
+    That is found out by trying it on samples and on its added tokens.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words) if self._drops_white_space() else None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        samples = [*_SAMPLE_WORDS, *added]
+        pairs = product(_SAMPLE_WORDS, _SAMPLE_GAPS, _SAMPLE_WORDS)
+        spaced = [*samples, *(gap + first + gap + second + gap for first, gap, second in pairs)]
+        marked = [word + mark for word in samples for mark in ("", "?!", *_SENTENCE_MARKS)]
+        self._by_word = self._is_unaffected(spaced, split_words)
+        self._by_core = self._is_unaffected(marked, _split_cores)
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._memo is None:
-            rows = [self._ids(text) for text in objects(texts)]
-            ids = np.fromiter(chain.from_iterable(rows), TOKEN_ID)
-            return Ragged.of_lengths(ids, [len(row) for row in rows])
+        if not self._by_word:
+            return self._encode_each(objects(texts))
         words = split_words(texts)
-        return words.spelled(Ragged.from_list(self._memo(words.vocabulary)))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _drops_white_space(self) -> bool:
-        return all(
-            self._ids(gap + first + gap + second + gap) == self._ids(first) + self._ids(second)
-            for first, gap, second in product(_SAMPLE_WORDS, _SAMPLE_GAPS, _SAMPLE_WORDS)
-        )
+        if not self._by_core:
+            return words.spelled(Ragged.from_list(self._memo(words.vocabulary)))
+        cores = _split_cores(words.vocabulary)
+        return words.spelled(cores.spelled(Ragged.from_list(self._memo(cores.vocabulary))))
+
+    def _is_unaffected(self, samples: list[str], split: Callable[[pa.Array], Words]) -> bool:
+        """Whether encoding the parts of the samples gives the ids of the samples themselves."""
+        parts = split(pa.array(samples))
+        by_parts = parts.spelled(self._encode_each(objects(parts.vocabulary)))
+        return by_parts.to_list() == self._encode_each(samples).to_list()
+
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [np.array(encode([text])[0].ids, TOKEN_ID) for text in texts]
+        return Ragged.of_lengths(np.concatenate([np.empty(0, TOKEN_ID), *rows]), [*map(len, rows)])
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            owners = np.array(found.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        return Ragged.of_lengths(np.array(ids, TOKEN_ID), lengths).to_list()
+        order = np.argsort([word.isalpha() for word in words], kind="stable")
+        runs = np.split(order, range(_WORDS_PER_CALL, len(words), _WORDS_PER_CALL))
+        ids, lengths = zip(*(self._encode_run([words[n] for n in run.tolist()]) for run in runs))
+        encoded = Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
+        return encoded.take(np.argsort(order, kind="stable")).to_list()
+
+    def _encode_run(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many belong to each.
+
+        One text is encoded twice as fast as a list of words. If words of letters give as many
+        word ends as there are words, each has exactly one, and that tells them apart.
+        """
+        if all(map(str.isalpha, words)) and self._ends_word.any():
+            ids = self._encode_each([" ".join(words)]).values
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(found.word_ids, np.int64)
+        return np.array(found.ids, TOKEN_ID), np.bincount(owners, minlength=len(words))
+
+
+def _split_cores(words: pa.Array) -> Words:
+    """Each word as two parts: letters with A to Z in lower case, and the sentence marks after them.
+
+    Words of any other shape stay as they are, with an empty second part. So do the marks after a
+    letter beyond ASCII, which a normalizer may turn into a letter and a sign that joins them.
+    """
+    cores = pc.ascii_rtrim(words, _SENTENCE_MARKS)
+    is_plain = pc.utf8_is_alpha(cores)
+    raw = Ragged.from_binary(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    first = pc.binary_length(pc.if_else(is_plain, cores, words)).to_numpy()
+    first = np.where(raw.values[raw.starts + first - 1] < 0x80, first, raw.lengths)
+    parts = Ragged.of_lengths(raw.values, np.column_stack([first, raw.lengths - first]).ravel())
+    pairs = pa.array(2 * np.arange(len(words) + 1), pa.int32())
+    return coded(pa.ListArray.from_arrays(pairs, parts.to_binary().cast(pa.string())))
 
 
 @lru_cache(maxsize=1)

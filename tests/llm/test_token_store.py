@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linkloom.llm.queries import WORD_TOKENIZER
@@ -16,6 +18,8 @@ from linkloom.llm.wavelet import WaveletMatrix
 from linkloom.llm.words import WordMemo
 
 END = 2
+# Letters that normalisation takes apart, other awkward characters, and a special token.
+AWKWARD = [*"aB.,!? \n's1İẞΣ가\u0958\u0301\xa0\x1c", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +76,13 @@ def test_a_wavelet_matrix_agrees_with_the_plain_sequence(size, n_ids):
         assert matrix.occurrences(token).tolist() == np.flatnonzero(ids == token).tolist()
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=8).map("".join), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(word_ids, some):
+    found = token_ids(pa.array(some), tokenizer_file(WORD_TOKENIZER), END).to_list().to_pylist()
+    assert found == [[*word_ids(text), END] for text in some]
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(texts):
     path, some = tokenizer_file("byte_bpe_50k.json"), list(texts.values())[:60]
     expected = Tokenizer.from_file(path).encode_batch(some, add_special_tokens=False)
