@@ -12,3 +12,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark would otherwise compute an expression inside a lambda anew for every array element.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def let_sql(body: str, **values: str) -> str:
+    """SQL for ``body`` with named ``values``, each computed once and known to the later ones."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def running_sql(values: str, combined: str, backwards: bool = False) -> str:
+    """SQL for the running aggregate of an array, up to each element or from it to the end.
+
+    ``combined`` is the associative aggregate of two stretches, ``earlier`` and ``later``. Each
+    pass doubles the stretches, whereas appending to a result would copy it for every element.
+    """
+    other = "partials[place + stride]" if backwards else "partials[place - stride]"
+    exists = "place + stride < size(partials)" if backwards else "place >= stride"
+    earlier, later = ("own", other) if backwards else (other, "own")
+    both = combined.replace("earlier", earlier).replace("later", later)
+    passes = "int(log2(greatest(size(given) - 1, 1)))"
+    scan = f"""aggregate(
+        transform(sequence(0, {passes}), power -> shiftleft(1, power)), given,
+        (partials, stride) -> transform(partials, (own, place) -> if({exists}, {both}, own)))"""
+    return let_sql(scan, given=values)

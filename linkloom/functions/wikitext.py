@@ -2,31 +2,44 @@
 
 Everything is a built-in string or array function, so whole texts of any length are processed
 in the JVM. Markup that is never closed matches no pattern and stays in the text. Patterns start
-with a fixed character where they can, which Java scans for several times faster.
+with a fixed character where they can, which Java scans for several times faster. No step is
+quadratic in the size of a page, so a vandalised one cannot hold up a task.
 """
 
 import json
 import re
 from collections.abc import Sequence
 from html.entities import html5
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import let_sql, running_sql
 from linkloom.functions.parsing import quote
 
 # The English and Korean names of the category and file namespaces.
 CATEGORY_PREFIXES = ("Category", "분류")
 FILE_PREFIXES = ("File", "Image", "파일")
 
+# The URL schemes that MediaWiki links although no slashes follow them.
+_BARE_SCHEMES = (
+    "bitcoin", "geo", "magnet", "mailto", "matrix", "news", "sip", "sips", "sms", "tel", "urn", "xmpp"
+)
+
+# Ordinary pages stay below these, and are spared the steps that guard against the others.
+_USUAL_DEPTH = 16
+_USUAL_TAGS = 200
+
 _FLAT_LINK_BODY = r"([^\[\]\n]*+)\]\]"
 _HEADING = r"\n(=++[^=\n][^\n]*=) *+(?=\n)"
-_ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#[0-9]{1,8}|#[xX][0-9A-Fa-f]{1,8});"
+_ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#0*[0-9]{1,8}|#[xX]0*[0-9A-Fa-f]{1,8});"
 
-# While text is being laid out, these two white space characters stand for breaks that must
-# survive. Any that the source holds are turned into spaces first, so they cannot be confused.
+# During the conversion these white space characters serve as marks. Any that the source holds are
+# turned into spaces first, so they cannot be confused.
 _LINE_BREAK = "\r"
 _PARAGRAPH_BREAK = "\f"
+_UNCLOSED = "\v"
 _RARE_SPACE = "\t\r\f\v"
 
 
@@ -62,27 +75,46 @@ def headings(text: str) -> Column:
     return F.expr(_headings(_between_newlines(text)))
 
 
+def unify_spaces(text: str) -> Column:
+    """Leave no white space but spaces and newlines. The other steps to plain text rely on that."""
+    is_needed = " OR ".join(f"contains({text}, '{mark}')" for mark in _RARE_SPACE)
+    return F.expr(f"if({is_needed}, regexp_replace({text}, '[{_RARE_SPACE}]', ' '), {text})")
+
+
 def drop_comments(text: str) -> Column:
     """Delete comments. An unclosed one is matched too and put back, which ends the search."""
     return F.expr(_replace(text, "<!--", (r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))", "$1$2")))
 
 
 def drop_notes(text: str) -> Column:
-    """Delete footnotes, formulas and galleries with their content."""
-    element = r"(?is)<(ref|math|gallery)(?:(?:\s[^<>]*)?/>|(?:\s[^<>]*)?>.*?</\1\s*>)"
-    return F.expr(_replace(text, "<", (element, "")))
+    """Delete footnotes, formulas and galleries with their content.
+
+    An opening tag behind the last closing one would search to the end in vain. Where there could
+    be many, they are disguised during the search.
+    """
+    names, attributes = ("ref", "math", "gallery"), r"(?:\s[^<>]*)?"
+    element = rf"(?is)<({'|'.join(names)})(?:{attributes}/>|{attributes}>.*?</\1\s*>)", ""
+    disguises = [
+        (rf"(?is)\G((?:\A.*</{name}\s*>)?+.*?)<(?={name}{attributes}(?<!/)>)", f"$1{_UNCLOSED}")
+        for name in names
+    ]
+    guarded = _replace(text, "<", *disguises, element, (_UNCLOSED, "<"))
+    return F.expr(f"if({_count(text, '<')} > {_USUAL_TAGS}, {guarded}, {_replace(text, '<', element)})")
 
 
 def drop_templates(text: str) -> Column:
-    """Delete balanced ``{{templates}}``, however deeply they nest."""
-    innermost = r"\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}"
-    return F.expr(_replace_inside_out(text, "{{", innermost, ""))
+    """Delete balanced ``{{templates}}`` and ``{{{parameters}}}``, however deeply they nest."""
+    body = r"(?:[^{}]++|\{(?!\{)|\}(?!\}))*+"
+    # Exactly four opening braces are two templates, and not a brace before a parameter.
+    parameter = rf"\{{(?<!(?<!\{{)\{{{{4}})(?!\{{){body}\}}"
+    innermost = rf"\{{\{{(?:{parameter}|(?!\{{){body})\}}\}}"
+    return F.expr(_replace_inside_out(text, "{{", innermost, "", _Marks(r"\{\{++", r"\}\}++")))
 
 
 def drop_tables(text: str) -> Column:
     """Delete balanced ``{|tables|}``, however deeply they nest."""
     innermost = r"\{\|(?:[^{|]++|\{(?!\|)|\|(?!\}))*+\|\}"
-    return F.expr(_replace_inside_out(text, "{|", innermost, ""))
+    return F.expr(_replace_inside_out(text, "{|", innermost, "", _Marks(r"\{\|", r"\|\}")))
 
 
 def drop_switches(text: str) -> Column:
@@ -92,17 +124,22 @@ def drop_switches(text: str) -> Column:
 
 def drop_web_links(text: str) -> Column:
     """Delete ``[URL label]`` links. Bare URLs stay."""
-    link = r"\[(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//[^\[\]\n]*+\]"
-    return F.expr(_replace(text, "//", (link, "")))
+    with_slashes = r"(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//"
+    without_slashes = rf"(?<!\[\[)(?i:{'|'.join(_BARE_SCHEMES)}):(?=[^\s\]])"
+    link = rf"\[(?:{with_slashes}|{without_slashes})[^\[\]\n]*+\]"
+    return F.expr(_replace(text, "[", (link, "")))
 
 
 def flatten_links(text: str, hidden: Sequence[str] = CATEGORY_PREFIXES + FILE_PREFIXES) -> Column:
     """Delete links into the ``hidden`` namespaces; of others leave the label, else the target."""
-    lone_bracket = r"\[(?!\[)|\](?!\])"
-    anything = rf"(?:[^\[\]]++|{lone_bracket})"
-    target = rf"(?:[^\[\]|]++|{lone_bracket})*+"
-    forms = [f"{_any_prefix(hidden)}{anything}*+", rf"({target})\|?", rf"{target}\|({anything}++)"]
-    return F.expr(_replace_inside_out(text, "[[", rf"\[\[(?:{'|'.join(forms)})\]\]", "$1$2"))
+    # In an odd run of closing brackets, the first belongs to a single opening one if there is any.
+    single_brackets = r"\[[^\[\]|]*+\](?=(?:\]\])++(?!\]))|\[(?!\[)|\](?!\])"
+    anything = rf"(?:[^\[\]]++|{single_brackets})"
+    target = rf"(?:[^\[\]|]++|{single_brackets})*+"
+    prefix = _any_prefix(hidden)
+    forms = [f"{prefix}{anything}*+", rf"({target})\|?", rf"{target}\|({anything}++)"]
+    marks = _Marks(rf"\[\[(?:{prefix}|[^\[\]|]*+\|)?", r"\]\]", levels="1", hides="mark LIKE '%:'")
+    return F.expr(_replace_inside_out(text, "[[", rf"\[\[(?:{'|'.join(forms)})\]\]", "$1$2", marks))
 
 
 def drop_emphasis(text: str) -> Column:
@@ -111,10 +148,8 @@ def drop_emphasis(text: str) -> Column:
 
 
 def prepare_lines(text: str) -> Column:
-    """Leave no white space but spaces and newlines, with a newline on both sides of every line."""
-    is_needed = " OR ".join(f"contains({text}, '{mark}')" for mark in _RARE_SPACE)
-    spaced = f"if({is_needed}, regexp_replace({text}, '[{_RARE_SPACE}]', ' '), {text})"
-    return F.expr(_between_newlines(spaced))
+    """Put a newline on both sides of every line."""
+    return F.expr(_between_newlines(text))
 
 
 def drop_tags(text: str) -> Column:
@@ -164,6 +199,23 @@ def decode_entities(text: str) -> Column:
     return F.expr(_replace_each(text, "&", _ENTITY, f"transform({found}, entity -> {decoded})"))
 
 
+class _Marks(NamedTuple):
+    """The patterns that open and close a construct, and SQL about a ``mark`` that they match.
+
+    ``levels`` is how far it opens or closes, and ``hides`` whether the content goes with it.
+    """
+
+    opening: str
+    closing: str
+    levels: str = "length(mark)"
+    hides: str = "true"
+
+
+def _count(text: str, mark: str) -> str:
+    without = f"replace({text}, {quote(mark)})"
+    return f"(octet_length({text}) - octet_length({without})) div {len(mark)}"
+
+
 def _any_prefix(prefixes: Sequence[str]) -> str:
     return f"(?iu:{'|'.join(map(re.escape, prefixes)) or '(?!)'}):"
 
@@ -189,44 +241,82 @@ def _replace_each(text: str, mark: str, pattern: str, replacements: str) -> str:
     return f"if(contains({text}, {quote(mark)}), array_join({pieces}, ''), {text})"
 
 
-def _replace_inside_out(text: str, opener: str, innermost: str, replacement: str) -> str:
-    """Rewrite innermost constructs until none is left, which costs one pass per nesting level.
+def _replace_inside_out(
+    text: str, opener: str, innermost: str, replacement: str, marks: _Marks
+) -> str:
+    """Rewrite innermost constructs until none is left, in one pass per nesting level.
 
-    Nesting cannot be deeper than the number of openers. Every rewrite shortens the text, so
-    once a pass leaves the length as it was, the remaining ones are skipped.
+    Every rewrite shortens the text, so once a pass leaves the length as it was, the remaining
+    ones are skipped. Whatever nests deeper than usual is then resolved all at once.
     """
-    openers = f"(octet_length({text}) - octet_length(replace({text}, {quote(opener)}))) div 2"
+    is_settled = "octet_length(state.text) = state.size_before"
     rewritten = _replace("state.text", opener, (innermost, replacement))
     return f"""
-        aggregate(
-            array_repeat(0, int({openers})),
+        if(NOT contains({text}, {quote(opener)}), {text}, aggregate(
+            array_repeat(0, {_USUAL_DEPTH}),
             named_struct('text', {text}, 'size_before', -1),
-            (state, level) -> named_struct(
-                'text', if(octet_length(state.text) = state.size_before, state.text, {rewritten}),
-                'size_before', octet_length(state.text)),
-            state -> state.text)
+            (state, level) -> if({is_settled}, state, named_struct(
+                'text', {rewritten}, 'size_before', octet_length(state.text))),
+            state -> if({is_settled}, state.text, {_drop_paired_marks("state.text", marks)})))
+    """
+
+
+def _drop_paired_marks(text: str, marks: _Marks) -> str:
+    """Delete the marks that have a partner, and the content that they hide, by tracking depth.
+
+    A mark is unpaired by as many levels as the depth never comes back from: later on for an
+    opening mark, and earlier on for a closing one. ``hidden_from`` is the depth from which a
+    stretch of marks leaves content hidden, which lasts until the depth falls below it.
     """
+    pattern = quote(f"{marks.opening}|{marks.closing}")
+    opens = f"mark RLIKE {quote(f'^(?:{marks.opening})')}"
+    unreached = """if(step > 0, lowest_after[i] - depths[i] + step,
+                                least(0, get(lowest_before, i - 1)) - depths[i])"""
+    hiding = f"""transform(marks, (mark, i) -> named_struct(
+        'lowest', depths[i],
+        'hidden_from', if(steps[i] > unpaired[i] AND {marks.hides},
+                          depths[i] - steps[i] + unpaired[i] + 1, NULL)))"""
+    both_hiding = """named_struct(
+        'lowest', least(earlier.lowest, later.lowest),
+        'hidden_from', if(earlier.hidden_from <= later.lowest,
+                          earlier.hidden_from, later.hidden_from))"""
+    kept = """concat(gaps[0], array_join(transform(marks, (mark, i) -> concat(
+        left(mark, int(length(mark) div abs(steps[i]) * unpaired[i])),
+        if(hidden[i].hidden_from IS NULL, gaps[i + 1], ''))), ''))"""
+    return let_sql(
+        kept,
+        marks=f"regexp_extract_all({text}, {pattern}, 0)",
+        gaps=f"split({text}, {pattern})",
+        steps=f"transform(marks, mark -> if({opens}, 1, -1) * {marks.levels})",
+        depths=running_sql("steps", "earlier + later"),
+        lowest_before=running_sql("depths", "least(earlier, later)"),
+        lowest_after=running_sql("depths", "least(earlier, later)", backwards=True),
+        unpaired=f"transform(steps, (step, i) -> greatest(0, least(abs(step), {unreached})))",
+        hidden=running_sql(hiding, both_hiding),
+    )
 
 
 def _headings(text: str) -> str:
-    """Number the headings in one scan that keeps a counter for each of the six levels."""
+    """Number the headings by running counts for each of the six levels.
+
+    A stretch of headings adds to the earlier counts down to its ``top`` level, and replaces the rest.
+    """
     level = """least(length(line) - length(trim(LEADING '=' FROM line)),
                      length(line) - length(trim(TRAILING '=' FROM line)), 6)"""
-    counters = """transform(state.counters, (n, i) ->
-        CASE WHEN i + 1 < this.level THEN n WHEN i + 1 = this.level THEN n + 1 ELSE 0 END)"""
-    number = """array_join(transform(slice(state.counters, 2, this.level - 1), (n, i) ->
-        concat(string(if(i + 2 = this.level, n + 1, greatest(n, 1))), '.')), '')"""
-    heading = "trim(substring(this.line, this.level + 1, length(this.line) - 2 * this.level))"
-    return f"""
-        aggregate(
-            transform(regexp_extract_all({text}, {quote(_HEADING)}, 1),
-                      line -> named_struct('line', line, 'level', {level})),
-            named_struct(
-                'counters', array_repeat(0, 6),
-                'done', cast(array() AS array<struct<level int, number string, heading string>>)),
-            (state, this) -> named_struct(
-                'counters', {counters},
-                'done', array_append(state.done, named_struct(
-                    'level', this.level, 'number', {number}, 'heading', {heading}))),
-            state -> state.done)
-    """
+    numbered = range(2, 7)
+    own = ", ".join(f"'n{k}', int(level = {k})" for k in numbered)
+    both = ", ".join(f"'n{k}', later.n{k} + if(later.top < {k}, 0, earlier.n{k})" for k in numbered)
+    pieces = ", ".join(f"concat(string(greatest(counts[i].n{k}, 1)), '.')" for k in numbered)
+    described = f"""transform(levels, (level, i) -> named_struct(
+        'level', level,
+        'number', array_join(slice(array({pieces}), 1, level - 1), ''),
+        'heading', trim(substring(lines[i], level + 1, length(lines[i]) - 2 * level))))"""
+    return let_sql(
+        described,
+        lines=f"regexp_extract_all({text}, {quote(_HEADING)}, 1)",
+        levels=f"transform(lines, line -> {level})",
+        counts=running_sql(
+            f"transform(levels, level -> named_struct('top', level, {own}))",
+            f"named_struct('top', least(earlier.top, later.top), {both})",
+        ),
+    )

@@ -20,6 +20,7 @@ def plain_text(pages: DataFrame, hidden_prefixes: Sequence[str] = HIDDEN_PREFIXE
     numbered, and paragraphs and list items stay apart. No shuffle is involved.
     """
     steps = (
+        wikitext.unify_spaces,
         wikitext.drop_comments,
         wikitext.drop_notes,
         wikitext.drop_templates,

@@ -1,6 +1,7 @@
 """Markup to plain text. All markup here is made up, much of it broken on purpose."""
 
 import random
+import time
 
 import pytest
 
@@ -29,6 +30,11 @@ CASES = {
     "{{open {{closed}} [[open [[closed]] <!-- open": "{{open [[open closed <!-- open",
     "$1 \\1 [[$2\\]]": "$1 \\1 $2\\",
     "": "",
+    "a {{{1}}} b {{t|{{{1}}}}} c {{{1|{{t|{{u}}}}}}} d {{{{{name}}}|x}} e": "a b c d e",
+    "a {{{{t}}|x}} b {{box|{{math|{x}}}|y}} c": "a b c",
+    "a [mailto:x@y.example mail] [TEL:1] b [[news:today]] [note: c]": "a b news:today [note: c]",
+    "a [[File:x|see [1]]] b [[T|c [2]]] [[File:x|[[U|[d]]]] e": "a b c [2] e",
+    "&#000000000065; &#x000000000041;": "A A",
 }
 
 
@@ -63,6 +69,38 @@ def test_long_and_deeply_nested_texts_are_converted_whole(spark):
     assert convert(spark, [long, deep]) == ["word & " * 50_000 + "end", "end"]
 
 
+@pytest.mark.parametrize(
+    ("opening", "closing", "shown"),
+    [
+        ("{{a|", "}}", ""),
+        ("{{{a|", "}}}", ""),
+        ("{| a", "|}", ""),
+        ("[[File:a|", "]]", ""),
+        ("[[a|", "]]", "x"),
+    ],
+)
+def test_unpaired_marks_stay_around_unusually_deep_nesting(spark, opening, closing, shown):
+    deep = opening * 50 + "x" + closing * 50
+    converted = convert(spark, [f"{closing}1{deep}2{opening}3{deep}4", f"1{deep}{closing}2"])
+    assert converted == [f"{closing}1{shown}2{opening}3{shown}4", f"1{shown}{closing}2"]
+
+
+VANDALISED = {
+    "notes": lambda n: ("<ref>a</ref>" + "<ref>b<ref c/>" * n, "b" * n),
+    "templates": lambda n: ("a" + "{{t|" * n + "}}" * n + "b", "ab"),
+    "links": lambda n: ("[[t|a" * n + "[[File:" * 30 + "]]" * (n + 30), "a" * n),
+    "headings": lambda n: ("== h ==\n" * n, "\n\n".join(f"{i + 1}. h" for i in range(n))),
+}
+
+
+@pytest.mark.parametrize("kind", VANDALISED)
+def test_a_vandalised_page_does_not_hold_up_its_task(spark, kind):
+    page, expected = VANDALISED[kind](100_000)
+    started = time.monotonic()
+    assert convert(spark, [page]) == [expected]
+    assert time.monotonic() - started < 60
+
+
 def test_hidden_prefixes_can_be_those_of_another_language(spark):
     texts = ["[[Kategorie:A]] [[Category:B]]"]
     assert convert(spark, texts, hidden_prefixes=["Kategorie"]) == ["Category:B"]
