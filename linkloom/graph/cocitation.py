@@ -1,12 +1,15 @@
 """Related articles: the exact nearest neighbours by the Jaccard similarity of their linkers.
 
 Counting shared linkers by pairing up each source's targets is quadratic in the length of a list
-page. The largest sources, the hubs, are therefore never paired up. Each article carries a bit mask
-of the hubs that link to it, and partners are found in two ways that together miss none:
-
-* Partners with an ordinary linker in common are counted, and their masks add the shared hubs.
-* Partners with only hubs in common differ only in mask and number of linkers. Within a mask, the
-  few with the fewest linkers beat all the others, so only those few are compared.
+page, so only short lists and small blocks of the long ones are paired up. That gives each article
+a bar, a similarity that its last partner reaches at least. All other partners are then sought in
+ways that miss none who could clear the bar:
+
+* In long lists, an article looks only as far as enough of its lists remain, and bounds from sizes
+  and signatures rule out pairs before anything is shuffled. The survivors are counted exactly.
+* The very largest sources, the hubs, are a bit mask on each article. Partners with only hubs in
+  common differ only in mask and number of linkers. Within a mask, the few with the fewest linkers
+  beat all the others, so only those few are compared.
 """
 
 from pyspark.sql import DataFrame
@@ -15,83 +18,165 @@ from pyspark.sql import functions as F
 from linkloom.graph.messaging import simple
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group, top_rows
-from linkloom.scratch import materialize, measure
+from linkloom.scratch import materialize, measure, release
 
 MAX_HUBS = 62
 
 _SIMILARITY = "shared / (both_linkers - shared)"
+_PARTNER = ["page_id", "related_id", "both_linkers"]
+# An article's long lists are hashed into this many bits. Each differing bit proves a differing list.
+_SIGNATURE = [f"signature_{word}" for word in range(4)]
+_BLOCKS_PER_SAMPLE = 4
 
 
 def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFrame:
     """``page_id``, ``place``, ``related_id``, ``shared`` and ``similarity`` of the best ``k``.
 
-    Repeated edges count once and self-links not at all. The ``MAX_HUBS`` largest sources with more
-    than ``block`` targets are hubs. Any further long list is cut into blocks of about that size,
-    which are paired in separate tasks. Neither setting changes the result.
+    Repeated edges count once and self-links not at all. Sources with more than ``block`` targets
+    are long lists, and the ``MAX_HUBS`` longest are hubs. Neither setting changes the result.
     """
-    links = materialize(simple(edges))
-    long_lists = links.groupBy("src").count().where(f"count > {block}")
-    hubs, found = measure(top_rows(long_lists, MAX_HUBS, "count", "src"), hubs="count(*)")
-    bits = hubs.selectExpr("src", "shiftleft(1L, place - 1) AS hub")
-    marked = links.join(F.broadcast(bits), "src", "left")
-    targets = marked.groupBy("dst").agg(
-        F.expr("count(*) AS linkers"), F.expr("nvl(bit_or(hub), 0) AS mask")
-    )
-    described = materialize(lookup(marked, targets, "dst"))
-    partners = _through_ordinary_sources(described.where("hub IS NULL"), long_lists, k, block)
+    links, found = _described_links(edges, block)
+    partners = _within_blocks(links.where("hub IS NULL"), k, block)
+    if found["long"]:
+        partners = _through_long_lists(links.where("size IS NOT NULL"), partners, k, block)
     if found["hubs"]:
-        counted = top_per_group(partners, "page_id", k, _SIMILARITY, "related_id").drop("place")
-        both = counted.union(_through_hubs(described.where("hub IS NOT NULL"), k, block))
-        pairs = both.groupBy("page_id", "related_id", "both_linkers")
-        partners = pairs.agg(F.expr("max(shared) AS shared"))
-    best = top_per_group(partners, "page_id", k, _SIMILARITY, "related_id")
+        counted = materialize(_best(partners, k).select(*_PARTNER, "shared"))
+        more = _through_hubs(links.where("hub IS NOT NULL"), _bars(counted, k), k, block)
+        partners = counted.union(more).groupBy(_PARTNER).agg(F.expr("max(shared) AS shared"))
     similarity = F.expr(_SIMILARITY).alias("similarity")
-    return best.select("page_id", "place", "related_id", "shared", similarity)
+    return _best(partners, k).select("page_id", "place", "related_id", "shared", similarity)
 
 
-def _through_ordinary_sources(
-    links: DataFrame, long_lists: DataFrame, k: int, block: int
-) -> DataFrame:
-    """The exact ``shared`` of the pairs with an ordinary linker in common, in both directions.
+def _described_links(edges: DataFrame, block: int) -> tuple[DataFrame, dict]:
+    """The links with what is known of their target, and their source's ``hub`` bit or ``size``.
 
-    Of the partners that share nothing but one source, only those with the fewest linkers can be
-    among the best, so the others are dropped before anything is sorted.
+    Only long lists that are not hubs have a size.
     """
-    sizes = long_lists.selectExpr("src", f"bigint(ceil(count / {block})) AS blocks")
-    placed = lookup(links, sizes, "src", "left").selectExpr(
-        "src",
-        "struct(linkers, dst, mask, pmod(xxhash64(dst), nvl(blocks, 1)) AS block) AS target",
-        "explode(sequence(0, nvl(blocks, 1) - 1)) AS other_block",
+    links = materialize(simple(edges))
+    long_lists = materialize(links.groupBy("src").count().where(f"count > {block}"))
+    hubs = top_rows(long_lists, MAX_HUBS, "count", "src").drop("count")
+    sources = long_lists.join(F.broadcast(hubs), "src", "left").selectExpr(
+        "src", "shiftleft(1L, place - 1) AS hub", "if(place IS NULL, count, NULL) AS size"
+    )
+    marked = lookup(links, sources, "src", "left")
+    word = f"pmod(shiftright(hash(src), 6), {len(_SIGNATURE)})"
+    targets = marked.groupBy("dst").agg(
+        F.expr("count(*) AS linkers"),
+        F.expr("count(size) AS n_long"),
+        F.expr("nvl(bit_or(hub), 0) AS mask"),
+        *(
+            F.expr(f"bit_or(if(size > 0 AND {word} = {n}, shiftleft(1L, hash(src)), 0)) AS {name}")
+            for n, name in enumerate(_SIGNATURE)
+        ),
     )
-    cells = placed.groupBy(
-        "src",
-        F.expr("least(target.block, other_block) AS low"),
-        F.expr("greatest(target.block, other_block) AS high"),
-    ).agg(F.expr("sort_array(collect_list(target)) AS targets"))
+    described = measure(lookup(marked, targets, "dst"), hubs="count(hub)", long="count(size)")
+    release(links, long_lists)
+    return described
+
+
+def _best(partners: DataFrame, k: int) -> DataFrame:
+    return top_per_group(partners, "page_id", k, _SIMILARITY, "related_id")
+
+
+def _bars(partners: DataFrame, k: int) -> DataFrame:
+    """The ``bar`` of each article that has ``k`` partners, whose ``shared`` may be too low."""
+    return _best(partners, k).where(f"place = {k}").selectExpr("page_id", f"{_SIMILARITY} AS bar")
+
+
+def _within_blocks(links: DataFrame, k: int, block: int) -> DataFrame:
+    """The pairs that meet in a short list or in a block of a long one, in both directions.
+
+    ``known`` counts their shared short lists and hubs, and ``shared`` the long lists where they
+    met as well. They share at most ``in_long`` of those. Blocks nest, so a pair that meets in one
+    long list meets in all shorter ones. Of the partners that share nothing but one source, only
+    those with the fewest linkers can be among the best, so the others are dropped at once.
+    """
+    blocks = f"shiftleft(1L, int(ceil(log2(size * {_BLOCKS_PER_SAMPLE} / {block}))))"
+    part = F.expr(f"pmod(xxhash64(dst), nvl({blocks}, 1)) AS part")
+    target = f"struct(linkers, dst, mask, n_long, {', '.join(_SIGNATURE)})"
+    targets = F.expr(f"sort_array(collect_list({target})) AS targets")
     pairs = (
-        _spread(cells, "src", "low", "high")
-        .selectExpr("low = high AS one_block", "targets", "posexplode(targets) AS (position, a)")
-        .selectExpr("one_block", "a", "posexplode(slice(targets, 1, position)) AS (ahead, b)")
-        .where("one_block OR a.block <> b.block")
-        .selectExpr(
-            "a.dst AS one",
-            "b.dst AS other",
-            "a.linkers + b.linkers AS both_linkers",
-            "bit_count(a.mask & b.mask) AS shared_hubs",
-            "ahead",
-        )
+        _spread(links.groupBy("src", "size", part).agg(targets), "src", "part")
+        .selectExpr("size", "targets", "posexplode(targets) AS (position, a)")
+        .selectExpr("size", "a", "posexplode(slice(targets, 1, position)) AS (ahead, b)")
     )
-    counted = pairs.groupBy("one", "other").agg(
-        F.expr("max(both_linkers) AS both_linkers"),
-        F.expr("count(*) + max(shared_hubs) AS shared"),
+    shared_hubs = "max(bit_count(a.mask & b.mask))"
+    counted = pairs.groupBy(F.expr("a.dst AS one"), F.expr("b.dst AS other")).agg(
+        F.expr("max(a.linkers + b.linkers) AS both_linkers"),
+        F.expr(f"count_if(size IS NULL) + {shared_hubs} AS known"),
+        F.expr(f"count(*) + {shared_hubs} AS shared"),
+        F.expr(f"max({_most_long_lists('n_long')}) AS in_long"),
         F.expr("min(ahead) AS ahead"),
     )
-    return counted.where(f"shared > 1 OR ahead <= {k}").selectExpr(
-        "stack(2, one, other, other, one) AS (page_id, related_id)", "both_linkers", "shared"
+    return counted.where(f"known + in_long > 1 OR ahead <= {k}").selectExpr(
+        "stack(2, one, other, other, one) AS (page_id, related_id)",
+        *("both_linkers", "known", "shared", "in_long"),
     )
 
 
-def _through_hubs(links: DataFrame, k: int, block: int) -> DataFrame:
+def _most_long_lists(available: str) -> str:
+    """SQL for how many long lists the targets ``a`` and ``b`` share at most."""
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
+    return f"least(a.{available}, b.{available}, (a.n_long + b.n_long - ({differing})) div 2)"
+
+
+def _through_long_lists(links: DataFrame, met: DataFrame, k: int, block: int) -> DataFrame:
+    """The exact ``shared`` of the partners with a short or long list in common that clear the bar."""
+    met = materialize(met)
+    bars = materialize(_bars(met, k))
+    hopeful = lookup(met, bars, "page_id", "left").where(
+        "(known + in_long) / (both_linkers - known - in_long) >= nvl(bar, 0)"
+    )
+    sought = _long_list_candidates(links, bars, k, block)
+    candidates = materialize(
+        hopeful.select(*_PARTNER, "known", "in_long")
+        .union(sought)
+        .groupBy(_PARTNER)
+        .agg(F.expr("max(known) AS known"), F.expr("max(in_long) AS in_long"))
+    )
+    release(met, bars)
+    # Going through the lists of the article that has fewer keeps a much-linked partner cheap.
+    counts = links.selectExpr("dst AS page_id", "linkers").distinct()
+    ends = lookup(candidates.where("in_long > 0"), counts, "page_id").selectExpr(
+        *_PARTNER,
+        "if(2 * linkers <= both_linkers, page_id, related_id) AS rarer",
+        "if(2 * linkers <= both_linkers, related_id, page_id) AS dst",
+    )
+    tried = lookup(ends, links.selectExpr("dst AS rarer", "src"), "rarer")
+    confirmed = lookup(tried, links.select("src", "dst"), ["src", "dst"], "left_semi")
+    counted = candidates.select(*_PARTNER, "known").union(confirmed.selectExpr(*_PARTNER, "1"))
+    return counted.groupBy(_PARTNER).agg(F.expr("sum(known) AS shared"))
+
+
+def _long_list_candidates(links: DataFrame, bars: DataFrame, k: int, block: int) -> DataFrame:
+    """Pairs that include every best partner with a long list but no short one in common.
+
+    Lists are ordered in tiers from short to long, and ``rest`` counts an article's lists from this
+    tier on. In the first list that two articles share, that bounds what they can share. If it is
+    the only one, the partner is among the list's targets with the fewest linkers.
+    """
+    tiered = links.selectExpr("*", "16 * int(log2(size)) + pmod(xxhash64(src), 16) AS tier")
+    rest = F.expr("sum(count(*)) OVER (PARTITION BY dst ORDER BY tier DESC) AS rest")
+    placed = lookup(tiered, tiered.groupBy("dst", "tier").agg(rest), ["dst", "tier"])
+    members = lookup(placed, bars.toDF("dst", "bar"), "dst", "left").fillna(0.0, "bar")
+    target = f"struct(dst, linkers, mask, n_long, rest, {', '.join(_SIGNATURE)})"
+    askers = members.where("(rest + bit_count(mask)) / linkers >= bar")
+    askers = askers.selectExpr("src", "bar", f"{target} AS a")
+    leaders = top_per_group(placed, "src", k + 1, "-linkers", "dst").drop("place")
+    partners = placed.where("rest + bit_count(mask) > 1").union(leaders)
+    pairs = _pair_up(askers, partners.selectExpr("src", f"{target} AS b"), "src", block).selectExpr(
+        "a.dst AS page_id",
+        "b.dst AS related_id",
+        "a.linkers + b.linkers AS both_linkers",
+        "bit_count(a.mask & b.mask) AS known",
+        f"{_most_long_lists('rest')} AS in_long",
+        "bar",
+    )
+    may_clear = "(known + in_long) / (both_linkers - known - in_long) >= bar"
+    return pairs.where(f"page_id <> related_id AND {may_clear}").drop("bar")
+
+
+def _through_hubs(links: DataFrame, bars: DataFrame, k: int, block: int) -> DataFrame:
     """Candidates that include every best partner with nothing but hubs in common.
 
     A pair is judged at the smallest hub that it shares, where only that hub and larger ones
@@ -99,28 +184,35 @@ def _through_hubs(links: DataFrame, k: int, block: int) -> DataFrame:
     is exact there and too low at other hubs, which can only keep a wrong partner out. One more
     than ``k`` is kept throughout, because an article may meet itself.
     """
-    members = links.selectExpr("hub", "dst", "linkers", "mask & (hub | (hub - 1)) AS kind")
-    leaders = top_per_group(members, "hub, kind", k + 1, "-linkers", "dst").selectExpr(
-        "hub", "dst AS related_id", "linkers AS their_linkers", "kind AS their_kind"
+    kind = "mask & (hub | (hub - 1)) AS kind"
+    members = links.selectExpr("hub", "dst AS page_id", "linkers", kind)
+    leaders = top_per_group(members, "hub, kind", k + 1, "-linkers", "page_id").selectExpr(
+        "hub", "page_id AS related_id", "linkers AS their_linkers", "kind AS their_kind"
     )
-    profiles = members.drop("dst").distinct()
-    salts = F.broadcast(profiles.groupBy("hub").agg(F.expr(f"1 + count(*) div {block} AS salts")))
-    salted_profiles = profiles.join(salts, "hub").selectExpr(
-        *profiles.columns, "pmod(xxhash64(kind, linkers), salts) AS salt"
-    )
-    salted_leaders = leaders.join(salts, "hub").selectExpr(
-        *leaders.columns, "explode(sequence(0, salts - 1)) AS salt"
-    )
-    askers = _spread(salted_profiles, "hub", "salt")
-    compared = askers.join(salted_leaders.hint("merge"), ["hub", "salt"]).selectExpr(
+    barred = lookup(members, bars, "page_id", "left").fillna(0.0, "bar")
+    askers = barred.where("bit_count(kind) / linkers >= bar")
+    profiles = askers.groupBy("hub", "kind", "linkers").agg(F.expr("min(bar) AS lowest_bar"))
+    compared = _pair_up(profiles, leaders, "hub", block).selectExpr(
         *profiles.columns,
         "related_id",
         "linkers + their_linkers AS both_linkers",
         "bigint(bit_count(kind & their_kind)) AS shared",
     )
-    best = top_per_group(compared, "hub, kind, linkers", k + 1, _SIMILARITY, "related_id")
-    candidates = lookup(members, best, ["hub", "kind", "linkers"]).where("dst <> related_id")
-    return candidates.selectExpr("dst AS page_id", "related_id", "both_linkers", "shared")
+    clearing = compared.where(f"{_SIMILARITY} >= lowest_bar")
+    best = top_per_group(clearing, "hub, kind, linkers", k + 1, _SIMILARITY, "related_id")
+    candidates = lookup(askers, best, ["hub", "kind", "linkers"])
+    return candidates.where("page_id <> related_id").select(*_PARTNER, "shared")
+
+
+def _pair_up(askers: DataFrame, others: DataFrame, source: str, block: int) -> DataFrame:
+    """Each of ``askers`` with the ``others`` of its source, in tasks of about ``block`` askers."""
+    salts = askers.groupBy(source).agg(F.expr(f"1 + count(*) div {block} AS salts"))
+    salt = f"pmod(xxhash64({', '.join(askers.columns)}), salts) AS salt"
+    salted = lookup(askers, salts, source).selectExpr(*askers.columns, salt)
+    copied = lookup(others, salts, source).selectExpr(
+        *others.columns, "explode(sequence(0, salts - 1)) AS salt"
+    )
+    return _spread(salted, source, "salt").join(copied.hint("merge"), [source, "salt"])
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:

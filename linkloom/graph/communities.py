@@ -1,42 +1,66 @@
 """Densely interlinked groups of pages, to offer as topics."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.components import name_groups
 from linkloom.graph.messaging import Direction, Graph, attach, simple, starting_at
-from linkloom.scratch import checkpoint, materialize, measure
+from linkloom.scratch import checkpoint, measure, release
+
+# Gains below this many links are rounding errors.
+_NO_GAIN = 1e-6
+# The shares of the pages that may move in one pass. At the lower one, not even a single move helps.
+_MOST_MOVERS = 0.8
+_NO_MOVERS = 1e-15
 
+_log = logging.getLogger(__name__)
 
-def communities(
-    pages: DataFrame,
-    edges: DataFrame,
-    resolution: float = 1.0,
-    max_passes: int = 15,
-    settled_share: float = 0.005,
-) -> DataFrame:
+
+def communities(pages: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """``community_id`` (lowest member) and ``community_size`` of each of ``pages``.
 
     This is label propagation that maximises modularity (Barber and Clark, 2009) over the
     undirected links from ``pages``. A page moves to the neighbouring community that it has the most
     links with beyond what chance would give, which keeps a front page that everyone links to from
-    swallowing the wiki. A higher ``resolution`` gives smaller communities. It stops when no more
-    than ``settled_share`` of the pages move. A rerun gives the same result.
+    swallowing the wiki. A higher ``resolution`` gives smaller communities.
+
+    Pages that move at once can spoil each other's gains. A pass that does not raise modularity is
+    therefore undone and tried with fewer pages, down to the one that gains most. The search ends
+    only when no page gains by moving. A rerun gives the same result.
     """
     links = starting_at(edges, pages)
     pairs = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     with Graph(simple(pairs), message_cost=4) as graph:
         chance = resolution / max(2 * graph.size, 1)
-        state = graph.senders(Direction.BOTH).selectExpr("*", "page_id AS label")
-        for number in range(max_passes):
-            chosen = _choose(graph, _with_volumes(state, graph.partitions), chance, number)
-            state, now = measure(chosen, moved="count_if(moved)", pages="count(*)")
-            if now["moved"] <= settled_share * now["pages"]:
-                break
-        labels = materialize(state.select("page_id", "label"))
+        state, best = _judge(graph, _first_labels(graph), chance)
+        share, number = _MOST_MOVERS, 0
+        while best["restless"] and share > _NO_MOVERS:
+            number += 1
+            is_drawn = f"pmod(xxhash64({number}, page_id), {2**60}) < {int(share * 2**60)}"
+            label = F.expr(f"if({is_drawn} OR page_id = {best['keenest']}L, wanted, label)")
+            tried, now = _judge(graph, state.withColumn("label", label), chance)
+            if now["surplus"] > best["surplus"]:
+                release(state)
+                state, best, share = tried, now, min(2 * share, _MOST_MOVERS)
+            else:
+                release(tried)
+                share /= 4
+            _log.info("pass %d: %d pages would still move", number, best["restless"])
+    release(graph.edges)
+    labels = state.select("page_id", "label")
     return name_groups(pages, labels).toDF("page_id", "community_id", "community_size")
 
 
+def _first_labels(graph: Graph) -> DataFrame:
+    """Each page follows its least-linked neighbour among the lower ids, so no two swap."""
+    pages = graph.senders(Direction.BOTH)
+    lower = graph.send(pages, Direction.BOTH).where("sender < page_id").groupBy("page_id")
+    followed = lower.agg(F.expr("min_by(sender, degree + xxhash64(sender) / 1E20) AS followed"))
+    return attach(pages, followed).selectExpr("page_id", "degree", "nvl(followed, page_id) AS label")
+
+
 def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
     """Add ``volume``, the total degree of a page's community, without gathering a community."""
     salted = state.selectExpr("page_id", "degree", "label", f"pmod(hash(page_id), {salts}) AS salt")
@@ -45,19 +69,34 @@ def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
     return checkpoint(salted.join(volumes, ["label", "salt"]).repartition("page_id"))[0]
 
 
-def _choose(graph: Graph, state: DataFrame, chance: float, number: int) -> DataFrame:
-    """Each page's best community. ``chance`` is the links expected between two ends of links.
+def _judge(graph: Graph, labels: DataFrame, chance: float) -> tuple[DataFrame, dict]:
+    """Each page's ``wanted`` community. ``chance`` is the links expected between two link ends.
 
-    If all moved at once, neighbours would swap for ever. So at first pages only follow lower ids,
-    and afterwards a changing fifth of them sits out.
+    Also finds the number of ``restless`` pages, the ``keenest`` of them, and the ``surplus`` of link
+    ends inside communities over chance, which is modularity times the number of link ends.
     """
-    may_move = f"pmod(xxhash64({number}, page_id), 5) > 0" if number else "sender < page_id"
-    messages = graph.send(state.selectExpr("page_id", "label AS offer", "volume"), Direction.BOTH)
-    offers = messages.where(may_move).groupBy("page_id", "offer", "volume").count()
-    expected = chance * F.col("degree") * F.expr("volume - if(offer = label, degree, 0)")
-    tie_break = F.expr("if(offer = label, 1E-6, xxhash64(offer) / 1E25)")
-    choices = attach(offers, state.select("page_id", "degree", "label")).groupBy("page_id")
-    best = choices.agg(F.max_by("offer", F.col("count") - expected + tie_break).alias("best"))
-    return attach(state, best).selectExpr(
-        "page_id", "degree", "nvl(best, label) AS label", "best <> label AS moved"
+    state = _with_volumes(labels, graph.partitions)
+    offered = state.selectExpr("page_id", "label AS offer", "volume")
+    offers = graph.send(offered, Direction.BOTH).groupBy("page_id", "offer", "volume").count()
+    heard = graph.receive(offers, state.select("page_id", "degree", "label"), spread_by="offer")
+    worth = f"if(offer <> label, count - {chance}D * degree * volume, NULL)"
+    choices = heard.groupBy("page_id").agg(
+        F.expr("sum(if(offer = label, count, 0)) AS inside"),
+        F.expr(f"max({worth}) AS elsewhere"),
+        F.expr(f"max_by(offer, {worth} + xxhash64(offer) / 1E26) AS offer"),
+    )
+    gain = f"elsewhere - inside + {chance}D * degree * (volume - degree)"
+    judged = attach(state, choices).selectExpr(
+        "page_id",
+        "degree",
+        "label",
+        f"{gain} AS gain",
+        f"if({gain} > {_NO_GAIN}, offer, label) AS wanted",
+        f"inside - {chance}D * degree * volume AS surplus",
+    )
+    return measure(
+        judged,
+        restless="count_if(wanted <> label)",
+        keenest="max(struct(gain, page_id)).page_id",
+        surplus="sum(cast(surplus AS decimal(28, 9)))",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.graph.messaging import Direction, Graph, attach, label_ends
 from linkloom.operators.joins import lookup
-from linkloom.scratch import checkpoint, materialize, measure
+from linkloom.scratch import checkpoint, materialize, measure, release
 from linkloom.session import settings
 
 _HOPS_PER_LEVEL = 5
@@ -27,9 +27,9 @@ def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     same label are merged into one node of the next level. That shrinks even a chain several times
     over, so the number of levels is logarithmic.
     """
-    levels = []
+    levels, graph = [], Graph(edges, message_cost=2)
     for level in count():
-        with Graph(edges, message_cost=2) as graph:
+        with graph:
             nodes = graph.senders(Direction.BOTH)
             state = nodes.selectExpr("*", f"{_label(nodes, level)} AS label", "true AS changed")
             for _ in range(_HOPS_PER_LEVEL):
@@ -39,8 +39,12 @@ def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
             levels.append(materialize(state.selectExpr("page_id", "label", f"{level} AS level")))
         if is_settled:
             break
-        crossing = label_ends(graph.edges, levels[-1], "label").where("src_label <> dst_label")
-        edges = crossing.selectExpr("src_label AS src", "dst_label AS dst").distinct()
+        finer = graph.edges
+        crossing = label_ends(finer, levels[-1], "label").where("src_label <> dst_label")
+        merged = crossing.selectExpr("src_label AS src", "dst_label AS dst").distinct()
+        graph = Graph(merged, message_cost=2)
+        release(finer)
+    release(graph.edges)
     labels = reduce(_inherit_labels, reversed(levels))
     groups = labels.selectExpr("page_id", "struct(level, label) AS label")
     return name_groups(pages, groups).toDF("page_id", "component_id", "component_size")
@@ -56,17 +60,20 @@ def strong_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     agree it shares a component with that label's page. Pages that differ in either cannot share
     one, so the edges between them are dropped, and all remaining parts are split again at once.
     """
-    stored = remaining = materialize(edges)
-    found = []
+    stored = materialize(edges)
+    found, graph = [], Graph(stored.select("src", "dst"), message_cost=2, is_stored=True)
     for level in count():
-        with Graph(remaining, message_cost=2, is_stored=not level) as graph:
+        with graph:
             labels, facts = measure(_lowest_labels(graph, level), open="count_if(up <> down)")
         settled = labels.where("up = down")
         found.append(settled.selectExpr("page_id", f"struct({level} AS level, up) AS label"))
         if not facts["open"]:
             break
-        ends = label_ends(graph.edges, labels.where("up <> down"), "struct(up, down)")
-        remaining = ends.where("src_label = dst_label AND src <> dst")
+        before = graph.edges
+        ends = label_ends(before, labels.where("up <> down"), "struct(up, down)")
+        graph = Graph(ends.where("src_label = dst_label AND src <> dst"), message_cost=2)
+        release(before)
+    release(graph.edges)
     everyone = pages.select("page_id").union(stored.selectExpr("stack(2, src, dst)"))
     members = materialize(name_groups(everyone.distinct(), reduce(DataFrame.union, found)))
     traps = label_ends(stored, members, "group_id").groupBy(F.expr("src_label AS group_id"))
@@ -137,9 +144,9 @@ def _lowest_labels(graph: Graph, level: int) -> DataFrame:
     state = nodes.selectExpr("page_id", f"{own} AS up", f"{own} AS down", "true AS changed")
     is_settled, hops = not facts["nodes"], 0
     while not is_settled:
-        if hops >= _HOPS_BEFORE_SHORTCUTS:
-            state = _shortcut(state, own)
-        state, is_settled = _spread(graph, state, up="is_along", down="NOT is_along")
+        before = _shortcut(state, own) if hops >= _HOPS_BEFORE_SHORTCUTS else state
+        state, is_settled = _spread(graph, before, up="is_along", down="NOT is_along")
+        release(before)
         hops += 1
     return state.drop("changed")
 

@@ -106,10 +106,22 @@ class Graph:
         values = state.withColumnRenamed("page_id", "sender")
         if hubs is None:
             return edges.join(values.hint("shuffle_hash"), "sender")
-        copies = values.join(hubs, "sender", "left").selectExpr(
-            *values.columns, "explode(sequence(0, nvl(slices, 1) - 1)) AS slice"
+        return edges.join(_copies(values, hubs, "sender"), ["sender", "slice"]).drop("slice")
+
+    def receive(self, messages: DataFrame, state: DataFrame, spread_by: str) -> DataFrame:
+        """Messages that travelled both ways, each with the ``state`` of its receiver.
+
+        The messages to a page with very many neighbours are salted by the column ``spread_by``,
+        so that what is aggregated from them is combined in many tasks first.
+        """
+        hubs = self._layout(Direction.BOTH).hubs
+        if hubs is None:
+            return attach(messages, state, "inner")
+        hubs = hubs.withColumnRenamed("sender", "page_id")
+        sliced = messages.join(hubs, "page_id", "left").selectExpr(
+            *messages.columns, f"pmod(xxhash64({spread_by}), nvl(slices, 1)) AS slice"
         )
-        return edges.join(copies.hint("shuffle_hash"), ["sender", "slice"]).drop("slice")
+        return sliced.join(_copies(state, hubs, "page_id"), ["page_id", "slice"]).drop("slice")
 
     def _layout(self, direction: Direction) -> _Layout:
         if direction not in self._layouts:
@@ -133,6 +145,13 @@ class Graph:
         return _Layout(self.hold(arranged.sortWithinPartitions(self._order)), senders, hubs)
 
 
+def _copies(values: DataFrame, hubs: DataFrame, key: str) -> DataFrame:
+    """The values with a ``slice`` number, once for each slice of a hub."""
+    each_slice = "explode(sequence(0, nvl(slices, 1) - 1)) AS slice"
+    copies = values.join(hubs, key, "left").selectExpr(*values.columns, each_slice)
+    return copies.hint("shuffle_hash")
+
+
 def attach(pages: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:
     """Join two frames with one row per ``page_id`` inside a graph's block, without sorting."""
     return pages.join(values.hint("shuffle_hash"), "page_id", how)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.learning import categories, relevance
 from linkloom.operators import links, markup
 from linkloom.scratch import materialize
-from linkloom.search.signals import blend
 from linkloom.session import together
 from linkloom.sinks import outputs
 from linkloom.sources import schemas
@@ -66,5 +65,5 @@ def _examples(
     return relevance.graded_examples(
         read_table(spark, queries, schemas.SEARCH_QUERIES),
         read_table(spark, judgments, schemas.JUDGMENTS),
-        blend(read_documents(spark, documents)),
+        read_documents(spark, documents),
     )

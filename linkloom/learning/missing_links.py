@@ -1,9 +1,10 @@
 """Suggesting links that articles lack.
 
 A pair of articles is a candidate if there is a reason for a link: the text mentions the other's
-title, the other links back, or the article's peers in a category commonly link there. Each reason
-yields rows in proportion to the text or the edges, so pairs at large are never listed. Whether the
-link exists is the label, and a logistic regression learns what each reason is worth.
+title, the other links back, or the other is a favourite target of one of the article's categories.
+Each reason yields rows in proportion to the text, the edges or the category members, so pairs at
+large are never listed. Whether the link exists is the label, and a logistic regression learns what
+each reason is worth.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,27 +23,32 @@ from linkloom.scratch import materialize, measure
 
 _REASONS = ("is_mentioned", "links_back", "peer_share")
 _FEATURES = (*_REASONS, "source_links", "target_linkers")
+_MAX_ITERATIONS = 1000
 
 
 def suggest_links(
-    articles: DataFrame, edges: DataFrame, k: int = 5, min_peer_share: float = 0.1
+    articles: DataFrame, edges: DataFrame, k: int = 5, favourites: int = 50
 ) -> DataFrame:
     """For each ``page_id``, the ``k`` likeliest articles ``target_id`` that it does not link to.
 
     Gives ``place``, ``probability`` and the reasons: ``is_mentioned``, ``links_back`` and
-    ``peer_share``, the share of the other articles of one of its categories that have the link.
+    ``peer_share``, the largest share of the other articles of one of its categories that have the
+    link. Every candidate gets its true share, but peers alone only propose the ``favourites``
+    most linked targets of a category. If all or none of the candidates are linked, nothing can be
+    learned: the probability is then null, and the sum of the reasons decides the order.
     """
     links = materialize(simple(starting_at(edges, articles)))
     candidates, counts = measure(
-        _candidates(articles, links, min_peer_share),
+        _candidates(articles, links, favourites),
         linked="count_if(label = 1)",
         unlinked="count_if(label = 0)",
     )
-    untrained = LinearModel(dict.fromkeys(_REASONS, 1.0))
-    model = _train(candidates) if counts["linked"] and counts["unlinked"] else untrained
-    probability = F.round(1 / (1 + F.exp(-model.prediction)), 6)
+    probability = F.lit(None).cast("double")
+    if counts["linked"] and counts["unlinked"]:
+        probability = F.round(1 / (1 + F.exp(-_train(candidates).prediction)), 6)
     missing = candidates.where("label = 0").withColumn("probability", probability)
-    return top_per_group(missing, "src", k, "probability", "dst").selectExpr(
+    merit = f"nvl(probability, {' + '.join(_REASONS)})"
+    return top_per_group(missing, "src", k, merit, "dst").selectExpr(
         "src AS page_id",
         "place",
         "dst AS target_id",
@@ -78,40 +84,40 @@ def title_mentions(articles: DataFrame) -> DataFrame:
     return lookup(in_texts, titles, "run").select("src", "dst")
 
 
-def _peer_links(articles: DataFrame, links: DataFrame, min_share: float) -> DataFrame:
-    """The targets that an article's peers favour, with their share ``if_linked`` and if not.
+def _peer_votes(members: DataFrame, links: DataFrame, favourites: int) -> DataFrame:
+    """How many ``votes`` each ``category`` gives a target, and how many ``peers`` a member has.
 
-    The article's own link must not count towards its evidence, hence the two shares. Since a
-    target needs ``min_share`` of a category's members, the rows number at most ``1 / min_share``
-    times the links of those members, whatever the size of the category.
+    ``needed`` is the number of votes that a favourite has at least, and ``place`` is set for them.
     """
-    members = materialize(category_members(articles).withColumnRenamed("page_id", "src"))
+    counted = lookup(links, members, "src").groupBy("category", "dst")
+    votes = materialize(counted.agg(F.expr("count(*) AS votes")))
+    top = top_per_group(votes.where("votes > 1"), "category", favourites, "votes", "dst")
+    last = top.where(F.col("place") == favourites).selectExpr("category", "votes AS needed")
     sizes = members.groupBy("category").agg(F.expr("count(*) - 1 AS peers"))
-    votes = lookup(links, members, "src").groupBy("category", "dst").count()
-
-    def share(count: str) -> str:
-        return f"if({count} >= greatest(2, {min_share!r}D * peers), {count} / peers, 0)"
-
-    favoured = lookup(votes, sizes, "category").selectExpr(
-        "category", "dst", f"{share('(count - 1)')} AS if_linked", f"{share('count')} AS if_not"
-    )
-    return lookup(members, favoured.where("if_not > 0"), "category").drop("category")
+    categories = sizes.join(last, "category", "left").fillna(2, "needed")
+    placed = votes.join(top.drop("votes"), ["category", "dst"], "left")
+    return materialize(lookup(placed, categories, "category"))
 
 
-def _candidates(articles: DataFrame, links: DataFrame, min_peer_share: float) -> DataFrame:
+def _candidates(articles: DataFrame, links: DataFrame, favourites: int) -> DataFrame:
     """Pairs with a reason for a link, their ``label``, and features blind to that very link."""
+    members = materialize(category_members(articles).withColumnRenamed("page_id", "src"))
+    votes = _peer_votes(members, links, favourites)
+    # A favourite that owes its place to the article's own link is no reason for that link.
+    favoured = lookup(members, votes.where("place IS NOT NULL"), "category")
     evidence = links.selectExpr("*", "1D AS label")
     for more in (
         links.selectExpr("dst AS src", "src AS dst", "1D AS links_back"),
         title_mentions(articles).selectExpr("*", "1D AS is_mentioned"),
-        _peer_links(articles, links, min_peer_share),
+        favoured.selectExpr("src", "dst", "double(1 + votes - needed) AS lead"),
     ):
         evidence = evidence.unionByName(more, allowMissingColumns=True)
-    pairs = evidence.where("src <> dst").groupBy("src", "dst").agg(
-        *[F.expr(f"nvl(max({flag}), 0) AS {flag}") for flag in ("label", *_REASONS[:2])],
-        F.expr("nvl(if(max(label) = 1, max(if_linked), max(if_not)), 0) AS peer_share"),
-    )
-    candidates = pairs.where(f"{' + '.join(_REASONS)} > 0")
+    flags = [F.expr(f"nvl(max({name}), 0) AS {name}") for name in evidence.columns[2:]]
+    pairs = evidence.where("src <> dst").groupBy("src", "dst").agg(*flags)
+    reasoned = pairs.where("is_mentioned + links_back > 0 OR lead > label").drop("lead")
+    voted = lookup(lookup(reasoned, members, "src", "left"), votes, ["category", "dst"], "left")
+    share = F.expr("nvl(max(try_divide(votes - label, peers)), 0) AS peer_share")
+    candidates = voted.groupBy(reasoned.columns).agg(share)
     for end, feature in (("src", "source_links"), ("dst", "target_linkers")):
         counted = lookup(candidates, links.groupBy(end).count(), end, "left")
         degree = f"ln(1 + nvl(count, 0) - label) AS {feature}"
@@ -121,7 +127,9 @@ def _candidates(articles: DataFrame, links: DataFrame, min_peer_share: float) ->
 
 def _train(candidates: DataFrame) -> LinearModel:
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(regParam=1e-4, maxIter=_MAX_ITERATIONS)
     fitted = regression.fit(assembler.transform(candidates))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the link model did not converge in {_MAX_ITERATIONS} iterations")
     weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel({"intercept": fitted.intercept, **weights})

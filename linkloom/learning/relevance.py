@@ -8,7 +8,7 @@ from linkloom.learning.folds import FOLDS, fold_of
 from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize
 from linkloom.search.evaluation import mean_grades
-from linkloom.search.indexes import term_index
+from linkloom.search.indexes import searchable
 from linkloom.search.retrieval import query_terms, text_matches
 from linkloom.search.signals import SIGNALS
 
@@ -16,14 +16,15 @@ BLEND_FEATURES = ("text_match", *SIGNALS)
 RERANKING_FEATURES = ("coverage", *BLEND_FEATURES)
 
 
-def graded_examples(queries: DataFrame, judgments: DataFrame, blended: DataFrame) -> DataFrame:
+def graded_examples(queries: DataFrame, judgments: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per judged pair of a known query and a document: its grades and its features.
 
     Only the judged pairs are matched against the text, so a common term costs no more than any.
     """
     grades, wanted = mean_grades(judgments), query_terms(queries)
     asked = lookup(grades.select("query_id", "page_id"), wanted, "query_id")
-    matches = text_matches(lookup(asked, term_index(blended, wanted), ["term", "page_id"]))
+    postings, blended = searchable(documents, wanted)
+    matches = text_matches(lookup(asked, postings, ["term", "page_id"]))
     known = lookup(grades, queries, "query_id", "left_semi")
     matched = known.join(matches, ["query_id", "page_id"], "left")
     examples = lookup(matched, blended.select("page_id", *SIGNALS), "page_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
 from linkloom.operators.links import normalize_titles, title_owners, titled_pages
-from linkloom.scratch import measure
+from linkloom.scratch import measure, release
 
 
 def resolve_chains(pages: DataFrame, redirects: DataFrame) -> DataFrame:
@@ -27,8 +27,9 @@ def resolve_chains(pages: DataFrame, redirects: DataFrame) -> DataFrame:
     chains, now = measure(first_hops, open="count_if(status = 'open')")
     open_before = None
     while now["open"] not in (0, open_before):
-        open_before = now["open"]
-        chains, now = measure(_jump(chains), open="count_if(status = 'open')")
+        before, open_before = chains, now["open"]
+        chains, now = measure(_jump(before), open="count_if(status = 'open')")
+        release(before)
     return chains.selectExpr(
         "from_id",
         "if(status = 'open', 'loop', status) AS status",

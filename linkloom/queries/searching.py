@@ -55,8 +55,7 @@ def search_bm25(spark: SparkSession, folder: str) -> DataFrame:
 def search_by_stem(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`search_top_k`, but a word also matches its inflected forms and compounds."""
     wiki = Wiki(spark, folder)
-    documents = signals.blend(inputs.saved_documents(wiki))
-    postings = materialize(indexes.term_index(documents))
+    postings, documents = indexes.searchable(inputs.saved_documents(wiki))
     return retrieval.search_by_stem(retrieval.query_terms(wiki.search_queries), postings, documents)
 
 
@@ -78,5 +77,4 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _search_inputs(wiki: Wiki) -> tuple[DataFrame, DataFrame, DataFrame]:
     wanted = retrieval.query_terms(wiki.search_queries)
-    documents = signals.blend(inputs.saved_documents(wiki))
-    return wanted, indexes.term_index(documents, wanted), documents
+    return wanted, *indexes.searchable(inputs.saved_documents(wiki), wanted)

@@ -5,6 +5,7 @@ of its own, and only that subfolder is ever cleaned up.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # A written table has no more use for the shuffle files that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_HUGE_ESTIMATE = re.compile(r"E\+\d{5}")
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -105,9 +107,15 @@ def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
 
 
 def checkpoint(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the state of a loop, keeping its partitioning, and return it with aggregates."""
+    """Checkpoint the state of a loop, keeping its partitioning, and return it with aggregates.
+
+    A checkpoint also keeps Spark's size estimate, whose digits multiply with every join. Before
+    planning would stall on that number, the state goes through a table, which has a true size.
+    """
     run_folder(frame.sparkSession)
-    return observed(frame, lambda rows: rows.checkpoint(), **aggregates)
+    saved, found = observed(frame, lambda rows: rows.checkpoint(), **aggregates)
+    estimate = saved._jdf.queryExecution().analyzed().stats().toString()
+    return materialize(saved) if _HUGE_ESTIMATE.search(estimate) else saved, found
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import terms
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group
+from linkloom.search.signals import SIGNALS, blend
 
 
 def document_terms() -> Column:
@@ -21,6 +22,30 @@ def term_index(documents: DataFrame, vocabulary: DataFrame | None = None) -> Dat
     return occurrences.groupBy("term", "page_id").agg(F.expr("count(*) AS tf"))
 
 
+def searchable(
+    documents: DataFrame, vocabulary: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`term_index` of documents, and their blended signals and ``length`` in terms.
+
+    Both come from one pass over the text and are stored without it. Each document's figures travel
+    as one more posting, of the empty term.
+    """
+    split = documents.select("page_id", *SIGNALS, document_terms().alias("terms"))
+    occurrences = split.withColumn("length", F.size("terms")).select(
+        "*", F.explode(F.array_prepend("terms", "")).alias("term")
+    )
+    figures = (*SIGNALS, "length")
+    own = (f"if(term = '', {name}, NULL) AS {name}" for name in figures)
+    rows = occurrences.selectExpr("term", "page_id", *own)
+    if vocabulary is not None:
+        wanted = vocabulary.select("term").union(documents.sparkSession.sql("SELECT ''"))
+        rows = lookup(rows, wanted.distinct(), "term", "left_semi")
+    kept = (F.max(name).alias(name) for name in figures)
+    stored = blend(rows.groupBy("term", "page_id").agg(F.expr("count(*) AS tf"), *kept))
+    postings = stored.where("term <> ''").select("term", "page_id", "tf")
+    return postings, stored.where("term = ''").drop("term", "tf")
+
+
 def title_suggestions(blended: DataFrame, max_prefix: int = 3, k: int = 5) -> DataFrame:
     """For each lower-cased title ``prefix`` up to ``max_prefix`` long, the ``k`` best documents."""
     lengths = f"explode(sequence(1, least({int(max_prefix)}, length(lower(title))))) AS length"

@@ -1,7 +1,7 @@
 """Answering a whole table of queries (``query_id``, ``query_text``) with joins.
 
-Hits have ``query_id``, ``place``, ``page_id`` and ``relevance``. Documents are expected as
-:func:`linkloom.search.signals.blend` returns them.
+Hits have ``query_id``, ``place``, ``page_id`` and ``relevance``. Postings and documents are
+expected as :func:`linkloom.search.indexes.searchable` returns them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import terms
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group
-from linkloom.scratch import materialize, measure
+from linkloom.scratch import materialize
 from linkloom.search import stems
-from linkloom.search.indexes import document_terms
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
@@ -55,18 +54,15 @@ def search_bm25(
     b: float = 0.75,
 ) -> DataFrame:
     """Like :func:`search`, with BM25 times the blended score as relevance."""
-    sized, corpus = measure(
-        documents.select("page_id", "blended", F.size(document_terms()).alias("length")),
-        size="count(*)",
-        mean_length="nvl(nullif(avg(length), 0), 1)",
-    )
-    hits = materialize(lookup(postings, wanted.select("term").distinct(), "term", "left_semi"))
+    figures = "count(*) AS size", "nvl(nullif(avg(length), 0), 1) AS mean_length"
+    corpus = documents.selectExpr(*figures).first()
+    hits = lookup(postings, wanted.select("term").distinct(), "term", "left_semi")
     holders, tf = F.count("*"), F.col("tf")
     idf = F.log(1 + (corpus["size"] - holders + 0.5) / (holders + 0.5)).alias("idf")
     weighted_terms = lookup(wanted, hits.groupBy("term").agg(idf), "term")
     saturated = (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("length") / corpus["mean_length"]))
     relevance = F.max("blended") * F.sum(F.col("idf") * saturated)
-    matched = lookup(lookup(hits, sized, "page_id"), weighted_terms, "term")
+    matched = lookup(lookup(hits, documents, "page_id"), weighted_terms, "term")
     return _top_hits(matched.groupBy("query_id", "page_id").agg(relevance.alias("relevance")), k)
 
 

@@ -3,7 +3,8 @@
 No dictionary is needed, and any language that appends particles to its words will do. An ending
 is a particle if taking it off leaves a common word far more often than other endings do. A
 word is a compound if its two halves are, in the geometric mean, more common than it is (Koehn and
-Knight, 2003). All of it is joins of the vocabulary with itself.
+Knight, 2003). All of it is joins of the vocabulary with itself, and stems and particles may have
+any length.
 """
 
 from pyspark.sql import DataFrame
@@ -12,28 +13,32 @@ from pyspark.sql import functions as F
 from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize
 
-_MAX_PARTICLE_LENGTH = 3
-# The shortest stem: two Hangul syllables or four Latin letters.
-_MIN_STEM_BYTES = 4
+_LETTERS = r"r'^\p{L}++$'"
 
 
 def particles(words: DataFrame, min_stems: int = 5, min_lead: float = 0.3) -> DataFrame:
     """Each particle of a vocabulary as ``ending``, with its ``n_stems`` and their ``share``.
 
     Its stems are the words that are at least as common without it. Their share of all words with
-    that ending must lead the mean of the other endings of its length by ``min_lead`` of the way
-    to 1, since in a large vocabulary any cut leaves some word.
+    that ending must lead the mean of the other endings by ``min_lead`` of the way to 1. The
+    shorter a stem, the likelier it is a word by chance, so only cuts with stems and endings of the
+    same sizes are compared.
     """
-    stems = words.selectExpr("term AS stem", "frequency AS stem_frequency")
-    size = F.expr("octet_length(ending) AS size")
-    cuts = lookup(_cuts(words), stems, "stem", "left").groupBy("ending", size)
-    n_stems = "count_if(stem_frequency >= frequency)"
-    endings = cuts.agg(F.expr(f"{n_stems} AS n_stems"), F.expr(f"{n_stems} / count(*) AS share"))
-    alike = endings.groupBy("size").agg(F.expr("sum(share) AS shares"), F.expr("count(*) AS n"))
-    chance = F.expr("(shares - share) / greatest(n - 1, 1)")
-    common = lookup(endings.where(F.col("n_stems") >= min_stems), alike, "size")
+    cuts = _cuts(words, "term", _lengths(words, "term")).where(f"tail RLIKE {_LETTERS}")
+    heads = words.selectExpr("term AS head", "frequency AS head_frequency")
+    sizes = F.expr("struct(octet_length(head), octet_length(tail)) AS sizes")
+    n_stems = "count_if(head_frequency >= frequency)"
+    endings = lookup(cuts, heads, "head", "left").groupBy(F.expr("tail AS ending"), sizes).agg(
+        F.expr(f"{n_stems} AS n_stems"), F.expr(f"{n_stems} / count(*) AS share")
+    )
+    alike = endings.groupBy("sizes").agg(F.expr("sum(share) AS shares"), F.expr("count(*) AS n"))
+    # An ending counts as zero in its own mean, as its few peers may all be particles too.
+    chance = F.expr("(shares - share) / n")
+    common = lookup(endings.where(F.col("n_stems") >= min_stems), alike, "sizes")
     leading = common.where(F.col("share") >= chance + min_lead * (1 - chance))
-    return leading.select("ending", "n_stems", "share")
+    return leading.groupBy("ending").agg(
+        F.expr("sum(n_stems) AS n_stems"), F.expr("max(share) AS share")
+    )
 
 
 def vocabulary(postings: DataFrame) -> DataFrame:
@@ -44,15 +49,17 @@ def vocabulary(postings: DataFrame) -> DataFrame:
 def stem_terms(terms: DataFrame, words: DataFrame) -> DataFrame:
     """``term`` and each ``stem`` that it stands for, for distinct terms and a corpus vocabulary.
 
-    A term loses its longest particle. If the rest is a compound, it stands both for itself and for
-    its two halves, so a search for the whole still ranks the whole first.
+    A term loses its longest particle, again and again. If the rest is a compound, it stands both
+    for itself and for its two halves, so a search for the whole still ranks the whole first.
+
+    What is shorter than nine tenths of all words often begins another word by chance. It is no
+    half of a compound, and a stem only if its other forms are at least as common as this one.
     """
-    inflected = lookup(_cuts(terms), particles(words), "ending", "left_semi")
-    shortest = inflected.groupBy("term").agg(F.expr("min(length(stem)) AS stem_length"))
-    stripped = terms.join(shortest, "term", "left")
-    bases = materialize(stripped.selectExpr("term", "nvl(left(term, stem_length), term) AS stem"))
-    halves = _compounds(bases.select("stem").distinct(), words)
-    return bases.union(bases.join(halves, "stem").selectExpr("term", "explode(halves)"))
+    tenth = "percentile_disc(0.1) WITHIN GROUP (ORDER BY octet_length(term))"
+    usual_bytes = words.where(f"term RLIKE {_LETTERS}").selectExpr(f"int({tenth})").first()[0] or 1
+    bases = materialize(_without_particles(terms, words, usual_bytes))
+    halves = _compounds(bases.select("stem").distinct(), words, usual_bytes)
+    return bases.union(lookup(bases, halves, "stem").selectExpr("term", "explode(halves)"))
 
 
 def stem_index(postings: DataFrame, stems: DataFrame) -> DataFrame:
@@ -61,28 +68,61 @@ def stem_index(postings: DataFrame, stems: DataFrame) -> DataFrame:
     return stemmed.groupBy("stem", "page_id").agg(F.expr("sum(tf) AS tf"))
 
 
-def _cuts(words: DataFrame) -> DataFrame:
-    """Every way to cut a short ``ending`` of letters off a term, with the ``stem`` that is left."""
-    cuts = words.selectExpr("*", f"explode(sequence(1, {_MAX_PARTICLE_LENGTH})) AS n").selectExpr(
-        *words.columns, "left(term, length(term) - n) AS stem", "right(term, n) AS ending"
+def _lengths(rows: DataFrame, column: str) -> str:
+    """SQL for the array of the lengths that occur in a column."""
+    lengths = rows.selectExpr(f"collect_set(length({column}))").first()[0]
+    return f"cast(array({', '.join(map(str, lengths))}) AS array<int>)"
+
+
+def _cuts(rows: DataFrame, word: str, lengths: str) -> DataFrame:
+    """Each ``word`` as a ``head`` of one of the ``lengths`` and a ``tail``; long ones are cheap."""
+    cuts = rows.selectExpr("*", f"explode(filter({lengths}, n -> n < length({word}))) AS n")
+    halves = f"left({word}, n) AS head", f"substring({word}, n + 1) AS tail"
+    return cuts.selectExpr(*rows.columns, *halves)
+
+
+def _without_particles(terms: DataFrame, words: DataFrame, usual_bytes: int) -> DataFrame:
+    """Each ``term`` and its ``stem``. All particles in it are found at once, then peeled off."""
+    endings = materialize(particles(words).select("ending"))
+    lengths = _lengths(endings, "ending")
+    keyed = terms.selectExpr("term", "unhex(md5(term)) AS key")
+    parts = (
+        keyed.selectExpr("key", "regexp_extract_all(term, '(?s).', 0) AS letters")
+        .selectExpr("*", f"explode(filter({lengths}, n -> n < size(letters))) AS n")
+        .selectExpr("*", "explode(sequence(1, size(letters) - n)) AS kept")
+        .selectExpr(
+            "key",
+            "kept",
+            "kept + n AS whole",
+            "array_join(slice(letters, kept + 1, n), '') AS ending",
+            f"array_join(slice(letters, 1, least(kept, {usual_bytes})), '') AS head",
+        )
     )
-    return cuts.where(rf"octet_length(stem) >= {_MIN_STEM_BYTES} AND ending RLIKE r'^\p{{L}}+$'")
-
-
-def _compounds(stems: DataFrame, words: DataFrame) -> DataFrame:
-    """The ``stem`` and best two ``halves`` of each compound. Numbers are never split.
-
-    A stem is only cut where both halves have the length of some word, so a very long one is cheap.
-    """
-    lengths = words.selectExpr("collect_set(length(term))").first()[0]
-    known_lengths = f"array({', '.join(map(str, [0, *lengths]))})"
-    cuts = f"filter({known_lengths}, n -> array_contains({known_lengths}, length(stem) - n))"
+    found = lookup(parts, endings, "ending", "left_semi")
+    judged = lookup(found, _short_stems(words, endings, usual_bytes), "head", "left")
+    forms = words.selectExpr("term AS form", "frequency AS own")
+    weighed = lookup(judged.selectExpr("*", "concat(head, ending) AS form"), forms, "form", "left")
+    allowed = weighed.where(f"octet_length(head) >= {usual_bytes} OR family >= 2 * nvl(own, 0)")
+    from_the_end = F.expr("sort_array(collect_list(struct(-whole, kept, whole))) AS cuts")
+    peeled = "aggregate(cuts, length(term), (rest, cut) -> if(cut.whole = rest, cut.kept, rest))"
+    cut = keyed.join(allowed.groupBy("key").agg(from_the_end), "key", "left")
+    return cut.selectExpr("term", f"nvl(left(term, {peeled}), term) AS stem")
+
+
+def _short_stems(words: DataFrame, endings: DataFrame, usual_bytes: int) -> DataFrame:
+    """Each short ``head`` with ``family``, its frequency alone and with any one particle."""
+    cuts = _cuts(words, "term", f"sequence(1, {usual_bytes})").withColumnRenamed("tail", "ending")
+    inflected = lookup(cuts, endings, "ending", "left_semi").select("head", "frequency")
+    forms = inflected.union(words).where(f"octet_length(head) < {usual_bytes}")
+    return forms.groupBy("head").agg(F.expr("sum(frequency) AS family"))
+
+
+def _compounds(stems: DataFrame, words: DataFrame, usual_bytes: int) -> DataFrame:
+    """The ``stem`` and best two ``halves`` of each compound. Numbers are never split."""
     own = words.selectExpr("term AS stem", "frequency AS own")
-    lettered = stems.where(r"stem RLIKE r'^\p{L}++$'").join(own, "stem", "left")
-    splits = (
-        lettered.selectExpr("*", f"explode({cuts}) AS n")
-        .selectExpr("stem", "own", "left(stem, n) AS head", "substring(stem, n + 1) AS tail")
-        .where(f"least(octet_length(head), octet_length(tail)) >= {_MIN_STEM_BYTES}")
+    lettered = stems.where(f"stem RLIKE {_LETTERS}").join(own, "stem", "left")
+    splits = _cuts(lettered, "stem", _lengths(words, "term")).where(
+        f"least(octet_length(head), octet_length(tail)) >= {usual_bytes}"
     )
     for half in ("head", "tail"):
         known = words.selectExpr(f"term AS {half}", f"double(frequency) AS {half}_frequency")

@@ -1,12 +1,16 @@
 """Slow, obvious versions of what the library computes, one record at a time and without Spark."""
 
 import html
+import json
+import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from html.entities import html5
 from statistics import fmean
 from typing import NamedTuple
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 _SPACE = " \t\n\r\f\v"
@@ -36,9 +40,53 @@ def parse_record(record: str) -> tuple[str, Page | None]:
     is_int = re.fullmatch("[+-]?[0-9]+", ns) and -(2**31) <= int(ns) < 2**31
     if not (re.fullmatch("[0-9]{1,18}", page_id) and is_int and title):
         return "bad_field", None
-    is_time = re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\dZ?", time)
-    edited_at = datetime.fromisoformat(time).replace(tzinfo=UTC) if is_time else None
-    return "ok", Page(int(page_id), int(ns), title, page.findtext(".//text"), edited_at)
+    return "ok", Page(int(page_id), int(ns), title, page.findtext(".//text"), _instant(time))
+
+
+def revisions(record: str) -> list[tuple]:
+    """The history rows of an XML record."""
+    _, page = parse_record(record)
+    element = page and ElementTree.fromstring(re.search("(?s)<page>.*?</page>", record)[0])
+    rows = []
+    for revision in element.findall("revision") if page else []:
+        own, editor, time = (
+            revision.findtext(path, "").strip(_SPACE) for path in ("id", "contributor/id", "timestamp")
+        )
+        ids = [int(text) if re.fullmatch("[0-9]{1,18}", text) else None for text in (own, editor)]
+        text = revision.findtext("text")
+        content = revision.findtext("comment"), None if text is None else len(text.encode())
+        if ids[0] is not None:
+            rows.append((ids[0], *page[:3], ids[1], _instant(time), *content))
+    return rows
+
+
+def namespaces_in_json(document: str) -> set[tuple]:
+    try:
+        members = json.loads(document)["query"]["namespaces"].items()
+    except (ValueError, KeyError, TypeError, AttributeError):
+        return set()
+    names = [(key, value.get("*")) for key, value in members if isinstance(value, dict)]
+    return _numbered((key, name) for key, name in names if isinstance(name, str | None))
+
+
+def namespaces_in_xml(record: str) -> set[tuple]:
+    found = re.search("(?s)<namespaces.*?</namespaces>", record.partition("<page>")[0])
+    try:
+        entries = ElementTree.fromstring(found[0] if found else "").findall("namespace")
+    except ElementTree.ParseError:
+        return set()
+    return _numbered((entry.get("key", ""), entry.text) for entry in entries)
+
+
+def loose_title(title: str, unescape: bool) -> str:
+    def decoded(run: re.Match) -> str:
+        try:
+            return unquote(run[0], errors="strict")
+        except UnicodeDecodeError:
+            return run[0]
+
+    text = re.sub("(?i)(%[0-9a-f]{2})+", decoded, title) if unescape else title
+    return unicodedata.normalize("NFC", " ".join(filter(None, _normal(text).split(" ")))).lower()
 
 
 def newest(pages: list[Page]) -> list[Page]:
@@ -111,28 +159,36 @@ def documents(feature_rows: list[tuple], scores: dict[int, float]) -> list[tuple
 def stems(frequencies: Counter, terms: set[str]) -> dict[str, list[str]]:
     """What each term stands for, by the particles and the words of a corpus."""
 
+    def size(text: str) -> int:
+        return len(text.encode())
+
     def cuts(word: str) -> list[tuple[str, str]]:
-        parts = [(word[:at], word[at:]) for at in range(1, len(word))]
-        return [(head, tail) for head, tail in parts if len(head.encode()) >= 4 and tail.isalpha()]
+        return [(word[:at], word[at:]) for at in range(1, len(word)) if word[at:].isalpha()]
 
-    votes, shares = defaultdict(list), defaultdict(dict)
+    lengths, votes = set(map(len, frequencies)), defaultdict(lambda: defaultdict(list))
     for word, frequency in frequencies.items():
         for stem, ending in cuts(word):
-            if len(ending) <= 3:
-                votes[ending].append(frequencies[stem] >= frequency)
-    for ending, cast in votes.items():
-        shares[len(ending.encode())][ending] = fmean(cast)
-
-    def is_particle(ending: str) -> bool:
-        alike = shares[len(ending.encode())]
-        chance = fmean([share for other, share in alike.items() if other != ending] or [0])
-        return alike[ending] >= 0.3 + 0.7 * chance
-
-    particles = {ending for ending, cast in votes.items() if sum(cast) >= 5 and is_particle(ending)}
+            if len(stem) in lengths:
+                votes[size(stem), size(ending)][ending].append(frequencies[stem] >= frequency)
+    particles = set()
+    for alike in votes.values():
+        for ending in (ending for ending, cast in alike.items() if sum(cast) >= 5):
+            chance = fmean([fmean(cast) for other, cast in alike.items() if other != ending] + [0])
+            if fmean(alike[ending]) >= 0.3 + 0.7 * chance:
+                particles.add(ending)
+    sizes = sorted(size(word) for word in frequencies if word.isalpha()) or [1]
+    usual = sizes[math.ceil(len(sizes) / 10) - 1]
+
+    def peeled(word: str) -> str:
+        for stem, ending in cuts(word):
+            family = sum(frequencies[stem + particle] for particle in ["", *particles])
+            if ending in particles and (size(stem) >= usual or family >= max(2 * frequencies[word], 1)):
+                return peeled(stem)
+        return word
 
     def split(term: str) -> list[str]:
-        stem = next((head for head, ending in cuts(term) if ending in particles), term)
-        halves = [(a, b) for a, b in cuts(stem) if a.isalpha() and len(b.encode()) >= 4]
+        stem = peeled(term)
+        halves = [(a, b) for a, b in cuts(stem) if a.isalpha() and min(size(a), size(b)) >= usual]
         weighed = [(frequencies[a] * frequencies[b], a, b) for a, b in halves]
         evidence, *best = max(weighed, default=[0])
         return [stem, *best] if evidence > frequencies[stem] ** 2 else [stem]
@@ -174,6 +230,15 @@ def connected_components(page_ids: list[int], edges: list[tuple]) -> list[tuple]
     return [row[:3] for row in strong_components(page_ids, both_ways)]
 
 
+def _instant(time: str) -> datetime | None:
+    is_time = re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\dZ?", time)
+    return datetime.fromisoformat(time).replace(tzinfo=UTC) if is_time else None
+
+
+def _numbered(entries) -> set[tuple]:
+    return {(int(key), name or "") for key, name in entries if re.fullmatch("-?[0-9]{1,9}", key)}
+
+
 def _normal(title: str | None) -> str:
     return (title or "").replace("_", " ")
 

@@ -1,6 +1,7 @@
 """Graph algorithms on shapes that are hard for them: long paths, hubs and planted groups."""
 
 import random
+from collections import Counter
 from itertools import pairwise, permutations
 
 import numpy as np
@@ -73,6 +74,18 @@ def test_related_articles_stay_exact_when_long_lists_are_not_paired_up(spark, bl
     assert_same_rows(found, related_by_brute_force(edges, 3))
 
 
+@pytest.mark.parametrize("max_hubs", [1, cocitation.MAX_HUBS])
+def test_related_articles_stay_exact_with_many_overlapping_long_lists(spark, monkeypatch, max_hubs):
+    monkeypatch.setattr(cocitation, "MAX_HUBS", max_hubs)
+    chance = random.Random(4)
+    topics = [range(first, first + 120) for first in range(0, 400, 80)] + [range(700)]
+    lists = [chance.sample(chance.choice(topics), chance.randint(17, 90)) for _ in range(200)]
+    edges = [(-1 - n, dst) for n, targets in enumerate(lists) for dst in targets]
+    edges += random_edges(4, 700, 1500)
+    found = cocitation.related_articles(frame(spark, edges, schemas.EDGES), k=3, block=16)
+    assert_same_rows(found, related_by_brute_force(edges, 3))
+
+
 def test_a_list_of_all_articles_costs_no_pairs(spark):
     everything = spark.range(200_000).selectExpr("-1L AS src", "id AS dst")
     partners = cocitation.related_articles(everything, k=1).groupBy("related_id").count()
@@ -91,6 +104,18 @@ def test_a_page_with_a_third_of_the_edges_is_spread_over_all_tasks(spark, monkey
     assert_same_rows(pagerank(links, steps=3), brute_force.pagerank(edges, 3).items())
 
 
+def test_the_messages_to_a_page_with_a_third_of_the_edges_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(messaging, "MIN_EDGES_PER_TASK", 10)
+    monkeypatch.setattr(messaging, "MAX_EDGES_PER_TASK", 500)
+    edges = random_edges(4, 2000, 4000) + [(page, 7) for page in range(2000)]
+    with messaging.Graph(frame(spark, edges, schemas.EDGES)) as laid_out:
+        pages = laid_out.senders(messaging.Direction.BOTH)
+        sent = laid_out.send(pages.select("page_id"), messaging.Direction.BOTH)
+        tasks = laid_out.receive(sent, pages, "sender").selectExpr("spark_partition_id() AS task")
+        loads = [load for _, load in rows_of(tasks.groupBy("task").count())]
+    assert sum(loads) == 2 * len(edges) and max(loads) < 1.6 * sum(loads) / laid_out.partitions
+
+
 def test_a_step_shuffles_only_its_messages(spark):
     with messaging.Graph(frame(spark, random_edges(5, 50, 200), schemas.EDGES)) as laid_out:
         state = laid_out.senders()
@@ -105,6 +130,17 @@ def test_communities_are_the_planted_groups_despite_a_front_page(spark):
     assert_same_rows(found.drop("community_size"), [*groups, (999, 999)])
 
 
+def test_communities_end_only_where_no_page_gains_by_moving(spark):
+    edges = random_edges(6, 150, 400) + list(pairwise(range(200, 260)))
+    label = {row[0]: row[1] for row in rows_of(communities.communities(*graph(spark, edges)))}
+    around = brute_force.neighbours([e for a, b in edges if a != b for e in ((a, b), (b, a))])
+    volumes = Counter(label[page] for page in around for _ in around[page])
+    for page, others in around.items():
+        links, chance = Counter(label[other] for other in others), len(others) / volumes.total()
+        staying = links[label[page]] - chance * (volumes[label[page]] - len(others))
+        assert all(n - chance * volumes[offer] <= staying + 1e-6 for offer, n in links.items())
+
+
 def test_the_nearest_vector_lies_in_the_same_planted_group(spark):
     found = embeddings.link_embeddings(*graph(spark, planted_groups())).where("page_id <> 500")
     page_ids, vectors = map(np.array, zip(*rows_of(found), strict=True))

@@ -9,7 +9,7 @@ from linkloom.queries import inputs
 from linkloom.search import indexes, retrieval, signals, stems
 from linkloom.sources import schemas
 from tests.queries.expected import Facts
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 NOUNS = ["가람", "나루", "다솜", "라온", "마루", "바다"]
 
@@ -39,6 +39,17 @@ def test_a_query_finds_a_word_in_a_form_that_no_document_has(spark):
     assert rows_of(hits.select("query_id", "page_id")) == [(1, 3)]
 
 
+def test_short_nouns_and_long_or_stacked_particles_reach_their_stem(spark):
+    endings = ("은", "과", "에서", "부터", "이야말로")
+    inflected = " ".join(noun + ending for noun in NOUNS[1:] for ending in endings)
+    texts = " ".join(NOUNS[1:] * 9), inflected, "책 책 책은", "가람", "사과 사과 사과은", "사"
+    postings, corpus = indexes.searchable(documents(spark, *texts, "새말" + "은" * 50_000))
+    asked = ["책은", "책에서", "가람에서부터", "가람이야말로", "사과", "새말"]
+    wanted = retrieval.query_terms(frame(spark, enumerate(asked), schemas.SEARCH_QUERIES))
+    hits = retrieval.search_by_stem(wanted, postings, corpus).select("query_id", "page_id")
+    assert sorted(rows_of(hits)) == list(enumerate([2, 2, 3, 3, 4, 6]))
+
+
 def test_a_folds_grades_do_not_affect_its_own_predictions(spark):
     features = [f"pmod(hash(id, '{name}'), 9) / 9 {name}" for name in relevance.RERANKING_FEATURES]
     pairs = spark.range(200).selectExpr("id % 20 query_id", "id page_id", "1 n_grades", *features)
@@ -80,3 +91,22 @@ def test_suggestions_recover_hidden_links_better_than_popularity_does(spark, sam
     }
     recovered = hidden.intersection(rows_of(suggested.select("page_id", "target_id")))
     assert len(recovered) > 2 * len(hidden & baseline)
+
+
+def club(spark, size: int):
+    """Articles of one category, the first of which mentions the last one's title."""
+    texts = [f"T{size - 1}"] + [""] * (size - 1)
+    rows = [(n, 0, f"T{n}", f"{text} [[Category:C]]", None) for n, text in enumerate(texts)]
+    return frame(spark, rows, schemas.PAGES)
+
+
+def test_even_a_small_peer_share_is_reported_as_it_is(spark):
+    edges = [(1, 100), (1, 50), (2, 50), (3, 50), (4, 5), (5, 4)]
+    suggested = missing_links.suggest_links(club(spark, 101), frame(spark, edges, schemas.EDGES))
+    shares = suggested.where("page_id = 0").select("target_id", "peer_share")
+    assert_same_rows(shares, [(50, 0.03), (100, 0.01)])
+
+
+def test_no_probability_is_claimed_when_nothing_could_be_learned(spark):
+    suggested = missing_links.suggest_links(club(spark, 3), frame(spark, [], schemas.EDGES))
+    assert rows_of(suggested.select("page_id", "target_id", "probability")) == [(0, 2, None)]

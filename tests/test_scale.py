@@ -8,7 +8,7 @@ import pytest
 
 from linkloom import Wiki, scratch
 from linkloom.graph import pagerank
-from linkloom.operators import links, ordering, traffic
+from linkloom.operators import links, ordering, redirects, traffic
 from linkloom.operators.joins import lookup, sized
 from linkloom.session import settings, together
 from linkloom.sources import schemas
@@ -85,6 +85,14 @@ def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_files(spark, monke
     assert_same_rows(scores.select("page_id", "score"), brute_force.pagerank(edges, 3).items())
 
 
+def test_a_loop_leaves_only_its_last_table(spark):
+    pages = spark.range(40).selectExpr("id AS page_id", "string(id) AS title", "0 AS ns")
+    chain = spark.range(39).selectExpr("id AS from_id", "string(id + 1) AS title", "0 AS ns")
+    before = set(Path(scratch.run_folder(spark)).glob("*"))
+    assert redirects.resolve_chains(pages, chain).where("target_id = 39").count() == 39
+    assert len(set(Path(scratch.run_folder(spark)).glob("*")) - before) == 1
+
+
 def test_clearing_scratch_removes_only_this_applications_folder(spark):
     foreign = Path(spark.conf.get("spark.checkpoint.dir")) / "someone-else"
     foreign.mkdir()
