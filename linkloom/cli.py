@@ -39,9 +39,11 @@ COMMANDS: tuple[Callable, ...] = (
     loading.load_page_dump,
     loading.extract_titles,
     loading.extract_texts,
+    loading.extract_revisions,
     loading.export_sql_dump,
     loading.load_link_export,
     loading.load_namespaces,
+    loading.collect_namespaces,
     loading.load_ranks,
     loading.load_features,
     loading.sum_page_views,
@@ -53,9 +55,11 @@ COMMANDS: tuple[Callable, ...] = (
     cleaning.remove_redirect_sources,
     cleaning.remove_redirect_own_links,
     cleaning.resolve_links,
+    cleaning.recover_titles,
     ranking.seed_ranks,
     ranking.restore_snapshot,
     ranking.run_ranking,
+    ranking.rank_from_scores,
     ranking.sort_ranks,
     ranking.name_ranks,
     publishing.join_features,

@@ -3,21 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.joins import lookup
+from linkloom.scratch import measure
+
+MAX_SORTED_AT_ONCE = 250_000
+
 
 def adjacency(edges: DataFrame) -> DataFrame:
     """``page_id``, a ``score`` of 1.0 and ``links``: its targets, ascending and comma-joined.
 
-    A page's list is one value, so it has to fit in one task and in 2 GB. Repeats are counted
-    before the list is gathered and only written out in the text. Nothing that ranks needs these
-    lists; they exist for exchanging self-contained snapshots.
+    A long list is sorted and written out as :func:`chunks` in many tasks, and the last one only
+    joins them. It is still one value, so its text has to fit in 2 GB. Nothing that ranks needs
+    these lists; they exist for exchanging snapshots as plain lines. ``edges`` is read twice.
+    """
+    degrees = edges.groupBy("src").count().where(f"count > {MAX_SORTED_AT_ONCE}")
+    crowded, found = measure(degrees, edges="sum(count)")
+    short = lookup(edges, crowded, "src", "left_anti") if found["edges"] else edges
+    targets = "cast(sort_array(collect_list(dst)) AS array<string>)"
+    lists = short.groupBy("src").agg(F.expr(f"array_join({targets}, ',') AS links"))
+    if found["edges"]:
+        parts = chunks(lookup(edges, crowded, "src", "left_semi"), found["edges"])
+        in_order = F.expr("array_join(sort_array(collect_list(struct(chunk, links))).links, ',')")
+        lists = lists.union(parts.groupBy("src").agg(in_order))
+    return lists.selectExpr("src AS page_id", "1D AS score", "links")
+
+
+def chunks(edges: DataFrame, n_edges: int) -> DataFrame:
+    """``src``, ``chunk`` and ``links`` for ascending ranges of each source's targets.
+
+    Repeats are counted before the ranges are formed, and only written out in the text.
     """
+    ranges = 1 + 2 * n_edges // MAX_SORTED_AT_ONCE
+    ranged = edges.groupBy("src", "dst").count().repartitionByRange(ranges, "src", "dst")
     links = F.expr("""
         trim(TRAILING ',' FROM array_join(transform(
             sort_array(collect_list(struct(dst, count))),
             target -> repeat(concat(string(target.dst), ','), int(target.count))), '')) AS links
     """)
-    lists = edges.groupBy("src", "dst").count().groupBy("src").agg(links)
-    return lists.selectExpr("src AS page_id", "1D AS score", "links")
+    return ranged.withColumn("chunk", F.spark_partition_id()).groupBy("src", "chunk").agg(links)
 
 
 def contributions(state: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph.messaging import Graph, attach, starting_at
-from linkloom.scratch import checkpoint, materialize, small_table
+from linkloom.scratch import checkpoint, materialize, release, small_table
 
 DAMPING = 0.85
 STEPS = 10
@@ -56,11 +56,24 @@ def lowest_score(damping: float = DAMPING) -> float:
     return round(1.0 - damping, 12)
 
 
-def pagerank(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """The scores after a fixed number of steps from 1.0."""
+def pagerank(
+    edges: DataFrame, steps: int = STEPS, damping: float = DAMPING, initial: DataFrame | None = None
+) -> DataFrame:
+    """The scores after a fixed number of steps from 1.0, or from those in ``initial``.
+
+    ``initial`` has one ``score`` per ``page_id``, and then exactly its pages are ranked, with or
+    without links. Other pages send nothing.
+    """
+    given = None if initial is None else materialize(initial.select("page_id", "score"))
     with Graph(edges) as graph:
-        start = graph.senders().withColumn("score", F.lit(1.0))
-        return materialize(advance(graph, graph.senders(), start, steps, damping).drop("degree"))
+        if given is None:
+            start = graph.senders().withColumn("score", F.lit(1.0))
+        else:
+            start, _ = checkpoint(attach(given, graph.senders()))
+        stepped = advance(graph, start.drop("score"), start, steps, damping)
+        scores = materialize(stepped.select("page_id", "score"))
+    release(graph.edges)
+    return scores
 
 
 def pagerank_until_stable(

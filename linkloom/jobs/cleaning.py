@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import links as link_operators
-from linkloom.operators import traffic
+from linkloom.operators import lost_titles, traffic
 from linkloom.operators.joins import lookup
 from linkloom.session import together
 from linkloom.sinks import outputs
@@ -126,5 +126,23 @@ def resolve_links(
     return outputs.write_tsv(edges, output, rejected=refused)
 
 
+def recover_titles(
+    spark: SparkSession,
+    pages: Source,
+    links: Source,
+    redirects: Source,
+    pagecounts: Source,
+    output: str,
+) -> DataFrame:
+    """Write the misspelt titles of links and traffic as a table, with the article that each means."""
+    recovered = lost_titles.recover_titles(
+        read_table(spark, pages, schemas.PAGE_TITLES, ns="0"),
+        _read_links(spark, links),
+        _read_links(spark, redirects),
+        read_table(spark, pagecounts, schemas.PAGECOUNTS),
+    )
+    return outputs.write_table(recovered, output, replace=True)
+
+
 def _read_links(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, schemas.LINKS, ns="0")

@@ -44,7 +44,8 @@ def store_pages(spark: SparkSession, pages: Source, store: str) -> None:
 def store_links(spark: SparkSession, links: Source, store: str) -> None:
     """Start the link table of a store, quarantining links without an id, title or namespace."""
     rows = read_table(spark, links, schemas.LINKS)
-    _deliver_links(open_table(spark, store, "links"), FIRST_DELIVERY, rows)
+    table = open_table(spark, store, "links")
+    _deliver(table, FIRST_DELIVERY, rows.where(_COMPLETE_LINK), rejected=_incomplete(rows))
 
 
 def store_redirects(spark: SparkSession, redirects: Source, store: str) -> None:
@@ -76,11 +77,13 @@ def merge_pages(spark: SparkSession, dump: Source, store: str, delivery: str) ->
 def merge_links(spark: SparkSession, dump: Source, store: str, delivery: str) -> DataFrame:
     """Replace all links of each page that has a link in a SQL dump.
 
+    Statements that are cut off and links that lack a field are kept with the table's rejected input.
     Returns all stored links with their ``origin``: ``dump`` for this delivery, else ``stored``.
     """
     table = open_table(spark, store, "links")
-    with cached(_dumped_rows(spark, dump, "pagelinks")) as rows:
-        _deliver_links(table, delivery, rows)
+    with cached(sql_dump.rows_of(sql_dump.read_parsed(spark, dump), "pagelinks")) as parsed:
+        refused = invalid(parsed).union(_incomplete(valid(parsed)))
+        _deliver(table, delivery, valid(parsed).where(_COMPLETE_LINK), rejected=refused)
     origin = f"if(delivery = {quote(delivery)}, 'dump', 'stored') AS origin"
     return table.read().selectExpr(*schemas.fields(schemas.LINKS), origin)
 
@@ -94,9 +97,11 @@ def merge_redirects(spark: SparkSession, dump: Source, store: str, delivery: str
     if not pages.has_batch(delivery):
         raise ValueError(f"merge the pages of delivery {delivery} before its redirects")
     changed = pages.read().where(f"delivery = {quote(delivery)}").selectExpr("page_id AS from_id")
-    dumped = lookup(_dumped_rows(spark, dump, "redirect"), changed, "from_id", "left_semi")
-    rows = dumped.unionByName(changed.selectExpr("*", "true AS clear"), allowMissingColumns=True)
-    _deliver(table, delivery, rows, remove_if="clear")
+    cleared = changed.selectExpr("*", "true AS clear")
+    with cached(sql_dump.rows_of(sql_dump.read_parsed(spark, dump), "redirect")) as parsed:
+        dumped = lookup(valid(parsed), changed, "from_id", "left_semi")
+        rows = dumped.unionByName(cleared, allowMissingColumns=True)
+        _deliver(table, delivery, rows, rejected=invalid(parsed), remove_if="clear")
     return table.read().drop("delivery")
 
 
@@ -106,9 +111,10 @@ def add_views(spark: SparkSession, logs: Source, store: str, delivery: str) -> D
     Returns all totals with what this delivery ``added`` to each, and its ``action``.
     """
     table = open_table(spark, store, "views")
-    parsed = exports.parse_traffic(read_lines(spark, logs))
-    raised = versions.raised_totals(table.read(), traffic.view_totals(valid(parsed)))
-    _deliver(table, delivery, raised, rejected=invalid(parsed))
+    summed = traffic.summed_log(exports.parse_traffic(read_lines(spark, logs)))
+    with cached(summed):
+        raised = versions.raised_totals(table.read(), traffic.view_totals(valid(summed)))
+        _deliver(table, delivery, raised, rejected=invalid(summed))
     is_new = f"delivery = {quote(delivery)}"
     return table.read().selectExpr(
         "title",
@@ -118,14 +124,9 @@ def add_views(spark: SparkSession, logs: Source, store: str, delivery: str) -> D
     )
 
 
-def _dumped_rows(spark: SparkSession, dump: Source, table: str) -> DataFrame:
-    parsed = sql_dump.parse_statements(sql_dump.read_statements(spark, dump))
-    return sql_dump.rows_of(valid(parsed), table)
-
-
-def _deliver_links(table: KeyedTable, delivery: str, links: DataFrame) -> None:
-    incomplete = links.where(f"NOT ({_COMPLETE_LINK})").selectExpr("'incomplete' AS reason", "*")
-    _deliver(table, delivery, links.where(_COMPLETE_LINK), rejected=incomplete)
+def _incomplete(links: DataFrame) -> DataFrame:
+    refused = links.where(f"NOT ({_COMPLETE_LINK})")
+    return refused.selectExpr("'incomplete' AS reason", "to_json(struct(*)) AS record")
 
 
 def _deliver(

@@ -1,15 +1,19 @@
 """Jobs that assemble search documents and write them as bulk-load files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.features import page_features
 from linkloom.operators.joins import lookup
+from linkloom.scratch import observed
 from linkloom.search.documents import index_changes, judge_pages, search_rejects
 from linkloom.sinks import bulk, outputs
-from linkloom.sources import keyed_json, schemas
-from linkloom.sources.files import Source, read_table
+from linkloom.sources import exports, keyed_json, schemas
+from linkloom.sources.files import Source, is_table, read_lines, read_table
 from linkloom.sources.saved import read_documents, read_features, read_scores, read_texts
 from linkloom.sources.tsv import tsv_line
+from linkloom.sources.validation import invalid, valid
 
 
 def join_features(
@@ -24,19 +28,24 @@ def join_features(
     """Write each page's text, views and edits as one keyed JSON line to a new folder.
 
     Texts straight from a dump include redirects; ``articles`` lists the pages to keep. A missing
-    count is 0, or with ``keep_missing`` left out, for strict publishing to refuse.
+    count is 0, or with ``keep_missing`` left out, for strict publishing to refuse. Unreadable lines
+    of the count files are quarantined.
     """
     pages = read_texts(spark, texts)
     if articles is not None:
         pages = lookup(pages, read_table(spark, articles, "page_id bigint"), "page_id", "left_semi")
-    features = page_features(
-        pages,
-        read_table(spark, views, schemas.VIEW_TOTALS),
-        read_table(spark, edits, schemas.EDIT_COUNTS),
-        fill=None if keep_missing else 0,
-    )
-    members = ("title", "description", "pageview", "editcount")
-    lines = outputs.write_lines(features, keyed_json.keyed_json_line(*members), output)
+    counts, refused = [], []
+    for source, name in ((views, "pageview"), (edits, "editcount")):
+        if is_table(spark, source):
+            counts.append(read_table(spark, source, f"title string, {name} bigint"))
+        else:
+            parsed = exports.parse_counts(read_lines(spark, source), name)
+            counts.append(valid(parsed))
+            refused.append(invalid(parsed, name))
+    features = page_features(pages, *counts, fill=None if keep_missing else 0)
+    line = keyed_json.keyed_json_line("title", "description", "pageview", "editcount")
+    rejected = reduce(DataFrame.union, refused) if refused else None
+    lines = outputs.write_lines(features, line, output, rejected=rejected)
     return keyed_json.read_back(lines, schemas.FEATURES)
 
 
@@ -53,12 +62,23 @@ def publish_documents(
     Pages that get no document go to ``OUTPUT.rejected`` as id, score and reason, in the same
     pass. With ``strict``, these include the pages with a missing count.
     """
-    pages = judge_pages(read_features(spark, features), read_scores(spark, snapshot), strict)
+    inputs = read_features(spark, features), read_scores(spark, snapshot)
+    write_documents(*inputs, output, index, strict)
+    return read_documents(spark, spark.read.text(output))
+
+
+def write_documents(
+    features: DataFrame, scores: DataFrame, output: str, index: str, strict: bool = False
+) -> int:
+    """Write what :func:`publish_documents` does, from loaded inputs, and count the documents."""
     value = f"if(reason IS NULL, {bulk.index_lines(index)}, {tsv_line(schemas.REJECTED_PAGES)})"
     routes = {"rejected": outputs.rejected_path(output), "published": output}
-    lines = pages.selectExpr("reason", f"{value} AS value")
-    outputs.write_routed(lines, "if(reason IS NULL, 'published', 'rejected')", routes, "text")
-    return read_documents(spark, spark.read.text(output))
+
+    def write(lines: DataFrame) -> None:
+        outputs.write_routed(lines, "if(reason IS NULL, 'published', 'rejected')", routes, "text")
+
+    pages = judge_pages(features, scores, strict).selectExpr("reason", f"{value} AS value")
+    return observed(pages, write, documents="count_if(reason IS NULL)")[1]["documents"]
 
 
 def list_rejects(spark: SparkSession, features: Source, snapshot: Source, output: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Ranking with a snapshot after every step, and the jobs that present a snapshot.
 
 A snapshot folder holds ``iter00``, ``iter01`` and so on, each with one line per page: id, score
-and the list of its link targets. A list has to fit in one task, and every step rewrites it. A
-large graph is therefore seeded with its links in the table ``edges`` of the same folder, written
-once, and its lines hold only id and score. Either way the ranking can go on from any complete
-snapshot.
+and the list of its link targets. A list has to fit in one task, so a large graph is seeded with
+edge tables instead. Each snapshot then keeps its links as the table ``_edges`` inside it, and its
+lines say so. Either way a complete snapshot is all that the ranking needs to go on.
 """
 
 import logging
@@ -18,18 +17,22 @@ from linkloom.graph import link_lists, pagerank
 from linkloom.graph.messaging import Graph, attach
 from linkloom.graph.rank_reports import rank_titles
 from linkloom.operators.ordering import running_total
-from linkloom.scratch import materialize
+from linkloom.scratch import checkpoint, materialize, materialized, measure, release
 from linkloom.session import together
 from linkloom.sinks import outputs
-from linkloom.sources import schemas
-from linkloom.sources.files import Source, read_lines, read_table
+from linkloom.sources import exports, schemas
+from linkloom.sources.files import Source, is_table, read_lines, read_table
 from linkloom.sources.rank_state import SNAPSHOT_LINE, parse_rank_state
 from linkloom.sources.saved import read_scores
 from linkloom.sources.tsv import parse_tsv, tsv_line
-from linkloom.sources.validation import invalid_or_conflicting, one_per_page
+from linkloom.sources.validation import invalid, invalid_or_conflicting, one_per_page, valid
 
 _STATE = f"{schemas.SCORES}, links string"
 
+# Such a line ends in the table's name, so that it is never taken for a page without links.
+_EDGE_TABLE = "_edges"
+_TABLE_MARK = f"'\t\t{_EDGE_TABLE}'"
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,24 +46,32 @@ def seed_ranks(
 ) -> DataFrame:
     """Write the new snapshot ``iter00``, in which every page with a link scores 1.0.
 
-    With ``edge_table`` the links are kept as a table beside the snapshots instead of as lists in
-    them, and no page's links are ever gathered in one place.
+    With ``edge_table`` this and all later snapshots keep their links as a table instead of as
+    lists, and no page's links are ever gathered in one place. Unreadable edges are quarantined.
     """
-    outputs.require_absent(spark, snapshot_path(folder, 0))
-    pairs = read_table(spark, edges, schemas.EDGES).dropna()
+    path = snapshot_path(folder, 0)
+    outputs.require_absent(spark, path)
+    parsed, found = measure(_read_edges(spark, edges), refused="count_if(status <> 'ok')")
+    if found["refused"]:
+        outputs.quarantine(invalid(parsed), path, "text")
+    pairs = valid(parsed)
     if edge_table:
-        stored = outputs.write_table(pairs, _edges_path(folder), replace=True)
-        state = stored.selectExpr("src AS page_id", "1D AS score", "'' AS links").distinct()
+        _write_snapshot(pairs.selectExpr("src AS page_id", "1D AS score").distinct(), path, pairs)
     else:
-        outputs.require_absent(spark, _edges_path(folder))
-        state = link_lists.adjacency(pairs)
-    return _write_snapshot(state, folder, 0)
+        _write_snapshot(link_lists.adjacency(pairs), path)
+    release(parsed)
+    return _read_snapshot(spark, path)
 
 
 def restore_snapshot(spark: SparkSession, snapshot: Source, folder: str, step: int) -> DataFrame:
     """Copy a snapshot that was kept elsewhere into a snapshot folder, as the one after ``step``."""
+    path = snapshot_path(folder, step)
+    outputs.require_absent(spark, path)
     one_line = r"regexp_replace(value, '[\r\n\uFEFF]', '\uFFFD')"
-    return outputs.write_lines(read_lines(spark, snapshot), one_line, snapshot_path(folder, step))
+    table = None if isinstance(snapshot, DataFrame) else _edge_table(spark, snapshot)
+    tables = {} if table is None else {_EDGE_TABLE: table}
+    outputs.write_lines_with_tables(read_lines(spark, snapshot), one_line, path, tables)
+    return spark.read.text(path)
 
 
 def run_ranking(
@@ -68,32 +79,55 @@ def run_ranking(
 ) -> DataFrame:
     """Go on from the last complete snapshot of a folder until the one after ``steps`` is written.
 
-    Complete snapshots are left untouched and a half-written one is replaced. Each step starts
-    from the files of the one before, so a restart gives what an unbroken run gives.
+    Complete snapshots are left untouched and a half-written one is replaced. Scores are written
+    to their last digit, so a restart gives what an unbroken run gives. A snapshot is written while
+    the next step is computed.
     """
     done = _last_complete_step(spark, folder, steps)
     if done < steps:
-        has_table = folders.is_complete(spark, _edges_path(folder))
-        state, graph = (_open_with_table if has_table else _open_with_lists)(spark, folder, done)
+        path = snapshot_path(folder, done)
+        table = _edge_table(spark, path)
+        state, graph = _open_with_lists(spark, path) if table is None else _open_with(table, path)
         with graph:
-            pages = graph.hold(state.select("page_id", "links").repartition("page_id"))
-            for step in range(done + 1, steps + 1):
-                scores = attach(graph.senders(), state.select("page_id", "score"), "inner")
-                stepped = pagerank.advance(graph, pages, scores, 1, damping)
-                state = _write_snapshot(stepped, folder, step, replace=True)
-    return parse_tsv(spark.read.text(snapshot_path(folder, steps)), _STATE, links="''")
+            scores, _ = checkpoint(attach(state, graph.senders()))
+            advance = partial(_advance, graph, damping)
+            scores = advance(scores)
+            for step in range(done + 1, steps):
+                write = partial(_write_snapshot, scores, snapshot_path(folder, step), table)
+                scores, _ = together(spark, partial(advance, scores), write)
+            _write_snapshot(scores, snapshot_path(folder, steps), table)
+    return _read_snapshot(spark, snapshot_path(folder, steps))
+
+
+def rank_from_scores(
+    spark: SparkSession,
+    edges: Source,
+    scores: Source,
+    output: str,
+    descending: bool = False,
+    limit: int = 0,
+) -> DataFrame:
+    """Rank just the pages of a score table, from those scores, and write them in ascending order.
+
+    The files are like those of :func:`sort_ranks`. Scores are ordered to nine decimals, so that
+    the order in which tasks happened to add them up decides no place.
+    """
+    outputs.require_absent(spark, output)
+    with materialized(spark, _read_edges(spark, edges)) as parsed:
+        outputs.quarantine(invalid(parsed), output, "text")
+        ranked = pagerank.pagerank(valid(parsed), initial=read_scores(spark, scores))
+    return _write_sorted(ranked, "round(score, 9)", not descending, limit, output)
 
 
-def sort_ranks(spark: SparkSession, snapshot: Source, output: str) -> DataFrame:
+def sort_ranks(
+    spark: SparkSession, snapshot: Source, output: str, ascending: bool = False, limit: int = 0
+) -> DataFrame:
     """Write score and id of all pages, best first, as new files that are in order by their names.
 
-    Returns the written rows with their ``place``, which is counted per file and not in one task.
+    A positive ``limit`` writes only so many. Returns the written rows with their ``place``, which
+    is counted per file and not in one task.
     """
-    ordered = read_scores(spark, snapshot).orderBy(F.desc("score"), "page_id")
-    lines = outputs.write_lines(ordered, tsv_line(schemas.SORTED_SCORES), output)
-    rows = parse_tsv(lines.selectExpr("value", "_metadata.file_name"), schemas.SORTED_SCORES)
-    placed = running_total(rows, "file_name", "score DESC, page_id", "1")
-    return placed.selectExpr("running_total AS place", "page_id", "score")
+    return _write_sorted(read_scores(spark, snapshot), "score", ascending, limit, output)
 
 
 def name_ranks(spark: SparkSession, titles: Source, snapshot: Source, output: str) -> DataFrame:
@@ -102,8 +136,37 @@ def name_ranks(spark: SparkSession, titles: Source, snapshot: Source, output: st
     return outputs.write_tsv(named, output, replace=True)
 
 
-def _edges_path(folder: str) -> str:
-    return f"{folder}/edges"
+def _advance(graph: Graph, damping: float, scores: DataFrame) -> DataFrame:
+    """The scores one step on, saved with their partitioning so that they are not shuffled again."""
+    return checkpoint(pagerank.advance(graph, scores.drop("score"), scores, 1, damping))[0]
+
+
+def _write_sorted(scores: DataFrame, by: str, ascending: bool, limit: int, output: str) -> DataFrame:
+    ordered = scores.orderBy(F.expr(by), "page_id", ascending=[ascending, True])
+    wanted = ordered.limit(limit) if limit > 0 else ordered
+    lines = outputs.write_lines(wanted, tsv_line(schemas.SORTED_SCORES), output)
+    rows = parse_tsv(lines.selectExpr("value", "_metadata.file_name"), schemas.SORTED_SCORES)
+    placed = running_total(rows, "file_name", f"{by} {'ASC' if ascending else 'DESC'}, page_id", "1")
+    return placed.selectExpr("running_total AS place", "page_id", "score")
+
+
+def _read_edges(spark: SparkSession, edges: Source) -> DataFrame:
+    """The edges of a table or of text files, with ``status`` and the ``record`` of bad ones."""
+    if is_table(spark, edges):
+        status = "CASE WHEN src IS NULL THEN 'bad_source' WHEN dst IS NULL THEN 'bad_target' END"
+        parsed = read_table(spark, edges, schemas.EDGES).selectExpr(
+            f"nvl({status}, 'ok') AS status", "src", "dst", "to_json(struct(src, dst)) AS record"
+        )
+    else:
+        parsed = exports.parse_edges(read_lines(spark, edges))
+    return parsed.withColumn("record", F.expr("if(status = 'ok', NULL, record)"))
+
+
+def _edge_table(spark: SparkSession, snapshot: str) -> DataFrame | None:
+    path = f"{snapshot}/{_EDGE_TABLE}"
+    if not folders.is_complete(spark, path):
+        return None
+    return spark.read.schema(schemas.EDGES).parquet(f"{path}/part-*")
 
 
 def _last_complete_step(spark: SparkSession, folder: str, steps: int) -> int:
@@ -113,28 +176,34 @@ def _last_complete_step(spark: SparkSession, folder: str, steps: int) -> int:
     raise FileNotFoundError(f"no complete snapshot in {folder}")
 
 
-def _open_with_lists(spark: SparkSession, folder: str, step: int) -> tuple[DataFrame, Graph]:
+def _open_with_lists(spark: SparkSession, path: str) -> tuple[DataFrame, Graph]:
     """Such a snapshot may come from anywhere, so its unusable lines are quarantined beside it."""
-    path = snapshot_path(folder, step)
-    parsed = parse_rank_state(spark.read.text(path))
+    has_lists = F.expr(f"NOT endswith(value, {_TABLE_MARK})")
+    check = F.assert_true(has_lists, f"the table {_EDGE_TABLE} is missing from {path}")
+    parsed = parse_rank_state(spark.read.text(path).where(check.isNull()))
     state, _ = together(
         spark,
         partial(materialize, one_per_page(parsed)),
         partial(outputs.quarantine, invalid_or_conflicting(parsed), path, "text"),
     )
-    return state, Graph(link_lists.contributions(state))
+    return state.drop("out_degree"), Graph(link_lists.contributions(state))
 
 
-def _open_with_table(spark: SparkSession, folder: str, step: int) -> tuple[DataFrame, Graph]:
+def _open_with(table: DataFrame, path: str) -> tuple[DataFrame, Graph]:
     """These jobs wrote such a snapshot, so an unusable line means damage and fails the step."""
-    path = snapshot_path(folder, step)
-    rows = parse_tsv(spark.read.text(path), _STATE, links="''")
+    rows = _read_snapshot(table.sparkSession, path).drop("links")
     check = F.assert_true(F.expr("page_id IS NOT NULL AND score >= 0"), f"damaged line in {path}")
-    edges = spark.read.schema(schemas.EDGES).parquet(_edges_path(folder))
-    return rows.where(check.isNull()), Graph(edges, is_stored=True)
+    return rows.where(check.isNull()), Graph(table, is_stored=True)
+
 
+def _read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return parse_tsv(spark.read.text(path), _STATE, links="''")
 
-def _write_snapshot(state: DataFrame, folder: str, step: int, replace: bool = False) -> DataFrame:
-    lines = outputs.write_lines(state, SNAPSHOT_LINE, snapshot_path(folder, step), replace=replace)
-    _log.info("wrote %s", snapshot_path(folder, step))
-    return parse_tsv(lines, _STATE, links="''")
+
+def _write_snapshot(state: DataFrame, path: str, edges: DataFrame | None = None) -> None:
+    if edges is None:
+        outputs.write_lines(state, SNAPSHOT_LINE, path, replace=True)
+    else:
+        line = f"concat(string(page_id), '\t', string(score), {_TABLE_MARK})"
+        outputs.write_lines_with_tables(state, line, path, {_EDGE_TABLE: edges})
+    _log.info("wrote %s", path)

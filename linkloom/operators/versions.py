@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.joins import lookup, sized
 from linkloom.sources import schemas
 
 
@@ -17,6 +18,12 @@ def newest_pages(records: DataFrame) -> DataFrame:
     return pages.selectExpr(*schemas.fields(schemas.PAGES))
 
 
+def newest_of_repeated(records: DataFrame) -> DataFrame:
+    """The newest record of just those pages that have several. ``records`` is read twice."""
+    repeated = sized(records.groupBy("page_id").count().where("count > 1").drop("count"))
+    return newest_pages(lookup(records, repeated, "page_id", "left_semi"))
+
+
 def changed_pages(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The newest records of new or later-edited pages, with ``action`` inserted or updated."""
     known = stored.selectExpr("page_id", "edited_at AS stored_at", "'updated' AS action")

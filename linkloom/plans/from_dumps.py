@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.graph.pagerank import pagerank
 from linkloom.jobs import merging
-from linkloom.jobs.publishing import publish_documents
+from linkloom.jobs.publishing import write_documents
 from linkloom.operators.features import article_features
+from linkloom.operators.joins import lookup
 from linkloom.operators.links import articles, link_graph
 from linkloom.operators.traffic import view_totals
-from linkloom.operators.versions import newest_pages
+from linkloom.operators.versions import newest_of_repeated
 from linkloom.plans.stages import Stages
+from linkloom.scratch import materialized
 from linkloom.session import together
 from linkloom.sinks import outputs
 from linkloom.sources import exports, page_dump, sql_dump
@@ -38,13 +40,15 @@ def index_dumps(
         "page_records": page_dump.parse_pages(page_dump.read_records(spark, xml_dump)),
         "sql_rows": sql_dump.parse_statements(sql_dump.read_statements(spark, sql_dumps)),
         "traffic": exports.parse_traffic(read_lines(spark, traffic_logs)),
-        "edit_counts": exports.parse_edit_counts(read_lines(spark, edit_counts)),
+        "edit_counts": exports.parse_counts(read_lines(spark, edit_counts), "editcount"),
     }
     records, sql_rows, traffic, edits = together(
         spark, *(partial(stages.parsed, name, parsed) for name, parsed in inputs.items())
     )
     links, redirects = (sql_dump.rows_of(sql_rows, table) for table in sql_dump.TABLES)
-    pages = stages.table("pages", partial(newest_pages, records))
+    # Few pages are dumped more than once, so the text of the others is not stored again.
+    repeated = stages.table("repeated_pages", partial(newest_of_repeated, records))
+    pages = lookup(records, repeated.select("page_id"), "page_id", "left_anti").union(repeated)
     build_features = partial(article_features, pages, redirects, view_totals(traffic), edits)
     edges, features = together(
         spark,
@@ -52,7 +56,7 @@ def index_dumps(
         partial(stages.table, "features", build_features),
     )
     scores = stages.table("ranks", partial(pagerank, edges))
-    publish = partial(publish_documents, spark, features, scores, index=index)
+    publish = partial(write_documents, features, scores, index=index)
     documents = stages.files("bulk", publish, partial(read_documents, spark))
     outputs.write_tsv(stages.report(), stages.path("report"), replace=True)
     return documents
@@ -66,12 +70,13 @@ def refresh_ranks(
     The earlier ranks stay in place until the new ones are complete. After a stop, run it again:
     a table that already has the delivery does not take it twice.
     """
-    pages, links = together(
-        spark,
-        partial(merging.merge_pages, spark, xml_dump, store, delivery),
-        partial(merging.merge_links, spark, sql_dumps, store, delivery),
-    )
-    redirects = merging.merge_redirects(spark, sql_dumps, store, delivery)
+    with materialized(spark, sql_dump.read_parsed(spark, sql_dumps)) as rows:
+        pages, links = together(
+            spark,
+            partial(merging.merge_pages, spark, xml_dump, store, delivery),
+            partial(merging.merge_links, spark, rows, store, delivery),
+        )
+        redirects = merging.merge_redirects(spark, rows, store, delivery)
     scores = pagerank(link_graph(pages, links, redirects))
     titles = articles(pages, redirects).select("page_id", "title")
     ranked = titles.join(scores, "page_id", "left").fillna({"score": 0.0})

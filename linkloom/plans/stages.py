@@ -45,13 +45,12 @@ class Stages:
         return valid(self._write(name, records, outputs.write_parsed_table, kept))
 
     def files(
-        self, name: str, job: Callable[[str], DataFrame], read: Callable[[str], DataFrame]
+        self, name: str, job: Callable[[str], int], read: Callable[[str], DataFrame]
     ) -> DataFrame:
-        """A stage that a ``job`` writes in a format of its own, given how to ``read`` that."""
-        reused = self._is_complete(name)
-        rows = (read if reused else job)(self.path(name))
-        self._record(name, rows.count(), reused)
-        return rows
+        """A stage that a ``job`` writes in its own format and counts, given how to ``read`` it."""
+        path, reused = self.path(name), self._is_complete(name)
+        self._record(name, read(path).count() if reused else job(path), reused)
+        return read(path)
 
     def report(self) -> DataFrame:
         """Each ``stage`` so far with its ``n_rows`` and whether it was ``reused``."""

@@ -76,6 +76,13 @@ def wanted_titles(spark: SparkSession, folder: str) -> DataFrame:
     return link_reports.wanted_titles(wiki.pages, wiki.links, wiki.redirects)
 
 
+def recover_lost_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article meant by each encoded or miscased title, with the links and views it loses."""
+    wiki = Wiki(spark, folder)
+    tables = wiki.pages, wiki.links, wiki.redirects, wiki.pagecounts
+    return cleaning.recover_titles(spark, *tables, new_path(spark))
+
+
 def resolve_redirect_chains(spark: SparkSession, folder: str) -> DataFrame:
     """The article at the end of each redirect, or that it is broken or circular."""
     wiki = Wiki(spark, folder)

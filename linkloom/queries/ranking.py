@@ -36,6 +36,12 @@ def link_rank_resume(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.run_ranking(spark, snapshots)
 
 
+def link_rank_from_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved pages ranked over the current links from their saved scores, lowest first."""
+    wiki, output = Wiki(spark, folder), new_path(spark)
+    return ranking.rank_from_scores(spark, inputs.edges(wiki), inputs.saved_scores(wiki), output)
+
+
 def link_rank_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Scores once none changes by a tenth in a step, or after ten steps."""
     return pagerank.pagerank_until_stable(inputs.edges(Wiki(spark, folder)))

@@ -1,13 +1,13 @@
 """A Parquet table that takes upserts without being rewritten for each of them.
 
-Every upsert writes only its own rows, into a new folder under ``data``, and then an empty marker
-under ``commits``. Readers follow the markers, so a write that stops halfway changes nothing.
-A marker also carries the caller's batch id, which makes submitting a batch twice harmless.
+Every upsert writes only its own rows, into a new folder under ``data``, and then a marker under
+``commits``. Readers follow the markers, so a write that stops halfway changes nothing. A marker
+also carries the caller's batch id, which makes submitting a batch twice harmless.
 """
 
 import uuid
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote_plus
 
@@ -19,11 +19,12 @@ from linkloom.operators.joins import lookup
 from linkloom.session import together
 from linkloom.sources import schemas
 
+_ONE_PART = "0"
+
 
 class _Commit(NamedTuple):
     """What the name of a marker says; ``kind`` is ``full`` or ``changes``."""
 
-    number: str
     kind: str
     folder: str
     batch: str
@@ -32,9 +33,13 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A stored table in which an upsert replaces all rows of the keys that it mentions.
 
-    A key may have many rows, as a page has many links. After ``compact_after`` upserts the table
-    is written out in full again, which bounds what a read has to merge. A table has one writer
-    at a time, and an instance sees the commits made before it was opened and its own.
+    A key may have many rows, as a page has many links. ``part`` is SQL for the number of the part
+    that a row belongs to, such as its week; it must be the same for all rows of a key, and for
+    all who open the table. Parts can be read on their own. One that has had ``compact_after``
+    upserts is written out in full again, which bounds what a read has to merge.
+
+    A table has one writer at a time, and an instance sees the commits made before it was opened
+    and its own.
     """
 
     def __init__(
@@ -43,39 +48,53 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        part: str = _ONE_PART,
         compact_after: int = 16,
     ):
         self._spark = spark
         self._path = path
-        self._schema = schema
         self._key = list(key)
+        self._part = part
         self._compact_after = compact_after
         self._types = schemas.fields(schema)
-        self._commits = self._list_commits()
+        self._stored_schema = f"{schema}, is_removal boolean, commit_number int"
+        self._commits: list[_Commit] = []
+        # For each part, the folders that a read has to merge, oldest first.
+        self._layers: dict[int, list[str]] = {}
+        for number in filter(str.isdigit, folders.child_names(spark, f"{path}/commits")):
+            self._take_in(self._read_marker(f"{path}/commits/{number}"))
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether an upsert with this id has been committed."""
         batch = quote_plus(batch_id)
         return any(commit.batch == batch for commit in self._commits)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if not self._commits:
-            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in self._types.items()]
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        rows, *later = [self._load(commit) for commit in self._current_commits()]
-        if later:
-            changes = reduce(DataFrame.union, later)
+    @property
+    def parts(self) -> list[int]:
+        """The parts that have been written to."""
+        return sorted(self._layers)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that these rows belong to."""
+        return sorted(rows.selectExpr(f"collect_set({self._part})").first()[0])
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, of all parts or of the given ones."""
+        wanted = self._layers.keys() if parts is None else self._layers.keys() & parts
+        rows = self._load([self._layers[part][0] for part in wanted])
+        if later := [path for part in wanted for path in self._layers[part][1:]]:
+            changes = self._load(later)
             newest = changes.groupBy(*self._key).agg(F.expr("max(commit_number) AS commit_number"))
-            if len(later) > 1:
+            if any(len(self._layers[part]) > 2 for part in wanted):
                 changes = lookup(changes, newest, [*self._key, "commit_number"], "left_semi")
             rows = lookup(rows, newest, self._key, "left_anti").union(changes)
-        return rows.where("NOT is_removal").drop("is_removal", "commit_number")
+        return rows.where("NOT is_removal").select(*self._types)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that a committed upsert wrote."""
         commit = next(commit for commit in self._commits if commit.batch == quote_plus(batch_id))
-        return self._load(commit).where("NOT is_removal").drop("is_removal", "commit_number")
+        rows = self._load(list(self._written(commit.folder).values()))
+        return rows.where("NOT is_removal").select(*self._types)
 
     def upsert(
         self,
@@ -91,9 +110,9 @@ class KeyedTable:
         """
         if self.has_batch(batch_id):
             return
-        self._commit(rows, "changes" if self._commits else "full", batch_id, remove_if, rejected)
-        if len(self._current_commits()) > self._compact_after:
-            self._commit(self.read(), "full", batch_id, "false", None)
+        self._commit(rows, "changes", batch_id, remove_if, rejected)
+        if deep := [part for part in self.parts if len(self._layers[part]) > self._compact_after]:
+            self._commit(self.read(deep), "full", batch_id, "false", None)
 
     def rejected(self) -> DataFrame:
         """The input that all committed batches set aside; at least one must have given some."""
@@ -104,36 +123,62 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no new reader needs, for a retention job to remove."""
-        current = {commit.folder for commit in self._current_commits()}
+        current = {path for layers in self._layers.values() for path in layers}
         names = folders.child_names(self._spark, f"{self._path}/data")
-        return [f"{self._path}/data/{name}" for name in names if name not in current]
+        return [path for name in names for path in self._written(name).values() if path not in current]
 
-    def _list_commits(self) -> list[_Commit]:
-        markers = folders.child_names(self._spark, f"{self._path}/commits")
-        return [_Commit(*name.split(".", 3)) for name in markers if name[0].isdigit()]
+    def _written(self, folder: str) -> dict[int, str]:
+        """Where the rows of each part lie in a data folder."""
+        path = f"{self._path}/data/{folder}"
+        names = (name for name in folders.child_names(self._spark, path) if name.startswith("part="))
+        return {int(name.removeprefix("part=")): f"{path}/{name}" for name in names}
 
-    def _current_commits(self) -> list[_Commit]:
-        full = [index for index, commit in enumerate(self._commits) if commit.kind == "full"]
-        return self._commits[max(full, default=0) :]
+    def _read_marker(self, path: str) -> _Commit:
+        [name] = (name for name in folders.child_names(self._spark, path) if name[0].isalpha())
+        return _Commit(*name.split(".", 2))
 
-    def _load(self, commit: _Commit) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, is_removal boolean")
-        rows = reader.parquet(f"{self._path}/data/{commit.folder}")
-        return rows.selectExpr("*", f"{int(commit.number)} AS commit_number")
+    def _take_in(self, commit: _Commit) -> None:
+        self._commits.append(commit)
+        for part, path in self._written(commit.folder).items():
+            earlier = [] if commit.kind == "full" else self._layers.get(part, [])
+            self._layers[part] = [*earlier, path]
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _commit(
         self, rows: DataFrame, kind: str, batch_id: str, remove_if: str, rejected: DataFrame | None
     ) -> None:
-        commit = _Commit(f"{len(self._commits):09d}", kind, uuid.uuid4().hex, quote_plus(batch_id))
-        typed = [f"cast({name} AS {type_}) AS {name}" for name, type_ in self._types.items()]
-        stored = rows.selectExpr(*typed, f"({remove_if}) IS TRUE AS is_removal")
-        writes = [
-            partial(frame.write.parquet, f"{self._path}/{area}/{commit.folder}")
-            for area, frame in (("data", stored), ("rejected", rejected))
-            if frame is not None
-        ]
+        commit, number = _Commit(kind, uuid.uuid4().hex, quote_plus(batch_id)), len(self._commits)
+        stored = rows.selectExpr(
+            *(f"cast({name} AS {type_}) AS {name}" for name, type_ in self._types.items()),
+            f"({remove_if}) IS TRUE AS is_removal",
+            f"{number} AS commit_number",
+        )
+        data = f"{self._path}/data/{commit.folder}"
+        if self._part == _ONE_PART:
+            writes = [partial(stored.write.parquet, f"{data}/part={_ONE_PART}")]
+        else:
+            # Ranges keep the files few, and still spread a large part over tasks.
+            parted = stored.withColumn("part", F.expr(self._part))
+            ranged = parted.repartitionByRange("part", *self._key)
+            writes = [partial(ranged.write.partitionBy("part").parquet, data)]
+        if rejected is not None:
+            writes.append(partial(rejected.write.parquet, f"{self._path}/rejected/{commit.folder}"))
         together(self._spark, *writes)
-        if self._list_commits() != self._commits:
+        self._claim(number, commit)
+        self._take_in(commit)
+
+    def _claim(self, number: int, commit: _Commit) -> None:
+        """Rename a folder with the marker to the commit's number, which only one writer can do."""
+        pending = f"{self._path}/commits/_{commit.folder}"
+        final = f"{self._path}/commits/{number:09d}"
+        folders.create_file(self._spark, f"{pending}/{'.'.join(commit)}")
+        try:
+            folders.move(self._spark, pending, final)
+        except OSError:
+            if not folders.exists(self._spark, final):
+                raise
+        # Renaming onto a folder that has just appeared moves into it, and reports success.
+        if self._read_marker(final) != commit:
             raise OSError(f"another writer has changed {self._path}; nothing was committed")
-        folders.create_file(self._spark, f"{self._path}/commits/{'.'.join(commit)}")
-        self._commits.append(commit)

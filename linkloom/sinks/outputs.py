@@ -22,6 +22,7 @@ from linkloom.sources.tsv import parse_tsv, tsv_line
 
 # Restarts depend on the _SUCCESS marker, so it is asked for even where a cluster turns it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_UNMARKED = dict.fromkeys(_MARK_SUCCESS, "false")
 
 
 def write_table(
@@ -45,6 +46,23 @@ def write_lines(
     return rows.sparkSession.read.text(path)
 
 
+def write_lines_with_tables(
+    rows: DataFrame, line: str, path: str, tables: Mapping[str, DataFrame]
+) -> None:
+    """Write text files, and Parquet ``tables`` in subfolders, in place of any earlier output.
+
+    The names of the tables begin with an underscore, so readers of the text pass them over. The
+    folder is marked complete only once everything in it is.
+    """
+    spark = rows.sparkSession
+    _require_replaceable(spark, path)
+    set_aside(spark, path)
+    writes = [partial(rows.selectExpr(line).write.save, path, "text", "append", **_UNMARKED)]
+    writes += [partial(_write, table, "parquet", f"{path}/{name}") for name, table in tables.items()]
+    together(spark, *writes)
+    folders.create_file(spark, f"{path}/_SUCCESS")
+
+
 def write_tsv(
     rows: DataFrame, path: str, *, replace: bool = False, rejected: DataFrame | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Delimited files that come from outside: link exports, traffic logs and edit counts.
+"""Delimited files that come from outside: link exports, edges, traffic logs and counts.
 
 None of them quotes, escapes or pads its fields, so a title may begin with a quotation mark.
 Fields beyond the expected ones are ignored.
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.parsing import cast_matching, whole_number
+from linkloom.sources.tsv import text_field
 
 
 def parse_links(lines: DataFrame, with_ns: bool = True) -> DataFrame:
@@ -45,13 +46,22 @@ def parse_traffic(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_edit_counts(lines: DataFrame) -> DataFrame:
-    """Lines of ``title`` and ``editcount``, tab-separated."""
+def parse_edges(lines: DataFrame) -> DataFrame:
+    """Lines of ``src`` and ``dst``, tab-separated. Any 64-bit number is an id."""
+    ends = (cast_matching(f"get(fields, {index})", "-?[0-9]{1,19}", "bigint") for index in (0, 1))
+    return _parse(lines, "\t", ("src", next(ends), "bad_source"), ("dst", next(ends), "bad_target"))
+
+
+def parse_counts(lines: DataFrame, count: str) -> DataFrame:
+    """Lines of ``title`` and a number of views or edits, named ``count``, tab-separated.
+
+    They may also be the output of an earlier job, with a title that only its exact field holds.
+    """
     return _parse(
         lines,
         "\t",
-        ("title", _filled(0), "bad_title"),
-        ("editcount", whole_number("get(fields, 1)"), "bad_count"),
+        ("title", F.expr(f"nullif({text_field('title', 0)}, '')"), "bad_title"),
+        (count, whole_number("get(fields, 1)"), "bad_count"),
     )
 
 

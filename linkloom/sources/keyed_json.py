@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import let
 from linkloom.functions.parsing import STRICT_JSON, evaluate_once, whole_number
 from linkloom.sources import schemas
 
@@ -25,6 +26,24 @@ def read_back(lines: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in types.items()])
 
 
+def json_object(text: str, members: str) -> Column:
+    """The ``members`` of the SQL expression ``text``; null unless it is exactly one JSON object.
+
+    Spark's JSON parser stops after the first value and would accept anything behind it. Inside
+    an array that must end in a mark of ours, there is no room for that.
+    """
+    end_mark = f"string(octet_length({text}))"
+    wrapped = F.expr(f"""concat('{{"objects":[', {text}, ',{{"_end":', {end_mark}, '}}]}}')""")
+    schema = f"objects array<struct<{members}, _end string>>, unreadable string"
+    read = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"})
+
+    def only_object(json: Column) -> Column:
+        is_alone = F.get(json["objects"], 1)["_end"] == F.expr(end_mark)
+        return F.when(json["unreadable"].isNull() & is_alone, F.get(json["objects"], 0))
+
+    return let(read, only_object)
+
+
 def parse_keyed_json(
     lines: DataFrame, texts: Sequence[str], counts: Sequence[str] = ()
 ) -> DataFrame:
@@ -33,29 +52,18 @@ def parse_keyed_json(
     The status is ``bad_id``, ``bad_json`` or ``ok``. An absent member is null, and so is a count
     that is not a whole number.
     """
-    members = ", ".join(f"{name} string" for name in (*texts, *counts, "_end"))
-    split = lines.selectExpr(
-        "value",
-        "substring_index(value, '\t', 1) AS id",
-        "string(octet_length(value)) AS end_mark",
-    )
-    # Spark's JSON parser stops after the first value and would accept anything behind it. Inside
-    # an array that must end in a mark of ours, the line has to be exactly one object.
-    body = "substr(value, length(id) + 2)"
-    wrapped = F.expr(f"""concat('{{"objects":[', {body}, ',{{"_end":', end_mark, '}}]}}')""")
-    schema = f"objects array<struct<{members}>>, unreadable string"
-    read = F.from_json(wrapped, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"})
-    parsed = split.select("*", evaluate_once(read).alias("json")).withColumns(
+    members = ", ".join(f"{name} string" for name in (*texts, *counts))
+    split = lines.selectExpr("value", "substring_index(value, '\t', 1) AS id")
+    bodies = split.selectExpr("*", "substr(value, length(id) + 2) AS body")
+    parsed = bodies.withColumn("json", evaluate_once(json_object("body", members))).withColumns(
         {
             "page_id": whole_number("id"),
-            **{name: F.expr(f"get(json.objects, 0).{name}") for name in texts},
-            **{name: whole_number(f"get(json.objects, 0).{name}") for name in counts},
+            **{name: F.col(f"json.{name}") for name in texts},
+            **{name: whole_number(f"json.{name}") for name in counts},
         }
     )
     status = """CASE WHEN page_id IS NULL THEN 'bad_id'
-                     WHEN json.unreadable IS NULL AND get(json.objects, 0) IS NOT NULL
-                          AND get(json.objects, 1)._end = end_mark THEN 'ok'
-                     ELSE 'bad_json' END AS status"""
+                     WHEN json IS NULL THEN 'bad_json' ELSE 'ok' END AS status"""
     return parsed.selectExpr(status, "page_id", *texts, *counts, "value AS record")
 
 

@@ -18,6 +18,10 @@ PAGECOUNTS = (
     "hour_start timestamp, loaded_at timestamp"
 )
 REVISIONS = "rev_id bigint, title string, editor_id bigint, edited_at timestamp"
+HISTORY = (
+    "rev_id bigint, page_id bigint, ns int, title string, editor_id bigint, "
+    "edited_at timestamp, edit_comment string, text_bytes bigint"
+)
 NAMESPACES = "ns int, ns_name string"
 DOCUMENTS = (
     "page_id bigint, title string, description string, score double, "

@@ -49,10 +49,17 @@ def parse_statements(lines: DataFrame) -> DataFrame:
         cast_matching("trim(get(fields, 0))", "[+-]?[0-9]+", "bigint").alias("from_id"),
         _text_value("trim(get(fields, 2))").alias("title"),
         cast_matching("trim(get(fields, 1))", "[+-]?[0-9]+", "int").alias("ns"),
-        "record",
+        F.expr("if(status = 'ok', NULL, record) AS record"),
     )
 
 
+def read_parsed(spark: SparkSession, dump: Source) -> DataFrame:
+    """:func:`parse_statements` of a dump, unless it is given as such a frame already."""
+    if isinstance(dump, DataFrame) and "status" in dump.columns:
+        return dump
+    return parse_statements(read_statements(spark, dump))
+
+
 def rows_of(rows: DataFrame, table: str) -> DataFrame:
     """The rows of one table among the valid rows of :func:`parse_statements`."""
     return rows.where(f"source_table = {quote(table)}").drop("source_table")

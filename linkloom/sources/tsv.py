@@ -12,6 +12,7 @@ from linkloom.functions.parsing import quote
 from linkloom.sources import schemas
 
 _EXACT = "exact="
+_HAS_EXACT = f"startswith(element_at(fields, -1), '{_EXACT}{{')"
 _SEPARATORS = r"[\t\r\n]"
 
 
@@ -36,22 +37,25 @@ def parse_tsv(lines: DataFrame, schema: str, **defaults: str) -> DataFrame:
     An unreadable number is null, a missing field is its SQL value in ``defaults`` or null, and
     further fields are ignored.
     """
-    has_exact = f"startswith(element_at(fields, -1), '{_EXACT}{{')"
-    exact = f"substring(element_at(fields, -1), {len(_EXACT) + 1})"
     columns = []
     for index, (name, data_type) in enumerate(schemas.fields(schema).items()):
-        field = f"get(fields, {index})"
         if data_type == "string":
-            field = f"if({has_exact}, get_json_object({exact}, '$.{name}'), {field})"
+            field = text_field(name, index)
         else:
-            field = f"try_cast({field} AS {data_type})"
+            field = f"try_cast(get(fields, {index}) AS {data_type})"
         if name in defaults:
-            field = f"if(size(fields) - int({has_exact}) > {index}, {field}, {defaults[name]})"
+            field = f"if(size(fields) - int({_HAS_EXACT}) > {index}, {field}, {defaults[name]})"
         columns.append(f"{field} AS {name}")
     others = [name for name in lines.columns if name != "value"]
     return lines.selectExpr("split(value, '\t') AS fields", *others).selectExpr(*columns, *others)
 
 
+def text_field(name: str, index: int) -> str:
+    """SQL for the true text of the column ``name``, which stands at ``index`` in ``fields``."""
+    exact = f"substring(element_at(fields, -1), {len(_EXACT) + 1})"
+    return f"if({_HAS_EXACT}, get_json_object({exact}, '$.{name}'), get(fields, {index}))"
+
+
 def _is_unwritable(text: str) -> str:
     """A leading byte order mark counts, since it would be dropped at the start of a file."""
     inside = [f"contains({text}, '{separator}')" for separator in "\t\r\n"]

@@ -82,6 +82,11 @@ class Wiki:
         lines = self._read("dump_sql", "line_text string").toDF("value")
         return spread(lines, self.path("dump_sql"))
 
+    @cached_property
+    def site_info(self) -> DataFrame:
+        """The site information files that were published with the dumps, one per row."""
+        return self._read("site_info", "json_text string").toDF("value")
+
     def export_lines(self, kind: str) -> DataFrame:
         """A text file delivered with the later dump: ``links``, ``traffic`` or ``edits``."""
         return self._lines("export_lines", kind)

@@ -2,6 +2,9 @@
 
 A revision may be delivered again at any later time, so the id of every revision stays in the
 state. On a large wiki that calls for the RocksDB state store, which ``build_session`` selects.
+
+A batch costs what it touches. Counts are only appended to, and bursts and readership are stored
+by week, of which a batch reads and rewrites just those near its own times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,32 +18,35 @@ from linkloom.sinks.keyed_table import KeyedTable
 from linkloom.sources import schemas
 from linkloom.streaming.batches import FILES_PER_BATCH, arriving, catch_up, into_table
 
-COUNTS = "title string, editcount bigint, last_edited_at timestamp"
+ADDED_EDITS = "batch bigint, title string, editcount bigint, last_edited_at timestamp"
 BURSTS = "title string, started_at timestamp, ended_at timestamp, n_edits bigint"
 HOURLY_VIEWS = "title string, hour_start timestamp, view_count bigint"
 READERSHIP = "rev_id bigint, title string, edited_at timestamp, views_after bigint"
 
+_BATCHES_PER_PART = 64
+
 
 def stream_edit_counts(
     spark: SparkSession, revisions: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the number of distinct revisions and the last edit time of every title."""
-    table = KeyedTable(spark, f"{folder}/counts", COUNTS, ["title"])
+    """Keep the number of distinct revisions and the last edit time of every title.
+
+    Each batch stores what it adds, and the totals are summed when they are read.
+    """
+    part = f"batch div {_BATCHES_PER_PART}"
+    table = KeyedTable(spark, f"{folder}/counts", ADDED_EDITS, ["batch", "title"], part)
 
     def add(edits: DataFrame, batch_id: str) -> None:
-        new = edits.groupBy("title").agg(
-            F.expr("count(*) AS added"), F.expr("max(edited_at) AS latest")
-        )
-        counts = new.join(table.read(), "title", "left").selectExpr(
-            "title",
-            "nvl(editcount, 0) + added AS editcount",
-            "greatest(last_edited_at, latest) AS last_edited_at",
+        added = edits.groupBy("title").agg(
+            F.expr("count(*) AS editcount"), F.expr("max(edited_at) AS last_edited_at")
         )
-        table.upsert(counts, batch_id)
+        table.upsert(added.withColumn("batch", F.lit(int(batch_id))), batch_id)
 
     new_edits = _first_deliveries(_edits(spark, revisions, files_per_batch))
     catch_up(into_table(new_edits, table, f"{folder}/checkpoint", add))
-    return table.read()
+    return table.read().groupBy("title").agg(
+        F.expr("sum(editcount) AS editcount"), F.expr("max(last_edited_at) AS last_edited_at")
+    )
 
 
 def stream_edit_bursts(
@@ -53,14 +59,19 @@ def stream_edit_bursts(
     """Keep the bursts of every title: runs of edits that are at most ``gap_minutes`` apart.
 
     A late edit may unite bursts of any age, which a session window with its watermark would miss.
-    Each batch is merged with the stored bursts of its titles instead, and replaces them.
+    Each batch is merged with its titles' stored bursts that end late enough, and replaces them.
     """
-    table = KeyedTable(spark, f"{folder}/bursts", BURSTS, ["title"])
+    table = KeyedTable(spark, f"{folder}/bursts", BURSTS, ["title", "ended_at"], _week("ended_at"))
 
     def merge(edits: DataFrame, batch_id: str) -> None:
         with materialized(spark, edit_operators.edit_spans(edits, gap_minutes)) as spans:
-            stored = lookup(table.read(), spans.select("title").distinct(), "title", "left_semi")
-            table.upsert(edit_operators.merge_spans(spans.union(stored), gap_minutes), batch_id)
+            reach = f"min(started_at) - INTERVAL {int(gap_minutes)} MINUTES AS ended_at"
+            earliest = table.parts_of(spans.selectExpr(reach))
+            recent = table.read(week for week in table.parts if earliest and week >= earliest[0])
+            stored = lookup(recent, spans.select("title").distinct(), "title", "left_semi")
+            merged = edit_operators.merge_spans(spans.union(stored), gap_minutes)
+            rows = stored.selectExpr("*", "true AS is_old").union(merged.selectExpr("*", "false"))
+            table.upsert(rows, batch_id, remove_if="is_old")
 
     new_edits = _first_deliveries(_edits(spark, revisions, files_per_batch))
     catch_up(into_table(new_edits, table, f"{folder}/checkpoint", merge))
@@ -80,8 +91,9 @@ def stream_views_after_edits(
     task. Both streams are reduced to distinct edits and hourly sums instead, and a batch recounts
     only its new edits and the stored ones near the hours that it changed.
     """
-    table = KeyedTable(spark, f"{folder}/readership", READERSHIP, ["rev_id"])
-    hourly = KeyedTable(spark, f"{folder}/hourly", HOURLY_VIEWS, ["title", "hour_start"])
+    table = KeyedTable(spark, f"{folder}/readership", READERSHIP, ["rev_id"], _week("edited_at"))
+    hour = ["title", "hour_start"]
+    hourly = KeyedTable(spark, f"{folder}/hourly", HOURLY_VIEWS, hour, _week("hour_start"))
     traffic = arriving(spark, pagecounts, schemas.PAGECOUNTS, files_per_batch).where("title <> ''")
     both = _edits(spark, revisions, files_per_batch).unionByName(
         normalize_titles(traffic), allowMissingColumns=True
@@ -95,14 +107,21 @@ def stream_views_after_edits(
             hours = changed.where("rev_id IS NULL")
             hourly.upsert(hours, batch_id)
             new = changed.where("rev_id IS NOT NULL").select("rev_id", "title", "edited_at")
-            outdated = edit_operators.edits_before(table.read().drop("views_after"), hours)
-            affected = new.union(outdated).distinct()
-            table.upsert(edit_operators.views_after(affected, hourly.read()), batch_id)
+            # A day's views after an edit lie in the edit's week or the next.
+            earlier = table.read(week - back for week in hourly.parts_of(hours) for back in (0, 1))
+            outdated = edit_operators.edits_before(earlier.drop("views_after"), hours)
+            with materialized(spark, new.union(outdated).distinct()) as affected:
+                weeks = (week + ahead for week in table.parts_of(affected) for ahead in (0, 1))
+                table.upsert(edit_operators.views_after(affected, hourly.read(weeks)), batch_id)
 
     catch_up(into_table(changes, table, f"{folder}/checkpoint", recount))
     return table.read()
 
 
+def _week(instant: str) -> str:
+    return f"floor(unix_seconds({instant}) / {7 * 24 * 3600})"
+
+
 def _edits(spark: SparkSession, revisions: str, files_per_batch: int) -> DataFrame:
     feed = arriving(spark, revisions, schemas.REVISIONS, files_per_batch)
     return normalize_titles(feed.where("title <> ''")).select("rev_id", "title", "edited_at")

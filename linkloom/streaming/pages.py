@@ -17,21 +17,29 @@ _IS_ARTICLE = r"ns = 0 AND wikitext IS NOT NULL AND NOT left(wikitext, 9) RLIKE
 
 
 def stream_page_index(
-    spark: SparkSession, records: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    records: str,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep the title and plain text of every page whose newest record is an article.
 
     ``records`` holds XML dump files, or Parquet files with one record per row in ``xml_text``.
     The table ``FOLDER/newest`` keeps the newest record of every page, so that an older one cannot
-    revive a removed article, and the rejected records.
+    revive a removed article, and the rejected records. Pages are hashed into ``buckets``, and a
+    batch reads and compacts only those of its own pages. Choose about one per 100 MB of text, and
+    keep the number for the life of the folder.
     """
-    newest = KeyedTable(spark, f"{folder}/newest", schemas.PAGES, ["page_id"])
-    table = KeyedTable(spark, f"{folder}/articles", ARTICLES, ["page_id"])
+    bucket = f"pmod(xxhash64(page_id), {int(buckets)})"
+    newest = KeyedTable(spark, f"{folder}/newest", schemas.PAGES, ["page_id"], bucket)
+    table = KeyedTable(spark, f"{folder}/articles", ARTICLES, ["page_id"], bucket)
 
     def index(batch: DataFrame, batch_id: str) -> None:
         with materialized(spark, page_dump.parse_pages(spread(batch, records))) as parsed:
             arrived = valid(parsed)
-            known = newest.read().join(arrived.select("page_id").distinct(), "page_id", "left_semi")
+            touched = newest.read(newest.parts_of(arrived))
+            known = touched.join(arrived.select("page_id").distinct(), "page_id", "left_semi")
             newest.upsert(newest_pages(arrived.union(known)), batch_id, rejected=invalid(parsed))
         pages = newest.read_batch(batch_id).selectExpr("*", f"{_IS_ARTICLE} AS is_article")
         table.upsert(plain_text(pages), batch_id, remove_if="NOT is_article")
@@ -39,8 +47,8 @@ def stream_page_index(
     if is_table(spark, records):
         stream = arriving(spark, records, "xml_text string", files_per_batch).toDF("value")
     else:
-        options = {"format": "text", "lineSep": page_dump.PAGE_END}
+        options = {"format": "text", "lineSep": page_dump.PAGE_START}
         pieces = arriving(spark, records, "value string", files_per_batch, **options)
-        stream = page_dump.close_records(pieces)
+        stream = page_dump.open_records(pieces)
     catch_up(into_table(stream, table, f"{folder}/checkpoint", index))
     return table.read()

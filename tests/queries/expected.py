@@ -36,10 +36,13 @@ class Facts:
     def article_ids(self) -> list[int]:
         return [page.page_id for page in brute_force.articles(self.pages, self.redirects)]
 
+    @cached_property
+    def xml_texts(self) -> list[str]:
+        return [text for (text,) in table_rows(self.folder, "dump_xml", "xml_text")]
+
     @cached_property
     def records(self) -> list[tuple[str, Page | None]]:
-        texts = table_rows(self.folder, "dump_xml", "xml_text")
-        return [brute_force.parse_record(text) for (text,) in texts if "<page>" in text]
+        return [brute_force.parse_record(text) for text in self.xml_texts if "<page>" in text]
 
     @cached_property
     def dumped(self) -> list[Page]:
@@ -94,6 +97,28 @@ class Expected(Facts):
     def extract_article_text(self):
         return [(page.page_id, page.title, text) for page, text in _texts(self.dumped)]
 
+    def extract_dump_revisions(self):
+        pages = [text for text in self.xml_texts if "<page>" in text]
+        return {row for text in pages for row in brute_force.revisions(text)}
+
+    def read_site_namespaces(self):
+        files = table_rows(self.folder, "site_info", "json_text")
+        documents = Counter(pair for (text,) in files for pair in brute_force.namespaces_in_json(text))
+        headers = Counter(pair for t in self.xml_texts for pair in brute_force.namespaces_in_xml(t))
+        return [(*pair, documents[pair], headers[pair]) for pair in documents + headers]
+
+    def recover_lost_titles(self):
+        borne = {(page.title or "").replace("_", " ") for page in self.pages if page.ns == 0}
+        articles = sorted(brute_force.articles(self.pages, self.redirects))
+        owners = {brute_force.loose_title(page.title, False): page.page_id for page in articles}
+        links = Counter(title.replace("_", " ") for _, title in self.sql("remove_redirect_sources"))
+        views = Counter()
+        for title, count in table_rows(self.folder, "pagecounts", "title", "view_count"):
+            views[(title or "").replace("_", " ")] += count or 0
+        for title in {*links, *views} - borne:
+            if (loose := brute_force.loose_title(title, True)) and loose in owners:
+                yield title, owners[loose], links[title], views[title]
+
     def article_plain_text(self):
         return [(page.page_id, text) for page, text in _texts(self.pages)]
 

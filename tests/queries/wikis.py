@@ -1,8 +1,10 @@
 """Small wikis that the tests build. All text in them is made up, some of it broken on purpose."""
 
 import json
+import unicodedata
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import quote
 from xml.sax.saxutils import escape
 
 from linkloom.sources import schemas
@@ -18,6 +20,7 @@ SCHEMAS = {
     "wiki_namespaces": schemas.NAMESPACES,
     "dump_xml": "xml_text string",
     "dump_sql": "line_text string",
+    "site_info": "json_text string",
     "export_lines": _LINES,
     "stage_lines": _LINES,
     "search_queries": schemas.SEARCH_QUERIES,
@@ -84,6 +87,28 @@ SEVEN_PAGES = {
 _ODD_TITLES = ['"Quoted', "Tab\there", "Line\nbreak\r", "Back\\slash", " ", "007", "null", "🌋"]
 _ODD_IDS = range(20, 20 + len(_ODD_TITLES))
 _LARGEST_ID = 2**63 - 1
+_REVISIONS = (
+    "<revision><id> 901 </id><comment> a &amp;amp;\n b </comment><text>é&lt;😀</text></revision>"
+    '<revision><id>901</id><contributor deleted="deleted" /><comment /><text /></revision>'
+    "<revision><id>902</id><contributor><ip>x</ip></contributor><timestamp>x</timestamp></revision>"
+    "<revision><id>903</id><contributor>\n<id>-1</id>\n</contributor><comment> </comment></revision>"
+    "<revision><id>904</id><contributor>anonymous</contributor><comment>null</comment></revision>"
+    "<revision><contributor><id>5</id></contributor></revision><revision />"
+)
+_NAMESPACES = (
+    '<namespaces>\n<namespace key="0" case="first-letter" />\n<namespace key="-1">A &amp; B</namespace>'
+    '<namespace key="1"> 토론 </namespace><namespace key="01"> 토론 </namespace>'
+    '<namespace key="2">null</namespace><namespace key="3">007</namespace>'
+    '<namespace key="4"> </namespace><namespace key="5"></namespace><namespace>No key</namespace>'
+    '<namespace key=" 6">Padded</namespace><namespace key="1234567890">Long</namespace><namespace/>'
+    '<other key="7">Other</other><namespace key="8">&#x1F30B;</namespace></namespaces>'
+)
+_SITE_NAMESPACES = {
+    **{"0": {"*": ""}, "-0": {}, "1": {"*": " 토론 ", "id": 9}, "2": {"*": None}, "3": {"*": "007"}},
+    **{"4": {"*": 4}, "5": {"*": ["x"]}, "6": "text", "7": None, "8": {"*": "Tab\there"}},
+    **{"": {"*": "x"}, "+9": {"*": "x"}, "1234567890": {"*": "x"}, "10": {"*": "null"}},
+}
+_SITE_INFO = json.dumps({"batchcomplete": "", "query": {"namespaces": _SITE_NAMESPACES}}, indent=1)
 
 ODD_ROWS = {
     "wiki_pages": [
@@ -120,6 +145,8 @@ ODD_ROWS = {
         *[view("A B", 3, delay=25), view("Sink", 100, hour=144), view("Sink", 100, hour=143)],
         *[view("Huge", 140, hour=24), view("Huge", 100, hour=192), view("Huge", 99, hour=900)],
         *[view(title, 1) for title in ("토론:", "토론", ":x", "Other:x", "user_talk:x:y")],
+        *[view(title, 2) for title in ("%41LPHA", "a%5f%20b_", "%2541lpha", "%41%FFlpha", "A+B", "_")],
+        *[view(quote("퀵_정렬"), None), view(unicodedata.normalize("NFD", "퀵_정렬"), 3)],
         *[view(title, 1, hour=3) for title in ["User_talk:x:y", *_ODD_TITLES]],
     ],
     "page_revisions": [
@@ -141,9 +168,25 @@ ODD_ROWS = {
             *[page_xml("x", "T"), page_xml(43, " "), page_xml(44, "T", ns=2**31)],
             page_xml(45, "Twice").replace("</page>", "<revision><text>2</text></revision></page>"),
             *[page_xml(46, "T").replace("T<", "T & U<"), page_xml(47, "T").replace("</ns>", "")],
+            page_xml(49, "Own").replace("<revision>", "<text>own text</text><revision>"),
+            page_xml(50, "Late").replace("</page>", "<text>late text</text></page>"),
+            page_xml(51, "Only", None).replace("</page>", "<text>only text</text></page>"),
+            page_xml(52, "Edited_often").replace("</page>", f"{_REVISIONS}</page>"),
+            "<page><title>Unedited</title><ns>0</ns><id>53</id></page>",
+            *[f"<siteinfo>{_NAMESPACES}</siteinfo><page><broken", _NAMESPACES, "<namespaces/>"],
+            *[page_xml(54, "First") + _NAMESPACES, _NAMESPACES.replace("&amp;", "&")],
             *[page_xml(48, "T")[:-3], "</mediawiki>", ""],
         )
     ],
+    "site_info": [
+        (text,)
+        for text in (
+            *[_SITE_INFO, f" {_SITE_INFO}\n", _SITE_INFO[:-1], f"{_SITE_INFO} x", f"[{_SITE_INFO}]"],
+            *[f"{_SITE_INFO},{_SITE_INFO}", f"{_SITE_INFO}]", '{"query": {"namespaces": {}}}', ""],
+            *['{"query": {"namespaces": [{"*": "x"}]}}', '{"error": {}}', "null", "<html>"],
+            '{"query": {"namespaces": {"1": {"*": "Old"}, "1": {"*": "New", "*": "Newer"}}}}',
+        )
+    ],
     "dump_sql": [
         (text,)
         for text in (

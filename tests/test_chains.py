@@ -8,12 +8,15 @@ import pytest
 from linkloom import Wiki, cli
 from linkloom.jobs import merging, publishing
 from linkloom.plans import from_dumps, from_tables
-from linkloom.sources import schemas
+from linkloom.sources import schemas, sql_dump
 from linkloom.sources.saved import read_documents
 from tests.queries import wikis
 from tests.queries.expected import Expected
 from tests.support import assert_same_rows, frame, lines, rows_of, stored_lines, write_text
 
+# These lines are broken on purpose.
+BAD_COUNTS = ["Alpha\t 7 ", "Alpha\t+3", "Sink\t-5"]
+
 
 @pytest.fixture(scope="module")
 def seven_pages(tmp_path_factory) -> Expected:
@@ -25,7 +28,7 @@ def seven_pages(tmp_path_factory) -> Expected:
         tuples = ",".join(f"({from_id},{ns},'{title}')" for from_id, title, ns in tables[table])
         write_text(folder / "sql" / f"{name}.sql", f"INSERT INTO `{name}` VALUES {tuples};")
     write_text(folder / "log", *(f"ko {row[1]} {row[2]} 0" for row in tables["pagecounts"]), "bad")
-    write_text(folder / "edits", "Alpha\t10", "Gamma_&_Co\t2", "Sink\t1")
+    write_text(folder / "edits", "Alpha\t10", "Gamma_&_Co\t2", "Sink\t1", *BAD_COUNTS)
     return Expected(wikis.write_wiki(folder, tables))
 
 
@@ -66,6 +69,8 @@ def test_the_jobs_chain_through_their_files_on_the_command_line(spark, seven_pag
     ids = [str(document["page_id"]) for document in bulk[1::2]]
     assert bulk[::2] == [{"index": {"_index": "wiki", "_id": page_id}} for page_id in ids]
     assert stored_lines(f"{out}/bulk.rejected") == ["7\t0.15\tmissing_description"]
+    refused = [json.loads(line)["record"] for line in stored_lines(f"{out}/features.rejected")]
+    assert sorted(refused) == BAD_COUNTS
     assert "Orphan\t6\t0.15" in stored_lines(f"{out}/named")
     assert sorted(stored_lines(f"{out}/own")) == [f"{n}\tAlpha" for n in (3, 6, 7)]
 
@@ -116,6 +121,16 @@ def test_a_stopped_refresh_goes_on_without_merging_twice(spark, odd_rows, tmp_pa
     assert_same_rows(again, [(*row[:-1], "kept") for row in odd_rows.merge_page_dump()])
 
 
+def test_cut_off_statements_are_kept_with_the_rejected_input_of_a_merge(spark, out):
+    # Both statements are cut off on purpose.
+    cut_off = [f"INSERT INTO `{table}` VALUES (1,0,'A'),(2,0,'cu" for table in sql_dump.TABLES]
+    merging.merge_pages(spark, lines(spark, [wikis.page_xml(1, "A")]), out, "may")
+    merges = {"links": merging.merge_links, "redirects": merging.merge_redirects}
+    for (name, merge), statement in zip(merges.items(), cut_off, strict=True):
+        assert merge(spark, lines(spark, cut_off), out, "may").count() == 1
+        assert rows_of(merging.open_table(spark, out, name).rejected()) == [("cut_off", statement)]
+
+
 def test_a_batch_of_views_is_added_once(spark, out):
     merging.store_views(spark, frame(spark, [wikis.view("A_B", 5)], schemas.PAGECOUNTS), out)
     for delivery in ("monday", "tuesday", "monday", "tuesday"):

@@ -42,7 +42,7 @@ def test_one_dump_file_is_split_over_tasks_without_losing_a_page(spark, tmp_path
     (tmp_path / name).write_bytes(bz2.compress(text, 1) if name.endswith("bz2") else text)
     split_bytes = (tmp_path / name).stat().st_size // 5
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        pieces = spark.read.text(str(tmp_path / name), lineSep=page_dump.PAGE_END)
+        pieces = spark.read.text(str(tmp_path / name), lineSep=page_dump.PAGE_START)
         assert pieces.selectExpr("spark_partition_id()").distinct().count() >= 4
         assert_same_rows(loading.extract_titles(spark, str(tmp_path / name), out), titles)
 
@@ -61,7 +61,38 @@ def test_page_table_quarantines_the_raw_text(spark, tmp_path, out):
     loading.load_page_dump(spark, dump_file(tmp_path / "dump.xml", page_xml(1, "A"), BROKEN), out)
     assert rows_of(spark.read.parquet(out).select("page_id", "title")) == [(1, "A")]
     rejected = spark.read.parquet(f"{out}.rejected").select("status", "record")
-    assert rows_of(rejected) == [("bad_xml", f"\n{BROKEN}")]
+    assert rows_of(rejected) == [("bad_xml", f"{BROKEN}\n</mediawiki>\n")]
+
+
+@pytest.mark.parametrize("name", ["dump.xml", "dump.xml.bz2"])
+def test_a_page_that_the_end_of_a_file_cuts_off_is_refused(spark, tmp_path, out, name):
+    cut_off = "<page><title>B</title><ns>0</ns><id>2</id>"
+    text = (HEADER + page_xml(1, "A") + cut_off).encode()
+    (tmp_path / name).write_bytes(bz2.compress(text) if name.endswith("bz2") else text)
+    loaded = loading.load_page_dump(spark, str(tmp_path / name), out)
+    assert_same_rows(loaded.select("status", "page_id"), [("ok", 1), ("bad_xml", None)])
+    assert rows_of(spark.read.parquet(f"{out}.rejected").select("record")) == [(cut_off,)]
+
+
+def test_revisions_give_a_history_and_edit_counts(spark, tmp_path, out):
+    second = "<revision><id>901</id></revision><revision><id>x</id></revision></page>"
+    pages = page_xml(1, "A_b").replace("</page>", second), *[page_xml(2, "Talk", ns=1)] * 2, BROKEN
+    counts = str(tmp_path / "counts")
+    history = loading.extract_revisions(spark, dump_file(tmp_path / "dump.xml", *pages), out, counts)
+    assert_same_rows(history.select("rev_id", "page_id"), [(900, 1), (901, 1), (900, 2)])
+    assert sorted(stored_lines(counts)) == ["A b\t2", "Talk\t1"]
+    assert_same_rows(spark.read.parquet(f"{out}.rejected").drop("record"), [["bad_rev_id"], ["bad_xml"]])
+
+
+def test_namespaces_are_collected_from_gzip_json_and_dump_headers(spark, tmp_path, out):
+    listed = {"query": {"namespaces": {"14": {"*": "분류"}, "x": {"*": "X"}, "2": {"*": 2}}}}
+    write_text(tmp_path / "site" / "cut.json", json.dumps(listed)[:-1])
+    (tmp_path / "site" / "a.json.gz").write_bytes(gzip.compress(json.dumps(listed, indent=1).encode()))
+    dump = dump_file(tmp_path / "dump.xml", page_xml(1, "A"))
+    found = loading.collect_namespaces(spark, str(tmp_path / "site"), dump, out)
+    assert_same_rows(found, [(0, "", 0, 1), (14, "분류", 1, 1)])
+    assert sorted(stored_lines(out)) == ["0\t", "14\t분류"]
+    assert reasons(out) == ["bad_document", "bad_entry", "bad_key"]
 
 
 def test_sql_dumps_may_be_gzip_with_very_long_lines(spark, tmp_path, out):
@@ -76,10 +107,10 @@ def test_sql_dumps_may_be_gzip_with_very_long_lines(spark, tmp_path, out):
 
 
 def test_view_totals_pass_32_bits_and_invalid_lines_are_set_aside(spark, tmp_path, out):
-    logs = write_text(tmp_path / "log", "ko A 4294967296 0", "ko.m A 1", "ko a x 0", "ko  1 0")
+    logs = write_text(tmp_path / "log", "ko A 4294967296 0", "ko.m A 1", "ko a x 0", *["ko  1 0"] * 2)
     loading.sum_page_views(spark, logs, out)
     assert stored_lines(out) == ["A\t4294967297"]
-    assert reasons(out) == ["bad_count", "bad_title"]
+    assert reasons(out) == ["bad_count", "bad_title", "bad_title"]
 
 
 def test_conflicting_ids_are_quarantined_with_all_their_lines(spark, tmp_path, out):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from linkloom import folders
 from linkloom.sinks import outputs
 from linkloom.sinks.keyed_table import KeyedTable
 from tests.support import assert_same_rows, frame, rows_of, stored_lines, write_text
@@ -72,6 +73,33 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, out):
     assert rows_of(KeyedTable(spark, out, ROWS, ["id"]).read()) == [(1, "first")]
 
 
+def test_of_two_writers_that_both_find_a_commit_number_free_only_one_commits(spark, out, monkeypatch):
+    first, second = (KeyedTable(spark, out, ROWS, ["id"]) for _ in range(2))
+
+    def rename_just_too_late(_, source: str, target: str) -> None:
+        monkeypatch.undo()
+        first.upsert(frame(spark, [(1, "first")], ROWS), "1")
+        system, origin = folders.locate(spark, source)
+        system.rename(origin, folders.locate(spark, target)[1])
+
+    monkeypatch.setattr(folders, "move", rename_just_too_late)
+    with pytest.raises(OSError, match="another writer"):
+        second.upsert(frame(spark, [(1, "second")], ROWS), "2")
+    assert rows_of(KeyedTable(spark, out, ROWS, ["id"]).read()) == [(1, "first")]
+
+
+def test_parts_are_read_and_compacted_on_their_own(spark, out):
+    table = KeyedTable(spark, out, ROWS, ["id"], part="id div 10", compact_after=2)
+    table.upsert(frame(spark, [(1, "a"), (-15, "b"), (25, "c")], ROWS), "first")
+    untouched = set(table.read([-1, 0]).inputFiles())
+    for text in "xy":
+        table.upsert(frame(spark, [(26, text)], ROWS), text)
+    assert_same_rows(table.read([2, 7]), [(25, "c"), (26, "y")])
+    assert_same_rows(table.read(), [(1, "a"), (-15, "b"), (25, "c"), (26, "y")])
+    assert untouched < set(table.read().inputFiles())
+    assert {Path(path).name for path in table.superseded_folders()} == {"part=2"}
+
+
 def test_compaction_bounds_what_a_read_merges(spark, out):
     table = KeyedTable(spark, out, ROWS, ["id"], compact_after=2)
     for number in range(3):

@@ -1,11 +1,14 @@
 """PageRank, its snapshots and restarts."""
 
+import json
+import shutil
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from linkloom.graph import pagerank
+from linkloom.graph import link_lists, pagerank
 from linkloom.jobs import ranking
 from linkloom.session import settings
 from linkloom.sources import schemas
@@ -42,6 +45,11 @@ def test_ranking_stops_at_the_first_step_that_changes_little(spark):
     assert set(rows_of(cut_short.select("iterations", "converged"))) == {(2, False)}
 
 
+def test_a_long_loop_does_not_stall_on_its_size_estimates(spark):
+    scores = pagerank.pagerank_until_stable(frame(spark, EDGES, schemas.EDGES), None, 0, 32)
+    assert_same_rows(scores.select("page_id", "score"), brute_force.pagerank(EDGES, 32).items())
+
+
 def test_seed_lists_targets_in_numeric_order_and_is_written_once(spark, tmp_path, out):
     edges = write_text(tmp_path / "edges.tsv", "1\t10", "1\t9", "1\t9", "1\t1", "2\t1")
     ranking.seed_ranks(spark, edges, out)
@@ -63,13 +71,59 @@ def test_a_restart_ignores_a_half_written_snapshot(spark, edge_file, out, edge_t
     assert files_of(*complete) == before
 
 
-def test_a_snapshot_with_lists_restarts_a_ranking_on_its_own(spark, edge_file, tmp_path, out):
-    ranking.seed_ranks(spark, edge_file, out)
-    ranking.run_ranking(spark, out, steps=1)
+@pytest.mark.parametrize("edge_table", [False, True])
+def test_a_snapshot_restarts_a_ranking_on_its_own(spark, edge_file, tmp_path, out, edge_table):
+    ranking.seed_ranks(spark, edge_file, out, edge_table)
+    ranking.run_ranking(spark, out, steps=5)
+    kept = shutil.copytree(f"{out}/iter05", tmp_path / "kept")
+    elsewhere = str(tmp_path / "elsewhere")
+    ranking.restore_snapshot(spark, str(kept), elsewhere, 5)
+    scores = ranking.run_ranking(spark, elsewhere).select("page_id", "score")
+    assert_same_rows(scores, brute_force.pagerank(EDGES).items())
+
+
+def test_a_snapshot_that_lost_its_edge_table_is_refused(spark, edge_file, tmp_path, out):
+    ranking.seed_ranks(spark, edge_file, out, edge_table=True)
     elsewhere = str(tmp_path / "elsewhere")
-    ranking.restore_snapshot(spark, f"{out}/iter01", elsewhere, 1)
-    scores = ranking.run_ranking(spark, elsewhere, steps=2).select("page_id", "score")
-    assert_same_rows(scores, brute_force.pagerank(EDGES, 2).items())
+    ranking.restore_snapshot(spark, spark.read.text(f"{out}/iter00"), elsewhere, 0)
+    with pytest.raises(PySparkException, match="_edges is missing"):
+        ranking.run_ranking(spark, elsewhere)
+
+
+def test_unreadable_edges_are_quarantined(spark, tmp_path, out):
+    # The lines are broken on purpose.
+    ranking.seed_ranks(spark, write_text(tmp_path / "edges", "-1\t2", "x\t2", "1", "1\t 2"), out)
+    assert stored_lines(f"{out}/iter00") == ["-1\t1.0\t2"]
+    refused = [json.loads(line)["record"] for line in stored_lines(f"{out}/iter00.rejected")]
+    assert sorted(refused) == ["1", "1\t 2", "x\t2"]
+
+
+def test_the_list_of_a_page_with_a_third_of_the_edges_is_sorted_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(link_lists, "MAX_SORTED_AT_ONCE", 500)
+    edges = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 100) AS src", "id * 7 % 2000 AS dst")
+    targets = defaultdict(list)
+    for src, dst in sorted(rows_of(edges)):
+        targets[src].append(str(dst))
+    expected = [(src, 1.0, ",".join(listed)) for src, listed in targets.items()]
+    assert_same_rows(link_lists.adjacency(edges), expected)
+    chunks = link_lists.chunks(edges.where("src = 0"), len(targets[0]))
+    assert max(links.count(",") for *_, links in rows_of(chunks)) < 500
+
+
+def test_given_scores_decide_which_pages_are_ranked(spark):
+    initial = frame(spark, [(1, 3.0), (4, 9.0), (99, 5.0)], schemas.SCORES)
+    scores = pagerank.pagerank(frame(spark, EDGES, schemas.EDGES), steps=1, initial=initial)
+    assert_same_rows(scores, [(1, 0.15), (4, 1.0), (99, 0.15)])
+
+
+def test_ranks_can_be_written_in_either_order_and_cut_short(spark, edge_file, tmp_path, out):
+    snapshot = write_text(tmp_path / "ranks", "1\t1.0", "2\t1.0", "3\t1.0", "6\t1.0", "7\t1.0")
+    best = ranking.rank_from_scores(spark, edge_file, snapshot, out, descending=True, limit=2)
+    scores = brute_force.pagerank(EDGES)
+    assert_same_rows(best, [(1, 1, scores[1]), (2, 3, scores[3])])
+    table = frame(spark, scores.items(), schemas.SCORES)
+    ranking.sort_ranks(spark, table, str(tmp_path / "worst"), ascending=True, limit=2)
+    assert stored_lines(str(tmp_path / "worst")) == ["0.15\t6", "0.15\t7"]
 
 
 def test_a_damaged_snapshot_fails_the_step_and_leaves_no_later_one(spark, edge_file, out):

@@ -86,15 +86,39 @@ def test_edits_and_views_meet_whichever_arrives_first(spark, tmp_path, out):
     assert_same_rows(second.select("rev_id", "views_after"), [(1, 14), (2, 1)])
 
 
+@pytest.mark.parametrize(
+    "job", [edits.stream_edit_counts, edits.stream_edit_bursts, edits.stream_views_after_edits]
+)
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, out, monkeypatch, job):
+    hours = range(0, 20 * 168, 168)
+    inboxes = [deliver(tmp_path / "page_revisions", [edit(hour, "A", 60 * hour) for hour in hours])]
+    if job is edits.stream_views_after_edits:
+        inboxes.append(deliver(tmp_path / "pagecounts", [view("A", 1, hour) for hour in hours]))
+    before = rows_of(job(spark, *inboxes, out))
+    deliver(tmp_path / "page_revisions", [edit(-1, "A", 60 * hours[-1] - 10)])
+    folders_read, read = [], KeyedTable.read
+
+    def watched(*given):
+        rows = read(*given)
+        folders_read.append({Path(file).parent for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watched)
+    assert len(set(rows_of(job(spark, *inboxes, out))) - set(before)) == 1
+    *for_the_batch, for_the_result = folders_read
+    assert len(set().union(*for_the_batch)) <= 2 <= len(for_the_result)
+
+
 def test_an_older_record_never_overwrites_or_revives_a_page(spark, tmp_path, out):
     old, new = "2020-01-01T00:00:00Z", "2025-01-01T00:00:00Z"
     inbox = tmp_path / "records"
     write_text(inbox / "1.xml", page_xml(1, "A", "''first''"), page_xml(2, "B"), page_xml("", "C"))
     assert stop_and_restart(pages.stream_page_index, spark, str(inbox), out).count() == 2
-    write_text(inbox / "2.xml", page_xml(2, "B", "#redirect [[A]]", time=new))
+    cut_off = page_xml(3, "D").removesuffix("</page>")
+    write_text(inbox / "2.xml", page_xml(2, "B", "#redirect [[A]]", time=new), cut_off)
     assert pages.stream_page_index(spark, str(inbox), out).count() == 1
     write_text(inbox / "3.xml", page_xml(1, "A", "stale", time=old), page_xml(2, "B", time=old))
     index = pages.stream_page_index(spark, str(inbox), out)
     assert rows_of(index) == [(1, "A", "first", at("2024-04-01T00:00"))]
     rejected = KeyedTable(spark, f"{out}/newest", schemas.PAGES, ["page_id"]).rejected()
-    assert rows_of(rejected.select("reason")) == [("bad_field",)]
+    assert_same_rows(rejected.select("reason"), [("bad_field",), ("bad_xml",)])
