@@ -25,7 +25,7 @@ class Ranker:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-3) -> Self:
+    def fit(cls, winners: np.ndarray, losers: np.ndarray, penalty: float = 1e-4) -> Self:
         """Minimise the mean logistic loss of pairs of feature rows, with a ridge ``penalty``."""
         levels = np.linspace(0, 1, _RAMPS_PER_FEATURE + 1)
         knots = np.quantile(np.vstack([winners, losers]), levels, axis=0).T
