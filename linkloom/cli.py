@@ -89,11 +89,11 @@ COMMANDS: tuple[Callable, ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """Required parameters become positional arguments, and those with a default options."""
     parser = argparse.ArgumentParser(prog="linkloom", description=linkloom.__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in COMMANDS:
+    for function in jobs:
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
             function.__name__.replace("_", "-"), help=text.splitlines()[0], description=text
@@ -115,9 +115,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = COMMANDS) -> int:
+    """Run one of ``jobs`` in a session of its own."""
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     with build_session(f"linkloom {arguments.function.__name__}") as spark:
@@ -137,5 +137,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif default is False:
         command.add_argument(option, action="store_true")
     else:
-        kind = str if default is None else type(default)
+        optional = float if parameter.annotation == float | None else str
+        kind = optional if default is None else type(default)
         command.add_argument(option, type=kind, default=default, help="default: %(default)r")

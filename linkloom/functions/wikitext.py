@@ -23,9 +23,7 @@ CATEGORY_PREFIXES = ("Category", "분류")
 FILE_PREFIXES = ("File", "Image", "파일")
 
 # The URL schemes that MediaWiki links although no slashes follow them.
-_BARE_SCHEMES = (
-    "bitcoin", "geo", "magnet", "mailto", "matrix", "news", "sip", "sips", "sms", "tel", "urn", "xmpp"
-)
+_BARE_SCHEMES = "bitcoin|geo|magnet|mailto|matrix|news|sip|sips|sms|tel|urn|xmpp"
 
 # Ordinary pages stay below these, and are spared the steps that guard against the others.
 _USUAL_DEPTH = 16
@@ -99,7 +97,8 @@ def drop_notes(text: str) -> Column:
         for name in names
     ]
     guarded = _replace(text, "<", *disguises, element, (_UNCLOSED, "<"))
-    return F.expr(f"if({_count(text, '<')} > {_USUAL_TAGS}, {guarded}, {_replace(text, '<', element)})")
+    tags = f"octet_length({text}) - octet_length(replace({text}, '<'))"
+    return F.expr(f"if({tags} > {_USUAL_TAGS}, {guarded}, {_replace(text, '<', element)})")
 
 
 def drop_templates(text: str) -> Column:
@@ -125,7 +124,7 @@ def drop_switches(text: str) -> Column:
 def drop_web_links(text: str) -> Column:
     """Delete ``[URL label]`` links. Bare URLs stay."""
     with_slashes = r"(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//"
-    without_slashes = rf"(?<!\[\[)(?i:{'|'.join(_BARE_SCHEMES)}):(?=[^\s\]])"
+    without_slashes = rf"(?<!\[\[)(?i:{_BARE_SCHEMES}):(?=[^\s\]])"
     link = rf"\[(?:{with_slashes}|{without_slashes})[^\[\]\n]*+\]"
     return F.expr(_replace(text, "[", (link, "")))
 
@@ -211,11 +210,6 @@ class _Marks(NamedTuple):
     hides: str = "true"
 
 
-def _count(text: str, mark: str) -> str:
-    without = f"replace({text}, {quote(mark)})"
-    return f"(octet_length({text}) - octet_length({without})) div {len(mark)}"
-
-
 def _any_prefix(prefixes: Sequence[str]) -> str:
     return f"(?iu:{'|'.join(map(re.escape, prefixes)) or '(?!)'}):"
 
@@ -299,7 +293,7 @@ def _drop_paired_marks(text: str, marks: _Marks) -> str:
 def _headings(text: str) -> str:
     """Number the headings by running counts for each of the six levels.
 
-    A stretch of headings adds to the earlier counts down to its ``top`` level, and replaces the rest.
+    A stretch of headings adds to earlier counts down to its ``top`` level, and replaces the rest.
     """
     level = """least(length(line) - length(trim(LEADING '=' FROM line)),
                      length(line) - length(trim(TRAILING '=' FROM line)), 6)"""

@@ -24,9 +24,10 @@ MAX_HUBS = 62
 
 _SIMILARITY = "shared / (both_linkers - shared)"
 _PARTNER = ["page_id", "related_id", "both_linkers"]
-# An article's long lists are hashed into this many bits. Each differing bit proves a differing list.
+# An article's long lists are hashed into these bits. Each differing bit proves a differing list.
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
-_BLOCKS_PER_SAMPLE = 4
+# The blocks of a long list only serve to set bars, so they are this much smaller than a short list.
+_BLOCK_DIVISOR = 4
 
 
 def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFrame:
@@ -91,7 +92,7 @@ def _within_blocks(links: DataFrame, k: int, block: int) -> DataFrame:
     long list meets in all shorter ones. Of the partners that share nothing but one source, only
     those with the fewest linkers can be among the best, so the others are dropped at once.
     """
-    blocks = f"shiftleft(1L, int(ceil(log2(size * {_BLOCKS_PER_SAMPLE} / {block}))))"
+    blocks = f"shiftleft(1L, int(ceil(log2(size * {_BLOCK_DIVISOR} / {block}))))"
     part = F.expr(f"pmod(xxhash64(dst), nvl({blocks}, 1)) AS part")
     target = f"struct(linkers, dst, mask, n_long, {', '.join(_SIGNATURE)})"
     targets = F.expr(f"sort_array(collect_list({target})) AS targets")
@@ -121,7 +122,7 @@ def _most_long_lists(available: str) -> str:
 
 
 def _through_long_lists(links: DataFrame, met: DataFrame, k: int, block: int) -> DataFrame:
-    """The exact ``shared`` of the partners with a short or long list in common that clear the bar."""
+    """The exact ``shared`` of the partners with any list in common that may clear the bar."""
     met = materialize(met)
     bars = materialize(_bars(met, k))
     hopeful = lookup(met, bars, "page_id", "left").where(

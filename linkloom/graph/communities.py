@@ -58,7 +58,7 @@ def _first_labels(graph: Graph) -> DataFrame:
     pages = graph.senders(Direction.BOTH)
     lower = graph.send(pages, Direction.BOTH).where("sender < page_id").groupBy("page_id")
     followed = lower.agg(F.expr("min_by(sender, degree + xxhash64(sender) / 1E20) AS followed"))
-    return attach(pages, followed).selectExpr("page_id", "degree", "nvl(followed, page_id) AS label")
+    return attach(pages, followed).selectExpr(*pages.columns, "nvl(followed, page_id) AS label")
 
 
 def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
@@ -72,8 +72,8 @@ def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
 def _judge(graph: Graph, labels: DataFrame, chance: float) -> tuple[DataFrame, dict]:
     """Each page's ``wanted`` community. ``chance`` is the links expected between two link ends.
 
-    Also finds the number of ``restless`` pages, the ``keenest`` of them, and the ``surplus`` of link
-    ends inside communities over chance, which is modularity times the number of link ends.
+    Also finds the number of ``restless`` pages, the ``keenest`` of them, and the ``surplus`` of
+    link ends inside communities over chance, which is modularity times the number of link ends.
     """
     state = _with_volumes(labels, graph.partitions)
     offered = state.selectExpr("page_id", "label AS offer", "volume")

@@ -134,7 +134,7 @@ def recover_titles(
     pagecounts: Source,
     output: str,
 ) -> DataFrame:
-    """Write the misspelt titles of links and traffic as a table, with the article that each means."""
+    """Write a table of the misspelt titles of links and traffic, with the article each means."""
     recovered = lost_titles.recover_titles(
         read_table(spark, pages, schemas.PAGE_TITLES, ns="0"),
         _read_links(spark, links),

@@ -77,7 +77,7 @@ def merge_pages(spark: SparkSession, dump: Source, store: str, delivery: str) ->
 def merge_links(spark: SparkSession, dump: Source, store: str, delivery: str) -> DataFrame:
     """Replace all links of each page that has a link in a SQL dump.
 
-    Statements that are cut off and links that lack a field are kept with the table's rejected input.
+    Cut-off statements and links that lack a field are kept with the table's rejected input.
     Returns all stored links with their ``origin``: ``dump`` for this delivery, else ``stored``.
     """
     table = open_table(spark, store, "links")

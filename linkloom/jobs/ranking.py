@@ -141,12 +141,13 @@ def _advance(graph: Graph, damping: float, scores: DataFrame) -> DataFrame:
     return checkpoint(pagerank.advance(graph, scores.drop("score"), scores, 1, damping))[0]
 
 
-def _write_sorted(scores: DataFrame, by: str, ascending: bool, limit: int, output: str) -> DataFrame:
-    ordered = scores.orderBy(F.expr(by), "page_id", ascending=[ascending, True])
+def _write_sorted(rows: DataFrame, by: str, ascending: bool, limit: int, output: str) -> DataFrame:
+    ordered = rows.orderBy(F.expr(by), "page_id", ascending=[ascending, True])
     wanted = ordered.limit(limit) if limit > 0 else ordered
     lines = outputs.write_lines(wanted, tsv_line(schemas.SORTED_SCORES), output)
-    rows = parse_tsv(lines.selectExpr("value", "_metadata.file_name"), schemas.SORTED_SCORES)
-    placed = running_total(rows, "file_name", f"{by} {'ASC' if ascending else 'DESC'}, page_id", "1")
+    stored = parse_tsv(lines.selectExpr("value", "_metadata.file_name"), schemas.SORTED_SCORES)
+    direction = "ASC" if ascending else "DESC"
+    placed = running_total(stored, "file_name", f"{by} {direction}, page_id", "1")
     return placed.selectExpr("running_total AS place", "page_id", "score")
 
 

@@ -19,8 +19,9 @@ def recover_titles(
     with its loose form the highest id is taken. Links and views are summed per title first, so
     each distinct title is loosened only once.
     """
-    linked = drop_redirect_sources(links, redirects).selectExpr("title", "1 AS links", "0L AS views")
-    used = normalize_titles(linked.union(traffic.selectExpr("title", "0", "nvl(view_count, 0)")))
+    viewed = traffic.selectExpr("title", "0 AS links", "nvl(view_count, 0) AS views")
+    linked = drop_redirect_sources(links, redirects).selectExpr("title", "1", "0")
+    used = normalize_titles(viewed.union(linked))
     totals = used.where("title IS NOT NULL").groupBy("title").agg(
         F.expr("sum(links) AS n_links"), F.expr("sum(views) AS pageview")
     )

@@ -31,7 +31,7 @@ def term_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def morpheme_index(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each word stem occurs in each document, in any inflected form or compound."""
+    """How often each word stem occurs in each document, with its particles and in compounds."""
     postings = materialize(indexes.term_index(_documents(spark, folder)))
     words = stems.vocabulary(postings)
     return stems.stem_index(postings, stems.stem_terms(words.select("term"), words))

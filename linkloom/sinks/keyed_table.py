@@ -125,13 +125,13 @@ class KeyedTable:
         """Data folders that no new reader needs, for a retention job to remove."""
         current = {path for layers in self._layers.values() for path in layers}
         names = folders.child_names(self._spark, f"{self._path}/data")
-        return [path for name in names for path in self._written(name).values() if path not in current]
+        return sorted({path for name in names for path in self._written(name).values()} - current)
 
     def _written(self, folder: str) -> dict[int, str]:
         """Where the rows of each part lie in a data folder."""
         path = f"{self._path}/data/{folder}"
-        names = (name for name in folders.child_names(self._spark, path) if name.startswith("part="))
-        return {int(name.removeprefix("part=")): f"{path}/{name}" for name in names}
+        names = (name.partition("=") for name in folders.child_names(self._spark, path))
+        return {int(part): f"{path}/part={part}" for label, _, part in names if label == "part"}
 
     def _read_marker(self, path: str) -> _Commit:
         [name] = (name for name in folders.child_names(self._spark, path) if name[0].isalpha())

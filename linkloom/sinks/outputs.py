@@ -58,7 +58,8 @@ def write_lines_with_tables(
     _require_replaceable(spark, path)
     set_aside(spark, path)
     writes = [partial(rows.selectExpr(line).write.save, path, "text", "append", **_UNMARKED)]
-    writes += [partial(_write, table, "parquet", f"{path}/{name}") for name, table in tables.items()]
+    for name, table in tables.items():
+        writes.append(partial(_write, table, "parquet", f"{path}/{name}"))
     together(spark, *writes)
     folders.create_file(spark, f"{path}/_SUCCESS")
 

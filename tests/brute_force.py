@@ -49,9 +49,8 @@ def revisions(record: str) -> list[tuple]:
     element = page and ElementTree.fromstring(re.search("(?s)<page>.*?</page>", record)[0])
     rows = []
     for revision in element.findall("revision") if page else []:
-        own, editor, time = (
-            revision.findtext(path, "").strip(_SPACE) for path in ("id", "contributor/id", "timestamp")
-        )
+        paths = "id", "contributor/id", "timestamp"
+        own, editor, time = (revision.findtext(path, "").strip(_SPACE) for path in paths)
         ids = [int(text) if re.fullmatch("[0-9]{1,18}", text) else None for text in (own, editor)]
         text = revision.findtext("text")
         content = revision.findtext("comment"), None if text is None else len(text.encode())
@@ -182,7 +181,8 @@ def stems(frequencies: Counter, terms: set[str]) -> dict[str, list[str]]:
     def peeled(word: str) -> str:
         for stem, ending in cuts(word):
             family = sum(frequencies[stem + particle] for particle in ["", *particles])
-            if ending in particles and (size(stem) >= usual or family >= max(2 * frequencies[word], 1)):
+            is_credible = size(stem) >= usual or family >= max(2 * frequencies[word], 1)
+            if ending in particles and is_credible:
                 return peeled(stem)
         return word
 

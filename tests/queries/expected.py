@@ -103,7 +103,7 @@ class Expected(Facts):
 
     def read_site_namespaces(self):
         files = table_rows(self.folder, "site_info", "json_text")
-        documents = Counter(pair for (text,) in files for pair in brute_force.namespaces_in_json(text))
+        documents = Counter(pair for (t,) in files for pair in brute_force.namespaces_in_json(t))
         headers = Counter(pair for t in self.xml_texts for pair in brute_force.namespaces_in_xml(t))
         return [(*pair, documents[pair], headers[pair]) for pair in documents + headers]
 

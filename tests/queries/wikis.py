@@ -91,12 +91,14 @@ _REVISIONS = (
     "<revision><id> 901 </id><comment> a &amp;amp;\n b </comment><text>é&lt;😀</text></revision>"
     '<revision><id>901</id><contributor deleted="deleted" /><comment /><text /></revision>'
     "<revision><id>902</id><contributor><ip>x</ip></contributor><timestamp>x</timestamp></revision>"
-    "<revision><id>903</id><contributor>\n<id>-1</id>\n</contributor><comment> </comment></revision>"
+    "<revision><id>903</id><contributor>\n<id>-1</id>\n</contributor>"
+    "<comment> </comment></revision>"
     "<revision><id>904</id><contributor>anonymous</contributor><comment>null</comment></revision>"
     "<revision><contributor><id>5</id></contributor></revision><revision />"
 )
 _NAMESPACES = (
-    '<namespaces>\n<namespace key="0" case="first-letter" />\n<namespace key="-1">A &amp; B</namespace>'
+    '<namespaces>\n<namespace key="0" case="first-letter" />\n'
+    '<namespace key="-1">A &amp; B</namespace>'
     '<namespace key="1"> 토론 </namespace><namespace key="01"> 토론 </namespace>'
     '<namespace key="2">null</namespace><namespace key="3">007</namespace>'
     '<namespace key="4"> </namespace><namespace key="5"></namespace><namespace>No key</namespace>'
@@ -145,7 +147,8 @@ ODD_ROWS = {
         *[view("A B", 3, delay=25), view("Sink", 100, hour=144), view("Sink", 100, hour=143)],
         *[view("Huge", 140, hour=24), view("Huge", 100, hour=192), view("Huge", 99, hour=900)],
         *[view(title, 1) for title in ("토론:", "토론", ":x", "Other:x", "user_talk:x:y")],
-        *[view(title, 2) for title in ("%41LPHA", "a%5f%20b_", "%2541lpha", "%41%FFlpha", "A+B", "_")],
+        *[view(title, 2) for title in ("%41LPHA", "a%5f%20b_", "%2541lpha", "%41%FFlpha")],
+        *[view(title, 2) for title in ("A+B", "_")],
         *[view(quote("퀵_정렬"), None), view(unicodedata.normalize("NFD", "퀵_정렬"), 3)],
         *[view(title, 1, hour=3) for title in ["User_talk:x:y", *_ODD_TITLES]],
     ],
@@ -181,7 +184,8 @@ ODD_ROWS = {
     "site_info": [
         (text,)
         for text in (
-            *[_SITE_INFO, f" {_SITE_INFO}\n", _SITE_INFO[:-1], f"{_SITE_INFO} x", f"[{_SITE_INFO}]"],
+            *[_SITE_INFO, f" {_SITE_INFO}\n", _SITE_INFO[:-1], f"{_SITE_INFO} x"],
+            f"[{_SITE_INFO}]",
             *[f"{_SITE_INFO},{_SITE_INFO}", f"{_SITE_INFO}]", '{"query": {"namespaces": {}}}', ""],
             *['{"query": {"namespaces": [{"*": "x"}]}}', '{"error": {}}', "null", "<html>"],
             '{"query": {"namespaces": {"1": {"*": "Old"}, "1": {"*": "New", "*": "Newer"}}}}',

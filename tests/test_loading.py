@@ -77,17 +77,19 @@ def test_a_page_that_the_end_of_a_file_cuts_off_is_refused(spark, tmp_path, out,
 def test_revisions_give_a_history_and_edit_counts(spark, tmp_path, out):
     second = "<revision><id>901</id></revision><revision><id>x</id></revision></page>"
     pages = page_xml(1, "A_b").replace("</page>", second), *[page_xml(2, "Talk", ns=1)] * 2, BROKEN
-    counts = str(tmp_path / "counts")
-    history = loading.extract_revisions(spark, dump_file(tmp_path / "dump.xml", *pages), out, counts)
+    dump, counts = dump_file(tmp_path / "dump.xml", *pages), str(tmp_path / "counts")
+    history = loading.extract_revisions(spark, dump, out, counts)
     assert_same_rows(history.select("rev_id", "page_id"), [(900, 1), (901, 1), (900, 2)])
     assert sorted(stored_lines(counts)) == ["A b\t2", "Talk\t1"]
-    assert_same_rows(spark.read.parquet(f"{out}.rejected").drop("record"), [["bad_rev_id"], ["bad_xml"]])
+    rejected = spark.read.parquet(f"{out}.rejected").select("reason")
+    assert_same_rows(rejected, [("bad_rev_id",), ("bad_xml",)])
 
 
 def test_namespaces_are_collected_from_gzip_json_and_dump_headers(spark, tmp_path, out):
     listed = {"query": {"namespaces": {"14": {"*": "분류"}, "x": {"*": "X"}, "2": {"*": 2}}}}
     write_text(tmp_path / "site" / "cut.json", json.dumps(listed)[:-1])
-    (tmp_path / "site" / "a.json.gz").write_bytes(gzip.compress(json.dumps(listed, indent=1).encode()))
+    on_many_lines = json.dumps(listed, indent=1).encode()
+    (tmp_path / "site" / "a.json.gz").write_bytes(gzip.compress(on_many_lines))
     dump = dump_file(tmp_path / "dump.xml", page_xml(1, "A"))
     found = loading.collect_namespaces(spark, str(tmp_path / "site"), dump, out)
     assert_same_rows(found, [(0, "", 0, 1), (14, "분류", 1, 1)])
@@ -107,7 +109,8 @@ def test_sql_dumps_may_be_gzip_with_very_long_lines(spark, tmp_path, out):
 
 
 def test_view_totals_pass_32_bits_and_invalid_lines_are_set_aside(spark, tmp_path, out):
-    logs = write_text(tmp_path / "log", "ko A 4294967296 0", "ko.m A 1", "ko a x 0", *["ko  1 0"] * 2)
+    invalid = "ko a x 0", "ko  1 0", "ko  1 0"
+    logs = write_text(tmp_path / "log", "ko A 4294967296 0", "ko.m A 1", *invalid)
     loading.sum_page_views(spark, logs, out)
     assert stored_lines(out) == ["A\t4294967297"]
     assert reasons(out) == ["bad_count", "bad_title", "bad_title"]

@@ -73,7 +73,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, out):
     assert rows_of(KeyedTable(spark, out, ROWS, ["id"]).read()) == [(1, "first")]
 
 
-def test_of_two_writers_that_both_find_a_commit_number_free_only_one_commits(spark, out, monkeypatch):
+def test_of_two_writers_that_race_for_a_commit_only_one_wins(spark, out, monkeypatch):
     first, second = (KeyedTable(spark, out, ROWS, ["id"]) for _ in range(2))
 
     def rename_just_too_late(_, source: str, target: str) -> None:

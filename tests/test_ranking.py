@@ -100,7 +100,7 @@ def test_unreadable_edges_are_quarantined(spark, tmp_path, out):
 
 def test_the_list_of_a_page_with_a_third_of_the_edges_is_sorted_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(link_lists, "MAX_SORTED_AT_ONCE", 500)
-    edges = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 100) AS src", "id * 7 % 2000 AS dst")
+    edges = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 100) src", "id * 7 % 2000 dst")
     targets = defaultdict(list)
     for src, dst in sorted(rows_of(edges)):
         targets[src].append(str(dst))
