@@ -147,11 +147,10 @@ def _prepared(texts: DataFrame, similarity: Similarity) -> Iterator[_Join]:
     firsts = linkable.groupBy("digest").agg(
         F.expr("min(doc_id) AS class_id"), F.expr("max(most_holders) > count(*) AS has_rivals")
     )
-    classes = materialize(
-        lookup(linkable, firsts, "digest")
-        .select("doc_id", "n_shingles", "class_id", "has_rivals")
-        .union(profiles.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "false"))
+    alone = profiles.where("digest IS NULL").selectExpr(
+        "doc_id", "n_shingles", "doc_id AS class_id", "false AS has_rivals"
     )
+    classes = materialize(alone.union(lookup(linkable, firsts, "digest").select(alone.columns)))
     # A class whose leading shingles are all its own links to nothing outside it.
     representatives = sized(classes.where("has_rivals AND doc_id = class_id").select("doc_id"))
     leaders = linkable.join(representatives, "doc_id", "left_semi")

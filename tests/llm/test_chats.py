@@ -36,7 +36,8 @@ def test_only_conversations_that_begin_no_longer_one_are_kept(spark):
     for conv_id, entries in logged.items():
         copies[tuple(entry[1:] for entry in sorted(entries))].append(conv_id)
     continued = {whole[:end] for whole in copies for end in range(len(whole))}
-    expected = [(ids[0], len(whole), len(ids)) for whole, ids in copies.items() if whole not in continued]
+    maximal = copies.keys() - continued
+    expected = [(copies[whole][0], len(whole), len(copies[whole])) for whole in maximal]
     assert sorted(maximal_conversations(log(spark, turns)).collect()) == sorted(expected)
 
 

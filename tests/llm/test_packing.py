@@ -16,7 +16,8 @@ END = 1
 
 @pytest.mark.parametrize("capacity", [Capacity(), Capacity(512, documents=3, attention=300**2)])
 def test_all_tokens_are_placed_within_every_limit(docs, texts, word_ids, capacity):
-    placed = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END, capacity, block_bytes=200_000)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    placed = pack_documents(docs, tokenizer, END, capacity, block_bytes=200_000)
     ids = {doc_id: [*word_ids(text), END] for doc_id, text in texts.items()}
     pieces = assert_packed(placed.collect(), ids, capacity)
     assert {row.sequence_id: tuple(row[1:]) for row in sequences(placed).collect()} == {

@@ -52,7 +52,8 @@ def test_every_stage_equals_brute_force_on_its_own_input(
         corpora.by_id((row.doc_id, row.text) for row in given) for given in stage_inputs
     )
     assert len(good.keys() - texts.keys()) <= 2 and len(texts.keys() - good.keys()) <= 5
-    assert distinct == {one: text for text, one in {text: one for one, text in good.items()}.items()}
+    last_with = {text: doc_id for doc_id, text in good.items()}
+    assert distinct == {doc_id: text for text, doc_id in last_with.items()}
     assert apart == {one: distinct[one] for one in brute_force.components(distinct).values()}
     kept = {doc_id: brute_force.words_of(text) for doc_id, text in cut.items()}
     assert kept == brute_force.kept_words(apart)

@@ -30,7 +30,7 @@ def test_unseen_documents_are_judged_right_despite_odd_labels(spark, mixed, docs
     odd = [(None, 1), (300, None), (301, 0), (301, 1), (1, 1), (9999, 0), (302, 7)]
     scores, model = classify(mixed, spark.createDataFrame(marks + odd, LABELS), max_per_label=100)
     found = scores.collect()
-    assert sorted((one, verdict) for one, _, verdict in found) == [(n, is_good(n)) for n in range(500)]
+    assert [row.predicted for row in sorted(found)] == list(map(is_good, range(500)))
     assert sorted(model.score(mixed).collect()) == sorted(found)
 
     of_odd_rows = model.score(docs).collect()

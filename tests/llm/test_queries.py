@@ -73,7 +73,8 @@ def test_packing_plan(spark, folder, corpus_ids):
 def test_token_counts(spark, folder, corpus):
     counts = dict(queries.token_counts(spark, folder).collect())
     assert counts.keys() == corpus.keys()
-    assert all(len(text.split()) <= counts[one] <= len(text.encode()) for one, text in corpus.items())
+    for doc_id, text in corpus.items():
+        assert len(text.split()) <= counts[doc_id] <= len(text.encode())
 
 
 def test_formatted_chats(spark, folder, sql):

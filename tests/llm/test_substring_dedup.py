@@ -33,7 +33,7 @@ def test_cutting_leaves_clean_texts_and_other_columns_alone(docs, texts):
 
 
 def test_windows_are_judged_on_the_input_and_line_breaks_survive(spark):
-    rows = [(1, "a b c"), (2, "x\ny a b c z\n"), (3, "b c z q"), (4, "x y z"), (5, "a\tb c"), (6, None)]
+    rows = list(enumerate(["a b c", "x\ny a b c z\n", "b c z q", "x y z", "a\tb c", None], 1))
     cut = cut_repeats(corpora.frame(spark, rows), window=3, count_as="count")
     assert sorted(cut.select("doc_id", "text", "count").collect()) == [
         (1, "a b c", 0),

@@ -63,7 +63,9 @@ def test_access_counting_and_occurrences(spark, folder, stream):
     assert sorted(store.occurrences(END).collect()) == [at[:3] for at in stream if at[3] == END]
 
 
-@pytest.mark.parametrize("size, n_ids", [(1, 1), (600, 1), (512, 2), (1025, 257), (200_000, 90_000)])
+@pytest.mark.parametrize(
+    "size, n_ids", [(1, 1), (600, 1), (512, 2), (1025, 257), (200_000, 90_000)]
+)
 def test_a_wavelet_matrix_agrees_with_the_plain_sequence(size, n_ids):
     rng = np.random.default_rng(size)
     ids = (3 * rng.integers(0, n_ids, size)).astype(TOKEN_ID)
