@@ -9,14 +9,15 @@ empty, other columns pass through whatever their names, and no rows give no rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom import scratch
+from linkloom import cli, scratch
 from linkloom.llm.exact_dedup import drop_exact_duplicates
 from linkloom.llm.jaccard_join import drop_near_duplicates
-from linkloom.llm.packing import pack_documents
+from linkloom.llm.packing import pack_documents, sequences
 from linkloom.llm.quality import drop_low_quality
 from linkloom.llm.queries import PACKING_END_ID, WORD_TOKENIZER, read_table, training_labels
 from linkloom.llm.substring_dedup import cut_repeats
 from linkloom.llm.tokenizing import tokenizer_file
+from linkloom.sinks.outputs import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +69,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch.release(docs)
         docs = kept
     return docs
+
+
+def prepare(spark: SparkSession, tables: str, output: str) -> None:
+    """Run the pipeline on a folder of tables, and write one row per training sequence."""
+    write_table(sequences(run(spark, tables)), output)
+
+
+if __name__ == "__main__":
+    raise SystemExit(cli.main(jobs=[prepare]))
