@@ -27,7 +27,7 @@ _MAX_ITERATIONS = 1000
 
 
 def suggest_links(
-    articles: DataFrame, edges: DataFrame, k: int = 5, favourites: int = 50
+    articles: DataFrame, edges: DataFrame, k: int = 5, favourites: int = 100
 ) -> DataFrame:
     """For each ``page_id``, the ``k`` likeliest articles ``target_id`` that it does not link to.
 

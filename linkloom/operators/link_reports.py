@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
+from linkloom.operators.copies import repeated
 from linkloom.operators.joins import lookup, sized
 from linkloom.operators.links import (
     drop_redirect_sources,
@@ -15,8 +16,18 @@ from linkloom.operators.links import (
 )
 
 
-def malformed_rows(pages: DataFrame, links: DataFrame, redirects: DataFrame) -> DataFrame:
+def tally_links(links: DataFrame) -> DataFrame:
+    """The links counted as ``copies``, with the titles of all well-formed ones made alike.
+
+    That leaves about a row per source, and is all that the two reports below need to know.
+    """
+    title = F.when(row_status("from_id") == "ok", "any").otherwise(F.col("title")).alias("title")
+    return links.groupBy("from_id", title, "ns").agg(F.expr("count(*) AS copies"))
+
+
+def malformed_rows(pages: DataFrame, link_tally: DataFrame, redirects: DataFrame) -> DataFrame:
     """The rows of all three tables that lack an id or a title, led by their ``source_table``."""
+    links = repeated(link_tally.where(row_status("from_id") != "ok"))
 
     def of(table: str, rows: DataFrame, id_column: str) -> DataFrame:
         malformed = rows.withColumn("reason", row_status(id_column)).where("reason <> 'ok'")
@@ -32,16 +43,12 @@ def malformed_rows(pages: DataFrame, links: DataFrame, redirects: DataFrame) ->
 
 
 def stage_counts(
-    pages: DataFrame, links: DataFrame, redirects: DataFrame, edges: DataFrame
+    pages: DataFrame, link_tally: DataFrame, redirects: DataFrame, edges: DataFrame
 ) -> DataFrame:
     """``stage`` and ``n_rows`` before and after each cleaning step that leads to ``edges``."""
     flagged_pages = pages.join(_redirect_flags(redirects, "page_id"), "page_id", "left")
-    per_source = links.groupBy("from_id").agg(
-        F.expr("count(*) AS n_all"),
-        F.expr("count_if(ns = 0) AS n_main"),
-        F.expr("count_if(ns = 0 AND from_id IS NOT NULL AND title <> '') AS n_usable"),
-    )
-    flagged_sources = per_source.join(_redirect_flags(redirects, "from_id"), "from_id", "left")
+    flagged_links = lookup(link_tally, _redirect_flags(redirects, "from_id"), "from_id", "left")
+    is_kept = "ns = 0 AND from_id IS NOT NULL AND title <> '' AND is_redirect IS NULL"
     page_counts = _counts(
         flagged_pages,
         pages="count(*)",
@@ -49,10 +56,10 @@ def stage_counts(
         articles="count_if(ns = 0 AND title <> '' AND is_redirect IS NULL)",
     )
     link_counts = _counts(
-        flagged_sources,
-        links="sum(n_all)",
-        main_links="sum(n_main)",
-        kept_links="sum(n_usable) FILTER (WHERE is_redirect IS NULL)",
+        flagged_links,
+        links="sum(copies)",
+        main_links="sum(copies) FILTER (WHERE ns = 0)",
+        kept_links=f"sum(copies) FILTER (WHERE {is_kept})",
     )
     redirect_counts = _counts(redirects, redirects="count(*)", main_redirects="count_if(ns = 0)")
     edge_counts = _counts(edges.groupBy("src").count(), edges="sum(count)", ranked_pages="count(*)")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
 from linkloom.functions.time import utc_date
+from linkloom.operators.copies import repeated
 from linkloom.operators.joins import lookup
 
-_COPIES_AT_ONCE = 100_000
-
 
 def summed_log(parsed: DataFrame) -> DataFrame:
     """A parsed log with its ok lines summed per ``title``, exactly as logged, and the others kept.
@@ -22,9 +21,7 @@ def summed_log(parsed: DataFrame) -> DataFrame:
     lines = parsed.groupBy("status", "title", F.expr("if(status = 'ok', NULL, record) AS record"))
     copies = F.expr("if(status = 'ok', 1, count(*)) AS copies")
     summed = lines.agg(F.expr("sum(if(status = 'ok', view_count, 0)) AS view_count"), copies)
-    batches = summed.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE})) AS left")
-    restored = batches.selectExpr("*", f"explode(sequence(1, least(left, {_COPIES_AT_ONCE})))")
-    return restored.select(parsed.columns)
+    return repeated(summed).select(parsed.columns)
 
 
 def sum_per_title(rows: DataFrame, amount: str, name: str) -> DataFrame:

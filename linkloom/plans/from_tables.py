@@ -10,6 +10,7 @@ from linkloom.operators.edits import edit_counts
 from linkloom.operators.features import article_features
 from linkloom.operators.links import articles, link_graph
 from linkloom.operators.traffic import view_totals
+from linkloom.scratch import cached
 from linkloom.sinks import outputs
 from linkloom.sources import schemas
 from linkloom.sources.files import Source, read_table
@@ -22,11 +23,13 @@ def build_link_graph(
 
     Rows without an id or a title are quarantined with the reason.
     """
-    tables = _read_graph_tables(spark, pages, links, redirects)
-    malformed = link_reports.malformed_rows(*tables)
-    edges = outputs.write_table(link_graph(*tables), output, replace=True, rejected=malformed)
-    counts = link_reports.stage_counts(*tables, edges)
-    outputs.write_tsv(counts, outputs.beside(output, "counts"), replace=True)
+    pages, links, redirects = _read_graph_tables(spark, pages, links, redirects)
+    with cached(link_reports.tally_links(links)) as tally:
+        malformed = link_reports.malformed_rows(pages, tally, redirects)
+        graph = link_graph(pages, links, redirects)
+        edges = outputs.write_table(graph, output, replace=True, rejected=malformed)
+        counts = link_reports.stage_counts(pages, tally, redirects, edges)
+        outputs.write_tsv(counts, outputs.beside(output, "counts"), replace=True)
     return edges
 
 

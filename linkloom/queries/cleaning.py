@@ -56,7 +56,8 @@ def link_graph(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts before and after each cleaning stage."""
     wiki = Wiki(spark, folder)
-    return link_reports.stage_counts(wiki.pages, wiki.links, wiki.redirects, inputs.edges(wiki))
+    tally = link_reports.tally_links(wiki.links)
+    return link_reports.stage_counts(wiki.pages, tally, wiki.redirects, inputs.edges(wiki))
 
 
 def link_fates(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,6 +116,13 @@ def test_view_totals_pass_32_bits_and_invalid_lines_are_set_aside(spark, tmp_pat
     assert reasons(out) == ["bad_count", "bad_title", "bad_title"]
 
 
+def test_resolving_links_sets_bad_links_and_titles_aside(spark, out):
+    links = lines(spark, ["1\tA_b\t0", "x\tA_b\t0", "2\tUnknown\t0", "3\tA_b\t1", "4\tA_b"])
+    cleaning.resolve_links(spark, links, lines(spark, ["7\tA b", "8\t"]), out)
+    assert stored_lines(out) == ["1\t7"]
+    assert reasons(out) == ["bad_id", "bad_ns", "bad_title"]
+
+
 def test_conflicting_ids_are_quarantined_with_all_their_lines(spark, tmp_path, out):
     snapshot = write_text(tmp_path / "ranks", "1\t1.0\t2", "1\t1.0\t2", "2\t1", "2\t2", "3\tNaN")
     assert rows_of(loading.load_ranks(spark, snapshot, out)) == [(1, 1.0, "2", 1)]
