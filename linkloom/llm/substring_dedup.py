@@ -44,13 +44,18 @@ def repeated_spans(
 
 
 def cut_repeats(
-    docs: DataFrame, window: int = 50, first_length: int = 16, count_as: str | None = None
+    docs: DataFrame,
+    window: int = 50,
+    first_length: int = 16,
+    count_as: str | None = None,
+    length_in: str | None = None,
 ) -> DataFrame:
     """``docs`` with the words of their :func:`repeated_spans` cut out of ``text``.
 
     A text without repeats stays exactly as it is, even if null. In the others each kept word
     but the last keeps the white space after it; one that loses all words stays, empty.
-    ``count_as`` names a column to put the number of removed words in.
+    ``count_as`` names a column to put the number of removed words in. If ``docs`` has a column
+    ``length_in``, it gets the new number of characters of each text that was cut.
     """
     rows = unique_documents(docs)
     found = _find_spans(texts_of(rows), window, first_length, BLOCK_BYTES)
@@ -60,11 +65,15 @@ def cut_repeats(
     spans = F.col("spans")
     columns = {name: F.col("row")[name] for name in rows.columns}
     text = columns["text"]
-    columns["text"] = F.when(spans.isNull(), text).otherwise(_outside(text, spans))
+    columns["text"] = F.when(spans.isNull(), text).otherwise(F.col("kept"))
+    if length_in in columns:
+        length = F.length("kept").cast(rows.schema[length_in].dataType)
+        columns[length_in] = F.when(spans.isNull(), columns[length_in]).otherwise(length)
     if count_as:
         removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start)
         columns[count_as] = F.nvl(removed, F.lit(0)).cast("long")
-    return joined.select(*(column.alias(name) for name, column in columns.items()))
+    cut = joined.withColumn("kept", F.when(spans.isNotNull(), _outside(text, spans)))
+    return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _find_spans(texts: DataFrame, window: int, first_length: int, block_bytes: int) -> DataFrame:

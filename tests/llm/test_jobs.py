@@ -16,10 +16,11 @@ def test_every_job_runs_on_the_output_of_another(spark, out):
     first, second = corpora.prose(rng, 20), corpora.prose(rng, 20)
     texts = [first, first, f"{first} Again.", f"{second} {first}", corpora.junk(rng)]
     docs = corpora.frame(spark, list(enumerate(texts)))
-    docs.selectExpr("*", "int(doc_id < 4) AS quality").write.parquet(f"{out}/docs")
+    docs.write.parquet(f"{out}/docs")
+    docs.selectExpr("doc_id", "int(doc_id < 4) AS quality").write.parquet(f"{out}/labels")
     spark.sql("SELECT 1 conv_id, 0 turn, 'user' role, 'Hi' text").write.parquet(f"{out}/turns")
     script = f"""
-        drop-low-quality {out}/docs {out}/docs {out}/good --reject-share 0.2
+        drop-low-quality {out}/docs {out}/labels {out}/good --reject-share 0.2
         drop-copies {out}/good {out}/distinct --index {out}/index
         drop-near-copies {out}/distinct {out}/apart
         cut-repeats {out}/apart {out}/cut
