@@ -7,7 +7,6 @@ empty, other columns pass through whatever their names, and no rows give no rows
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom import cli, scratch
 from linkloom.llm.exact_dedup import drop_exact_duplicates
@@ -40,11 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every document stays, even if none of its words do.
     """
-    cut = cut_repeats(docs)
-    if "n_chars" not in cut.columns:
-        return cut
-    length = F.length("text").cast(cut.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return cut_repeats(docs, length_in="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
