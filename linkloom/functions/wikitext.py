@@ -185,9 +185,10 @@ def decode_entities(text: str) -> Column:
     # Shortest names first: a map is searched in order, and the common entities are short.
     names = sorted((name for name in html5 if name.endswith(";")), key=len)
     table = json.dumps({f"&{name}": html5[name] for name in names}, separators=(",", ":"))
+    # ILIKE would have every JVM load the Unicode case tables, which takes seconds.
     numeric = """
         transform(
-            array(bigint(conv(btrim(entity, '&#xX;'), if(entity ILIKE '&#x%', 16, 10), 10))),
+            array(bigint(conv(btrim(entity, '&#xX;'), if(entity RLIKE '[xX]', 16, 10), 10))),
             code -> CASE WHEN code BETWEEN 1 AND 55295 OR code BETWEEN 57344 AND 1114111
                          THEN decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32')
                     END)[0]

@@ -34,7 +34,7 @@ CASES = {
     "a {{{{t}}|x}} b {{box|{{math|{x}}}|y}} c": "a b c",
     "a [mailto:x@y.example mail] [TEL:1] b [[news:today]] [note: c]": "a b news:today [note: c]",
     "a [[File:x|see [1]]] b [[T|c [2]]] [[File:x|[[U|[d]]]] e": "a b c [2] e",
-    "&#000000000065; &#x000000000041;": "A A",
+    "&#000000000065; &#x000000000041; &#X41;": "A A A",
 }
 
 
