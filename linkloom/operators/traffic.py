@@ -16,7 +16,7 @@ from linkloom.operators.joins import lookup
 def summed_log(parsed: DataFrame) -> DataFrame:
     """A parsed log with its ok lines summed per ``title``, exactly as logged, and the others kept.
 
-    The result is small enough to cache, so totals and quarantine share one pass over the log.
+    Totals and quarantine can thus share one pass over the log.
     """
     lines = parsed.groupBy("status", "title", F.expr("if(status = 'ok', NULL, record) AS record"))
     copies = F.expr("if(status = 'ok', 1, count(*)) AS copies")
