@@ -7,6 +7,7 @@ no lattice and no path is stored.
 
 import math
 import re
+from array import array
 from collections.abc import Callable, Mapping
 from functools import lru_cache
 
@@ -19,18 +20,19 @@ from sentencepiece import SentencePieceProcessor
 from linkloom.llm.tasks import map_texts
 from linkloom.llm.words import WordMemo, objects, split_before
 
-# SentencePiece writes a space as this mark, and scores an unknown character this far below the
-# least likely piece.
+# SentencePiece writes a space as this mark, scores an unknown character this far below the least
+# likely piece, and counts on from zero once the score of a path is beyond this size.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+_LARGEST_SCORE = 100_000.0
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, whatever its id. Null and empty texts have 0.
 
     The pieces, scores and normalisation are those of the SentencePiece model in ``model_file``.
-    The count is that of the best-scoring segmentation, as a unigram tokenizer finds it. A model
-    of another type is read as a unigram vocabulary too, so its own encoder may count otherwise.
+    A unigram model is counted by the rules of its own encoder. A model of another type is read as
+    a unigram vocabulary of the ``tokenizers`` library, so its own encoder may count otherwise.
     """
     return map_texts(
         docs, lambda texts: {"n_tokens": _load(model_file).count(texts)}, "n_tokens long"
@@ -38,7 +40,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 class UnigramCounter:
-    """Counts pieces by the rules of unigram tokenizers.
+    """Counts pieces by the rules of the unigram model in the ``tokenizers`` library.
 
     - Scores add up in double precision. Of equally good ways to a place, the one whose last piece
       starts earliest wins.
@@ -101,6 +103,47 @@ class UnigramCounter:
         return counts[len(word) - 1]
 
 
+class SentencePieceCounter(UnigramCounter):
+    """The same with the arithmetic of SentencePiece, whose rounding decides near ties.
+
+    Scores add up in single precision, so how a word is cut depends on the score of all the text
+    before it. Texts are therefore counted whole, which is slower than once per distinct word.
+    """
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        return self._count_words([self._normalize(text) for text in objects(texts)]).to_numpy()
+
+    def _viterbi(self, word: str) -> int:
+        """Storing a score rounds it. ``shifts`` holds what was taken off all scores at a place."""
+        best = array("f", [-math.inf]) * len(word) + array("f", [0.0])
+        shifts = array("f", [0.0]) * len(word)
+        counts = array("q", [0]) * len(best)
+        ends_in_run = bytearray(len(best))
+        before = last_shift = -1
+        for end, (length, score, tokens, forms_runs) in self._automaton.iter(word):
+            earlier, before = before, end - length
+            if last_shift > earlier:
+                for shift in shifts[earlier + 1 : before + 1]:
+                    best[end] -= shift
+            held = best[end]
+            best[end] = max(held, best[before] + score)
+            if best[end] > held:
+                counts[end] = counts[before] + (0 if forms_runs and ends_in_run[before] else tokens)
+                ends_in_run[end] = forms_runs
+            # The single character is the last match with this end.
+            if length == 1 and abs(best[end]) > _LARGEST_SCORE:
+                shifts[end], best[end], last_shift = best[end], 0.0, end
+        return counts[len(word) - 1]
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can list several best segmentations."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=2))
+    except RuntimeError:
+        return False
+
+
 @lru_cache(maxsize=1)
 def _load(model_file: str) -> UnigramCounter:
     model = SentencePieceProcessor(model_file=model_file)
@@ -111,7 +154,8 @@ def _load(model_file: str) -> UnigramCounter:
         for piece in ids
         if not any(is_kind(piece) for is_kind in reserved)
     }
-    return UnigramCounter(
+    counter = SentencePieceCounter if _is_unigram(model) else UnigramCounter
+    return counter(
         scores,
         byte_fallback=any(map(model.is_byte, ids)),
         normalize=lambda text: model.normalize(text).replace(_SPACE_MARK, " "),

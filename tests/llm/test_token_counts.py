@@ -1,8 +1,10 @@
 """Counted pieces equal those that unigram tokenizers list, ties and unknown characters included."""
 
+import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -10,11 +12,11 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from tokenizers.models import Unigram
 
 from linkloom.llm.queries import SCORED_PIECES
-from linkloom.llm.token_counts import UnigramCounter, count_tokens
+from linkloom.llm.token_counts import SentencePieceCounter, UnigramCounter, count_tokens
 from linkloom.llm.tokenizing import tokenizer_file
 
 
-def unigram_model(scores: dict[str, int], byte_fallback: bool) -> SentencePieceProcessor:
+def unigram_model(scores: dict[str, float], byte_fallback: bool) -> SentencePieceProcessor:
     """A SentencePiece unigram model with pieces and scores that are made up for the test."""
     model, kinds = proto.ModelProto(), proto.ModelProto.SentencePiece
     model.trainer_spec.byte_fallback = byte_fallback
@@ -35,8 +37,22 @@ def unigram_model(scores: dict[str, int], byte_fallback: bool) -> SentencePieceP
 )
 def test_counts_equal_sentencepiece_where_scores_tie_all_the_time(scores, texts, byte_fallback):
     model = unigram_model(scores, byte_fallback)
-    counts = UnigramCounter(scores, byte_fallback).count(pa.array(texts))
-    assert counts.tolist() == [len(model.encode(text)) for text in texts]
+    for counter in (UnigramCounter, SentencePieceCounter):
+        counts = counter(scores, byte_fallback).count(pa.array(texts))
+        assert counts.tolist() == [len(model.encode(text)) for text in texts]
+
+
+@pytest.mark.parametrize("cost", [2, 500, 60_000])
+def test_long_texts_equal_sentencepiece_where_its_rounding_decides(spark, tmp_path, cost):
+    rng = random.Random(cost)
+    pieces = ["".join(rng.choices("abc ", k=rng.randint(1, 4))) for _ in range(400)]
+    scores = {piece: -cost * len(piece) * rng.uniform(0.99999, 1.00001) for piece in pieces}
+    model, path = unigram_model(scores, byte_fallback=False), tmp_path / "unigram.model"
+    path.write_bytes(model.serialized_model_proto())
+    texts = ["".join(rng.choices("aaabbbccc z", k=size)) for size in (0, 1, 3000, 150_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = dict(count_tokens(docs, str(path)).collect())
+    assert counts == {one: len(model.encode(text)) for one, text in enumerate(texts)}
 
 
 def test_a_tie_goes_to_the_last_piece_that_starts_earliest_even_if_that_takes_more_pieces():
