@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
 from linkloom.llm.ragged import Ragged, portions, running_sum
 from linkloom.llm.rank_queue import RankQueue
@@ -73,7 +74,8 @@ class BytePairCodec:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._split = ranks, regex.compile(pattern).findall
+        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "\uffff").normalize_str
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = _PairRanks(ranks)
         tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._pairs.none + 1)
@@ -95,6 +97,15 @@ class BytePairCodec:
         known = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
         return self._tokens.take(known).joined(ids.bounds)
 
+    def _split(self, word: str) -> list[str]:
+        """The matches of the pattern, by the Unicode version that tokenizer libraries know.
+
+        The ``regex`` module knows newer letters and digits, so it is shown those as unassigned.
+        """
+        if word.isascii() or (masked := self._mask_unassigned(word)) == word:
+            return self._pattern.findall(word)
+        return [word[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         matches = [self._split(word) for word in words]
         pre_tokens = [match.encode() for match in chain.from_iterable(matches)]

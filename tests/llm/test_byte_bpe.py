@@ -1,11 +1,13 @@
 """Byte-level BPE equals the tiktoken library and decodes to the original bytes."""
 
 import random
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +48,14 @@ def test_ranks_in_any_order_merge_like_the_library(tokens, texts, long_word, pat
     assert found.to_list().to_pylist() == list(map(library(ranks, pattern), [*texts, long_word]))
 
 
+def test_newly_assigned_letters_and_digits_are_split_like_the_library():
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["é's", *(f"{character}'s" for character in known if not character.isprintable())]
+    found = BytePairCodec(ranks).encode(pa.array(texts))
+    assert found.to_list().to_pylist() == list(map(library(ranks), texts))
+
+
 def test_very_long_pre_tokens():
     ranks = read_ranks(tokenizer_file(BYTE_RANKS))
     letters = "".join(random.Random(1).choices("etaoinshr", k=200_000))
