@@ -130,9 +130,13 @@ class _Route:
     ) -> Columns:
         """What a block makes of the answers to its questions."""
         tally = read(inbox)
-        _, _, spread = self._combined(tally)
+        return tally.finish(self._totals(tally, answers))
+
+    def _totals(self, tally: Tally, answers: pa.Table) -> np.ndarray:
+        """The answered totals in the order of the tally's keys."""
+        spread = self._combined(tally)[-1]
         parts = _unpack(answers.sort_by("sender"), "amounts") if len(answers) else []
-        return tally.finish(spread(np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)))
+        return spread(np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
 
     def _combined(self, tally: Tally) -> tuple[np.ndarray, np.ndarray, Callable]:
         """The distinct keys in order, their amounts, and the way back to the tally's order."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from linkloom import folders, scratch
 from linkloom.llm.corpus import texts_of
+from linkloom.llm.heap import shared_heap
 from linkloom.llm.ragged import portions
 
 Columns = Mapping[str, Any]
@@ -24,6 +25,9 @@ Columns = Mapping[str, Any]
 # The arrays made from a text take up to twenty times its size.
 _TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 
+# A smaller group leaves too little memory behind to be worth handing back.
+_LARGE_GROUP_BYTES = 512 * 1024
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -58,9 +62,9 @@ def map_batches(
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield from pa.table(dict(columns), schema=layout).to_batches()
-        pa.default_memory_pool().release_unused()
+        with shared_heap():
+            for columns in work(batches):
+                yield from pa.table(dict(columns), schema=layout).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -71,8 +75,7 @@ def map_groups(
     """Turn each group of rows into columns. The caller sees to it that groups are bounded."""
     ship_package(rows.sparkSession)
     layout = arrow_schema(schema)
-    groups = rows.groupBy(key)
-    return groups.applyInArrow(lambda group: pa.table(dict(work(group)), schema=layout), schema)
+    return rows.groupBy(key).applyInArrow(lambda group: _apply(work, layout, group), schema)
 
 
 def map_cogroups(
@@ -86,7 +89,12 @@ def map_cogroups(
     ship_package(left.sparkSession)
     layout = arrow_schema(schema)
     pairs = left.groupBy(key).cogroup(right.groupBy(key))
-    return pairs.applyInArrow(lambda a, b: pa.table(dict(work(a, b)), schema=layout), schema)
+    return pairs.applyInArrow(lambda one, other: _apply(work, layout, one, other), schema)
+
+
+def _apply(work: Callable[..., Columns], layout: pa.Schema, *groups: pa.Table) -> pa.Table:
+    with shared_heap(trim=sum(group.nbytes for group in groups) >= _LARGE_GROUP_BYTES):
+        return pa.table(dict(work(*groups)), schema=layout)
 
 
 def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
