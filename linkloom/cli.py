@@ -137,6 +137,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif default is False:
         command.add_argument(option, action="store_true")
     else:
-        optional = float if parameter.annotation == float | None else str
+        optional = {int | None: int, float | None: float}.get(parameter.annotation, str)
         kind = optional if default is None else type(default)
         command.add_argument(option, type=kind, default=default, help="default: %(default)r")
