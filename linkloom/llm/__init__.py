@@ -4,8 +4,9 @@ Operators take a frame with the columns ``doc_id`` (an integer) and ``text``, an
 
 - A null text counts as empty, and texts of any length are processed whole.
 - An empty table gives an empty result.
-- Other columns are never read, whatever their names. Filters hand them on unchanged.
+- Other columns may have any names. Filters hand them on unchanged.
 - Operators that look at one row at a time answer for every row, also for a null or repeated id.
 - Operators that compare documents need to name them. They leave out rows without an id, and of
-  rows that share an id they take one: that with the greatest text.
+  rows that share an id they take one: that with the greatest text. Ties are settled by the
+  other columns, never by the order of the rows.
 """

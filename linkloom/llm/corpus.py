@@ -16,12 +16,15 @@ _MIN_BYTES_PER_TASK = 512 * 1024
 def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, with all its columns: of several, that with the greatest text.
 
-    Rows without an id are left out. Texts are only shuffled if some id does repeat.
+    An empty text beats a null one. Among equal texts the row whose other columns are greatest as
+    JSON stays, so a task that is run again picks the same row. Rows without an id are left out.
+    Texts are only shuffled if some id does repeat.
     """
     named = docs.where("doc_id IS NOT NULL")
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    greatest = F.max_by(F.struct("*"), F.expr("nvl(string(text), '')"))
+    order = F.expr("struct(string(text) AS text, to_json(struct(* EXCEPT (text))) AS others)")
+    greatest = F.max_by(F.struct("*"), order)
     return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
