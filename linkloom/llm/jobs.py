@@ -28,9 +28,15 @@ def drop_near_copies(spark: SparkSession, docs: str, output: str, percent: int =
     write_table(drop_near_duplicates(spark.read.parquet(docs), Similarity(percent)), output)
 
 
-def cut_repeats(spark: SparkSession, docs: str, output: str, window: int = 50) -> None:
-    """Cut out the passages of ``window`` words or more that an earlier document has too."""
-    write_table(substring_dedup.cut_repeats(spark.read.parquet(docs), window), output)
+def cut_repeats(
+    spark: SparkSession, docs: str, output: str, window: int = 50, length_in: str | None = None
+) -> None:
+    """Cut out the passages of ``window`` words or more that an earlier document has too.
+
+    The column named by ``length_in`` gets the new number of characters of each text that was cut.
+    """
+    cut = substring_dedup.cut_repeats(spark.read.parquet(docs), window, length_in=length_in)
+    write_table(cut, output)
 
 
 def fingerprint(spark: SparkSession, docs: str, output: str, size: int = 128) -> None:
@@ -54,10 +60,21 @@ def store_tokens(spark: SparkSession, docs: str, output: str, tokenizer: str, en
 
 
 def pack(
-    spark: SparkSession, docs: str, output: str, tokenizer: str, end_id: int, tokens: int = 4096
+    spark: SparkSession,
+    docs: str,
+    output: str,
+    tokenizer: str,
+    end_id: int,
+    tokens: int = packing.Capacity.tokens,
+    documents: int = packing.Capacity.documents,
+    attention: int | None = None,
 ) -> None:
-    """Write the token ids of all documents as training sequences of at most ``tokens``."""
-    capacity = packing.Capacity(tokens)
+    """Write the token ids of all documents as training sequences of at most ``tokens``.
+
+    A sequence holds at most ``documents`` pieces, whose squared lengths add up to at most
+    ``attention`` if that is given.
+    """
+    capacity = packing.Capacity(tokens, documents, attention)
     placed = packing.pack_documents(spark.read.parquet(docs), tokenizer, end_id, capacity)
     write_table(packing.sequences(placed), output)
 

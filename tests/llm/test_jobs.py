@@ -10,6 +10,10 @@ from linkloom.llm.tokenizing import tokenizer_file
 from tests.llm import corpora
 
 
+def run(spark, line):
+    assert cli.run(spark, cli.build_parser(COMMANDS).parse_args(line.split())) == 0, line
+
+
 def test_every_job_runs_on_the_output_of_another(spark, out):
     # The documents and the turn are made up for the test.
     rng = random.Random(8)
@@ -32,9 +36,24 @@ def test_every_job_runs_on_the_output_of_another(spark, out):
         format-chats {out}/turns {out}/chats
     """
     for line in script.strip().splitlines():
-        assert cli.run(spark, cli.build_parser(COMMANDS).parse_args(line.split())) == 0, line
+        run(spark, line)
     cut = spark.read.parquet(f"{out}/cut")
     assert corpora.texts_with_extras_intact(cut) == {1: first, 3: second}
     names = "fingerprints", "counts", "ids", "sequences", "chats"
     assert [spark.read.parquet(f"{out}/{name}").count() for name in names] == [2, 2, 2, 1, 1]
     assert TokenStore(spark, f"{out}/store").documents().count() == 2
+
+
+def test_cutting_repeats_updates_the_named_length_column(spark, out):
+    rows = [(1, "a b c d", 7), (2, "a b c e f", 9)]
+    spark.createDataFrame(rows, "doc_id long, text string, size int").write.parquet(f"{out}/docs")
+    run(spark, f"cut-repeats {out}/docs {out}/cut --window 3 --length-in size")
+    assert sorted(spark.read.parquet(f"{out}/cut").collect()) == [(1, "a b c d", 7), (2, "e f", 3)]
+
+
+def test_packing_takes_limits_on_documents_and_attention(spark, out):
+    spark.range(6).selectExpr("id AS doc_id", "'a b c' AS text").write.parquet(f"{out}/docs")
+    tokenizer = tokenizer_file(queries.WORD_TOKENIZER)
+    for option, limit, lengths in ("documents", 2, [[4, 4]] * 3), ("attention", 48, [[4] * 3] * 2):
+        run(spark, f"pack {out}/docs {out}/{option} {tokenizer} 1 --{option} {limit}")
+        assert [row.lengths for row in spark.read.parquet(f"{out}/{option}").collect()] == lengths
