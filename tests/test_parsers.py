@@ -36,6 +36,16 @@ def test_damaged_xml_records(spark):
     assert not wrong
 
 
+def test_the_end_of_a_cdata_section_is_refused_wherever_it_is_character_data(spark):
+    record = page_xml(12, "A title", "Words")
+    marks = "]]>", "<![CDATA[x]]>]]>", "<![CDATA[x]]>", "<!-- ]]> -->", '<b c="]]>"/>', "]]<b/>>"
+    places = [found.end() for found in re.finditer(">", record)]
+    records = [record[:place] + mark + record[place:] for mark in marks[:4] for place in places]
+    records += [record.replace("</page>", f"{mark}</page>") for mark in marks]
+    parsed = page_dump.parse_pages(lines(spark, records)).select("status")
+    assert rows_of(parsed) == [brute_force.parse_record(text)[:1] for text in records]
+
+
 def test_damaged_json_lines(spark):
     body = '{"title": "T\\u00e9", "other": [1, {"a": null}], "description": "a \\"b\\"\\n"}'
     bodies = damaged(body, [*"{}[],:\"'\\ \t1x", "},{", "null", "//"], 3000)
