@@ -2,10 +2,20 @@
 
 from pyspark.sql import SparkSession
 
-from linkloom.llm import byte_bpe, chats, packing, quality, substring_dedup, token_counts
+from linkloom.llm import (
+    byte_bpe,
+    chats,
+    lexical_search,
+    packing,
+    periodic_runs,
+    quality,
+    substring_dedup,
+    token_counts,
+)
 from linkloom.llm.exact_dedup import drop_exact_duplicates
 from linkloom.llm.fingerprints import BottomK
 from linkloom.llm.jaccard_join import Similarity, drop_near_duplicates
+from linkloom.llm.simhash import SimHash, drop_simhash_duplicates
 from linkloom.llm.token_store import write_token_store
 from linkloom.sinks.outputs import write_table
 
@@ -28,6 +38,19 @@ def drop_near_copies(spark: SparkSession, docs: str, output: str, percent: int =
     write_table(drop_near_duplicates(spark.read.parquet(docs), Similarity(percent)), output)
 
 
+def drop_simhash_copies(spark: SparkSession, docs: str, output: str, distance: int = 3) -> None:
+    """Keep the first of each group of documents linked by fingerprints ``distance`` bits apart."""
+    write_table(drop_simhash_duplicates(spark.read.parquet(docs), SimHash(distance)), output)
+
+
+def collapse_runs(
+    spark: SparkSession, docs: str, output: str, min_words: int = 24, min_repeats: int = 3
+) -> None:
+    """Cut every stretch of words that repeats back to back down to its first period."""
+    rule = periodic_runs.RunRule(min_words, min_repeats)
+    write_table(periodic_runs.collapse_runs(spark.read.parquet(docs), rule), output)
+
+
 def cut_repeats(
     spark: SparkSession, docs: str, output: str, window: int = 50, length_in: str | None = None
 ) -> None:
@@ -44,6 +67,12 @@ def fingerprint(spark: SparkSession, docs: str, output: str, size: int = 128) ->
     write_table(BottomK(size).of_documents(spark.read.parquet(docs)), output)
 
 
+def search(spark: SparkSession, docs: str, queries: str, output: str, k: int = 50) -> None:
+    """Write the ``k`` documents that match each ``query_id`` and ``text`` best, by BM25."""
+    tables = spark.read.parquet(docs), spark.read.parquet(queries)
+    write_table(lexical_search.search(*tables, k), output)
+
+
 def count_tokens(spark: SparkSession, docs: str, output: str, model: str) -> None:
     """Write every document's number of tokens under a SentencePiece unigram model."""
     write_table(token_counts.count_tokens(spark.read.parquet(docs), model), output)
@@ -88,8 +117,11 @@ COMMANDS = (
     drop_low_quality,
     drop_copies,
     drop_near_copies,
+    drop_simhash_copies,
+    collapse_runs,
     cut_repeats,
     fingerprint,
+    search,
     count_tokens,
     encode_bytes,
     store_tokens,

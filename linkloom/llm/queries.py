@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with ``documents``, ``labels`` and ``conversations`` tables.
+"""Ready-made queries over a folder of ``documents``, ``labels``, ``conversations``, ``benchmark``.
 
 Each applies one operator to a whole table and reports digests of its bulky outputs.
 """
@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import scratch
-from linkloom.llm import byte_bpe, quality
+from linkloom.llm import byte_bpe, lexical_search, quality
 from linkloom.llm.chats import format_chats
 from linkloom.llm.corpus import WHITE_SPACE, texts_of, unique_documents
 from linkloom.llm.exact_dedup import exact_duplicates
 from linkloom.llm.jaccard_join import near_duplicate_groups
 from linkloom.llm.packing import pack_documents
+from linkloom.llm.simhash import simhash_groups
 from linkloom.llm.substring_dedup import cut_repeats
 from linkloom.llm.token_counts import count_tokens
 from linkloom.llm.token_store import write_token_store
@@ -106,5 +107,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group under links of up to three bits."""
+    return simhash_groups(_spread_documents(spark, folder)).selectExpr(
+        "doc_id", "format_string('%016x', fingerprint) AS fingerprint", "component_id"
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, folder, "benchmark").selectExpr("item_id AS query_id", "text")
+    hits = lexical_search.search(_spread_documents(spark, folder), items)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
 def _spread_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), f"{folder}/documents.parquet")

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -118,3 +119,16 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str)
             yield {"doc_id": batch["doc_id"], **work(batch["text"])}
 
     return map_batches(readable_texts(docs), run, f"doc_id long, {schema}")
+
+
+def edit_texts(docs: DataFrame, work: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """All rows with the text that ``work`` makes of theirs, or as they are where it gives null."""
+    ship_package(docs.sparkSession)
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with shared_heap():
+            for batch in text_portions(pa.record_batch({"text": texts}) for texts in columns):
+                yield work(batch["text"])
+
+    edited = F.arrow_udf(run, "string")(F.expr("make_valid_utf8(nvl(string(text), ''))"))
+    return docs.withColumn("text", F.coalesce(edited, F.col("text").cast("string")))

@@ -1,8 +1,13 @@
-"""The deduplication results, computed in the plainest way from a text for each id."""
+"""The operators' results, computed in the plainest way from a text for each id."""
 
+import math
 import re
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import xxhash
+
 
 def words_of(text: str) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -27,8 +32,12 @@ def links(texts: dict[int, str], percent: int = 75, length: int = 5) -> dict:
 
 
 def components(texts: dict[int, str], percent: int = 75, length: int = 5) -> dict[int, int]:
-    groups = {doc_id: {doc_id} for doc_id in texts}
-    for one, other in links(texts, percent, length):
+    return smallest_reached(texts, links(texts, percent, length))
+
+
+def smallest_reached(ids, pairs) -> dict[int, int]:
+    groups = {doc_id: {doc_id} for doc_id in ids}
+    for one, other in pairs:
         if groups[one] is not groups[other]:
             merged = groups[one] | groups[other]
             groups |= dict.fromkeys(merged, merged)
@@ -51,3 +60,61 @@ def kept_words(texts: dict[int, str]) -> dict[int, list[str]]:
         doc_id: [word for place, word in enumerate(words_of(texts[doc_id])) if place not in gone]
         for doc_id, gone in repeated_places(texts).items()
     }
+
+
+def simhash(text: str, length: int = 3, seed: int = 42) -> int:
+    words = words_of(text.encode().lower().decode())
+    starts = range(max(len(words) - length + 1, 1)) if words else []
+    joined = (" ".join(words[start : start + length]).encode() for start in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle, seed) for shingle in joined]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def close_pairs(fingerprints: dict[int, int], distance: int = 3) -> dict[tuple[int, int], int]:
+    pairs = combinations(sorted(fingerprints.items()), 2)
+    return {(a, b): bits for (a, x), (b, y) in pairs if (bits := (x ^ y).bit_count()) <= distance}
+
+
+def runs(words: list, min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Start, length and period of each run, from comparing the words at every distance."""
+    codes, found = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agrees = np.pad(codes[period:] == codes[:-period], 1)
+        starts, ends = np.flatnonzero(np.diff(agrees)).reshape(-1, 2).T
+        lengths = ends - starts + period
+        for place in np.flatnonzero(lengths >= max(min_words, min_repeats * period)):
+            found.setdefault((int(starts[place]), int(lengths[place])), period)
+    return sorted(((*stretch, q) for stretch, q in found.items()), key=lambda run: run[::2])
+
+
+def without_repeats(words: list[str], found: list[tuple[int, int, int]]) -> list[str]:
+    gone = {place for start, length, q in found for place in range(start + q, start + length)}
+    return [word for place, word in enumerate(words) if place not in gone]
+
+
+def best_matches(
+    texts: dict[int, str], queries: dict[int, str], k: int = 50, k1: int = 20, b: int = 50
+) -> list[tuple[int, int, int, int]]:
+    """Query, rank, document and score, from scoring every document for every query."""
+
+    def terms(text: str) -> Counter:
+        pattern = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+        return Counter(re.findall(pattern, text.encode().lower().decode()))
+
+    docs = {doc_id: held for doc_id, text in texts.items() if (held := terms(text))}
+    holders = Counter(term for held in docs.values() for term in held)
+    total = sum(held.total() for held in docs.values())
+
+    def score(wanted: Counter, held: Counter) -> int:
+        m = 100 - b + b * held.total() * len(docs) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * held[term] // (1000 * held[term] + k1 * m))
+            for term in wanted.keys() & held.keys()
+        )
+
+    hits = []
+    for query_id, wanted in zip(queries, map(terms, queries.values())):
+        best = sorted((-score(wanted, held), doc_id) for doc_id, held in docs.items())[:k]
+        hits += [(query_id, n, doc_id, -low) for n, (low, doc_id) in enumerate(best, 1) if low]
+    return hits

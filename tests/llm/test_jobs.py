@@ -23,11 +23,15 @@ def test_every_job_runs_on_the_output_of_another(spark, out):
     docs.write.parquet(f"{out}/docs")
     docs.selectExpr("doc_id", "int(doc_id < 4) AS quality").write.parquet(f"{out}/labels")
     spark.sql("SELECT 1 conv_id, 0 turn, 'user' role, 'Hi' text").write.parquet(f"{out}/turns")
+    docs.selectExpr("doc_id AS query_id", "text").write.parquet(f"{out}/queries")
     script = f"""
         drop-low-quality {out}/docs {out}/labels {out}/good --reject-share 0.2
         drop-copies {out}/good {out}/distinct --index {out}/index
         drop-near-copies {out}/distinct {out}/apart
-        cut-repeats {out}/apart {out}/cut
+        drop-simhash-copies {out}/apart {out}/unlike --distance 2
+        collapse-runs {out}/unlike {out}/collapsed --min-words 12
+        cut-repeats {out}/collapsed {out}/cut
+        search {out}/docs {out}/queries {out}/hits --k 1
         fingerprint {out}/cut {out}/fingerprints
         count-tokens {out}/cut {out}/counts {tokenizer_file(queries.SCORED_PIECES)}
         encode-bytes {out}/cut {out}/ids {tokenizer_file(queries.BYTE_RANKS)}
@@ -39,8 +43,8 @@ def test_every_job_runs_on_the_output_of_another(spark, out):
         run(spark, line)
     cut = spark.read.parquet(f"{out}/cut")
     assert corpora.texts_with_extras_intact(cut) == {1: first, 3: second}
-    names = "fingerprints", "counts", "ids", "sequences", "chats"
-    assert [spark.read.parquet(f"{out}/{name}").count() for name in names] == [2, 2, 2, 1, 1]
+    names = "fingerprints", "counts", "ids", "sequences", "chats", "hits"
+    assert [spark.read.parquet(f"{out}/{name}").count() for name in names] == [2, 2, 2, 1, 1, 5]
     assert TokenStore(spark, f"{out}/store").documents().count() == 2
 
 

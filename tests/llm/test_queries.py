@@ -12,6 +12,7 @@ import pytest
 from linkloom.llm import definitions, queries
 from linkloom.llm.byte_bpe import read_ranks
 from linkloom.llm.tokenizing import tokenizer_file
+from tests.llm import brute_force
 from tests.llm.packed import assert_packed
 from tests.llm.test_byte_bpe import library
 
@@ -24,7 +25,7 @@ def folder(sample):
 @pytest.fixture(scope="module")
 def sql(folder):
     database = duckdb.connect()
-    for table in ("documents", "labels", "conversations"):
+    for table in ("documents", "labels", "conversations", "benchmark"):
         database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return lambda statement: sorted(database.sql(statement).fetchall())
 
@@ -49,6 +50,18 @@ def test_deduplication_equals_its_definition(spark, folder, sql, name):
     assert sorted(found) == sql(getattr(definitions, name.upper()))
 
 
+def test_benchmark_matches_equal_their_definition(spark, folder, sql):
+    found = queries.benchmark_matches(spark, folder).collect()
+    assert sorted(found) == sql(definitions.BENCHMARK_MATCHES)
+
+
+def test_simhash_components(spark, folder, corpus):
+    hashes = {doc_id: brute_force.simhash(text) for doc_id, text in corpus.items()}
+    groups = brute_force.smallest_reached(hashes, brute_force.close_pairs(hashes))
+    expected = [(doc_id, f"{bits:016x}", groups[doc_id]) for doc_id, bits in hashes.items()]
+    assert sorted(queries.simhash_components(spark, folder).collect()) == expected
+
+
 def test_stored_tokens(spark, folder, corpus_ids):
     ids = [np.array([*tokens, 2], "<u4") for tokens in corpus_ids.values()]
     starts = accumulate(map(len, ids), initial=0)
