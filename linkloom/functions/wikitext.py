@@ -8,7 +8,7 @@ quadratic in the size of a page, so a vandalised one cannot hold up a task.
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html.entities import html5
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import let_sql, running_sql
+from linkloom.functions.delimiters import Delimiters, overwrite_sql, pairs_sql
 from linkloom.functions.parsing import quote
 
 # The English and Korean names of the category and file namespaces.
@@ -25,8 +26,14 @@ FILE_PREFIXES = ("File", "Image", "파일")
 # The URL schemes that MediaWiki links although no slashes follow them.
 _BARE_SCHEMES = "bitcoin|geo|magnet|mailto|matrix|news|sip|sips|sms|tel|urn|xmpp"
 
-# Ordinary pages stay below these, and are spared the steps that guard against the others.
-_USUAL_DEPTH = 16
+TEMPLATE = Delimiters("{{", "}}")
+_BRACE = Delimiters("{", "}")
+_TABLE = Delimiters("{|", "|}")
+# In an odd run of closing brackets, the first belongs to a single opening one if there is any.
+_LINK = Delimiters("[[", "]]", "|", literal=r"\[[^\[\]|\t]*+\](?=(?:\]\])++(?!\]))")
+
+# Ordinary pages stay below these and take a quicker way. Neither figure changes any result.
+_USUAL_DEPTH = 4
 _USUAL_TAGS = 200
 
 _FLAT_LINK_BODY = r"([^\[\]\n]*+)\]\]"
@@ -38,6 +45,7 @@ _ENTITY = r"&(?:[A-Za-z][A-Za-z0-9]*+|#0*[0-9]{1,8}|#[xX]0*[0-9A-Fa-f]{1,8});"
 _LINE_BREAK = "\r"
 _PARAGRAPH_BREAK = "\f"
 _UNCLOSED = "\v"
+_SEAM = "\t"
 _RARE_SPACE = "\t\r\f\v"
 
 
@@ -101,44 +109,29 @@ def drop_notes(text: str) -> Column:
     return F.expr(f"if({tags} > {_USUAL_TAGS}, {guarded}, {_replace(text, '<', element)})")
 
 
-def drop_templates(text: str) -> Column:
-    """Delete balanced ``{{templates}}`` and ``{{{parameters}}}``, however deeply they nest."""
-    body = r"(?:[^{}]++|\{(?!\{)|\}(?!\}))*+"
-    # Exactly four opening braces are two templates, and not a brace before a parameter.
-    parameter = rf"\{{(?<!(?<!\{{)\{{{{4}})(?!\{{){body}\}}"
-    innermost = rf"\{{\{{(?:{parameter}|(?!\{{){body})\}}\}}"
-    return F.expr(_replace_inside_out(text, "{{", innermost, "", _Marks(r"\{\{++", r"\}\}++")))
-
-
-def drop_tables(text: str) -> Column:
-    """Delete balanced ``{|tables|}``, however deeply they nest."""
-    innermost = r"\{\|(?:[^{|]++|\{(?!\|)|\|(?!\}))*+\|\}"
-    return F.expr(_replace_inside_out(text, "{|", innermost, "", _Marks(r"\{\|", r"\|\}")))
-
+def resolve_pairs(text: str, hidden: Sequence[str] = CATEGORY_PREFIXES + FILE_PREFIXES) -> Column:
+    """Resolve the markup that stands between two marks, one kind after the other and at any depth.
 
-def drop_switches(text: str) -> Column:
-    """Delete ``__SWITCHES__``."""
-    return F.expr(_replace(text, "__", ("__[A-Z]++__", "")))
-
-
-def drop_web_links(text: str) -> Column:
-    """Delete ``[URL label]`` links. Bare URLs stay."""
+    ``{{{Parameters}}}`` with balanced braces go, then ``{{templates}}``, ``{|tables|}``,
+    ``__SWITCHES__``, ``[URL label]`` links and links into the ``hidden`` namespaces. Other links
+    leave what follows their own first bar, or else their target.
+    """
+    prefix = _any_prefix(hidden)
+    head = f"string(substring(data, pair.start + 3, {4 * max(map(len, hidden), default=0) + 1}))"
+    third = "get(pairs, i + 2)"
+    is_threefold = f"{third}.start = pair.start + 2 AND {third}.stop = pair.stop - 2"
     with_slashes = r"(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//"
     without_slashes = rf"(?<!\[\[)(?i:{_BARE_SCHEMES}):(?=[^\s\]])"
-    link = rf"\[(?:{with_slashes}|{without_slashes})[^\[\]\n]*+\]"
-    return F.expr(_replace(text, "[", (link, "")))
-
-
-def flatten_links(text: str, hidden: Sequence[str] = CATEGORY_PREFIXES + FILE_PREFIXES) -> Column:
-    """Delete links into the ``hidden`` namespaces; of others leave the label, else the target."""
-    # In an odd run of closing brackets, the first belongs to a single opening one if there is any.
-    single_brackets = r"\[[^\[\]|]*+\](?=(?:\]\])++(?!\]))|\[(?!\[)|\](?!\])"
-    anything = rf"(?:[^\[\]]++|{single_brackets})"
-    target = rf"(?:[^\[\]|]++|{single_brackets})*+"
-    prefix = _any_prefix(hidden)
-    forms = [f"{prefix}{anything}*+", rf"({target})\|?", rf"{target}\|({anything}++)"]
-    marks = _Marks(rf"\[\[(?:{prefix}|[^\[\]|]*+\|)?", r"\]\]", levels="1", hides="mark LIKE '%:'")
-    return F.expr(_replace_inside_out(text, "[[", rf"\[\[(?:{'|'.join(forms)})\]\]", "$1$2", marks))
+    constructs = (
+        _Construct("{{{", delimiters=_BRACE, cuts=_whole_pairs(is_threefold)),
+        _dropped(TEMPLATE),
+        _dropped(_TABLE),
+        _Construct("__", ("__[A-Z]++__", "")),
+        _Construct("[", (rf"\[(?:{with_slashes}|{without_slashes})[^\[\]\n]*+\]", "")),
+        _dropped(_LINK, prefix)._replace(cuts=_whole_pairs(f"{head} RLIKE {quote('^' + prefix)}")),
+        _shown_links(),
+    )
+    return F.expr(_resolve(text, constructs))
 
 
 def drop_emphasis(text: str) -> Column:
@@ -199,16 +192,73 @@ def decode_entities(text: str) -> Column:
     return F.expr(_replace_each(text, "&", _ENTITY, f"transform({found}, entity -> {decoded})"))
 
 
-class _Marks(NamedTuple):
-    """The patterns that open and close a construct, and SQL about a ``mark`` that they match.
+class _Construct(NamedTuple):
+    """A kind of markup, which begins with ``mark`` and then matches ``prefix``.
 
-    ``levels`` is how far it opens or closes, and ``hides`` whether the content goes with it.
+    ``rule`` is a pattern and its replacement. If the markup nests, that only takes the usual cases,
+    and leaves a seam so that no new mark can form across it. The remaining ``delimiters`` are then
+    paired, and ``cuts`` is SQL for the ordered spans to delete, given the ``pairs`` in ``data``.
     """
 
-    opening: str
-    closing: str
-    levels: str = "length(mark)"
-    hides: str = "true"
+    mark: str
+    rule: tuple[str, str] | None = None
+    delimiters: Delimiters | None = None
+    cuts: str = "pairs"
+    prefix: str = ""
+
+
+def _dropped(delimiters: Delimiters, prefix: str = "") -> _Construct:
+    usual = delimiters.pair_pattern(prefix + delimiters.content_pattern(_USUAL_DEPTH))
+    return _Construct(delimiters.opening, (usual, _SEAM), delimiters, prefix=prefix)
+
+
+def _whole_pairs(condition: str) -> str:
+    return f"filter(pairs, (pair, i) -> {condition})"
+
+
+def _shown_links() -> _Construct:
+    """A link has a label if more text, not counting marks, lies before its end than its bar."""
+    words = f"(?:{_LINK.text_pattern('|')})"
+    usual = _LINK.pair_pattern(rf"(?:({words}++)\|?|{words}*+\|({words}++))")
+    bar = "least(pair.divided - 1, pair.stop - 2)"
+    sizes = {"pair.start": "2", bar: "int(pair.divided < pair.stop)", "pair.stop - 2": "2"}
+    three = ", ".join(f"struct({at} AS start, {n} AS size, i AS link)" for at, n in sizes.items())
+    has_label = "before[3 * i + 2].text > before[3 * i + 1].text"
+    head = f"pair.start, if({has_label}, pair.divided, pair.start + 2) AS stop"
+    tail = f"if({has_label}, pair.stop - 2, {bar}) AS start, pair.stop"
+    both = ", ".join(f"struct({ends}, pair.divided)" for ends in (head, tail))
+    cuts = let_sql(
+        f"sort_array(flatten(transform(pairs, (pair, i) -> array({both}))))",
+        marks=f"sort_array(flatten(transform(pairs, (pair, i) -> array({three}))))",
+        before=f"""sort_array(zip_with(marks, {running_sql("marks.size", "earlier + later")},
+            (mark, total) -> struct(mark.link, mark.start + mark.size - total AS text)))""",
+    )
+    return _Construct(_LINK.opening, (usual, f"{_SEAM}$1$2{_SEAM}"), _LINK, cuts)
+
+
+def _resolve(text: str, constructs: Sequence[_Construct]) -> str:
+    """Loop over the kinds of markup, so that the plan holds the matcher once for all of them."""
+
+    def by_kind(choice: Callable[[_Construct], str | None], otherwise: str) -> str:
+        chosen = enumerate(map(choice, constructs))
+        cases = (f"WHEN {kind} THEN {sql}" for kind, sql in chosen if sql not in (None, otherwise))
+        return f"CASE kind {' '.join(cases)} ELSE {otherwise} END"
+
+    def remains(construct: _Construct) -> str | None:
+        opening = f"rest RLIKE {quote(re.escape(construct.mark) + construct.prefix)}"
+        is_opened = opening if construct.prefix else f"contains(rest, {quote(construct.mark)})"
+        closing = construct.delimiters and quote(construct.delimiters.closing)
+        return closing and f"{is_opened} AND contains(rest, {closing})"
+
+    types = by_kind(lambda each: each.delimiters and each.delimiters.sql, "NULL")
+    pairs = let_sql(pairs_sql("rest", "type"), type=types)
+    cuts = let_sql(by_kind(lambda each: each.cuts, "pairs"), pairs=pairs)
+    matched = let_sql(overwrite_sql("data", cuts), data="binary(rest)")
+    resolved = let_sql(
+        f"replace(if({by_kind(remains, 'false')}, {matched}, rest), '{_SEAM}')",
+        rest=by_kind(lambda each: each.rule and _replace("page", each.mark, each.rule), "page"),
+    )
+    return f"aggregate(sequence(0, {len(constructs) - 1}), {text}, (page, kind) -> {resolved})"
 
 
 def _any_prefix(prefixes: Sequence[str]) -> str:
@@ -236,61 +286,6 @@ def _replace_each(text: str, mark: str, pattern: str, replacements: str) -> str:
     return f"if(contains({text}, {quote(mark)}), array_join({pieces}, ''), {text})"
 
 
-def _replace_inside_out(
-    text: str, opener: str, innermost: str, replacement: str, marks: _Marks
-) -> str:
-    """Rewrite innermost constructs until none is left, in one pass per nesting level.
-
-    Every rewrite shortens the text, so once a pass leaves the length as it was, the remaining
-    ones are skipped. Whatever nests deeper than usual is then resolved all at once.
-    """
-    is_settled = "octet_length(state.text) = state.size_before"
-    rewritten = _replace("state.text", opener, (innermost, replacement))
-    return f"""
-        if(NOT contains({text}, {quote(opener)}), {text}, aggregate(
-            array_repeat(0, {_USUAL_DEPTH}),
-            named_struct('text', {text}, 'size_before', -1),
-            (state, level) -> if({is_settled}, state, named_struct(
-                'text', {rewritten}, 'size_before', octet_length(state.text))),
-            state -> if({is_settled}, state.text, {_drop_paired_marks("state.text", marks)})))
-    """
-
-
-def _drop_paired_marks(text: str, marks: _Marks) -> str:
-    """Delete the marks that have a partner, and the content that they hide, by tracking depth.
-
-    A mark is unpaired by as many levels as the depth never comes back from: later on for an
-    opening mark, and earlier on for a closing one. ``hidden_from`` is the depth from which a
-    stretch of marks leaves content hidden, which lasts until the depth falls below it.
-    """
-    pattern = quote(f"{marks.opening}|{marks.closing}")
-    opens = f"mark RLIKE {quote(f'^(?:{marks.opening})')}"
-    unreached = """if(step > 0, lowest_after[i] - depths[i] + step,
-                                least(0, get(lowest_before, i - 1)) - depths[i])"""
-    hiding = f"""transform(marks, (mark, i) -> named_struct(
-        'lowest', depths[i],
-        'hidden_from', if(steps[i] > unpaired[i] AND {marks.hides},
-                          depths[i] - steps[i] + unpaired[i] + 1, NULL)))"""
-    both_hiding = """named_struct(
-        'lowest', least(earlier.lowest, later.lowest),
-        'hidden_from', if(earlier.hidden_from <= later.lowest,
-                          earlier.hidden_from, later.hidden_from))"""
-    kept = """concat(gaps[0], array_join(transform(marks, (mark, i) -> concat(
-        left(mark, int(length(mark) div abs(steps[i]) * unpaired[i])),
-        if(hidden[i].hidden_from IS NULL, gaps[i + 1], ''))), ''))"""
-    return let_sql(
-        kept,
-        marks=f"regexp_extract_all({text}, {pattern}, 0)",
-        gaps=f"split({text}, {pattern})",
-        steps=f"transform(marks, mark -> if({opens}, 1, -1) * {marks.levels})",
-        depths=running_sql("steps", "earlier + later"),
-        lowest_before=running_sql("depths", "least(earlier, later)"),
-        lowest_after=running_sql("depths", "least(earlier, later)", backwards=True),
-        unpaired=f"transform(steps, (step, i) -> greatest(0, least(abs(step), {unreached})))",
-        hidden=running_sql(hiding, both_hiding),
-    )
-
-
 def _headings(text: str) -> str:
     """Number the headings by running counts for each of the six levels.
 

@@ -23,11 +23,7 @@ def plain_text(pages: DataFrame, hidden_prefixes: Sequence[str] = HIDDEN_PREFIXE
         wikitext.unify_spaces,
         wikitext.drop_comments,
         wikitext.drop_notes,
-        wikitext.drop_templates,
-        wikitext.drop_tables,
-        wikitext.drop_switches,
-        wikitext.drop_web_links,
-        partial(wikitext.flatten_links, hidden=hidden_prefixes),
+        partial(wikitext.resolve_pairs, hidden=hidden_prefixes),
         wikitext.drop_emphasis,
         wikitext.prepare_lines,
         wikitext.drop_tags,

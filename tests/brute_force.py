@@ -16,7 +16,8 @@ from xml.etree import ElementTree
 _SPACE = " \t\n\r\f\v"
 _EMOJI = re.compile("[\U0001f000-\U0001faff\u2600-\u27bf\ufe0f\u200d\u20e3]")
 _HIDDEN_LINK = re.compile("(?i)(Category|File|Image|분류|파일):")
-_BREAK = "\0"
+_BRACKETED = r"\[[^\[\]|]*\](?=(?:\]\])+(?!\]))"
+_BREAK, _SEAM, _SHOWN_BAR = "\0\1\2"
 
 
 class Page(NamedTuple):
@@ -99,14 +100,36 @@ def plain_text(markup: str) -> str:
     text = re.sub(r"(?s)<!--.*?-->", "", markup)
     text = re.sub(r"(?i)<(ref|math|gallery)(\s[^<>]*)?/>", "", text)
     text = re.sub(r"(?is)<(ref|math|gallery)(\s[^<>]*)?>.*?</\1\s*>", "", text)
-    text = _rewrite_balanced(text, "{{", "}}", lambda body: "")
+    text = _rewrite_balanced(_without_parameters(text), "{{", "}}", lambda body: "")
     text = _rewrite_balanced(text, "{|", "|}", lambda body: "")
     text = re.sub(r"\[(https?|ftp)://[^\[\]\n]*\]", "", re.sub("__[A-Z]+__", "", text))
-    text = re.sub("''+", "", _rewrite_balanced(text, "[[", "]]", _shown_link))
+    for rewrite in (_unless_hidden, _shown_link):
+        text = _rewrite_balanced(text, "[[", "]]", rewrite, _BRACKETED).replace(_SEAM, "")
+    text = re.sub("''+", "", text.replace(_SHOWN_BAR, "|"))
     text = re.sub(r"</?[A-Za-z][^<>]*>", "", re.sub(r"(?i)</?br\b[^<>]*>", _BREAK, text))
     return re.sub(r"&#?\w+;", _decoded, _lay_out(text))
 
 
+def template_fields(markup: str) -> list[tuple]:
+    """Place, template, number, name and value of each field."""
+    text, rows = re.sub(r"(?s)<!--.*?-->", "", markup), []
+    calls, links = _pairs(text, "{{", "}}"), _pairs(text, "[[", "]]")
+    for place, (start, stop) in enumerate(calls, 1):
+        inner = {at for a, b in calls + links if start < a and b < stop for at in range(a, b)}
+        pieces = [[None, ""]]
+        for at in range(start + 2, stop - 2):
+            if text[at] == "|" and at not in inner:
+                pieces.append([None, ""])
+            elif text[at] == "=" and at not in inner and pieces[1:] and pieces[-1][0] is None:
+                pieces[-1] = [pieces[-1][1].strip(_SPACE), ""]
+            else:
+                pieces[-1][1] += text[at]
+        template = _normal(pieces[0][1]).strip(_SPACE)
+        fields = [(n, name, value.strip(_SPACE)) for n, (name, value) in enumerate(pieces)][1:]
+        rows += [(place, template, *field) for field in fields or [(0, None, None)]]
+    return rows
+
+
 def link_graph(pages: list[Page], links: list[tuple], redirects: list[tuple]) -> list[tuple]:
     redirecting = {from_id for from_id, _, ns in redirects if ns == 0}
     owners = _owners(articles(pages, redirects))
@@ -155,6 +178,20 @@ def documents(feature_rows: list[tuple], scores: dict[int, float]) -> list[tuple
     return [document(*row) for row in feature_rows]
 
 
+def best_split(word: str, frequencies: Counter) -> list[str]:
+    """The best of all the ways to cut a word into words; empty if there is none."""
+
+    def splits(rest: str) -> list[list[str]]:
+        heads = [rest[:at] for at in range(1, len(rest) + 1) if frequencies[rest[:at]]]
+        return [[a, *more] for a in heads for more in splits(rest[len(a) :])] if rest else [[]]
+
+    def merit(parts: list[str]) -> tuple:
+        value = fmean(math.log(frequencies[part]) for part in parts)
+        return round(value, 9), -len(parts), list(map(len, parts))
+
+    return max(splits(word), key=merit, default=[])
+
+
 def stems(frequencies: Counter, terms: set[str]) -> dict[str, list[str]]:
     """What each term stands for, by the particles and the words of a corpus."""
 
@@ -188,10 +225,8 @@ def stems(frequencies: Counter, terms: set[str]) -> dict[str, list[str]]:
 
     def split(term: str) -> list[str]:
         stem = peeled(term)
-        halves = [(a, b) for a, b in cuts(stem) if a.isalpha() and min(size(a), size(b)) >= usual]
-        weighed = [(frequencies[a] * frequencies[b], a, b) for a, b in halves]
-        evidence, *best = max(weighed, default=[0])
-        return [stem, *best] if evidence > frequencies[stem] ** 2 else [stem]
+        parts = best_split(stem, frequencies) if stem.isalpha() else []
+        return [stem, *parts] if parts[1:] else [stem]
 
     return {term: split(term) for term in terms}
 
@@ -247,9 +282,9 @@ def _owners(pages: list[Page]) -> dict[str, Page]:
     return {_normal(page.title): page for page in sorted(pages, key=lambda page: page.page_id)}
 
 
-def _rewrite_balanced(text: str, opener: str, closer: str, rewrite) -> str:
+def _rewrite_balanced(text: str, opener: str, closer: str, rewrite, literal="(?!)") -> str:
     stack = [""]
-    for token in re.split(f"({re.escape(opener)}|{re.escape(closer)})", text):
+    for token in re.split(f"({re.escape(opener)}|{re.escape(closer)}|{literal})", text):
         if token == opener:
             stack.append("")
         elif token == closer and len(stack) > 1:
@@ -260,9 +295,30 @@ def _rewrite_balanced(text: str, opener: str, closer: str, rewrite) -> str:
     return opener.join(stack)
 
 
+def _pairs(text: str, opener: str, closer: str) -> list[tuple[int, int]]:
+    stack, pairs = [], []
+    for mark in re.finditer(f"{re.escape(opener)}|{re.escape(closer)}", text):
+        if mark[0] == opener:
+            stack.append(mark.start())
+        elif stack:
+            pairs.append((stack.pop(), mark.end()))
+    return sorted(pairs)
+
+
+def _without_parameters(text: str) -> str:
+    pairs = set(_pairs(text, "{", "}"))
+    threefold = [(a, b) for a, b in pairs if {(a + 1, b - 1), (a + 2, b - 2)} <= pairs]
+    gone = {at for a, b in threefold for at in range(a, b)}
+    return "".join(character for at, character in enumerate(text) if at not in gone)
+
+
+def _unless_hidden(body: str) -> str:
+    return _SEAM if _HIDDEN_LINK.match(body) else f"[[{body}]]"
+
+
 def _shown_link(body: str) -> str:
     target, _, label = body.partition("|")
-    return "" if _HIDDEN_LINK.match(body) else label or target
+    return label.replace("|", _SHOWN_BAR) or target
 
 
 def _lay_out(text: str) -> str:

@@ -5,6 +5,7 @@ import time
 
 import pytest
 
+from linkloom.functions import wikitext as expressions
 from linkloom.operators import markup
 from tests import brute_force
 from tests.support import frame, physical_plan, rows_of
@@ -85,10 +86,43 @@ def test_unpaired_marks_stay_around_unusually_deep_nesting(spark, opening, closi
     assert converted == [f"{closing}1{shown}2{opening}3{shown}4", f"1{shown}{closing}2"]
 
 
+def test_stray_marks_and_empty_labels_are_treated_alike_at_every_depth(spark):
+    cases = {}
+    for n in range(2, 41):
+        cases["keep {{ this " + "{{t|" * n + "x" + "}}" * n + "} b"] = "keep {{ this } b"
+        cases["a " + "[[x " * n + "y" + "|]]" * n + " b"] = "a " + "x " * n + "y b"
+        cases["a [[File:f|" + "[[t|" * (n - 1) + "x" + "]] " * (n - 1) + "see [1]]] b"] = "a b"
+        cases["[[t|" * n + "[[File:f]]" + "]]" * n] = "t"
+        cases["[[a " * n + "[[b|c|d" + "]]" * (n + 1)] = "a " * n + "c|d"
+    assert convert(spark, cases) == list(map(brute_force.plain_text, cases)) == list(cases.values())
+
+
+def nested_markup(rng: random.Random, depth: int) -> str:
+    """Pairs of a few kinds around each other, with stray marks between them."""
+    kinds = "{{t|,}} {{{p|,}}} {|,|} [[t|,]] [[x,|]] [[,]] [[File:f|,]] [[분류:,]] [,] {,}".split()
+    strays = "{ } {{ }} [ ] [[ ]] [1] | {| |} {{u}} [[v|w]] [[]] File: : 가😀 a b".split()
+    chosen, share, text = rng.sample(kinds, rng.randint(1, 3)), rng.random() ** 2, "x"
+    for _ in range(depth):
+        before, after = (rng.choice(strays) if rng.random() < share else "" for _ in range(2))
+        text = rng.choice(chosen).replace(",", before + text + after)
+    return text
+
+
+@pytest.mark.parametrize("usual_depth", [0, expressions._USUAL_DEPTH])
+def test_random_nesting_matches_brute_force_by_either_way(spark, monkeypatch, usual_depth):
+    monkeypatch.setattr(expressions, "_USUAL_DEPTH", usual_depth)
+    rng, marks = random.Random(2), [*"{{{}}}[[[]]]||a가", "File:"]
+    texts = [nested_markup(rng, depth) for depth in range(2, 41) for _ in range(40)]
+    texts += ["".join(rng.choices(rng.sample(marks, 9), k=30)) for _ in range(3000)]
+    assert convert(spark, texts) == list(map(brute_force.plain_text, texts))
+
+
 VANDALISED = {
     "notes": lambda n: ("<ref>a</ref>" + "<ref>b<ref c/>" * n, "b" * n),
     "templates": lambda n: ("a" + "{{t|" * n + "}}" * n + "b", "ab"),
     "links": lambda n: ("[[t|a" * n + "[[File:" * 30 + "]]" * (n + 30), "a" * n),
+    "empty labels": lambda n: ("[[a" * n + "|]]" * n, "a" * n),
+    "unclosed": lambda n: ("}}]]" + "{{a[[b" * n, "}}]]" + "{{a[[b" * n),
     "headings": lambda n: ("== h ==\n" * n, "\n\n".join(f"{i + 1}. h" for i in range(n))),
 }
 
