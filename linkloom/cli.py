@@ -68,6 +68,8 @@ COMMANDS: tuple[Callable, ...] = (
     publishing.sync_index,
     searching.build_term_index,
     searching.build_suggestions,
+    searching.split_compounds,
+    searching.extract_template_fields,
     searching.answer_queries,
     merging.store_pages,
     merging.store_links,

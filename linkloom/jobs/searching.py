@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.learning.ridge import MODEL_SCHEMA, LinearModel
-from linkloom.search import indexes, retrieval, signals
+from linkloom.operators.links import articles
+from linkloom.operators.templates import template_fields
+from linkloom.search import compounds, indexes, retrieval, signals
 from linkloom.sinks import outputs
 from linkloom.sources import schemas
 from linkloom.sources.files import Source, read_table
@@ -22,6 +24,25 @@ def build_suggestions(spark: SparkSession, documents: Source, output: str) -> Da
     return outputs.write_table(indexes.title_suggestions(blended), output, replace=True)
 
 
+def split_compounds(
+    spark: SparkSession, documents: Source, output: str, word: str = compounds.HANGUL_WORD
+) -> DataFrame:
+    """Write a dictionary of the documents' words, each with the parts that it is best cut into.
+
+    ``word`` is the pattern of a word, by default a run of Hangul syllables.
+    """
+    dictionary = compounds.compound_dictionary(read_documents(spark, documents), word)
+    return outputs.write_table(dictionary, output, replace=True)
+
+
+def extract_template_fields(
+    spark: SparkSession, pages: Source, redirects: Source, output: str
+) -> DataFrame:
+    """Write a table of the fields of all templates in the articles, infoboxes among them."""
+    tables = read_table(spark, pages, schemas.PAGES), read_table(spark, redirects, schemas.LINKS)
+    return outputs.write_table(template_fields(articles(*tables)), output, replace=True)
+
+
 def answer_queries(
     spark: SparkSession,
     queries: Source,

@@ -37,6 +37,11 @@ def morpheme_index(spark: SparkSession, folder: str) -> DataFrame:
     return stems.stem_index(postings, stems.stem_terms(words.select("term"), words))
 
 
+def split_compounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Hangul word of the documents, with its count and the parts that it is best cut into."""
+    return searching.split_compounds(spark, _documents(spark, folder), new_path(spark))
+
+
 def title_autocomplete(spark: SparkSession, folder: str) -> DataFrame:
     """The five best titles to suggest for every prefix of up to three characters."""
     return searching.build_suggestions(spark, _documents(spark, folder), new_path(spark))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.jobs import searching
 from linkloom.operators import links, markup
 from linkloom.queries import inputs
+from linkloom.scratch import new_path
 from linkloom.sources.wiki import Wiki
 
 
@@ -17,6 +19,12 @@ def article_headings(spark: SparkSession, folder: str) -> DataFrame:
     return markup.headings(links.main_namespace(Wiki(spark, folder).markup))
 
 
+def extract_template_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and value of every field of every template in the articles, at any depth."""
+    wiki = Wiki(spark, folder)
+    return searching.extract_template_fields(spark, wiki.markup, wiki.redirects, new_path(spark))
+
+
 def anchor_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The words that articles use to link to each article, as other names to search it by."""
     wiki = Wiki(spark, folder)

@@ -2,8 +2,8 @@
 
 No dictionary is needed, and any language that appends particles to its words will do. An ending
 is a particle if taking it off leaves a common word far more often than other endings do. A
-word is a compound if its two halves are, in the geometric mean, more common than it is (Koehn and
-Knight, 2003). All of it is joins of the vocabulary with itself, and stems and particles may have
+word is a compound if it can be cut into parts that are, in the geometric mean, more common than it
+is. All of it rests on joins of the vocabulary with itself, and stems, parts and particles may have
 any length.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
 from linkloom.scratch import materialize
+from linkloom.search.compounds import best_splits
 
 _LETTERS = r"r'^\p{L}++$'"
 
@@ -50,16 +51,18 @@ def stem_terms(terms: DataFrame, words: DataFrame) -> DataFrame:
     """``term`` and each ``stem`` that it stands for, for distinct terms and a corpus vocabulary.
 
     A term loses its longest particle, again and again. If the rest is a compound, it stands both
-    for itself and for its two halves, so a search for the whole still ranks the whole first.
+    for itself and for all its parts, so a search for the whole still ranks the whole first.
+    Numbers are never split.
 
-    What is shorter than nine tenths of all words often begins another word by chance. It is no
-    half of a compound, and a stem only if its other forms are at least as common as this one.
+    What is shorter than nine tenths of all words often begins another word by chance. A particle
+    is taken off it only if its other forms are at least as common as this one.
     """
     tenth = "percentile_disc(0.1) WITHIN GROUP (ORDER BY octet_length(term))"
     usual_bytes = words.where(f"term RLIKE {_LETTERS}").selectExpr(f"int({tenth})").first()[0] or 1
     bases = materialize(_without_particles(terms, words, usual_bytes))
-    halves = _compounds(bases.select("stem").distinct(), words, usual_bytes)
-    return bases.union(lookup(bases, halves, "stem").selectExpr("term", "explode(halves)"))
+    lettered = bases.where(f"stem RLIKE {_LETTERS}").selectExpr("stem AS term").distinct()
+    compounds = best_splits(lettered, words).withColumnRenamed("term", "stem")
+    return bases.union(lookup(bases, compounds, "stem").selectExpr("term", "explode(parts)"))
 
 
 def stem_index(postings: DataFrame, stems: DataFrame) -> DataFrame:
@@ -115,18 +118,3 @@ def _short_stems(words: DataFrame, endings: DataFrame, usual_bytes: int) -> Data
     inflected = lookup(cuts, endings, "ending", "left_semi").select("head", "frequency")
     forms = inflected.union(words).where(f"octet_length(head) < {usual_bytes}")
     return forms.groupBy("head").agg(F.expr("sum(frequency) AS family"))
-
-
-def _compounds(stems: DataFrame, words: DataFrame, usual_bytes: int) -> DataFrame:
-    """The ``stem`` and best two ``halves`` of each compound. Numbers are never split."""
-    own = words.selectExpr("term AS stem", "frequency AS own")
-    lettered = stems.where(f"stem RLIKE {_LETTERS}").join(own, "stem", "left")
-    splits = _cuts(lettered, "stem", _lengths(words, "term")).where(
-        f"least(octet_length(head), octet_length(tail)) >= {usual_bytes}"
-    )
-    for half in ("head", "tail"):
-        known = words.selectExpr(f"term AS {half}", f"double(frequency) AS {half}_frequency")
-        splits = lookup(splits, known, half)
-    evidence = "sqrt(head_frequency * tail_frequency)"
-    likely = splits.where(f"{evidence} > nvl(own, 0)").groupBy("stem")
-    return likely.agg(F.expr(f"max_by(array(head, tail), struct({evidence}, head)) AS halves"))

@@ -122,6 +122,10 @@ class Expected(Facts):
     def article_plain_text(self):
         return [(page.page_id, text) for page, text in _texts(self.pages)]
 
+    def extract_template_fields(self):
+        for page in brute_force.articles(self.pages, self.redirects):
+            yield from ((page[0], *row) for row in brute_force.template_fields(page.wikitext or ""))
+
     def stream_page_index(self):
         return [
             (page.page_id, page.title, text, page.edited_at)
