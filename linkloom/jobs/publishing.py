@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.features import page_features
 from linkloom.operators.joins import lookup
-from linkloom.scratch import observed
+from linkloom.scratch import materialize, observed
 from linkloom.search.documents import index_changes, judge_pages, search_rejects
 from linkloom.sinks import bulk, outputs
 from linkloom.sources import exports, keyed_json, schemas
 from linkloom.sources.files import Source, is_table, read_lines, read_table
 from linkloom.sources.saved import read_documents, read_features, read_scores, read_texts
 from linkloom.sources.tsv import tsv_line
-from linkloom.sources.validation import invalid, valid
+from linkloom.sources.validation import compact, invalid, valid
 
 
 def join_features(
@@ -27,9 +27,10 @@ def join_features(
 ) -> DataFrame:
     """Write each page's text, views and edits as one keyed JSON line to a new folder.
 
-    Texts straight from a dump include redirects; ``articles`` lists the pages to keep. A missing
-    count is 0, or with ``keep_missing`` left out, for strict publishing to refuse. Unreadable lines
-    of the count files are quarantined.
+    ``texts`` are plain texts, or a page table whose markup is yet to be converted. Straight from a
+    dump they include redirects; ``articles`` lists the pages to keep. A missing count is 0, or with
+    ``keep_missing`` left out, for strict publishing to refuse. Unreadable lines of the count files
+    are quarantined.
     """
     pages = read_texts(spark, texts)
     if articles is not None:
@@ -39,7 +40,7 @@ def join_features(
         if is_table(spark, source):
             counts.append(read_table(spark, source, f"title string, {name} bigint"))
         else:
-            parsed = exports.parse_counts(read_lines(spark, source), name)
+            parsed = materialize(compact(exports.parse_counts(read_lines(spark, source), name)))
             counts.append(valid(parsed))
             refused.append(invalid(parsed, name))
     features = page_features(pages, *counts, fill=None if keep_missing else 0)

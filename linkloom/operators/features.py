@@ -3,27 +3,52 @@
 Counts are summed over the spellings of a title, and the highest page id wins a shared title.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linkloom.operators.links import articles, normalize_titles, title_owners
-from linkloom.operators.markup import article_texts
-from linkloom.operators.ordering import top_per_group
+from linkloom.functions.text import normal_title
+from linkloom.operators.joins import sized
+from linkloom.operators.links import articles, title_owners
+from linkloom.operators.markup import article_texts, plain_text
 from linkloom.operators.traffic import sum_per_title
+from linkloom.scratch import observed
+
+_COUNTS = ("pageview", "editcount")
 
 
 def page_features(
     texts: DataFrame, views: DataFrame, edits: DataFrame, fill: int | None = 0
 ) -> DataFrame:
-    """Plain ``texts``, which may repeat a page, reduced to one per title and given their counts.
+    """``texts`` reduced to one per title and given their counts. No text is sorted for that.
+
+    Owners and counts are settled on ids and titles alone, and the texts stream past them in a hash
+    join. A missing ``pageview`` or ``editcount`` becomes ``fill``; ``None`` leaves it null, for
+    strict publishing to refuse.
 
-    A missing ``pageview`` or ``editcount`` becomes ``fill``; ``None`` leaves it null, for strict
-    publishing to refuse. The texts are read once and shuffled once.
+    Plain texts may repeat a page, as a dump does; only an owner's versions are compared, and the
+    lowest stays. A page table has ``wikitext`` instead, and is refused if it repeats an owner.
     """
-    titled = normalize_titles(texts.selectExpr("*", "title AS stored_title"))
-    owned = top_per_group(titled, "title", 1, "page_id", "stored_title, description")
-    return _with_counts(owned, views, edits, fill).selectExpr(
-        "page_id", "stored_title AS title", "description", "pageview", "editcount"
+    versions = texts.groupBy(normal_title().alias("title"), "page_id").count()
+    owners = versions.groupBy("title").agg(
+        F.expr("max(page_id) AS owner"), F.expr("max_by(count, page_id) > 1 AS is_repeated")
     )
+    counted = _with_counts(owners, views, edits, fill).withColumnRenamed("title", "owned_title")
+    if "description" not in texts.columns:
+        refusal = "raise_error(concat('the page table repeats page ', owner))"
+        unique = counted.selectExpr(f"if(is_repeated, {refusal}, owner) AS page_id", *_COUNTS)
+        return plain_text(texts).join(unique.hint("shuffle_hash"), "page_id")
+    store = partial(sized, otherwise="shuffle_hash")
+    stored, found = observed(counted, store, repeated="count_if(is_repeated)")
+    is_owner = F.expr("page_id = owner") & normal_title().eqNullSafe(F.col("owned_title"))
+    owned = texts.join(stored, is_owner)
+    features = owned.where("NOT is_repeated").select("page_id", "title", "description", *_COUNTS)
+    if not found["repeated"]:
+        return features
+    rivals = owned.where("is_repeated").groupBy("page_id", "owned_title", *_COUNTS)
+    lowest = rivals.agg(F.expr("min(struct(title, description)) AS version"))
+    return features.union(lowest.select("page_id", "version.*", *_COUNTS))
 
 
 def article_features(

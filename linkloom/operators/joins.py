@@ -30,14 +30,22 @@ def lookup(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
-def sized(table: DataFrame) -> DataFrame:
+def sized(table: DataFrame, otherwise: str | None = None) -> DataFrame:
     """Materialize a lookup table, and mark it for broadcast only if it is measured to be small.
 
     Left to itself, Spark learns that a derived table is small only after it has shuffled the large
     side. The limit is a multiple of ``spark.sql.autoBroadcastJoinThreshold``, 80 MB by default.
+    ``otherwise`` is a join hint for a table beyond it.
     """
     texts = [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
     row_bytes = " + ".join([str(16 * len(table.columns)), *texts])
     stored, found = measure(table, size=f"nvl(sum({row_bytes}), 0)")
     limit = _MEASURED_SIZE_ALLOWANCE * table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(stored) if found["size"] <= min(limit, _MAX_BROADCAST_BYTES) else stored
+    if found["size"] <= min(limit, _MAX_BROADCAST_BYTES):
+        return F.broadcast(stored)
+    return stored.hint(otherwise) if otherwise else stored
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at a frame's size. It takes no job, and may only choose between safe plans."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

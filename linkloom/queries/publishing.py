@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import publishing
 from linkloom.operators.edits import edit_counts
-from linkloom.operators.markup import article_texts
 from linkloom.operators.traffic import view_totals
 from linkloom.plans.from_dumps import index_dumps
 from linkloom.plans.from_tables import build_search_corpus
@@ -18,7 +17,7 @@ INDEX = "articles"
 def join_page_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's plain text with its total views and its number of edits."""
     wiki = Wiki(spark, folder)
-    texts = article_texts(inputs.article_markup(wiki))
+    texts = inputs.article_markup(wiki)
     views, edits = view_totals(wiki.pagecounts), edit_counts(wiki.revisions)
     return publishing.join_features(spark, views, texts, edits, new_path(spark))
 

@@ -19,10 +19,16 @@ def read_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, source: Source) -> DataFrame:
-    """Plain texts from keyed JSON lines or a table. A page that was dumped twice occurs twice."""
-    if is_table(spark, source):
-        return read_table(spark, source, schemas.TEXTS)
-    return valid(parse_texts(read_lines(spark, source)))
+    """Plain texts from keyed JSON lines or a table. A page that was dumped twice occurs twice.
+
+    A page table gives the ``wikitext`` of its main-namespace pages instead.
+    """
+    if not is_table(spark, source):
+        return valid(parse_texts(read_lines(spark, source)))
+    table = source if isinstance(source, DataFrame) else spark.read.parquet(source)
+    if "description" in table.columns:
+        return read_table(spark, table, schemas.TEXTS)
+    return table.where("ns = 0 AND wikitext IS NOT NULL").select("page_id", "title", "wikitext")
 
 
 def read_features(spark: SparkSession, source: Source) -> DataFrame:

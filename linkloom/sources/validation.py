@@ -24,6 +24,11 @@ def invalid(parsed: DataFrame, source: str | None = None) -> DataFrame:
     return parsed.where("status <> 'ok'").selectExpr(*label, "status AS reason", "record")
 
 
+def compact(parsed: DataFrame) -> DataFrame:
+    """All records, with the raw text of only those that are not ok."""
+    return parsed.withColumn("record", F.expr("if(status = 'ok', NULL, record)"))
+
+
 def one_per_page(parsed: DataFrame) -> DataFrame:
     """For files keyed by ``page_id``: copies of a line count once, contradicted ids not at all."""
     values = [name for name in parsed.columns if name not in ("status", "record", "page_id")]
