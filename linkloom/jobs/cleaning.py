@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import links as link_operators
 from linkloom.operators import lost_titles, traffic
-from linkloom.operators.joins import lookup, sized
+from linkloom.operators.joins import lookup
 from linkloom.session import together
 from linkloom.sinks import outputs
 from linkloom.sources import exports, schemas
 from linkloom.sources.files import Source, read_lines, read_table
-from linkloom.sources.tsv import parse_tsv
 from linkloom.sources.validation import invalid, valid
 
 
@@ -116,22 +115,15 @@ def resolve_links(
     """Match tab-separated links to titles and write source and target ids to a new folder.
 
     Links need a namespace field unless they are ``cleaned``, the output of an earlier job. Bad
-    lines pass through the join on their way to the quarantine, so the links are parsed once.
+    lines of either input are quarantined, and never reach the join.
     """
     outputs.require_absent(spark, output)
     link_rows = exports.parse_links(read_lines(spark, links), with_ns=not cleaned)
     title_rows = exports.parse_titles(read_lines(spark, titles))
-    wanted = link_operators.normalize_titles(link_rows.where("status <> 'ok' OR ns = 0"))
-    refusal = "to_json(struct('links' AS source, status AS reason, record))"
-    named = wanted.selectExpr("from_id", "title", f"if(status = 'ok', NULL, {refusal}) AS refusal")
-    joined = lookup(named, sized(link_operators.title_owners(valid(title_rows))), "title", "left")
-    lines = joined.where("refusal IS NOT NULL OR page_id IS NOT NULL").selectExpr(
-        "refusal IS NULL AS is_edge", "nvl(refusal, concat(from_id, '\t', page_id)) AS value"
-    )
-    bad_titles = invalid(title_rows, "titles").selectExpr("false", "to_json(struct(*))")
-    routes = {"false": outputs.rejected_path(output), "true": output}
-    outputs.write_routed(lines.union(bad_titles), "is_edge", routes, "text")
-    return parse_tsv(spark.read.text(output), schemas.EDGES)
+    owners = link_operators.title_owners(valid(title_rows))
+    edges = link_operators.resolve_links(link_operators.main_namespace(valid(link_rows)), owners)
+    refused = invalid(link_rows, "links").union(invalid(title_rows, "titles"))
+    return outputs.write_tsv(edges, output, rejected=refused)
 
 
 def recover_titles(

@@ -111,10 +111,9 @@ def add_views(spark: SparkSession, logs: Source, store: str, delivery: str) -> D
     Returns all totals with what this delivery ``added`` to each, and its ``action``.
     """
     table = open_table(spark, store, "views")
-    summed = traffic.summed_log(exports.parse_traffic(read_lines(spark, logs)))
-    with cached(summed):
-        raised = versions.raised_totals(table.read(), traffic.view_totals(valid(summed)))
-        _deliver(table, delivery, raised, rejected=invalid(summed))
+    parsed = exports.parse_traffic(read_lines(spark, logs))
+    added = traffic.view_totals(valid(parsed))
+    _deliver(table, delivery, versions.raised_totals(table.read(), added), rejected=invalid(parsed))
     is_new = f"delivery = {quote(delivery)}"
     return table.read().selectExpr(
         "title",

@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
 from linkloom.functions.time import utc_date
-from linkloom.operators.copies import repeated
 from linkloom.operators.joins import lookup
 
 
-def summed_log(parsed: DataFrame) -> DataFrame:
-    """A parsed log with its ok lines summed per ``title``, exactly as logged, and the others kept.
+def logged_totals(parsed: DataFrame) -> DataFrame:
+    """Each ``title`` of a parsed log, exactly as logged, with the ``pageview`` of its ok lines.
 
-    Totals and quarantine can thus share one pass over the log.
+    The other lines are passed over inside the sum, since a filter would split each line again.
     """
-    lines = parsed.groupBy("status", "title", F.expr("if(status = 'ok', NULL, record) AS record"))
-    copies = F.expr("if(status = 'ok', 1, count(*)) AS copies")
-    summed = lines.agg(F.expr("sum(if(status = 'ok', view_count, 0)) AS view_count"), copies)
-    return repeated(summed).select(parsed.columns)
+    total = F.expr("sum(if(status = 'ok', view_count, NULL)) AS pageview")
+    return parsed.groupBy("title").agg(total).where("pageview IS NOT NULL")
 
 
 def sum_per_title(rows: DataFrame, amount: str, name: str) -> DataFrame:

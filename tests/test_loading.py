@@ -8,9 +8,10 @@ import pytest
 
 from linkloom.jobs import cleaning, loading
 from linkloom.session import settings
+from linkloom.sinks import outputs
 from linkloom.sources import page_dump
 from tests.queries.wikis import page_xml
-from tests.support import assert_same_rows, lines, rows_of, stored_lines, write_text
+from tests.support import assert_same_rows, lines, physical_plan, rows_of, stored_lines, write_text
 
 HEADER = (
     '<mediawiki><siteinfo><namespaces><namespace key="0" case="first-letter" />'
@@ -74,6 +75,36 @@ def test_a_page_that_the_end_of_a_file_cuts_off_is_refused(spark, tmp_path, out,
     assert rows_of(spark.read.parquet(f"{out}.rejected").select("record")) == [(cut_off,)]
 
 
+LOOKALIKES = (
+    page_xml(1, "A").replace("<revision>", "<pagelang>ko</pagelang><revision>"),
+    page_xml(2, "B", "TEXT").replace("TEXT", '<![CDATA[a <pages index="b"/> c <page]]>'),
+    page_xml(3, "C").replace("<revision>", "<!-- <page break --><revision>"),
+    page_xml(4, "D", "<page> and </page>"),
+    "<page></page>",
+)
+
+
+@pytest.mark.parametrize("name", ["dump.xml", "dump.xml.bz2"])
+def test_files_are_cut_only_at_whole_page_tags(spark, tmp_path, name):
+    text = "\n".join([HEADER, *LOOKALIKES * 300, "</mediawiki>"]).encode()
+    (tmp_path / name).write_bytes(bz2.compress(text, 1) if name.endswith("bz2") else text)
+    from_table = rows_of(page_dump.parse_pages(lines(spark, LOOKALIKES)).drop("record"))
+    assert [row[0] for row in from_table] == ["ok"] * 4 + ["bad_field"]
+    split_bytes = (tmp_path / name).stat().st_size // 7
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        from_file = page_dump.parse_pages(page_dump.read_records(spark, str(tmp_path / name)))
+        assert_same_rows(from_file.drop("record"), from_table * 300)
+
+
+def test_a_cut_off_page_is_kept_whole_wherever_it_ends_and_no_header_is_a_page(spark, tmp_path):
+    headers = "", "\n", "\ufeff<?xml version='1.0'?>\n<pages>", "<!-- a > b --><dump>", HEADER
+    beginnings = [LOOKALIKES[2][:end] for end in range(len("<page><"), len(LOOKALIKES[2]), 3)]
+    for number, cut_off in enumerate(beginnings):
+        (tmp_path / f"{number}.xml").write_text(headers[number % len(headers)] + cut_off, "utf-8")
+    parsed = page_dump.parse_pages(page_dump.read_records(spark, str(tmp_path)))
+    assert_same_rows(parsed.select("status", "record"), [("bad_xml", text) for text in beginnings])
+
+
 def test_revisions_give_a_history_and_edit_counts(spark, tmp_path, out):
     second = "<revision><id>901</id></revision><revision><id>x</id></revision></page>"
     pages = page_xml(1, "A_b").replace("</page>", second), *[page_xml(2, "Talk", ns=1)] * 2, BROKEN
@@ -116,6 +147,20 @@ def test_view_totals_pass_32_bits_and_invalid_lines_are_set_aside(spark, tmp_pat
     assert reasons(out) == ["bad_count", "bad_title", "bad_title"]
 
 
+def test_only_logs_with_invalid_lines_are_read_again(spark, tmp_path, out, monkeypatch):
+    for hour in range(5):
+        write_text(tmp_path / "my logs" / f"{hour}.log", "ko A 1 0", *["ko B"] * (hour == 3))
+    seen, quarantine = [], outputs.quarantine
+    monkeypatch.setattr(outputs, "quarantine", lambda *to: (seen.append(to[0]), quarantine(*to)))
+    assert rows_of(loading.sum_page_views(spark, str(tmp_path / "my logs"), out)) == [("A", 5)]
+    assert reasons(out) == ["bad_count"] and "Exchange" not in physical_plan(seen[0])
+    seen[0].collect()
+    scan = seen[0]._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+    loading.sum_page_views(spark, str(tmp_path / "my logs" / "0.log"), f"{out}2")
+    assert reasons(f"{out}2") == []
+
+
 def test_resolving_links_sets_bad_links_and_titles_aside(spark, out):
     links = lines(spark, ["1\tA_b\t0", "x\tA_b\t0", "2\tUnknown\t0", "3\tA_b\t1", "4\tA_b"])
     cleaning.resolve_links(spark, links, lines(spark, ["7\tA b", "8\t"]), out)
