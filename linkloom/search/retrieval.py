@@ -8,11 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import terms
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import estimated_bytes, lookup
 from linkloom.operators.ordering import top_per_group
 from linkloom.scratch import materialize
 from linkloom.search import stems
 
+# Relevance is ordered to nine decimals, so a document may fall this short of another and still tie.
+_TIE = 2e-9
+
+# Pruning takes three more shuffles. They do not pay while the sizes of the queries and postings in
+# bytes multiply to less than this, which is a few hundred queries over a few megabytes.
+_MIN_SIZE_TO_PRUNE = 2**36
+
 
 def query_terms(queries: DataFrame) -> DataFrame:
     """One row per ``query_id`` and distinct ``term``, with the query's ``n_terms``."""
@@ -37,14 +44,41 @@ def search(
     """The ``k`` best documents that hold any of the ``wanted`` terms of each query.
 
     ``relevance`` may use the columns of :func:`text_matches` and ``documents``. By default it is
-    the text match times the blended score.
+    the text match times the blended score, and then only the :func:`contenders` need scoring.
     """
+    matched = lookup(postings, wanted, "term")
     if relevance is None:
         relevance = F.col("blended") * F.col("text_match")
-    matches = lookup(text_matches(lookup(postings, wanted, "term")), documents, "page_id")
+        if estimated_bytes(wanted) * estimated_bytes(postings) >= _MIN_SIZE_TO_PRUNE:
+            asked = lookup(contenders(wanted, postings, documents, k), wanted, "query_id")
+            matched = lookup(asked, postings, ["term", "page_id"])
+    matches = lookup(text_matches(matched), documents, "page_id")
     return _top_hits(matches.withColumn("relevance", relevance), k)
 
 
+def contenders(wanted: DataFrame, postings: DataFrame, documents: DataFrame, k: int) -> DataFrame:
+    """``query_id`` and ``page_id`` of all matches that can be among the ``k`` best, ties included.
+
+    This is max-score pruning (Turtle and Flood, 1995). The ``k``-th best document for any one term
+    gives its query a ``floor``. A document is judged by the rarest query term that it holds: the
+    commoner ones add at most their highest match anywhere. So the postings of a very common term
+    count only where they reach the floor by themselves, and the others are never shuffled.
+    """
+    asked = lookup(postings, wanted, "term", "left_semi").selectExpr("*", "ln(1 + tf) AS match")
+    weighed = lookup(asked, documents.select("page_id", "blended"), "page_id")
+    leaders = top_per_group(weighed.where("blended > 0"), "term", k, "blended * match", "page_id")
+    assured = leaders.where(f"place = {int(k)}").selectExpr("term", "blended * match AS assured")
+    bounds = asked.groupBy("term").agg(F.expr("count(*) AS holders"), F.expr("max(match) AS most"))
+    bars = lookup(wanted, bounds.join(assured, "term", "left"), "term").selectExpr(
+        "query_id",
+        "term",
+        f"max(assured) OVER (PARTITION BY query_id) - {_TIE}D AS floor",
+        "sum(most) OVER (PARTITION BY query_id ORDER BY holders DESC, term) - most AS commoner",
+    )
+    may_reach = "floor IS NULL OR blended * (match + commoner) >= floor"
+    return lookup(weighed, bars, "term").where(may_reach).select("query_id", "page_id").distinct()
+
+
 def search_bm25(
     wanted: DataFrame,
     postings: DataFrame,
