@@ -57,6 +57,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def change_suffixes(spark: SparkSession, path: str, old: str, new: str) -> None:
+    """Rename the files directly inside a folder that end in ``old``, to end in ``new``."""
+    system, location = locate(spark, path)
+    for name in child_names(spark, path):
+        target = f"/{name.removesuffix(old)}{new}"
+        if name.endswith(old) and not system.rename(*map(location.suffix, (f"/{name}", target))):
+            raise OSError(f"cannot rename {path}/{name}")
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, failing if it is already there."""
     system, location = locate(spark, path)

@@ -49,7 +49,7 @@ def communities(pages: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
                 share /= 4
             _log.info("pass %d: %d pages would still move", number, best["restless"])
     release(graph.edges)
-    labels = state.select("page_id", "label")
+    labels = graph.hand_back(state).select("page_id", "label")
     return name_groups(pages, labels).toDF("page_id", "community_id", "community_size")
 
 

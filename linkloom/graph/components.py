@@ -36,7 +36,8 @@ def connected_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
                 state, is_settled = _spread(graph, state, label="true")
                 if is_settled:
                     break
-            levels.append(materialize(state.selectExpr("page_id", "label", f"{level} AS level")))
+            labelled = materialize(state.selectExpr("page_id", "label", f"{level} AS level"))
+        levels.append(graph.hand_back(labelled))
         if is_settled:
             break
         finer = graph.edges
@@ -65,6 +66,7 @@ def strong_components(pages: DataFrame, edges: DataFrame) -> DataFrame:
     for level in count():
         with graph:
             labels, facts = measure(_lowest_labels(graph, level), open="count_if(up <> down)")
+        labels = graph.hand_back(labels)
         settled = labels.where("up = down")
         found.append(settled.selectExpr("page_id", f"struct({level} AS level, up) AS label"))
         if not facts["open"]:
@@ -137,7 +139,8 @@ def _lowest_labels(graph: Graph, level: int) -> DataFrame:
 
     Pages that lack a way in or a way out are on no cycle and take no part.
     """
-    ends = graph.edges.where("src <> dst").selectExpr("stack(2, src, 1, dst, 0) (page_id, leaves)")
+    edges = graph.adopt(graph.edges)
+    ends = edges.where("src <> dst").selectExpr("stack(2, src, 1, dst, 0) (page_id, leaves)")
     ways = ends.groupBy("page_id").agg(F.expr("least(sum(leaves), sum(1 - leaves)) AS degree"))
     nodes, facts = checkpoint(ways.where("degree > 0"), nodes="count(*)")
     own = _label(nodes, level)

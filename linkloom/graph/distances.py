@@ -50,14 +50,14 @@ def estimated_reach(
     # A link from every page to itself keeps what it reached with fewer clicks in its sketch.
     looped = simple(edges).union(pages.selectExpr("page_id", "page_id"))
     graph = Graph(looped, message_cost=20, by_receiver=True)
-    with graph, settings(edges.sparkSession, _MERGE_IN_ORDER):
+    with graph, settings(graph.session, _MERGE_IN_ORDER):
         first = F.expr(f"hll_sketch_agg(dst, {int(precision)}) AS sketch")
-        sketches = graph.edges.groupBy(F.expr("src AS page_id")).agg(first)
+        sketches = graph.adopt(graph.edges).groupBy(F.expr("src AS page_id")).agg(first)
         for _ in range(clicks - 1):
             messages = graph.send(sketches, Direction.AGAINST)
             sketches = messages.groupBy("page_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
         sizes = materialize(sketches.select("page_id", distinct_estimate("sketch").alias("reach")))
-    return pages.select("page_id").join(sizes, "page_id")
+    return pages.select("page_id").join(graph.hand_back(sizes), "page_id")
 
 
 def _search(graph: Graph, frontier: DataFrame, depth: int) -> tuple[DataFrame, bool]:
@@ -65,7 +65,7 @@ def _search(graph: Graph, frontier: DataFrame, depth: int) -> tuple[DataFrame, b
 
     Pages count the hops since they were reached, so that every hop runs the same compiled code.
     """
-    reached = frontier.selectExpr("page_id", "0 AS age")
+    reached = graph.adopt(frontier).selectExpr("page_id", "0 AS age")
     for hops in range(1, _HOPS_PER_LAYOUT + 1):
         arrivals = graph.send(reached.where("age = 0")).select("page_id")
         seen = reached.selectExpr("page_id", "age + 1 AS age").union(arrivals.selectExpr("*", "0"))
@@ -74,4 +74,4 @@ def _search(graph: Graph, frontier: DataFrame, depth: int) -> tuple[DataFrame, b
         if not facts["new"]:
             break
     depths = materialize(reached.selectExpr("page_id", f"{depth + hops} - age AS depth"))
-    return depths, not facts["new"]
+    return graph.hand_back(depths), not facts["new"]

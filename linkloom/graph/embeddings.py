@@ -33,4 +33,5 @@ def link_embeddings(
     centred = F.array([F.col(axis) - centre[axis] for axis in axes])
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
     unit = "transform(vector, x -> float(round(if(length > 1E-12, x / length, 0), 6))) AS embedding"
-    return vectors.withColumn("vector", centred).selectExpr("*", length).selectExpr("page_id", unit)
+    measured = graph.hand_back(vectors).withColumn("vector", centred).selectExpr("*", length)
+    return measured.selectExpr("page_id", unit)

@@ -28,7 +28,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
             hubs = graph.send(authorities, Direction.AGAINST).groupBy("page_id").agg(total)
         named_hubs = _scaled(hubs).toDF("page_id", "hub")
         both = named_hubs.join(authorities.toDF("page_id", "authority"), "page_id", "full")
-        return materialize(both.fillna(0.0, ["hub", "authority"]))
+        return graph.hand_back(materialize(both.fillna(0.0, ["hub", "authority"])))
 
 
 def _scaled(values: DataFrame) -> DataFrame:

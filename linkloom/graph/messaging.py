@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
 from linkloom.scratch import cached, checkpoint, measure
-from linkloom.session import settings
+from linkloom.session import bound_to, child_session
 
 # Below the first figure a task costs more to start than to run. The second bounds a task's work.
 MIN_EDGES_PER_TASK = 60_000
@@ -39,9 +39,9 @@ class Graph:
     re-read. The edges of a page that would fill half a partition are salted into slices, each of
     which gets a copy of the page's value.
 
-    Inside the block the session's shuffles are sized to the graph and adaptive execution is off,
-    since merging partitions would undo the layout. Materialize inputs before the block, and
-    results before it ends.
+    The loop has its own ``session``, so other work keeps its settings. There shuffles are sized
+    to the graph and adaptive execution is off, since merging partitions would undo the layout.
+    Inputs are materialized and enter by :meth:`adopt`, and results leave by :meth:`hand_back`.
     """
 
     def __init__(
@@ -68,8 +68,6 @@ class Graph:
         self.partitions = max(busy_cores, math.ceil(work / MAX_EDGES_PER_TASK))
         self._layouts: dict[Direction, _Layout] = {}
         self._cleanup = ExitStack()
-
-    def __enter__(self) -> Self:
         loop_settings = {
             "spark.sql.shuffle.partitions": str(self.partitions),
             "spark.sql.adaptive.enabled": "false",
@@ -81,13 +79,25 @@ class Graph:
             # These two make a long chain of identical steps cheap to plan and to compile.
             "spark.sql.constraintPropagation.enabled": "false",
             "spark.sql.codegen.useIdInClassName": "false",
+            # With a class loader of its own, each loop would compile the same code again.
+            "spark.sql.artifact.isolation.enabled": "false",
         }
-        self._cleanup.enter_context(settings(self.edges.sparkSession, loop_settings))
+        self.session = child_session(edges.sparkSession, loop_settings)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self._cleanup.close()
 
+    def adopt(self, frame: DataFrame) -> DataFrame:
+        """A stored input as a frame of the loop's session."""
+        return bound_to(self.session, frame)
+
+    def hand_back(self, frame: DataFrame) -> DataFrame:
+        """A stored result as a frame of the session that the edges came from."""
+        return bound_to(self.edges.sparkSession, frame)
+
     def hold(self, frame: DataFrame) -> DataFrame:
         """Cache ``frame`` until the block ends."""
         return self._cleanup.enter_context(cached(frame))
@@ -129,7 +139,7 @@ class Graph:
         return self._layouts[direction]
 
     def _lay_out(self, direction: Direction) -> _Layout:
-        edges = self.edges.selectExpr(*direction.value, "_metadata.row_index AS position")
+        edges = self.adopt(self.edges.selectExpr(*direction.value, "_metadata.row_index position"))
         degrees = edges.groupBy(F.expr("sender AS page_id")).agg(F.expr("count(*) AS degree"))
         senders, found = checkpoint(degrees, most="nvl(max(degree), 0)", all="nvl(sum(degree), 0)")
         limit = max(MIN_EDGES_PER_TASK, math.ceil(found["all"] / self.partitions)) // 2

@@ -69,11 +69,11 @@ def pagerank(
         if given is None:
             start = graph.senders().withColumn("score", F.lit(1.0))
         else:
-            start, _ = checkpoint(attach(given, graph.senders()))
+            start, _ = checkpoint(attach(graph.adopt(given), graph.senders()))
         stepped = advance(graph, start.drop("score"), start, steps, damping)
         scores = materialize(stepped.select("page_id", "score"))
     release(graph.edges)
-    return scores
+    return graph.hand_back(scores)
 
 
 def pagerank_until_stable(
@@ -98,7 +98,7 @@ def pagerank_until_stable(
             scores, change = next(run)
             steps, converged = change["step"], change["max_change"] < tolerance
         outcome = {"iterations": F.lit(steps), "converged": F.lit(converged)}
-        return materialize(scores.select("page_id", "score").withColumns(outcome))
+        return graph.hand_back(materialize(scores.select("page_id", "score").withColumns(outcome)))
 
 
 def convergence_trace(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
@@ -138,7 +138,7 @@ def settled_pagerank(edges: DataFrame, error: float = 0.01, damping: float = DAM
             )
             if change["worst"] <= error:
                 break
-        return materialize(state.select("page_id", "score"))
+        return graph.hand_back(materialize(state.select("page_id", "score")))
 
 
 def normalized_pagerank(
@@ -152,13 +152,13 @@ def normalized_pagerank(
     size = max(ids.count(), 1)
     stranded = "nvl(sum(if(degree IS NULL, score, 0)), 0)"
     with Graph(starting_at(edges, ids)) as graph:
-        start = attach(ids, graph.senders()).withColumn("score", F.lit(1 / size))
+        start = attach(graph.adopt(ids), graph.senders()).withColumn("score", F.lit(1 / size))
         scores, total = checkpoint(start, stranded=stranded)
         for _ in range(steps):
             share = F.lit((lowest_score(damping) + damping * total["stranded"]) / size)
             stepped = advance(graph, scores.drop("score"), scores, 1, damping, {"score": share})
             scores, total = checkpoint(stepped, stranded=stranded)
-        return materialize(scores.drop("degree"))
+        return graph.hand_back(materialize(scores.drop("degree")))
 
 
 def weighted_pagerank(
@@ -173,7 +173,7 @@ def weighted_pagerank(
         pages, facts = checkpoint(attach(graph.senders(), given), mean="avg(nvl(weight, 0))")
         base = F.zeroifnull("weight") / facts["mean"] if facts["mean"] else F.lit(1.0)
         scores = _personalized(graph, pages, {"score": base}, steps, damping)
-        return materialize(scores.select("page_id", "score"))
+        return graph.hand_back(materialize(scores.select("page_id", "score")))
 
 
 def topic_pagerank(
@@ -201,7 +201,7 @@ def topic_pagerank(
     with Graph(edges) as graph:
         pages, _ = checkpoint(attach(graph.senders(), membership))
         scores = _personalized(graph, pages, bases, steps, damping)
-        return materialize(scores.select(F.inline(F.array(*labelled))))
+        return graph.hand_back(materialize(scores.select(F.inline(F.array(*labelled)))))
 
 
 def _personalized(

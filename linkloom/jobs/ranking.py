@@ -3,7 +3,8 @@
 A snapshot folder holds ``iter00``, ``iter01`` and so on, each with one line per page: id, score
 and the list of its link targets. A list has to fit in one task, so a large graph is seeded with
 edge tables instead. Each snapshot then keeps its links as the table ``_edges`` inside it, and its
-lines say so. Either way a complete snapshot is all that the ranking needs to go on.
+lines say so. That table never changes, so a step only copies its files. Either way a complete
+snapshot is all that the ranking needs to go on.
 """
 
 import logging
@@ -87,9 +88,9 @@ def run_ranking(
     if done < steps:
         path = snapshot_path(folder, done)
         table = _edge_table(spark, path)
-        state, graph = _open_with_lists(spark, path) if table is None else _open_with(table, path)
+        state, graph = (_open_with_lists if table is None else _open_with_table)(spark, path)
         with graph:
-            scores, _ = checkpoint(attach(state, graph.senders()))
+            scores, _ = checkpoint(attach(graph.adopt(state), graph.senders()))
             advance = partial(_advance, graph, damping)
             scores = advance(scores)
             for step in range(done + 1, steps):
@@ -163,11 +164,9 @@ def _read_edges(spark: SparkSession, edges: Source) -> DataFrame:
     return parsed.withColumn("record", F.expr("if(status = 'ok', NULL, record)"))
 
 
-def _edge_table(spark: SparkSession, snapshot: str) -> DataFrame | None:
+def _edge_table(spark: SparkSession, snapshot: str) -> str | None:
     path = f"{snapshot}/{_EDGE_TABLE}"
-    if not folders.is_complete(spark, path):
-        return None
-    return spark.read.schema(schemas.EDGES).parquet(f"{path}/part-*")
+    return path if folders.is_complete(spark, path) else None
 
 
 def _last_complete_step(spark: SparkSession, folder: str, steps: int) -> int:
@@ -190,9 +189,10 @@ def _open_with_lists(spark: SparkSession, path: str) -> tuple[DataFrame, Graph]:
     return state.drop("out_degree"), Graph(link_lists.contributions(state))
 
 
-def _open_with(table: DataFrame, path: str) -> tuple[DataFrame, Graph]:
+def _open_with_table(spark: SparkSession, path: str) -> tuple[DataFrame, Graph]:
     """These jobs wrote such a snapshot, so an unusable line means damage and fails the step."""
-    rows = _read_snapshot(table.sparkSession, path).drop("links")
+    table = spark.read.schema(schemas.EDGES).parquet(f"{path}/{_EDGE_TABLE}/part-*")
+    rows = _read_snapshot(spark, path).drop("links")
     check = F.assert_true(F.expr("page_id IS NOT NULL AND score >= 0"), f"damaged line in {path}")
     return rows.where(check.isNull()), Graph(table, is_stored=True)
 
@@ -201,7 +201,7 @@ def _read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return parse_tsv(spark.read.text(path), _STATE, links="''")
 
 
-def _write_snapshot(state: DataFrame, path: str, edges: DataFrame | None = None) -> None:
+def _write_snapshot(state: DataFrame, path: str, edges: DataFrame | str | None = None) -> None:
     if edges is None:
         outputs.write_lines(state, SNAPSHOT_LINE, path, replace=True)
     else:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Split a hot key even where the next join on the same key then needs a shuffle of its own.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -52,6 +52,22 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def child_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings. It shares the executors and the cached data."""
+    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in values.items():
+        child.conf.set(key, value)
+    return child
+
+
+def bound_to(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows in another session, whose settings then hold for all that is built on them."""
+    if frame.sparkSession is spark:
+        return frame
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the session for one block and put the earlier ones back.

@@ -24,6 +24,11 @@ from linkloom.sources.tsv import parse_tsv, tsv_line
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _UNMARKED = dict.fromkeys(_MARK_SUCCESS, "false")
 
+# A task holds a file whole while it copies it. So many rows of a few numbers stay well below that.
+_MAX_COPIED_BYTES = 128 * 1024 * 1024
+_ROWS_PER_COPIED_FILE = 4_000_000
+_PARQUET_END = "PAR1"
+
 
 def write_table(
     rows: DataFrame, path: str, *, replace: bool = False, rejected: DataFrame | None = None
@@ -47,23 +52,43 @@ def write_lines(
 
 
 def write_lines_with_tables(
-    rows: DataFrame, line: str, path: str, tables: Mapping[str, DataFrame]
+    rows: DataFrame, line: str, path: str, tables: Mapping[str, DataFrame | str]
 ) -> None:
     """Write text files, and Parquet ``tables`` in subfolders, in place of any earlier output.
 
     The names of the tables begin with an underscore, so readers of the text pass them over. The
-    folder is marked complete only once everything in it is.
+    folder is marked complete only once everything in it is. A table that is given as the path of a
+    stored one is copied.
     """
     spark = rows.sparkSession
     _require_replaceable(spark, path)
     set_aside(spark, path)
     writes = [partial(rows.selectExpr(line).write.save, path, "text", "append", **_UNMARKED)]
     for name, table in tables.items():
-        writes.append(partial(_write, table, "parquet", f"{path}/{name}"))
+        write = partial(copy_table, spark) if isinstance(table, str) else _write_small_files
+        writes.append(partial(write, table, f"{path}/{name}"))
     together(spark, *writes)
     folders.create_file(spark, f"{path}/_SUCCESS")
 
 
+def copy_table(spark: SparkSession, source: str, path: str) -> None:
+    """Copy a Parquet table to a new folder byte for byte, a few files per task.
+
+    Spark has no sink for plain bytes, but its text sink writes any bytes and then a separator. So
+    each file is one row without its last four bytes, which are the same in every Parquet file and
+    serve as that separator. Files that are too large for this are rewritten as smaller ones.
+    """
+    pattern = f"{source}/part-*"
+    if any(size > _MAX_COPIED_BYTES for _, size in folders.data_files(spark, pattern)):
+        _write_small_files(spark.read.parquet(pattern), path)
+        return
+    body = f"string(substring(content, 1, int(length) - {len(_PARQUET_END)}))"
+    layout = {"lineSep": _PARQUET_END, "maxRecordsPerFile": 1, "compression": "none", **_UNMARKED}
+    spark.read.load(pattern, "binaryFile").selectExpr(body).write.save(path, "text", **layout)
+    folders.change_suffixes(spark, path, ".txt", ".parquet")
+    folders.create_file(spark, f"{path}/_SUCCESS")
+
+
 def write_tsv(
     rows: DataFrame, path: str, *, replace: bool = False, rejected: DataFrame | None = None
 ) -> DataFrame:
@@ -171,6 +196,10 @@ def _write(rows: DataFrame, file_format: str, path: str) -> None:
     _put_in_place(spark, pending, path)
 
 
+def _write_small_files(rows: DataFrame, path: str) -> None:
+    rows.write.save(path, "parquet", maxRecordsPerFile=_ROWS_PER_COPIED_FILE, **_MARK_SUCCESS)
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a folder with anything in it that Spark did not write: the path is a mistake."""
     if not all(name.startswith(("part-", "_", ".")) for name in folders.child_names(spark, path)):

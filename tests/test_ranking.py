@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from linkloom.graph import link_lists, pagerank
 from linkloom.jobs import ranking
 from linkloom.session import settings
+from linkloom.sinks import outputs
 from linkloom.sources import schemas
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, stored_lines, write_text
+from tests.support import assert_same_rows, frame, rows_of, stored_lines, write_parquet, write_text
 
 EDGES = [(1, 2), (1, 3), (1, 4), (2, 3), (3, 1), (6, 1), (6, 2), (7, 1)]
 
@@ -82,6 +83,29 @@ def test_a_snapshot_restarts_a_ranking_on_its_own(spark, edge_file, tmp_path, ou
     assert_same_rows(scores, brute_force.pagerank(EDGES).items())
 
 
+def test_steps_copy_the_files_of_the_edge_table_byte_for_byte(spark, edge_file, out):
+    def contents(step: int) -> list[bytes]:
+        files = Path(ranking.snapshot_path(out, step), "_edges").glob("*.parquet")
+        return sorted(file.read_bytes() for file in files)
+
+    ranking.seed_ranks(spark, edge_file, out, edge_table=True)
+    # Another writer's files, which Spark would not encode in the same way.
+    for number, edges in enumerate([[(7, 2)], [], [(7, 2)]]):
+        write_parquet(Path(out, "iter00", "_edges", f"part-{number}.parquet"), edges, schemas.EDGES)
+    scores = ranking.run_ranking(spark, out, steps=2).select("page_id", "score")
+    assert len(contents(0)) == 4 and contents(0) == contents(1) == contents(2)
+    assert_same_rows(scores, brute_force.pagerank(EDGES + [(7, 2)] * 2, 2).items())
+
+
+def test_files_too_large_to_copy_whole_are_rewritten_smaller(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(outputs, "_MAX_COPIED_BYTES", 10)
+    monkeypatch.setattr(outputs, "_ROWS_PER_COPIED_FILE", 3)
+    write_parquet(tmp_path / "edges" / "part-0.parquet", EDGES, schemas.EDGES)
+    outputs.copy_table(spark, str(tmp_path / "edges"), out)
+    assert len(spark.read.parquet(out).inputFiles()) == 3
+    assert_same_rows(spark.read.parquet(out), EDGES)
+
+
 def test_a_snapshot_that_lost_its_edge_table_is_refused(spark, edge_file, tmp_path, out):
     ranking.seed_ranks(spark, edge_file, out, edge_table=True)
     elsewhere = str(tmp_path / "elsewhere")

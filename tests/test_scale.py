@@ -85,6 +85,23 @@ def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_files(spark, monke
     assert_same_rows(scores.select("page_id", "score"), brute_force.pagerank(edges, 3).items())
 
 
+def test_a_query_beside_a_loop_keeps_its_settings(spark, skewed, monkeypatch):
+    before, seen = spark.conf.getAll, []
+
+    def other_query() -> None:
+        seen.append((spark.conf.getAll, physical_plan(skewed.groupBy("key").count())))
+
+    def checkpoint_beside_it(rows, **aggregates):
+        assert "AdaptiveSparkPlan" not in physical_plan(rows)
+        return together(spark, partial(scratch.checkpoint, rows, **aggregates), other_query)[0]
+
+    monkeypatch.setattr(pagerank, "checkpoint", checkpoint_beside_it)
+    edges = frame(spark, [(1, 2), (2, 1), (3, 1)], schemas.EDGES)
+    assert pagerank.pagerank_until_stable(edges, None, 0, 2).sparkSession is spark
+    assert len(seen) == 2
+    assert all(values == before and "AdaptiveSparkPlan" in plan for values, plan in seen)
+
+
 def test_a_loop_leaves_only_its_last_table(spark):
     pages = spark.range(40).selectExpr("id AS page_id", "string(id) AS title", "0 AS ns")
     chain = spark.range(39).selectExpr("id AS from_id", "string(id + 1) AS title", "0 AS ns")
