@@ -1,15 +1,20 @@
 """Suggesting links that articles lack.
 
 A pair of articles is a candidate if there is a reason for a link: the text mentions the other's
-title, the other links back, or the other is a favourite target of one of the article's categories.
-Each reason yields rows in proportion to the text, the edges or the category members, so pairs at
-large are never listed. Whether the link exists is the label, and a logistic regression learns what
-each reason is worth.
+title, the other links back, or an article of the same category links to it. Whether the link exists
+is the label, and a logistic regression learns what each reason is worth.
+
+The last reason holds for every member of a category and every target of it, so those pairs are
+never listed. Their merit does not depend on the member. Each category's targets are therefore put
+in order once, and a member walks down that list just far enough to be sure of its best.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.parsing import evaluate_once
@@ -18,7 +23,7 @@ from linkloom.graph.messaging import simple, starting_at
 from linkloom.learning.ridge import LinearModel
 from linkloom.operators.joins import lookup
 from linkloom.operators.markup import article_texts, category_members
-from linkloom.operators.ordering import top_per_group
+from linkloom.operators.ordering import running_total, top_per_group
 from linkloom.scratch import materialize, measure
 
 _REASONS = ("is_mentioned", "links_back", "peer_share")
@@ -27,28 +32,36 @@ _MAX_ITERATIONS = 1000
 
 
 def suggest_links(
-    articles: DataFrame, edges: DataFrame, k: int = 5, favourites: int = 100
+    articles: DataFrame, edges: DataFrame, k: int = 5, training_targets: int = 100
 ) -> DataFrame:
     """For each ``page_id``, the ``k`` likeliest articles ``target_id`` that it does not link to.
 
     Gives ``place``, ``probability`` and the reasons: ``is_mentioned``, ``links_back`` and
     ``peer_share``, the largest share of the other articles of one of its categories that have the
-    link. Every candidate gets its true share, but peers alone only propose the ``favourites``
-    most linked targets of a category. If all or none of the candidates are linked, nothing can be
-    learned: the probability is then null, and the sum of the reasons decides the order.
+    link. These are exactly the model's best among all candidates; of equals the lower id wins.
+
+    The model is fitted on all pairs with a mention or a link back, and on a sample of the others:
+    the ``training_targets`` most linked targets of each category. If all or none of these are
+    linked, nothing can be learned: the probability is then null, and the reasons' sum decides.
     """
     links = materialize(simple(starting_at(edges, articles)))
-    candidates, counts = measure(
-        _candidates(articles, links, favourites),
+    members = materialize(category_members(articles).withColumnRenamed("page_id", "src"))
+    votes = _peer_votes(members, links, training_targets)
+    direct = materialize(_direct_evidence(articles, links))
+    examples, counts = measure(
+        _described(_training_pairs(direct, members, votes), members, votes, links),
         linked="count_if(label = 1)",
         unlinked="count_if(label = 0)",
     )
-    probability = F.lit(None).cast("double")
+    model, probability = LinearModel(dict.fromkeys(_REASONS, 1.0)), F.lit(None).cast("double")
     if counts["linked"] and counts["unlinked"]:
-        probability = F.round(1 / (1 + F.exp(-_train(candidates).prediction)), 6)
-    missing = candidates.where("label = 0").withColumn("probability", probability)
-    merit = f"nvl(probability, {' + '.join(_REASONS)})"
-    return top_per_group(missing, "src", k, merit, "dst").selectExpr(
+        model = _train(examples, _FEATURES)
+        probability = F.round(1 / (1 + F.exp(-model.prediction)), 6)
+    merit = F.round(LinearModel({**model.weights, "source_links": 0.0}).prediction, 9)
+    candidates = _merged(direct, _best_of_peers(direct, members, votes, links, merit, k))
+    missing = _described(candidates.where("label = 0"), members, votes, links)
+    judged = missing.withColumns({"merit": merit, "probability": probability})
+    return top_per_group(judged, "src", k, "merit", "dst").selectExpr(
         "src AS page_id",
         "place",
         "dst AS target_id",
@@ -99,37 +112,77 @@ def _peer_votes(members: DataFrame, links: DataFrame, favourites: int) -> DataFr
     return materialize(lookup(placed, categories, "category"))
 
 
-def _candidates(articles: DataFrame, links: DataFrame, favourites: int) -> DataFrame:
-    """Pairs with a reason for a link, their ``label``, and features blind to that very link."""
-    members = materialize(category_members(articles).withColumnRenamed("page_id", "src"))
-    votes = _peer_votes(members, links, favourites)
-    # A favourite that owes its place to the article's own link is no reason for that link.
-    favoured = lookup(members, votes.where("place IS NOT NULL"), "category")
-    evidence = links.selectExpr("*", "1D AS label")
-    for more in (
+def _direct_evidence(articles: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that are linked either way or have a mention, with a flag for each of these."""
+    return _merged(
+        links.selectExpr("*", "1D AS label"),
         links.selectExpr("dst AS src", "src AS dst", "1D AS links_back"),
         title_mentions(articles).selectExpr("*", "1D AS is_mentioned"),
-        favoured.selectExpr("src", "dst", "double(1 + votes - needed) AS lead"),
-    ):
-        evidence = evidence.unionByName(more, allowMissingColumns=True)
-    flags = [F.expr(f"nvl(max({name}), 0) AS {name}") for name in evidence.columns[2:]]
-    pairs = evidence.where("src <> dst").groupBy("src", "dst").agg(*flags)
-    reasoned = pairs.where("is_mentioned + links_back > 0 OR lead > label").drop("lead")
-    voted = lookup(lookup(reasoned, members, "src", "left"), votes, ["category", "dst"], "left")
+    )
+
+
+def _merged(*evidence: DataFrame) -> DataFrame:
+    """One row per pair of different articles, with the highest of each further column or 0."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence)
+    flags = [F.expr(f"nvl(max({name}), 0) AS {name}") for name in rows.columns[2:]]
+    return rows.where("src <> dst").groupBy("src", "dst").agg(*flags)
+
+
+def _training_pairs(direct: DataFrame, members: DataFrame, votes: DataFrame) -> DataFrame:
+    # A favourite that owes its place to the article's own link is no reason for that link.
+    favoured = lookup(members, votes.where("place IS NOT NULL"), "category")
+    pairs = _merged(direct, favoured.selectExpr("src", "dst", "double(1 + votes - needed) AS lead"))
+    return pairs.where("is_mentioned + links_back > 0 OR lead > label").drop("lead")
+
+
+def _best_of_peers(
+    direct: DataFrame, members: DataFrame, votes: DataFrame, links: DataFrame, merit: Column, k: int
+) -> DataFrame:
+    """Pairs that include each article's ``k`` best of those with no other reason than its peers.
+
+    An article passes over itself and its ``direct`` pairs at most. So it has met ``k`` others when
+    it is that much further down a list, and all behind them have less merit.
+    """
+    linkers = links.groupBy("dst").agg(F.expr("ln(1 + count(*)) AS target_linkers"))
+    absent = [f"0D AS {name}" for name in ("is_mentioned", "links_back", "source_links")]
+    offered = lookup(votes.where("peers > 0"), linkers, "dst")
+    described = offered.selectExpr("*", "votes / peers AS peer_share", *absent)
+    targets = described.select("category", (-merit).alias("demerit"), "dst")
+    # All lists are numbered through as one, so that no task has to sort a whole category.
+    ranges = targets.repartitionByRange(*targets.columns).withColumn("part", F.spark_partition_id())
+    listed = materialize(running_total(materialize(ranges), "part", "category, demerit, dst", "1"))
+    spans = listed.groupBy("category").agg(
+        F.expr("min(running_total) AS first"), F.expr("max(running_total) AS last")
+    )
+    passed = direct.groupBy("src").count()
+    walkers = lookup(lookup(members, spans, "category"), passed, "src", "left")
+    way = f"sequence(first, least(last, first + nvl(count, 0) + {int(k)}))"
+    steps = walkers.selectExpr("src", f"explode({way}) AS running_total")
+    return lookup(steps, listed, "running_total").select("src", "dst")
+
+
+def _described(
+    pairs: DataFrame, members: DataFrame, votes: DataFrame, links: DataFrame
+) -> DataFrame:
+    """The pairs with all their features, which are blind to the link between the two."""
+    voted = lookup(lookup(pairs, members, "src", "left"), votes, ["category", "dst"], "left")
     share = F.expr("nvl(max(try_divide(votes - label, peers)), 0) AS peer_share")
-    candidates = voted.groupBy(reasoned.columns).agg(share)
+    described = voted.groupBy(pairs.columns).agg(share)
     for end, feature in (("src", "source_links"), ("dst", "target_linkers")):
-        counted = lookup(candidates, links.groupBy(end).count(), end, "left")
+        counted = lookup(described, links.groupBy(end).count(), end, "left")
         degree = f"ln(1 + nvl(count, 0) - label) AS {feature}"
-        candidates = counted.selectExpr(*candidates.columns, degree)
-    return candidates
+        described = counted.selectExpr(*described.columns, degree)
+    return described
 
 
-def _train(candidates: DataFrame) -> LinearModel:
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+def _train(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(regParam=1e-4, maxIter=_MAX_ITERATIONS)
-    fitted = regression.fit(assembler.transform(candidates))
+    fitted = regression.fit(assembler.transform(examples))
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         raise ArithmeticError(f"the link model did not converge in {_MAX_ITERATIONS} iterations")
-    weights = dict(zip(_FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    # The links of peers never count against a link, which the walk down their lists relies on.
+    if weights.get("peer_share", 0) < 0:
+        return _train(examples, [name for name in features if name != "peer_share"])
     return LinearModel({"intercept": fitted.intercept, **weights})

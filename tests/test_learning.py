@@ -3,8 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from linkloom import Wiki
 from linkloom.learning import categories, missing_links, relevance
+from linkloom.learning.ridge import LinearModel
 from linkloom.queries import inputs
 from linkloom.search import indexes, retrieval, signals, stems
 from linkloom.sources import schemas
@@ -50,6 +54,15 @@ def test_short_nouns_and_long_or_stacked_particles_reach_their_stem(spark):
     assert sorted(rows_of(hits)) == list(enumerate([2, 2, 3, 3, 4, 6]))
 
 
+def test_a_search_reaches_compounds_of_short_parts_and_of_many(spark):
+    longer = [chr(0xB100 + 2 * n) + chr(0xB101 + 2 * n) for n in range(40)]
+    texts = "책 손 가방 사랑 공장 " * 3, "책가방", "손가방", "사랑가방공장", " ".join(longer)
+    postings, corpus = indexes.searchable(documents(spark, *texts))
+    wanted = retrieval.query_terms(frame(spark, enumerate(["가방", "책"]), schemas.SEARCH_QUERIES))
+    hits = retrieval.search_by_stem(wanted, postings, corpus).select("query_id", "page_id")
+    assert sorted(rows_of(hits)) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1)]
+
+
 def test_a_folds_grades_do_not_affect_its_own_predictions(spark):
     features = [f"pmod(hash(id, '{name}'), 9) / 9 {name}" for name in relevance.RERANKING_FEATURES]
     pairs = spark.range(200).selectExpr("id % 20 query_id", "id page_id", "1 n_grades", *features)
@@ -104,7 +117,34 @@ def test_even_a_small_peer_share_is_reported_as_it_is(spark):
     edges = [(1, 100), (1, 50), (2, 50), (3, 50), (4, 5), (5, 4)]
     suggested = missing_links.suggest_links(club(spark, 101), frame(spark, edges, schemas.EDGES))
     shares = suggested.where("page_id = 0").select("target_id", "peer_share")
-    assert_same_rows(shares, [(50, 0.03), (100, 0.01)])
+    assert_same_rows(shares, [(4, 0.01), (5, 0.01), (50, 0.03), (100, 0.01)])
+
+
+@pytest.mark.parametrize("popularity", [0.7, -0.4])
+def test_suggestions_are_the_best_of_all_pairs_with_a_reason(spark, monkeypatch, popularity):
+    rng, pages = random.Random(4), range(400)
+    groups = {page: {"All", *rng.sample("ABCDEFGH", page % 3)} for page in pages}
+    mentions = {page: rng.choice(pages) for page in pages}
+    edges = {(src, int(400 * rng.random() ** 2)) for src in pages for _ in range(src % 7)}
+    edges = {(src, dst) for src, dst in edges | {(7, dst) for dst in range(250)} if src != dst}
+    weights = {"is_mentioned": 1, "links_back": -1, "peer_share": 9, "target_linkers": popularity}
+    monkeypatch.setattr(missing_links, "_train", lambda *_: LinearModel(weights))
+    votes = Counter((group, dst) for src, dst in edges for group in groups[src])
+    sizes, linkers = Counter(sum(map(list, groups.values()), [])), Counter(dst for _, dst in edges)
+    expected = []
+    for src in pages:
+        merits = []
+        for dst in (dst for dst in pages if dst != src and (src, dst) not in edges):
+            share = max(votes[group, dst] / (sizes[group] - 1) for group in groups[src])
+            if any(reasons := [mentions[src] == dst, (dst, src) in edges, share]):
+                merit = np.dot([*weights.values()], [*reasons, np.log(1 + linkers[dst])])
+                merits.append((-round(merit, 9), dst))
+        expected += [(src, place, dst) for place, (_, dst) in enumerate(sorted(merits)[:5], 1)]
+    listed = {page: "".join(f"[[Category:{group}]]" for group in groups[page]) for page in pages}
+    rows = [(page, 0, f"T{page}", f"T{mentions[page]} {listed[page]}", None) for page in pages]
+    tables = frame(spark, rows, schemas.PAGES), frame(spark, edges, schemas.EDGES)
+    suggested = missing_links.suggest_links(*tables)
+    assert_same_rows(suggested.select("page_id", "place", "target_id"), expected)
 
 
 def test_no_probability_is_claimed_when_nothing_could_be_learned(spark):
