@@ -3,11 +3,19 @@
 import re
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
 from linkloom.operators.links import articles, drop_redirect_sources, normalize_titles
+from linkloom.workers import ship_package
+
+_ESCAPES = "(?:%[0-9A-Fa-f]{2})++"
+
+# All but Latin, Cyrillic, kana, Han and Hangul syllables, which NFC leaves alone in any order.
+_MAY_COMPOSE = r"[^\u0000-\u02FF\u0400-\u0482\u3041-\u3096\u30A1-\u30FF\u4E00-\u9FFF\uAC00-\uD7A3]"
 
 
 def recover_titles(
@@ -37,19 +45,25 @@ def loose_title(unescape: bool) -> Column:
     """The ``title`` with single spaces, in Unicode form NFC and in lower case.
 
     With ``unescape``, runs of ``%XX`` that are valid UTF-8 are decoded first. Spark has no function
-    for Unicode normalisation, so this runs in Python. The functions are local so that they travel
-    with the task, and executors need not have this package.
+    for that or for Unicode normalisation, so titles that may need either go to Python in batches.
     """
+    ship_package(SparkSession.active())
+    unusual = F.col("title").rlike(f"{_ESCAPES}|{_MAY_COMPOSE}" if unescape else _MAY_COMPOSE)
+    # Were it known to be deterministic, Catalyst would call it again in the filter of each join.
+    compose = F.arrow_udf(lambda titles: _compose(titles, unescape), "string")
+    composed = compose.asNondeterministic()(F.when(unusual, F.col("title")))
+    return F.lower(F.trim(F.regexp_replace(F.coalesce(composed, "title"), "[ _]+", " ")))
+
 
-    def decode(escapes: re.Match) -> str:
-        try:
-            return bytes.fromhex(escapes[0].replace("%", "")).decode()
-        except UnicodeDecodeError:
-            return escapes[0]
+def _compose(titles: pa.Array, unescape: bool) -> pa.Array:
+    given = titles.drop_null().to_pylist()
+    plain = (re.sub(_ESCAPES, _decode, title) for title in given) if unescape else given
+    composed = pa.array([unicodedata.normalize("NFC", title) for title in plain], titles.type)
+    return pc.replace_with_mask(titles, titles.is_valid(), composed)
 
-    def loosen(title: str | None) -> str:
-        plain = re.sub("(?:%[0-9A-Fa-f]{2})+", decode, title or "") if unescape else title or ""
-        spaced = re.sub("[ _]+", " ", plain).strip(" ")
-        return unicodedata.normalize("NFC", spaced).lower()
 
-    return F.udf(loosen, "string", useArrow=True)("title")
+def _decode(escapes: re.Match) -> str:
+    try:
+        return bytes.fromhex(escapes[0].replace("%", "")).decode()
+    except UnicodeDecodeError:
+        return escapes[0]
