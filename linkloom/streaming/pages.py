@@ -13,6 +13,9 @@ from linkloom.streaming.batches import FILES_PER_BATCH, arriving, catch_up, into
 
 ARTICLES = "page_id bigint, title string, description string, edited_at timestamp"
 
+_NEWEST = f"{schemas.PAGES}, digest binary"
+_DIGEST = "unhex(sha2(to_json(struct(wikitext, ns)), 256)) AS digest"
+_VERSION = "struct(edited_at, title)"
 _IS_ARTICLE = r"ns = 0 AND wikitext IS NOT NULL AND NOT left(wikitext, 9) RLIKE '(?i)#REDIRECT'"
 
 
@@ -28,19 +31,17 @@ def stream_page_index(
     ``records`` holds XML dump files, or Parquet files with one record per row in ``xml_text``.
     The table ``FOLDER/newest`` keeps the newest record of every page, so that an older one cannot
     revive a removed article, and the rejected records. Pages are hashed into ``buckets``, and a
-    batch reads and compacts only those of its own pages. Choose about one per 100 MB of text, and
-    keep the number for the life of the folder.
+    batch compacts only those of its own pages. Choose about one per 100 MB of text, and keep the
+    number for the life of the folder.
     """
     bucket = f"pmod(xxhash64(page_id), {int(buckets)})"
-    newest = KeyedTable(spark, f"{folder}/newest", schemas.PAGES, ["page_id"], bucket)
+    newest = KeyedTable(spark, f"{folder}/newest", _NEWEST, ["page_id"], bucket)
     table = KeyedTable(spark, f"{folder}/articles", ARTICLES, ["page_id"], bucket)
 
     def index(batch: DataFrame, batch_id: str) -> None:
         with materialized(spark, page_dump.parse_pages(spread(batch, records))) as parsed:
-            arrived = valid(parsed)
-            touched = newest.read(newest.parts_of(arrived))
-            known = touched.join(arrived.select("page_id").distinct(), "page_id", "left_semi")
-            newest.upsert(newest_pages(arrived.union(known)), batch_id, rejected=invalid(parsed))
+            with materialized(spark, _against_stored(valid(parsed), newest)) as compared:
+                newest.upsert(_news(compared, newest), batch_id, rejected=invalid(parsed))
         pages = newest.read_batch(batch_id).selectExpr("*", f"{_IS_ARTICLE} AS is_article")
         table.upsert(plain_text(pages), batch_id, remove_if="NOT is_article")
 
@@ -52,3 +53,24 @@ def stream_page_index(
         stream = page_dump.open_records(pieces)
     catch_up(into_table(stream, table, f"{folder}/checkpoint", index))
     return table.read()
+
+
+def _against_stored(arrived: DataFrame, newest: KeyedTable) -> DataFrame:
+    """The newest arrival of each page that may replace the stored one, and whether it ``is_tied``.
+
+    Time, title and a digest decide, so no stored text is read, not even for a repeated record.
+    """
+    versions = newest.read(newest.parts_of(arrived)).selectExpr(
+        "page_id", f"{_VERSION} AS stored", "digest AS stored_digest"
+    )
+    both = newest_pages(arrived).selectExpr("*", _DIGEST).join(versions, "page_id", "left")
+    is_tied = f"{_VERSION} <=> stored AND NOT digest <=> stored_digest AS is_tied"
+    return both.selectExpr("*", is_tied).where(f"stored IS NULL OR {_VERSION} > stored OR is_tied")
+
+
+def _news(compared: DataFrame, newest: KeyedTable) -> DataFrame:
+    """The records to store. Only another text of the same time and title meets the stored one."""
+    columns = list(schemas.fields(_NEWEST))
+    tied, later = (compared.where(which).select(columns) for which in ("is_tied", "NOT is_tied"))
+    rivals = newest.read(newest.parts_of(tied)).join(tied.select("page_id"), "page_id", "left_semi")
+    return later.union(newest_pages(tied.union(rivals)).selectExpr("*", _DIGEST))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.time import utc_date
 from linkloom.operators.links import articles, normalize_titles, title_owners
+from linkloom.scratch import materialized
 from linkloom.sinks.keyed_table import KeyedTable
 from linkloom.sources import schemas
 from linkloom.sources.files import Source, read_table
@@ -40,9 +41,16 @@ def stream_daily_views(
     """Keep each article's views per UTC day, with those loaded over ``late_hours`` late apart.
 
     The late rows themselves are appended to the table ``FOLDER/late``. Titles meet their articles
-    only after they are summed, so the front page weighs no more on the join than any other.
+    only after they are summed, so the front page weighs no more on the join than any other. Each
+    day is a part of the table, so a batch never rewrites a day that it has no rows for.
     """
-    table = KeyedTable(spark, f"{folder}/daily", DAILY_VIEWS, ["page_id", "view_date"])
+    key = ["page_id", "view_date"]
+    table = KeyedTable(spark, f"{folder}/daily", DAILY_VIEWS, key, "unix_date(view_date)")
+
+    def store(batch: DataFrame, batch_id: str) -> None:
+        with materialized(spark, batch) as rows:
+            table.upsert(rows, batch_id)
+
     owners = title_owners(
         articles(
             read_table(spark, pages, schemas.PAGE_TITLES, ns="0"),
@@ -58,7 +66,7 @@ def stream_daily_views(
     )
     late_rows = traffic.where(is_late).writeStream.format("parquet")
     catch_up(
-        into_table(daily.join(owners, "title"), table, f"{folder}/checkpoint"),
+        into_table(daily.join(owners, "title"), table, f"{folder}/checkpoint", store),
         late_rows.options(path=f"{folder}/late", checkpointLocation=f"{folder}/late_checkpoint"),
     )
     return table.read()

@@ -1,5 +1,7 @@
 """Streams give the same tables whatever the arrival order, the batches and the restarts."""
 
+from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from linkloom.streaming import edits, pages, views
 from tests.queries import wikis
 from tests.queries.wikis import edit, page_xml, view
 from tests.support import assert_same_rows, at, defined, rows_of, write_parquet, write_text
+from tests.test_loading import HEADER, LOOKALIKES
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +125,34 @@ def test_an_older_record_never_overwrites_or_revives_a_page(spark, tmp_path, out
     assert rows_of(index) == [(1, "A", "first", at("2024-04-01T00:00"))]
     rejected = KeyedTable(spark, f"{out}/newest", schemas.PAGES, ["page_id"]).rejected()
     assert_same_rows(rejected.select("reason"), [("bad_field",), ("bad_xml",)])
+
+
+def test_stored_texts_are_read_only_to_settle_a_tie(spark, tmp_path, out, monkeypatch):
+    inbox, read_with_text, news = tmp_path / "records", [], pages._news
+
+    def watched(*given):
+        rows = news(*given)
+        read_with_text.append({Path(file).parent for file in rows.inputFiles() if out in file})
+        return rows
+
+    monkeypatch.setattr(pages, "_news", watched)
+    first = [page_xml(page_id, "A", "m") for page_id in range(10, 60)]
+    write_text(inbox / "1.xml", HEADER, *LOOKALIKES, *first)
+    assert pages.stream_page_index(spark, str(inbox), out).count() == 54
+    write_text(inbox / "2.xml", *first, page_xml(10, "A", "later", time="2025-01-01T00:00:00Z"))
+    pages.stream_page_index(spark, str(inbox), out)
+    write_text(inbox / "3.xml", *first, page_xml(11, "A", "a"), page_xml(12, "A", "z"))
+    index = pages.stream_page_index(spark, str(inbox), out).where("page_id BETWEEN 10 AND 12")
+    assert_same_rows(index.select("page_id", "description"), [(10, "later"), (11, "m"), (12, "z")])
+    assert read_with_text[:2] == [set(), set()] and 1 <= len(read_with_text[2]) <= 3
+
+
+def test_days_without_new_rows_are_never_rewritten(spark, wiki, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(views, "KeyedTable", partial(KeyedTable, compact_after=1))
+    tables = f"{wiki}/wiki_pages.parquet", f"{wiki}/page_redirects.parquet"
+    for hours in (0, 48), (48,):
+        inbox = deliver(tmp_path / "pagecounts", [view("A B", 1, hour) for hour in hours])
+        daily = views.stream_daily_views(spark, inbox, *tables, out)
+    assert sorted(rows_of(daily.select("pageview"))) == [(1,), (2,)]
+    writes = Counter(part.name for part in Path(out).glob("daily/data/*/part=*"))
+    assert [count for _, count in sorted(writes.items())] == [1, 3]
