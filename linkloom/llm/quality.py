@@ -50,11 +50,12 @@ def train_on_preferences(
 ) -> QualityModel:
     """Learn from pairs of ``winner`` and ``loser`` ids, and reject that share of ``docs``.
 
-    At most ``max_pairs`` pairs, picked by hash, are fitted. Pairs with a null or unknown id are
-    passed over; if none remain, every document passes.
+    At most ``max_pairs`` pairs, picked by hash, are fitted. Each is one match: a repeated pair
+    counts each time, and opposed pairs offset each other. Pairs with a null or unknown id, or of a
+    document with itself, are passed over; if none remain, every document passes.
     """
     features = materialize(_features(docs))
-    pairs = preferences.select("winner", "loser")
+    pairs = preferences.select("winner", "loser").where("winner <> loser")
     for side in ("winner", "loser"):
         pairs = lookup(pairs, features.toDF(side, f"{side}_features"), side)
     rows = pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).collect()

@@ -1,12 +1,21 @@
 """The quality ranker learns from preferences and cuts the corpus where it is told to."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkloom.llm.bradley_terry import Ranker
-from linkloom.llm.quality import PASS_SCORE, classify, drop_low_quality, train_on_preferences
+from linkloom.llm.quality import (
+    PASS_SCORE,
+    QualityModel,
+    classify,
+    drop_low_quality,
+    train_on_preferences,
+)
+from linkloom.llm.quality_features import text_features
 from tests.llm import corpora
 
 LABELS = "doc_id long, quality int"
@@ -50,6 +59,46 @@ def test_preferences_give_an_order_that_is_cut_at_the_wanted_share(spark, mixed)
     assert rejected >= set(range(0, 500, 5))
 
 
+def test_pairs_that_say_nothing_let_every_document_pass(spark, mixed, no_docs):
+    for corpus, pairs in (mixed, [(1, 1), (None, 2)]), (mixed, []), (no_docs, [(1, 2)]):
+        preferences = spark.createDataFrame(pairs, "winner long, loser long")
+        assert train_on_preferences(corpus, preferences, reject_share=0.5) == QualityModel()
+
+
+def test_scores_equal_a_plain_fit_that_is_cut_at_the_plain_quantile(spark, mixed):
+    texts = [text for _, text in sorted(mixed.select("doc_id", "text").collect())]
+    features = np.array([*text_features(pa.array(texts)).values()], np.float32).astype(float)
+    pairs = [(n + 1, n) for n in range(0, 250, 5)] + [(1, 0)] * 3 + [(5, 6)]
+    basis = [
+        np.interp(column, ends, [0, 1])
+        for column in features
+        for ends in pairwise(np.unique(np.quantile(column[np.ravel(pairs)], np.linspace(0, 1, 7))))
+    ]
+    differences = np.array([[ramp[a] - ramp[b] for ramp in basis] for a, b in pairs])
+    weights, step = np.zeros((2, len(basis)))
+    for _ in range(20_000):
+        pull = 1 / (1 + np.exp(differences @ weights)) @ differences / len(pairs) - 1e-4 * weights
+        weights += (step := 0.99 * step + 0.2 * pull)
+    strengths = weights @ basis
+    preferences = spark.createDataFrame(pairs, "winner long, loser long")
+    model = train_on_preferences(mixed, preferences, reject_share=0.2)
+    _, scores, predicted = np.transpose(sorted(model.score(mixed).collect()))
+    assert np.ptp(np.log(scores / (1 - scores)) - strengths) < 0.01
+    assert predicted.tolist() == (strengths > np.quantile(strengths, 0.2)).tolist()
+
+
+def test_features_worked_out_by_hand():
+    features = text_features(pa.array(["GO GO on.\nGO GO on.\n\n42 é", ""]))
+    expected = {
+        "log_bytes": np.log(27), "upper_case": 8 / 26, "digits": 2 / 26, "line_breaks": 3 / 26,
+        "beyond_ascii": 2 / 26, "word_length": 17 / 8, "plain_words": 5 / 8,
+        "repeated_words": 4 / 8, "repeated_word_pairs": 2 / 7, "repeated_lines": 1 / 3,
+        "stuttered_words": 2 / 8,
+    }
+    assert {name: features[name][0] for name in expected} == pytest.approx(expected)
+    assert not any(figures[1] for figures in features.values())
+
+
 def test_the_ranker_recovers_the_strengths_behind_noisy_preferences():
     rng = np.random.default_rng(6)
     one, other = rng.uniform(-1, 1, (2, 20_000, 3))
