@@ -15,6 +15,7 @@ from linkloom.llm.tokenizing import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.packed import assert_packed
 from tests.llm.test_byte_bpe import library
+from tests.llm.test_token_counts import library_counts
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +86,7 @@ def test_packing_plan(spark, folder, corpus_ids):
 
 def test_token_counts(spark, folder, corpus):
     counts = dict(queries.token_counts(spark, folder).collect())
-    assert counts.keys() == corpus.keys()
-    for doc_id, text in corpus.items():
-        assert len(text.split()) <= counts[doc_id] <= len(text.encode())
+    assert counts == dict(zip(corpus, library_counts(corpus.values())))
 
 
 def test_formatted_chats(spark, folder, sql):

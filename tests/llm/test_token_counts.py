@@ -60,13 +60,18 @@ def test_a_tie_goes_to_the_last_piece_that_starts_earliest_even_if_that_takes_mo
     assert UnigramCounter(scores, byte_fallback=True).count(pa.array(["abcd"])).tolist() == [3]
 
 
-def test_every_row_is_counted_as_the_tokenizers_library_would(docs, rows):
-    path = tokenizer_file(SCORED_PIECES)
-    pieces = SentencePieceProcessor(model_file=path)
+def library_counts(texts) -> list[int]:
+    """The counts by the unigram model of the tokenizers library, over the scored pieces."""
+    pieces = SentencePieceProcessor(model_file=tokenizer_file(SCORED_PIECES))
     scored = [(pieces.id_to_piece(n), pieces.get_score(n)) for n in range(pieces.get_piece_size())]
     model = Unigram(scored, pieces.unk_id(), byte_fallback=True)
-    expected = [(one, len(model.tokenize(pieces.normalize(text or "")))) for one, text in rows]
-    assert Counter(map(tuple, count_tokens(docs, path).collect())) == Counter(expected)
+    return [len(model.tokenize(pieces.normalize(text or ""))) for text in texts]
+
+
+def test_every_row_is_counted_as_the_tokenizers_library_would(docs, rows):
+    ids, texts = zip(*rows)
+    found = count_tokens(docs, tokenizer_file(SCORED_PIECES)).collect()
+    assert Counter(map(tuple, found)) == Counter(zip(ids, library_counts(texts)))
 
 
 def test_no_documents_give_no_rows(no_docs):
