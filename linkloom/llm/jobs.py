@@ -95,13 +95,13 @@ def pack(
     tokenizer: str,
     end_id: int,
     tokens: int = packing.Capacity.tokens,
-    documents: int = packing.Capacity.documents,
+    documents: int | None = None,
     attention: int | None = None,
 ) -> None:
     """Write the token ids of all documents as training sequences of at most ``tokens``.
 
     A sequence holds at most ``documents`` pieces, whose squared lengths add up to at most
-    ``attention`` if that is given.
+    ``attention``, if these are given.
     """
     capacity = packing.Capacity(tokens, documents, attention)
     placed = packing.pack_documents(spark.read.parquet(docs), tokenizer, end_id, capacity)

@@ -36,11 +36,12 @@ _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 class Capacity:
     """What one sequence may hold, and the ``weights`` of the three in choosing among sequences.
 
-    ``attention`` defaults to the cost of one piece that fills the sequence.
+    ``documents`` defaults to one for each token, and ``attention`` to the cost of one piece that
+    fills the sequence, so that unless they are given only the tokens count.
     """
 
     tokens: int = 4096
-    documents: int = 1024
+    documents: int | None = None
     attention: int | None = None
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
@@ -51,7 +52,7 @@ class Capacity:
     @property
     def limits(self) -> tuple[int, int, int]:
         attention = self.tokens**2 if self.attention is None else self.attention
-        return self.tokens, self.documents, attention
+        return self.tokens, self.tokens if self.documents is None else self.documents, attention
 
     @property
     def longest_piece(self) -> int:
@@ -94,7 +95,10 @@ def pack_documents(
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into ``sequence_id``, ``doc_ids``, ``lengths`` and ``token_ids``."""
+    """Join placed pieces into ``sequence_id``, ``doc_ids``, ``lengths`` and ``token_ids``.
+
+    Every row given is joined in by its offset, a repeated one twice. No pieces give no sequence.
+    """
     pieces = "sort_array(collect_list(struct(offset, doc_id, length, token_ids))) AS pieces"
     return (
         placed.groupBy("sequence_id")

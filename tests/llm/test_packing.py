@@ -63,4 +63,11 @@ def test_typical_lengths_need_hardly_more_than_the_fewest_sequences():
 
 
 def test_no_documents_give_no_rows(no_docs):
-    assert pack_documents(no_docs, tokenizer_file(WORD_TOKENIZER), END).collect() == []
+    placed = pack_documents(no_docs, tokenizer_file(WORD_TOKENIZER), END)
+    assert placed.collect() == sequences(placed).collect() == []
+
+
+def test_as_many_empty_texts_as_it_has_tokens_fill_one_sequence(spark):
+    docs = spark.range(4096).selectExpr("id AS doc_id", "'' AS text")
+    [sequence] = sequences(pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END)).collect()
+    assert sequence.doc_ids == list(range(4096))
