@@ -31,6 +31,10 @@ BLOCK_BYTES = 8 * 1024 * 1024
 # With a million keys per owner, one shortened key in a hundred is mistaken for another.
 _SHORT_KEY_BITS_PER_OWNER = 26
 
+# A task works through several blocks, as long as each core is left with so many tasks.
+_MAX_BLOCKS_PER_TASK = 32
+_MIN_TASKS_PER_CORE = 16
+
 _QUESTIONS = "block int, sender int, size int, keys binary, amounts binary"
 _ANSWERS = "block int, sender int, size int, amounts binary"
 
@@ -63,16 +67,18 @@ def pool(
     blocks = fan_out**hops
     key_bits = min(63, blocks.bit_length() + _SHORT_KEY_BITS_PER_OWNER) if short_keys else 63
     route = _Route(fan_out, hops, key_bits, combine)
+    busy = _MIN_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks, max(busy, -(-blocks // _MAX_BLOCKS_PER_TASK)))
 
-    dealt = rows.select("*", block_of(blocks, "doc_id")).repartitionById(blocks, "block")
+    dealt = rows.select("*", block_of(blocks, "doc_id")).repartitionById(tasks, "block")
     stops = [(dealt, tally, schema)]
     for hop in range(hops):
         inbox, read, _ = stops[-1]
         questions = map_groups(inbox, "block", partial(route.ask, hop, read), _QUESTIONS)
-        stops.append((questions.repartitionById(blocks, "block"), route.hear, _ANSWERS))
+        stops.append((questions.repartitionById(tasks, "block"), route.hear, _ANSWERS))
     answers = map_groups(stops.pop()[0], "block", route.settle, _ANSWERS)
     for inbox, read, result in reversed(stops):
-        returned = answers.repartitionById(blocks, "block")
+        returned = answers.repartitionById(tasks, "block")
         answers = map_cogroups(inbox, returned, "block", partial(route.conclude, read), result)
     return answers
 

@@ -38,7 +38,7 @@ def repeated_spans(
     are left out, and a repeated id counts once.
 
     Counting starts with windows of ``first_length`` words, as many shorter ones repeat by chance.
-    That and ``block_bytes`` only affect the cost. Full windows are compared by 63-bit hashes.
+    That and ``block_bytes`` only affect the cost. Full windows must match by two 63-bit hashes.
     """
     return _find_spans(texts_of(unique_documents(docs)), window, first_length, block_bytes)
 
@@ -91,7 +91,7 @@ def _find_spans(texts: DataFrame, window: int, first_length: int, block_bytes: i
         length, target = target, 2 * target
     if n_bytes:
         tally = partial(_find_first_holders, length, window)
-        spans = pool(rows, task_count(rows, n_bytes, block_bytes), tally, _SPANS, np.minimum)
+        spans = pool(rows, task_count(rows, 2 * n_bytes, block_bytes), tally, _SPANS, np.minimum)
     else:
         spans = small_table(texts.sparkSession, [], _SPANS)
     stored = materialize(spans)
@@ -144,12 +144,20 @@ def _count_windows(length: int, target: int, window: int, block: pa.Table) -> Ta
 
 
 def _find_first_holders(length: int, window: int, block: pa.Table) -> Tally:
-    """The last level: mark the full windows that a smaller id has too, and merge their words."""
-    windows = _Windows.read(block, length, window)
+    """The last level: mark the full windows that a smaller id has too, and merge their words.
+
+    Among billions of windows some share a hash by chance. Each is therefore asked about under a
+    second hash too, which is put together from other parts of it.
+    """
+    shorter = _Windows.read(block, length, length)
+    windows = shorter._replace(hashes=widen_windows(shorter.hashes, length, window))
+    swapped, halfway = shorter.hashes.values.byteswap(), (length + window) // 2
+    parts = widen_windows(shorter.hashes.with_values(swapped), length, halfway)
+    keys = np.concatenate([windows.hashes.values, widen_windows(parts, halfway, window).values])
     holders = windows.hashes.each(windows.doc_ids)
 
     def merge_spans(first_holders: np.ndarray) -> Columns:
-        marked = windows.stretches(first_holders < holders, at_least=1)
+        marked = windows.stretches((first_holders.reshape(2, -1) < holders).all(axis=0), at_least=1)
         order = np.lexsort((marked.starts, marked.doc_ids))
         doc_ids, starts = marked.doc_ids[order], marked.starts[order]
         ends = starts + marked.hashes.lengths[order] + window - 1
@@ -163,7 +171,7 @@ def _find_first_holders(length: int, window: int, block: pa.Table) -> Tally:
             "spans": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans),
         }
 
-    return Tally(windows.hashes.values, holders, merge_spans)
+    return Tally(keys, np.tile(holders, 2), merge_spans)
 
 
 def _outside(text: Column, spans: Column) -> Column:

@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linkloom.llm import substring_dedup
+from linkloom.llm import pooling, substring_dedup
 from linkloom.llm.corpus import texts_of
 from linkloom.llm.pooling import Tally, pool
 from linkloom.llm.substring_dedup import cut_repeats, repeated_spans
@@ -72,3 +73,18 @@ def test_totals_are_right_when_keys_travel_in_several_hops(docs, rows):
 
 def test_no_documents_give_no_rows(no_docs):
     assert cut_repeats(no_docs).collect() == []
+
+
+def test_a_task_may_take_many_blocks(docs, texts, monkeypatch):
+    monkeypatch.setattr(pooling, "_MIN_TASKS_PER_CORE", 0)
+    monkeypatch.setattr(pooling, "_MAX_BLOCKS_PER_TASK", 4)
+    found = repeated_spans(docs, block_bytes=30_000).collect()
+    places = {doc_id: {at for span in spans for at in range(*span)} for doc_id, spans in found}
+    assert places == {one: gone for one, gone in brute_force.repeated_places(texts).items() if gone}
+
+
+def test_a_window_that_matches_by_only_one_hash_stays():
+    tally = substring_dedup._find_first_holders(1, 3, pa.table({"doc_id": [9], "text": ["a b c"]}))
+    assert len(set(tally.keys)) == 2
+    cut = [len(tally.finish(np.array(firsts))["doc_id"]) for firsts in ([1, 9], [9, 1], [1, 1])]
+    assert cut == [0, 0, 1]
