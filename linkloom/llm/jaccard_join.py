@@ -7,13 +7,14 @@ can hold a corpus, so the sets are first dealt into cells in a way that parts no
    shingle that two similar sets share is among the leading ones of both.
 2. Documents with equal sets are represented by the first of them.
 3. Each leading shingle sends its holders to the cell of the most typical one among them, so a
-   family of near copies meets in a few cells, however many shingles it shares.
+   family of near copies meets in a few cells, however many shingles it shares. Where that throws
+   together shingles with quite different holders, as on templated pages, the cell is parted again.
 4. Cells are cut into tiles of bounded size, and each tile is joined by a tree of its own.
 
 Shingles are compared as 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import task_count, texts_of, total_bytes, unique_documents, without
@@ -39,6 +40,9 @@ from linkloom.scratch import materialize, measure, release
 # However small a set is, it takes up this much of a tile, which bounds the pairs in the tile.
 _MIN_WEIGHT = 2048
 
+# Up to so many slices, joining each with each takes no more copies than trying to connect them.
+_FEW_SLICES = 3
+
 _PROFILES = """
     doc_id long, n_shingles long, n_shared long, digest binary, shared binary,
     leading array<long>, most_holders long
@@ -91,8 +95,7 @@ def similar_pairs(
     treated as by :func:`near_duplicate_groups`, which is the cheaper way to find groups.
     """
     with _prepared(texts_of(unique_documents(docs)), similarity) as join:
-        members = join.members.withColumn("label", F.col("doc_id"))
-        tiles = join.grid(members, members.where("reach >= n_shingles"))
+        tiles = join.grid(join.members, needs=["reach >= n_shingles"])
         return join.classes, materialize(join.links(tiles, skip_connected=False).distinct())
 
 
@@ -109,32 +112,29 @@ class _Join(NamedTuple):
         work = partial(_join_tile, self.similarity.percent, skip_connected)
         return map_groups(lookup(tiles, self.sets, "doc_id"), "tile", work, _LINKS)
 
-    def slices(self) -> DataFrame:
-        """Tiles that hold a whole cell, or a slice of a large one.
+    def first_tiles(self) -> DataFrame:
+        """Tiles that settle the smaller cells for good, and connect what they can of the others.
 
-        The typical member is in all slices of its cell and every other in two, which is nearly
-        always enough to connect a family across them.
+        There the typical member is in all slices and every other in two, which is nearly always
+        enough to connect a family across them.
         """
         two = "array(pmod(xxhash64(doc_id, 1), slices), pmod(xxhash64(doc_id, 2), slices))"
-        chosen = f"if(priority = cell, sequence(0L, slices - 1), array_distinct({two}))"
-        placed = self.members.selectExpr("*", "doc_id AS label", f"explode({chosen}) AS slice")
-        return _tiled(placed, "cell, slice", is_probe=True, is_indexed=True)
-
-    def grid(self, probes: DataFrame, indexed: DataFrame, number: int = 0) -> DataFrame:
-        """Tiles in which each of ``probes`` meets each of ``indexed`` in the same cell."""
-        rows = _slice_counts(probes, self.similarity).toDF("cell", "n_rows")
-        columns = _slice_counts(indexed, self.similarity).toDF("cell", "n_columns")
-        shapes = rows.join(columns, "cell")
-        across = lookup(probes, shapes, "cell").selectExpr(
-            "*", "pmod(xxhash64(doc_id), n_rows) AS y", "explode(sequence(0L, n_columns - 1)) AS x"
-        )
-        down = lookup(indexed, shapes, "cell").selectExpr(
-            "*", "pmod(xxhash64(doc_id), n_columns) AS x", "explode(sequence(0L, n_rows - 1)) AS y"
-        )
-        place = f"{number}, cell, x, y"
-        return _tiled(across, place, is_probe=True, is_indexed=False).union(
-            _tiled(down, place, is_probe=False, is_indexed=True)
-        )
+        chosen = f"explode(if(is_typical, sequence(0L, slices - 1), array_distinct({two}))) slice"
+        placed = self.members.where(f"slices > {_FEW_SLICES}").selectExpr("*", chosen)
+        small = self.members.where(f"slices <= {_FEW_SLICES}")
+        settled = _meetings(small.selectExpr("*", "0 AS kind", "array(slices) AS shape"))
+        return settled.union(_tiled(placed, "cell, slice", is_probe="true", is_indexed="true"))
+
+    def grid(self, members: DataFrame, needs: Sequence[str]) -> DataFrame:
+        """Tiles in which two members of a cell meet once, if each of ``needs`` holds for either.
+
+        Members are sliced by their ``kind``, which has a bit for each condition that they fail.
+        """
+        fails = " + ".join(f"if({need}, 0, {1 << bit})" for bit, need in enumerate(needs))
+        typed = members.selectExpr("*", f"{fails} AS kind")
+        counts = (_slice_count(self.similarity, f"kind = {n}") for n in range(2 ** len(needs)))
+        shapes = typed.groupBy("cell").agg(F.array(*counts).alias("shape"))
+        return _meetings(lookup(typed, shapes, "cell"))
 
 
 @contextmanager
@@ -154,11 +154,14 @@ def _prepared(texts: DataFrame, similarity: Similarity) -> Iterator[_Join]:
     # A class whose leading shingles are all its own links to nothing outside it.
     representatives = sized(classes.where("has_rivals AND doc_id = class_id").select("doc_id"))
     leaders = linkable.join(representatives, "doc_id", "left_semi")
-    unsliced = materialize(_cell_members(leaders, similarity.percent))
-    members = materialize(lookup(unsliced, _slice_counts(unsliced, similarity), "cell"))
-    needed = sized(members.groupBy("doc_id").agg(F.expr("max(slices) > 1 AS is_sliced")))
+    parts = materialize(_part_members(leaders, similarity.percent))
+    unsliced = materialize(_cell_members(parts, similarity))
+    sizes = unsliced.groupBy("cell").agg(_slice_count(similarity).alias("slices"))
+    members = materialize(lookup(unsliced, sizes, "cell").withColumn("label", F.col("doc_id")))
+    is_sliced = F.expr(f"max(slices) > {_FEW_SLICES} AS is_sliced")
+    needed = sized(members.groupBy("doc_id").agg(is_sliced))
     sets = materialize(linkable.join(needed, "doc_id").select("doc_id", "is_sliced", "shared"))
-    release(profiles, unsliced)
+    release(profiles, parts, unsliced)
     try:
         yield _Join(similarity, classes.drop("has_rivals"), members, sets)
     finally:
@@ -167,8 +170,8 @@ def _prepared(texts: DataFrame, similarity: Similarity) -> Iterator[_Join]:
 
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     with _prepared(texts, similarity) as join:
-        roots = [_roots(join.links(join.slices()))]
-        divided = join.members.where("slices > 1").withColumn("label", F.col("doc_id"))
+        roots = [_roots(join.links(join.first_tiles()))]
+        divided = join.members.where(f"slices > {_FEW_SLICES}")
         if not divided.isEmpty():
             remainder = join._replace(sets=join.sets.where("is_sliced"))
             roots += _roots_across_slices(remainder, _relabel(divided, roots[0]))
@@ -189,10 +192,7 @@ def _roots_across_slices(join: _Join, members: DataFrame) -> list[DataFrame]:
     marked, found = measure(lookup(members, largest, "cell"), strays="count_if(label <> largest)")
     if not found["strays"]:
         return []
-    strays, is_anchor = marked.where("label <> largest"), F.expr("reach >= n_shingles")
-    tiles = join.grid(strays.where(is_anchor), marked, 1).union(
-        join.grid(strays.where(~is_anchor), marked.where(is_anchor).where("label = largest"), 2)
-    )
+    tiles = join.grid(marked, needs=["label <> largest", "reach >= n_shingles"])
     links, found = measure(join.links(tiles), size="count(*)")
     return [_roots(links)] if found["size"] else []
 
@@ -210,12 +210,13 @@ def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.nvl("root", "label")).drop("root")
 
 
-def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
-    """The cells that each set belongs to, with its ``reach`` and ``weight`` there.
+def _part_members(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``cell`` and ``part`` of it that a set belongs to, with its ``reach`` and ``weight``.
 
     If a shingle is the first that two sets share, only it and those after it can be common. That
     limits the size of the partner, and this limit is the set's reach for the shingle. The lowest
-    ``priority`` goes to the set with the fewest shingles of its own, and names the cell.
+    ``priority`` goes to the set with the fewest shingles of its own, and names the cell. Two more
+    minima over a shingle's holders name the part, so it takes much the same holders to share one.
     """
     own = f"least(n_shingles - n_shared, {2**23 - 1})"
     priority = f"shiftleft({own}, 40) + shiftrightunsigned(xxhash64(doc_id), 24) AS priority"
@@ -228,6 +229,7 @@ def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
     )
     shingles = holders.groupBy("shingle").agg(
         F.min("priority").alias("cell"),
+        F.expr("xxhash64(min(priority), min(xxhash64(doc_id, 3)), min(xxhash64(doc_id, 4))) part"),
         F.min("n_shingles").alias("smallest"),
         F.max("reach").alias("furthest"),
         F.count("*").alias("n_holders"),
@@ -235,17 +237,52 @@ def _cell_members(sets: DataFrame, percent: int) -> DataFrame:
     promising = shingles.where("n_holders > 1 AND furthest >= smallest").drop("n_holders")
     matched = lookup(holders, promising, "shingle")
     hopeful = matched.where("reach >= smallest AND n_shingles <= furthest")
-    members = hopeful.groupBy("cell", "doc_id", "n_shingles", "priority")
+    is_typical = F.expr("priority = cell AS is_typical")
+    members = hopeful.groupBy("cell", "part", "doc_id", "n_shingles", is_typical)
     weight = F.greatest("n_shingles", F.lit(_MIN_WEIGHT))
     return members.agg(F.max("reach").alias("reach")).withColumn("weight", weight)
 
 
-def _slice_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    slices = f"least(count(*), bigint(ceil(sum(weight) / {similarity.tile_shingles})))"
-    return members.groupBy("cell").agg(F.expr(f"{slices} AS slices"))
+def _cell_members(parts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of each cell. A large one gives way to its parts if they have fewer pairs."""
+    members = parts.select("cell", "doc_id", "weight").distinct().groupBy("cell")
+    wholes = members.agg(F.count("*").alias("size"), _slice_count(similarity).alias("slices"))
+    apart = parts.groupBy("cell", "part").count().groupBy("cell")
+    both = wholes.where("slices > 2").join(apart.agg(F.expr("sum(pow(count, 2)) AS pairs")), "cell")
+    parted = both.where("pairs < pow(size, 2)").selectExpr("cell", "true AS is_parted")
+    placed = lookup(parts, parted, "cell", "left").groupBy(
+        F.expr("if(is_parted, part, cell) AS cell"), "doc_id", "n_shingles", "is_typical", "weight"
+    )
+    return placed.agg(F.max("reach").alias("reach"))
+
+
+def _slice_count(similarity: Similarity, members: str = "true") -> Column:
+    by_weight = f"bigint(ceil(sum(if({members}, weight, 0)) / {similarity.tile_shingles}))"
+    return F.expr(f"least(count_if({members}), {by_weight})")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """A tile for every two slices of a cell whose kinds share no bit; ``shape`` counts the slices.
+
+    The lower slice probes the higher. A slice that has to meet itself does so in its first tile.
+    """
+    own = "kind + size(shape) * pmod(xxhash64(doc_id), shape[kind]) AS own"
+    partners = """flatten(transform(shape, (slices, other) -> if(
+        slices > 0 AND other & kind = 0,
+        sequence(bigint(other), slices * size(shape) - 1, size(shape)), array()))) AS partners"""
+    others = "if(partners = array(own), partners, array_remove(partners, own))"
+    placed = members.selectExpr("*", own, partners)
+    met = placed.selectExpr("*", f"posexplode({others}) AS (turn, partner)")
+    meets_itself = "(kind = 0 AND turn = 0)"
+    return _tiled(
+        met,
+        "cell, least(own, partner), greatest(own, partner)",
+        is_probe=f"own < partner OR {meets_itself}",
+        is_indexed=f"own > partner OR {meets_itself}",
+    )
 
 
-def _tiled(members: DataFrame, place: str, is_probe: bool, is_indexed: bool) -> DataFrame:
+def _tiled(members: DataFrame, place: str, is_probe: str, is_indexed: str) -> DataFrame:
     return members.selectExpr(
         f"xxhash64({place}) AS tile",
         "doc_id",
@@ -309,7 +346,7 @@ def _join_tile(percent: int, skip_connected: bool, tile: pa.Table) -> Columns:
     groups, links = labels.copy(), []
     for probe in np.flatnonzero(is_probe):
         found = indexed[tree.search(points.take(probe), percent)]
-        found = found[(found < probe) | ~is_probe[found]]
+        found = found[(found < probe) | ~(is_probe[found] & is_indexed[probe])]
         while len(found := found[groups[found] != groups[probe]]):
             other, found = found[0], found[1:]
             common = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))

@@ -43,22 +43,49 @@ def test_exactly_three_quarters_is_a_link(spark):
     assert pairs.collect() == [(1, 2, 3, 4)]
 
 
-def test_a_huge_family_is_connected_in_small_tiles_and_without_its_pairs(spark, monkeypatch):
-    rng = random.Random(3)
-    original = corpora.words(rng, 120)
-    rows = [(doc_id, " ".join(corpora.edited(rng, original, 1))) for doc_id in range(1500)]
-    sizes, join_tiles = [], jaccard_join.map_groups
+@pytest.fixture
+def sizes(monkeypatch) -> list[int]:
+    """The number of sets in each tile that gets joined."""
+    found, join_tiles = [], jaccard_join.map_groups
 
     def watched(tiles, key, *rest):
-        sizes.extend(size for _, size in tiles.groupBy(key).count().collect())
+        found.extend(size for _, size in tiles.groupBy(key).count().collect())
         return join_tiles(tiles, key, *rest)
 
     monkeypatch.setattr(jaccard_join, "map_groups", watched)
+    return found
+
+
+def test_a_huge_family_is_connected_in_small_tiles_and_without_its_pairs(spark, sizes):
+    rng = random.Random(3)
+    original = corpora.words(rng, 120)
+    rows = [(doc_id, " ".join(corpora.edited(rng, original, 1))) for doc_id in range(1500)]
     groups = near_duplicate_groups(corpora.frame(spark, rows), Similarity(tile_shingles=32 * 2048))
     assert {row.component_id for row in groups.collect()} == {0}
     assert max(sizes) < 120 and sum(sizes) < 12 * len(rows)
 
 
+def templated(count: int) -> tuple[list[str], dict[int, int]]:
+    """Pages that differ in every 16th word and seldom link, and their groups by all pairs."""
+    draw = random.Random(1).randrange
+    pages = ((f"w{n}-{0 if n % 16 else draw(12)}" for n in range(200)) for _ in range(count))
+    texts, columns = list(map(" ".join, pages)), {}
+    held = np.zeros((count, 1000), np.float32)
+    for row, text in zip(held, texts):
+        row[[columns.setdefault(each, len(columns)) for each in brute_force.shingles(text)]] = 1
+    links = np.argwhere(np.triu(7 * (held @ held.T) >= 3 * 2 * 196, 1)).tolist()
+    return texts, brute_force.smallest_reached(range(count), links)
+
+
+@pytest.mark.parametrize(("count", "per_slice", "copies"), [(8000, 256, 16), (1500, 16, 64)])
+def test_templated_pages_lose_no_link_and_go_to_few_tiles(spark, sizes, count, per_slice, copies):
+    texts, expected = templated(count)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicate_groups(docs, Similarity(tile_shingles=per_slice * 2048))
+    assert dict(groups.select("doc_id", "component_id").collect()) == expected
+    assert len(set(expected.values())) < count and sum(sizes) < copies * count
+
+
 def test_long_chains_end_at_their_smallest_id(spark):
     shuffled = random.Random(1).sample(range(1000, 1100), 100)
     links = [sorted(ends) for chain in (range(300), shuffled) for ends in pairwise(chain)]
