@@ -112,22 +112,21 @@ def _search(
 ) -> DataFrame:
     """Deal the first documents of the classes into shards, and apply ``work`` to each shard."""
     crowd = classes.where("doc_id = class_id").selectExpr("doc_id", "fingerprint", "0L AS shard")
-    cuts, tables, shards = materialize(_cuts(crowd, simhash)), [], []
+    whole = _cuts(crowd, simhash).first()
+    crowd = crowd.withColumn("masks", F.lit(whole.masks if whole else []).cast("array<long>"))
+    tables, shards = [], []
     while True:
-        dealt = materialize(
-            lookup(crowd, cuts, "shard")
-            .selectExpr("*", "explode(masks) AS mask")
-            .selectExpr("doc_id", "fingerprint", "xxhash64(shard, mask, fingerprint & mask) shard")
-        )
-        release(cuts)
+        masked = crowd.selectExpr("doc_id", "fingerprint", "shard", "explode(masks) AS mask")
+        shard = F.expr("xxhash64(shard, mask, fingerprint & mask)")
+        dealt = materialize(masked.withColumn("shard", shard).drop("mask"))
         sizes = dealt.groupBy("shard").count().where(F.col("count") > simhash.shard_size)
         crowded, found = measure(sizes, size="count(*)")
         tables += [dealt, crowded]
         shards.append(lookup(dealt, crowded, "shard", "left_anti"))
         if not found["size"]:
             break
-        crowd = lookup(dealt, crowded, "shard", "left_semi")
-        cuts = materialize(_cuts(crowd, simhash))
+        members = lookup(dealt, crowded, "shard", "left_semi")
+        crowd = lookup(members, _cuts(members, simhash), "shard")
     search = partial(work, simhash.distance)
     links = materialize(map_groups(reduce(DataFrame.union, shards), "shard", search, schema))
     release(*tables)
