@@ -6,21 +6,22 @@ ones, chains the others, and writes the bucket's file. A text whose key occurs o
 it, and the copies of a very frequent text are merged on the way.
 
 The index folder holds ``directory`` and ``buckets``. A bucket has one entry per distinct text:
-``key``, ``link`` (its place in the key's chain), ``keep_id``, ``group_size``, and the ``text``
-itself where the chain has several links to tell apart.
+``key``, ``link`` (its place in the key's chain), ``keep_id``, ``group_size``, a SHA-256
+``digest``, and the ``text`` itself where the chain has several links to tell apart.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import texts_of, unique_documents, without
-from linkloom.llm.hash_directory import KEY_BITS, Directory
+from linkloom.llm.hash_directory import KEY_BITS, SLOTS, Directory, route
 from linkloom.operators.joins import lookup, sized
 from linkloom.scratch import materialize, measure, new_path, release
 
 BUCKET_BYTES = 32 * 1024 * 1024
 
-_ENTRY_BYTES = 48
+_DIGEST = "unhex(sha2(text, 256)) AS digest"
+_ENTRY_BYTES = 80
 # No split can divide one key, so the texts of a key with more rows are merged on the way.
 _MAX_ROWS_PER_KEY = 16
 
@@ -31,14 +32,16 @@ def exact_duplicates(
     bucket_bytes: int = BUCKET_BYTES,
     key_bits: int = KEY_BITS,
 ) -> DataFrame:
-    """``doc_id``, ``keep_id``, ``group_size`` and ``kept`` of every document.
+    """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of every document.
 
     Texts are equal if their bytes are, and null equals empty. Of equal texts the largest id is
     kept. Rows without an id are left out, and a repeated id counts once. The index is written to
     ``index_path``, which must not exist, or else to the shared folder. ``bucket_bytes`` and
     ``key_bits`` never change the result; shorter keys only make longer chains.
     """
-    return _duplicates(texts_of(unique_documents(docs)), index_path, bucket_bytes, key_bits)
+    found = _duplicates(texts_of(unique_documents(docs)), index_path, bucket_bytes, key_bits)
+    spelled = F.translate(F.hex("digest"), "ABCDEF", "abcdef")
+    return found.withColumn("text_sha256", spelled).drop("digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:
@@ -48,21 +51,40 @@ def drop_exact_duplicates(docs: DataFrame, index_path: str | None = None) -> Dat
     return without(rows, found.where("NOT kept"))
 
 
-def _duplicates(texts: DataFrame, path: str | None, bucket_bytes: int, key_bits: int) -> DataFrame:
+def find_known(docs: DataFrame, index_path: str, key_bits: int = KEY_BITS) -> DataFrame:
+    """``doc_id``, ``keep_id`` and ``group_size`` of every row whose text a stored index has.
+
+    This checks a later delivery against a corpus without reading that again, so texts are compared
+    by their digests. Null equals empty, and null or repeated ids are answered too.
+    """
+    keyed = _keyed(texts_of(docs), key_bits).selectExpr("doc_id", "key", _DIGEST)
+    entries = docs.sparkSession.read.parquet(f"{index_path}/buckets")
+    found = lookup(_routed(keyed, index_path), entries, ["bucket", "key", "digest"])
+    return found.select("doc_id", "keep_id", "group_size")
+
+
+def _keyed(texts: DataFrame, key_bits: int) -> DataFrame:
     if not 1 <= key_bits <= KEY_BITS:
         raise ValueError(f"a key has from 1 to {KEY_BITS} bits")
     key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits), KEY_BITS - key_bits)
-    keyed = texts.withColumn("key", key)
-    keys = materialize(keyed.selectExpr("doc_id", "key", "octet_length(text) AS n_bytes"))
+    return texts.withColumn("key", key)
+
+
+def _routed(rows: DataFrame, path: str) -> DataFrame:
+    """The rows with the ``bucket`` that the stored directory names for their ``key``."""
+    return route(rows, rows.sparkSession.read.schema(SLOTS).parquet(f"{path}/directory"))
+
+
+def _duplicates(texts: DataFrame, path: str | None, bucket_bytes: int, key_bits: int) -> DataFrame:
+    keyed = _keyed(texts, key_bits)
+    keys = materialize(keyed.selectExpr("doc_id", "key", _DIGEST, "octet_length(text) AS n_bytes"))
     sent = f"""
         CASE WHEN count(*) = 1 THEN 0
              WHEN count(*) > {_MAX_ROWS_PER_KEY} THEN max(n_bytes)
              ELSE sum(n_bytes) END
     """
     counted = keys.groupBy("key").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("max(doc_id) AS last_id"),
-        F.expr(f"{_ENTRY_BYTES} + {sent} AS load"),
+        F.expr("count(*) AS n_rows"), F.expr(f"{_ENTRY_BYTES} + {sent} AS load")
     )
     tallies, found = measure(counted, total="nvl(sum(load), 0)")
     shared_keys = sized(tallies.where("n_rows > 1").select("key", "n_rows"))
@@ -70,31 +92,31 @@ def _duplicates(texts: DataFrame, path: str | None, bucket_bytes: int, key_bits:
 
     directory = Directory.fitted(tallies, found["total"], bucket_bytes)
     path = path or new_path(texts.sparkSession)
-    index = _write_index(_entries(tallies, contested), directory, path)
-    result = materialize(_probe(index, keys, contested))
+    entries = _entries(lookup(keys, shared_keys, "key", "left_anti"), contested)
+    index = _write_index(entries, directory, path)
+    result = materialize(_probe(index, _routed(keys, path), contested))
     release(keys, tallies, contested)
     return result
 
 
-def _entries(tallies: DataFrame, contested: DataFrame) -> DataFrame:
-    """What the owners receive: ``key``, ``text`` if it has rivals, ``keep_id``, ``group_size``."""
-    alone = tallies.where("n_rows = 1").selectExpr(
-        "key", "string(NULL) AS text", "last_id AS keep_id", "n_rows AS group_size"
+def _entries(single: DataFrame, contested: DataFrame) -> DataFrame:
+    """What the owners receive: ``key``, ``keep_id``, ``group_size``, and ``text`` or ``digest``."""
+    alone = single.selectExpr(
+        "key", "string(NULL) AS text", "doc_id AS keep_id", "1L AS group_size", "digest"
     )
     is_frequent = F.col("n_rows") > _MAX_ROWS_PER_KEY
     rare = contested.where(~is_frequent).selectExpr("key", "text", "doc_id", "1L")
     frequent = contested.where(is_frequent).groupBy("key", "text")
-    return alone.union(rare).union(frequent.agg(F.max("doc_id"), F.count("*")))
+    rivals = rare.union(frequent.agg(F.max("doc_id"), F.count("*")))
+    return alone.union(rivals.selectExpr("*", "NULL"))
 
 
 def _write_index(entries: DataFrame, directory: Directory, path: str) -> DataFrame:
     """Have one task per bucket compare, chain and write its entries, and return them as stored."""
     spark = entries.sparkSession
-    slots = directory.table(spark)
-    slots.write.parquet(f"{path}/directory")
-    routed = entries.select("*", directory.slot()).join(F.broadcast(slots), "slot")
-    owned = routed.repartitionById(len(directory.buckets), "bucket")
-    distinct = owned.groupBy("bucket", "key", "text").agg(
+    directory.table(spark).write.parquet(f"{path}/directory")
+    owned = _routed(entries, path).repartitionById(len(directory.buckets), "bucket")
+    distinct = owned.groupBy("bucket", "key", "text", "digest").agg(
         F.expr("max(keep_id) AS keep_id"), F.expr("sum(group_size) AS group_size")
     )
     chains = distinct.selectExpr(
@@ -103,6 +125,7 @@ def _write_index(entries: DataFrame, directory: Directory, path: str) -> DataFra
         "row_number() OVER (PARTITION BY bucket, key ORDER BY text) - 1 AS link",
         "keep_id",
         "group_size",
+        "nvl(digest, unhex(sha2(text, 256))) AS digest",
         "if(count(*) OVER (PARTITION BY bucket, key) > 1, text, NULL) AS text",
     )
     chains.write.parquet(f"{path}/buckets")
@@ -111,7 +134,7 @@ def _write_index(entries: DataFrame, directory: Directory, path: str) -> DataFra
 
 def _probe(index: DataFrame, keys: DataFrame, contested: DataFrame) -> DataFrame:
     """Each document's entry: by key alone, or by comparing bytes along a longer chain."""
-    columns = ("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
-    direct = lookup(keys, index.where("text IS NULL"), "key")
+    columns = ("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
+    direct = lookup(keys.drop("digest"), index.where("text IS NULL"), ["bucket", "key"])
     chained = lookup(contested, index.where("text IS NOT NULL"), ["key", "text"])
     return direct.selectExpr(*columns).union(chained.selectExpr(*columns))

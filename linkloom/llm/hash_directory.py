@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkloom.scratch import small_table
 
 KEY_BITS = 63
+SLOTS = "slot long, bucket int, bucket_depth int"
 
 # This bounds the directory, which is broadcast, and the loads that are collected to grow it.
 MAX_DEPTH = 20
@@ -85,11 +86,16 @@ class Directory:
             {"slot": slot, "bucket": numbers[bucket], "bucket_depth": bucket.depth}
             for slot, bucket in enumerate(self.slots)
         )
-        return small_table(spark, rows, "slot long, bucket int, bucket_depth int")
+        return small_table(spark, rows, SLOTS)
 
-    def slot(self) -> Column:
-        """The ``slot`` of a row's ``key``."""
-        return _prefix(self.depth).alias("slot")
+
+def route(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The rows with the ``bucket`` that a directory's table names for their ``key``."""
+    depth = slots.count().bit_length() - 1
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError("not the directory of a hash index")
+    placed = rows.withColumn("slot", _prefix(depth)).join(F.broadcast(slots), "slot")
+    return placed.select(*rows.columns, "bucket")
 
 
 def _prefix(depth: int) -> Column:

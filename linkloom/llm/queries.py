@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom import scratch
 from linkloom.llm import byte_bpe, lexical_search, quality
 from linkloom.llm.chats import format_chats
-from linkloom.llm.corpus import WHITE_SPACE, texts_of, unique_documents
+from linkloom.llm.corpus import WHITE_SPACE, texts_of
 from linkloom.llm.exact_dedup import exact_duplicates
 from linkloom.llm.jaccard_join import near_duplicate_groups
 from linkloom.llm.packing import pack_documents
@@ -84,9 +84,7 @@ def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the last one with the very same text, and how many have that text."""
-    texts = texts_of(unique_documents(read_table(spark, folder, "documents")))
-    digests = texts.selectExpr("doc_id", "sha2(text, 256) AS text_sha256")
-    return exact_duplicates(texts).join(digests, "doc_id")
+    return exact_duplicates(read_table(spark, folder, "documents"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

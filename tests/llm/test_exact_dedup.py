@@ -1,12 +1,13 @@
 """Exact deduplication and its extendible hash index."""
 
+import hashlib
 from collections import Counter
 
 import pytest
 
-from linkloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from linkloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, find_known
 from linkloom.llm.hash_directory import Bucket, Directory
-from tests.llm.corpora import texts_with_extras_intact
+from tests.llm.corpora import frame, texts_with_extras_intact
 
 
 def expected(texts):
@@ -17,7 +18,8 @@ def expected(texts):
 @pytest.mark.parametrize("key_bits", [63, 5])
 def test_groups_equal_brute_force_however_much_keys_collide(spark, docs, texts, out, key_bits):
     found = exact_duplicates(docs, out, bucket_bytes=2500 * 63 // key_bits, key_bits=key_bits)
-    assert sorted(found.collect()) == expected(texts)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts.values()]
+    assert sorted(found.collect()) == [(*row, sha) for row, sha in zip(expected(texts), digests)]
 
     entries = spark.read.parquet(f"{out}/buckets").selectExpr("*", "_metadata.file_name").collect()
     owners = dict(spark.read.parquet(f"{out}/directory").select("slot", "bucket").collect())
@@ -49,3 +51,11 @@ def test_the_last_of_equal_texts_stays_with_all_its_columns(docs, texts):
 
 def test_no_documents_give_no_rows(no_docs):
     assert exact_duplicates(no_docs).collect() == []
+
+
+def test_a_later_delivery_is_checked_through_the_stored_directory(spark, docs, texts, out):
+    known = {texts[row.doc_id]: row[1:3] for row in exact_duplicates(docs, out, 2000, 6).collect()}
+    later = [*enumerate([*known, *(f"{text}." for text in known)]), (None, None)]
+    found = find_known(frame(spark, later), out, key_bits=6).collect()
+    expected = [(one, *known[text or ""]) for one, text in later if (text or "") in known]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
