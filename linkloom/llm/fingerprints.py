@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.arrays import let
-from linkloom.llm.corpus import WHITE_SPACE, texts_of
+from linkloom.llm.corpus import WHITE_SPACE, texts_of, unique_documents
+from linkloom.llm.succession import with_next
 
 _LARGEST_HASH = 2**63 - 1
 
@@ -70,7 +71,8 @@ class BottomK:
 
         Parts are cut between words and ordered by ``part``, nulls first. Each is sketched on its
         own; only its first and last words meet its neighbours', to add the shingles across the
-        cuts. The result is the fingerprint of the whole text.
+        cuts. The result is the fingerprint of the whole text. A repeated row counts once, a null
+        text is empty, and a null id names a document too.
         """
         overlap = self.shingle_words - 1
         words = F.col("words")
@@ -85,7 +87,7 @@ class BottomK:
         )
         in_order = Window.partitionBy("doc_id", F.expr("n_words > 0")).orderBy("part", "head")
         tails = F.collect_list("tail").over(in_order.rowsBetween(-self.shingle_words, -1))
-        placed = sketched.withColumns(
+        placed = sketched.distinct().withColumns(
             {
                 "before": _last(F.flatten(tails), overlap),
                 "is_last": F.lead("n_words").over(in_order).isNull(),
@@ -122,6 +124,17 @@ class BottomK:
             figures[f"{name}_containment"] = self.containment(prints[base], prints[name])
         return sketched.withColumns(figures)
 
+    def compare_with_next(self, docs: DataFrame) -> DataFrame:
+        """Each document beside the one with the next id, as when ids number the crawls of a page.
+
+        Gives ``doc_id``, ``text`` and ``fingerprint``, ``next_text`` and ``next_fingerprint``, and
+        their ``next_resemblance``. Every text is sketched once. After the last id comes the first;
+        rows without an id are left out, and a repeated id counts once.
+        """
+        paired = with_next(texts_of(unique_documents(docs)), fingerprint=self.of(F.col("text")))
+        both = F.col("fingerprint"), F.col("next_fingerprint")
+        return paired.withColumn("next_resemblance", self.resemblance(*both))
+
     def _shingles(self, words: Column, is_whole: Column | bool) -> Column:
         """The hashes of all shingles. Too few words make one only if they are a whole text."""
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm.fingerprints import BottomK, from_hex, to_hex
+from linkloom.llm.succession import with_next
 from tests.llm import brute_force, corpora
 
 SKETCH = BottomK()
@@ -15,6 +16,12 @@ def shingles(text):
     return brute_force.shingles((text or "").lower())
 
 
+def resemblance(one: set, other: set):
+    """The Jaccard similarity, which sketches give exactly as long as they hold all shingles."""
+    error = 1e-12 if max(len(one), len(other)) < SKETCH.size else 0.15
+    return pytest.approx(len(one & other) / len(one | other) if one | other else 1, abs=error)
+
+
 def test_every_row_gets_a_fingerprint_that_counts_its_shingles(docs, rows):
     made = SKETCH.compare_versions(docs, "text", [])
     again = from_hex(to_hex(F.col("text_fingerprint")))
@@ -45,13 +52,32 @@ def test_resemblance_and_containment_are_close_and_exact_for_short_texts(spark,
         assert row.other_containment == pytest.approx(containment, abs=error)
 
 
+def test_each_document_is_compared_with_the_next(docs, texts):
+    found = sorted(SKETCH.compare_with_next(docs).select("doc_id", "next_resemblance").collect())
+    sets = list(map(shingles, texts.values()))
+    assert [doc_id for doc_id, _ in found] == list(texts)
+    for (_, estimate), one, other in zip(found, sets, sets[1:] + sets[:1]):
+        assert estimate == resemblance(one, other)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2, None])
+def test_successors_are_found_across_ranges(spark, rows, n_rows):
+    texts = corpora.by_id(rows[:n_rows])
+    given = corpora.frame(spark, list(texts.items())).select("doc_id", "text")
+    paired = with_next(given, range_bytes=50_000).select("doc_id", "next_text")
+    ordered = list(texts.values())
+    assert sorted(paired.collect()) == list(zip(texts, ordered[1:] + ordered[:1]))
+
+
 def test_parts_merge_into_the_fingerprint_of_the_whole(spark, texts):
     rng, parts = random.Random(2), []
     for doc_id, text in texts.items():
         words = brute_force.words_of(text)
         cuts = [0, *sorted(rng.choices(range(len(words) + 1), k=6)), len(words)]
         parts += [(doc_id, n, " ".join(words[cuts[n] : cuts[n + 1]]) or None) for n in range(7)]
-    merged = SKETCH.of_parts(spark.createDataFrame(parts, "doc_id long, part int, text string"))
+    again = parts[::3] + [(doc_id, n, None) for doc_id, n, _ in parts[::5]]
+    given = spark.createDataFrame(parts + again, "doc_id long, part int, text string")
+    merged = SKETCH.of_parts(given.selectExpr("*", "1 AS words", "2 AS head", "3 AS fingerprint"))
     whole = SKETCH.of_documents(corpora.frame(spark, list(texts.items())))
     assert dict(merged.collect()) == dict(whole.select("doc_id", "fingerprint").collect())
 
@@ -65,3 +91,4 @@ def test_merged_fingerprints_count_the_shingles_of_a_whole_source(docs, rows):
 
 def test_no_documents_give_no_rows(no_docs):
     assert SKETCH.of_documents(no_docs).collect() == []
+    assert SKETCH.of_parts(no_docs).collect() == []
