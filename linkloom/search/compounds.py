@@ -21,6 +21,9 @@ HANGUL_WORD = r"[가-힣]+"
 # Values are compared to so many decimals, so that the order of adding them up decides nothing.
 _DECIMALS = 9
 
+# More than the rounding error of a mean of logarithms.
+_NOISE = 1e-13
+
 # A possible part: where it starts and stops in its word, and the logarithm of its frequency.
 Arc = tuple[int, int, float]
 
@@ -75,10 +78,10 @@ def best_cuts(size: int, arcs: list[Arc]) -> list[int]:
     if not n_parts[0]:
         return []
     # The path with the most surplus over a mean has a higher mean, unless none has (Dinkelbach).
-    while (gain := surplus[0] / n_parts[0]) > 1e-14:
+    while (gain := surplus[0] / n_parts[0]) > _NOISE:
         mean += gain
         surplus, n_parts = _best_rests(size, arcs, mean)
-    lowest = round(mean, _DECIMALS) - 0.5 * 10**-_DECIMALS
+    lowest = min(round(mean, _DECIMALS) - 0.5 * 10**-_DECIMALS, mean - _NOISE)
     # From each place and for each number of parts, the most surplus over the lowest equal value.
     rests, choices = [{} for _ in range(size)] + [{0: 0.0}], [[] for _ in range(size)]
     for start, stop, value in arcs:

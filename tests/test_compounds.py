@@ -41,6 +41,11 @@ def test_ties_at_nine_decimals_go_to_fewer_parts_and_then_to_a_longer_first_one(
     assert split("abc", close) == ["ab", "c"]
 
 
+def test_a_value_on_the_edge_between_two_roundings_still_has_its_split():
+    for edge in (1 + (n + 0.5) * 1e-9 for n in range(500)):
+        assert compounds.best_cuts(2, [(0, 1, edge - 0.25), (1, 2, edge + 0.25)]) == [0, 1, 2]
+
+
 def test_the_dictionary_has_short_many_and_repeated_parts(spark):
     endless = "책손" * 5000
     texts = [("책가방", "책 손 가방, " * 3), ("손", f"손책가방x가방가방 가방끈 {endless}"), ("", "")]
