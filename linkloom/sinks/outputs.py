@@ -78,13 +78,14 @@ def copy_table(spark: SparkSession, source: str, path: str) -> None:
     each file is one row without its last four bytes, which are the same in every Parquet file and
     serve as that separator. Files that are too large for this are rewritten as smaller ones.
     """
-    pattern = f"{source}/part-*"
-    if any(size > _MAX_COPIED_BYTES for _, size in folders.data_files(spark, pattern)):
-        _write_small_files(spark.read.parquet(pattern), path)
+    sizes = dict(folders.data_files(spark, f"{source}/part-*"))
+    files = [f"{source}/{name}" for name in sizes]
+    if any(size > _MAX_COPIED_BYTES for size in sizes.values()):
+        _write_small_files(spark.read.parquet(*files), path)
         return
     body = f"string(substring(content, 1, int(length) - {len(_PARQUET_END)}))"
     layout = {"lineSep": _PARQUET_END, "maxRecordsPerFile": 1, "compression": "none", **_UNMARKED}
-    spark.read.load(pattern, "binaryFile").selectExpr(body).write.save(path, "text", **layout)
+    spark.read.load(files, "binaryFile").selectExpr(body).write.save(path, "text", **layout)
     folders.change_suffixes(spark, path, ".txt", ".parquet")
     folders.create_file(spark, f"{path}/_SUCCESS")
 
