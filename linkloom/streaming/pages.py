@@ -6,7 +6,7 @@ from linkloom.operators.markup import plain_text
 from linkloom.operators.versions import newest_pages
 from linkloom.scratch import materialized
 from linkloom.sinks.keyed_table import KeyedTable
-from linkloom.sources import page_dump, schemas
+from linkloom.sources import framing, page_dump, schemas
 from linkloom.sources.files import is_table, spread
 from linkloom.sources.validation import invalid, valid
 from linkloom.streaming.batches import FILES_PER_BATCH, arriving, catch_up, into_table
@@ -37,20 +37,22 @@ def stream_page_index(
     bucket = f"pmod(xxhash64(page_id), {int(buckets)})"
     newest = KeyedTable(spark, f"{folder}/newest", _NEWEST, ["page_id"], bucket)
     table = KeyedTable(spark, f"{folder}/articles", ARTICLES, ["page_id"], bucket)
+    is_framed = is_table(spark, records)
 
     def index(batch: DataFrame, batch_id: str) -> None:
-        with materialized(spark, page_dump.parse_pages(spread(batch, records))) as parsed:
+        arrived = spread(batch if is_framed else framing.records_of(batch), records)
+        with materialized(spark, page_dump.parse_pages(arrived)) as parsed:
             with materialized(spark, _against_stored(valid(parsed), newest)) as compared:
                 newest.upsert(_news(compared, newest), batch_id, rejected=invalid(parsed))
         pages = newest.read_batch(batch_id).selectExpr("*", f"{_IS_ARTICLE} AS is_article")
         table.upsert(plain_text(pages), batch_id, remove_if="NOT is_article")
 
-    if is_table(spark, records):
+    if is_framed:
         stream = arriving(spark, records, "xml_text string", files_per_batch).toDF("value")
     else:
-        options = {"format": "text", "lineSep": page_dump.PAGE_START}
+        options = {"format": "text", "lineSep": framing.PAGE_START}
         pieces = arriving(spark, records, "value string", files_per_batch, **options)
-        stream = page_dump.open_records(pieces)
+        stream = framing.located(pieces)
     catch_up(into_table(stream, table, f"{folder}/checkpoint", index))
     return table.read()
 
