@@ -23,20 +23,29 @@ _ONE_PART = "0"
 
 
 class _Commit(NamedTuple):
-    """What the name of a marker says; ``kind`` is ``full`` or ``changes``."""
+    """What the name of a marker says; ``kind`` is ``changes``, ``full`` or ``above`` a number."""
 
     kind: str
     folder: str
     batch: str
 
+    @property
+    def layers_kept(self) -> int | None:
+        """How many of a part's oldest layers stay below this commit; ``None`` is all of them."""
+        if self.kind == "changes":
+            return None
+        return 0 if self.kind == "full" else int(self.kind.removeprefix("above"))
+
 
 class KeyedTable:
     """A stored table in which an upsert replaces all rows of the keys that it mentions.
 
     A key may have many rows, as a page has many links. ``part`` is SQL for the number of the part
     that a row belongs to, such as its week; it must be the same for all rows of a key, and for
-    all who open the table. Parts can be read on their own. One that has had ``compact_after``
-    upserts is written out in full again, which bounds what a read has to merge.
+    all who open the table. Parts can be read on their own. One that has more than
+    ``compact_after`` layers has its newer ones merged, which bounds what a read has to merge. An
+    old layer joins in only when those after it have outgrown it, so small batches never pay for
+    rewriting a long history.
 
     A table has one writer at a time, and an instance sees the commits made before it was opened
     and its own.
@@ -81,13 +90,7 @@ class KeyedTable:
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all parts or of the given ones."""
         wanted = self._layers.keys() if parts is None else self._layers.keys() & parts
-        rows = self._load([self._layers[part][0] for part in wanted])
-        if later := [path for part in wanted for path in self._layers[part][1:]]:
-            changes = self._load(later)
-            newest = changes.groupBy(*self._key).agg(F.expr("max(commit_number) AS commit_number"))
-            if any(len(self._layers[part]) > 2 for part in wanted):
-                changes = lookup(changes, newest, [*self._key, "commit_number"], "left_semi")
-            rows = lookup(rows, newest, self._key, "left_anti").union(changes)
+        rows = self._merge([self._layers[part] for part in wanted])
         return rows.where("NOT is_removal").select(*self._types)
 
     def read_batch(self, batch_id: str) -> DataFrame:
@@ -111,8 +114,7 @@ class KeyedTable:
         if self.has_batch(batch_id):
             return
         self._commit(rows, "changes", batch_id, remove_if, rejected)
-        if deep := [part for part in self.parts if len(self._layers[part]) > self._compact_after]:
-            self._commit(self.read(deep), "full", batch_id, "false", None)
+        self._compact(batch_id)
 
     def rejected(self) -> DataFrame:
         """The input that all committed batches set aside; at least one must have given some."""
@@ -127,6 +129,36 @@ class KeyedTable:
         names = folders.child_names(self._spark, f"{self._path}/data")
         return sorted({path for name in names for path in self._written(name).values()} - current)
 
+    def _merge(self, stacks: list[list[str]]) -> DataFrame:
+        """The newest rows or removal of each key, from the layers of some parts, oldest first."""
+        rows = self._load([layers[0] for layers in stacks])
+        if later := [path for layers in stacks for path in layers[1:]]:
+            changes = self._load(later)
+            newest = changes.groupBy(*self._key).agg(F.expr("max(commit_number) AS commit_number"))
+            if any(len(layers) > 2 for layers in stacks):
+                changes = lookup(changes, newest, [*self._key, "commit_number"], "left_semi")
+            rows = lookup(rows, newest, self._key, "left_anti").union(changes)
+        return rows
+
+    def _compact(self, batch_id: str) -> None:
+        stacks_above: dict[int, list[list[str]]] = {}
+        for layers in self._layers.values():
+            if len(layers) > self._compact_after:
+                kept = self._settled(layers)
+                stacks_above.setdefault(kept, []).append(layers[kept:])
+        for kept, stacks in stacks_above.items():
+            # A removal is needed for as long as a layer below may still hold its key.
+            rows = self._merge(stacks).where("true" if kept else "NOT is_removal")
+            self._commit(rows, f"above{kept}" if kept else "full", batch_id, "is_removal", None)
+
+    def _settled(self, layers: list[str]) -> int:
+        """How many of the oldest layers each outweigh all later ones. The last two never count."""
+        sizes = [sum(size for _, size in folders.data_files(self._spark, path)) for path in layers]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
+
     def _written(self, folder: str) -> dict[int, str]:
         """Where the rows of each part lie in a data folder."""
         path = f"{self._path}/data/{folder}"
@@ -140,8 +172,7 @@ class KeyedTable:
     def _take_in(self, commit: _Commit) -> None:
         self._commits.append(commit)
         for part, path in self._written(commit.folder).items():
-            earlier = [] if commit.kind == "full" else self._layers.get(part, [])
-            self._layers[part] = [*earlier, path]
+            self._layers[part] = [*self._layers.get(part, [])[: commit.layers_kept], path]
 
     def _load(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
