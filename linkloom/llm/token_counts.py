@@ -2,7 +2,7 @@
 
 An Aho-Corasick automaton reports every vocabulary piece in a text, in the order of their ends.
 The Viterbi recurrence keeps, for each end, the best score and the number of pieces behind it, so
-no lattice and no path is stored.
+no lattice is stored and no piece is listed.
 """
 
 import math
@@ -10,6 +10,7 @@ import re
 from array import array
 from collections.abc import Callable, Mapping
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from linkloom.llm.ragged import Ragged
 from linkloom.llm.tasks import map_texts
-from linkloom.llm.words import WordMemo, objects, split_before
+from linkloom.llm.words import WordMemo, Words, objects, split_before
 
 # SentencePiece writes a space as this mark, scores an unknown character this far below the least
 # likely piece, and counts on from zero once the score of a path is beyond this size.
@@ -26,6 +28,14 @@ _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _LARGEST_SCORE = 100_000.0
 
+# A sum in single precision is off by less than this share of its size, with some room to spare.
+_ROUNDING = 1.01 * 2.0**-24
+
+_WORDS_AT_ONCE = 512
+_BEST_WAY = pa.struct(
+    [("tokens", pa.int32()), ("sure_below", pa.float64()), ("addends", pa.list_(pa.float32()))]
+)
+
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, whatever its id. Null and empty texts have 0.
@@ -72,11 +82,18 @@ class UnigramCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        normalized = pa.array([self._normalize(text) for text in objects(texts)], pa.large_string())
-        words = split_before(normalized, self._separators)
+        words = self._words(texts)
         return words.mapped(self._memo(words.vocabulary).to_numpy()).sums()
 
+    def _words(self, texts: pa.Array) -> Words:
+        normalized = pa.array([self._normalize(text) for text in objects(texts)], pa.large_string())
+        return split_before(normalized, self._separators)
+
     def _count_words(self, words: list[str]) -> pa.Array:
+        self._admit_unknown(words)
+        return pa.array([self._viterbi(word) for word in words], pa.int64())
+
+    def _admit_unknown(self, words: list[str]) -> None:
         if unknown := set("".join(words)) - self._characters:
             for character in unknown:
                 spelled = character.replace(" ", _SPACE_MARK).encode()
@@ -85,7 +102,6 @@ class UnigramCounter:
                 self._automaton.add_word(character, match)
             self._automaton.make_automaton()
             self._characters |= unknown
-        return pa.array([self._viterbi(word) for word in words], pa.int64())
 
     def _viterbi(self, word: str) -> int:
         """Entry ``i`` describes the best way through character ``i``; entry -1 is the start."""
@@ -107,15 +123,65 @@ class SentencePieceCounter(UnigramCounter):
     """The same with the arithmetic of SentencePiece, whose rounding decides near ties.
 
     Scores add up in single precision, so how a word is cut depends on the score of all the text
-    before it. Texts are therefore counted whole, which is slower than once per distinct word.
+    before it. Still each distinct word is worked out once, along with the size of score up to which
+    rounding cannot unseat its best way. Only a word that stands beyond that is worked out again,
+    from the very score that the text has reached there.
     """
 
+    def __init__(
+        self,
+        scores: Mapping[str, float],
+        byte_fallback: bool,
+        normalize: Callable[[str], str] = str,
+    ):
+        super().__init__(scores, byte_fallback, normalize)
+        self._unknown_score = float(np.float32(self._unknown_score))
+
     def count(self, texts: pa.Array) -> np.ndarray:
-        return self._count_words([self._normalize(text) for text in objects(texts)]).to_numpy()
+        words = self._words(texts)
+        tokens, sure_below, addends = self._memo(words.vocabulary).flatten()
+        counts, limits = words.mapped(tokens.to_numpy()), words.mapped(sure_below.to_numpy()).values
+        added = Ragged.from_list(addends).take(words.codes.values)
+        for place, end in pairwise(counts.bounds.tolist()):
+            place, score = _next_doubt(added, limits, place, end, 0.0)
+            while place < end:
+                word = words.vocabulary[words.codes.values[place]].as_py()
+                counts.values[place], score = self._rounded_viterbi(word, score)
+                place, score = _next_doubt(added, limits, place + 1, end, score)
+        return counts.sums()
 
-    def _viterbi(self, word: str) -> int:
-        """Storing a score rounds it. ``shifts`` holds what was taken off all scores at a place."""
-        best = array("f", [-math.inf]) * len(word) + array("f", [0.0])
+    def _count_words(self, words: list[str]) -> pa.Array:
+        self._admit_unknown(words)
+        return pa.array([self._best_way(word) for word in words], _BEST_WAY)
+
+    def _best_way(self, word: str) -> tuple[int, float, list[float]]:
+        """Without rounding: the pieces, the score that they are sure below, and what they add."""
+        best = [-math.inf] * len(word) + [0.0]
+        runners_up, winners = [-math.inf] * len(word), [None] * len(word)
+        for end, match in self._automaton.iter(word):
+            total = best[end - match[0]] + match[1]
+            if total > best[end]:
+                runners_up[end], best[end], winners[end] = best[end], total, match
+            elif total > runners_up[end]:
+                runners_up[end] = total
+        end, count, lead, addends, run_follows = len(word) - 1, 0, math.inf, [], False
+        while end >= 0:
+            length, score, tokens, forms_runs = winners[end]
+            count += 0 if forms_runs and run_follows else tokens
+            lead = min(lead, best[end] - runners_up[end])
+            addends.append(score)
+            end, run_follows = end - length, forms_runs
+        # Both the best way and a rival are rounded once per character at most.
+        drift = 2 * len(word) * _ROUNDING
+        largest = min(lead / drift, _LARGEST_SCORE) * (1 - drift)
+        return count, largest - max(max(best), -min(best)), addends[::-1]
+
+    def _rounded_viterbi(self, word: str, start: float) -> tuple[int, float]:
+        """The pieces of a word that begins at the score ``start``, and the score after it.
+
+        Storing a score rounds it. ``shifts`` holds what was taken off all scores at a place.
+        """
+        best = array("f", [-math.inf]) * len(word) + array("f", [start])
         shifts = array("f", [0.0]) * len(word)
         counts = array("q", [0]) * len(best)
         ends_in_run = bytearray(len(best))
@@ -133,7 +199,22 @@ class SentencePieceCounter(UnigramCounter):
             # The single character is the last match with this end.
             if length == 1 and abs(best[end]) > _LARGEST_SCORE:
                 shifts[end], best[end], last_shift = best[end], 0.0, end
-        return counts[len(word) - 1]
+        return counts[len(word) - 1], best[len(word) - 1]
+
+
+def _next_doubt(
+    added: Ragged, limits: np.ndarray, place: int, end: int, score: float
+) -> tuple[int, float]:
+    """The first word from ``place`` on that stands beyond its limit, or ``end``, and its score."""
+    while place < end:
+        bounds = added.bounds[place : min(place + _WORDS_AT_ONCE, end) + 1]
+        addends = np.append(np.float32(score), added.values[bounds[0] : bounds[-1]])
+        scores = np.cumsum(addends, dtype=np.float32)[bounds - bounds[0]]
+        doubtful = np.flatnonzero(np.abs(scores[:-1]) >= limits[place : place + len(bounds) - 1])
+        if len(doubtful):
+            return place + doubtful[0], scores[doubtful[0]]
+        place, score = place + len(bounds) - 1, scores[-1]
+    return end, score
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

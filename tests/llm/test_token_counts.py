@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from ctypes import c_float
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -55,6 +57,29 @@ def test_long_texts_equal_sentencepiece_where_its_rounding_decides(spark, tmp_pa
     assert counts == {one: len(model.encode(text)) for one, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("cost", [-2, 0.01, 2, 37, 500, 60_000])
+def test_remembered_words_equal_sentencepiece_wherever_in_a_text_they_stand(cost, byte_fallback):
+    rng = random.Random(cost)
+    stems = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(200)]
+    pieces = [" ", *stems, *(f" {stem}" for stem in stems[:60])]
+    # Scores with few digits often put a sum exactly between two numbers of single precision.
+    nudges = [sign * 2.0**-bit for sign in (-1, 1) for bit in range(7, 22)]
+    scores = {piece: c_float(-cost * (len(piece) + rng.choice(nudges))).value for piece in pieces}
+    words = ["".join(rng.choices("aaabbbcccé", k=rng.choice([1, 3, 6, 9, 40]))) for _ in range(80)]
+    texts = [" ".join(rng.choices(words, k=size)) for size in (*range(200), 3000, 20_000)]
+    model = unigram_model(scores, byte_fallback)
+    counts = SentencePieceCounter(scores, byte_fallback).count(pa.array(texts))
+    assert counts.tolist() == [len(model.encode(text)) for text in texts]
+
+
+def test_a_word_with_a_clear_lead_is_worked_out_again_only_where_the_score_restarts():
+    counter = SentencePieceCounter({" ": -3.5, "a": -4.25, " a": -6.125}, byte_fallback=False)
+    with patch.object(counter, "_rounded_viterbi", wraps=counter._rounded_viterbi) as again:
+        assert counter.count(pa.array([" aa" * 50_000])).tolist() == [100_000]
+    assert again.call_count == 5
+
+
 def test_a_tie_goes_to_the_last_piece_that_starts_earliest_even_if_that_takes_more_pieces():
     scores = {"a": -1, "b": -1, "cd": -2, "abc": -3, "d": -1}
     assert UnigramCounter(scores, byte_fallback=True).count(pa.array(["abcd"])).tolist() == [3]
