@@ -20,6 +20,7 @@ from linkloom.llm.ragged import Ragged, portions, running_sum
 from linkloom.llm.tasks import Columns, map_batches, readable_texts, text_portions
 from linkloom.llm.tokenizing import TOKEN_ID, token_ids
 from linkloom.llm.wavelet import WaveletMatrix
+from linkloom.operators.joins import sized
 
 SHARD_TOKENS = 8 * 1024 * 1024
 
@@ -73,7 +74,7 @@ class TokenStore:
         # One row per task that wrote the store.
         parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
         starts = parts.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS part_start")
-        placed = shards.join(F.broadcast(starts), "part")
+        placed = shards.join(sized(starts), "part")
         self._shards = placed.selectExpr("*", "part_start + tokens_before AS start")
 
     def documents(self) -> DataFrame:
