@@ -7,9 +7,10 @@ norm buckets. Neither texts nor postings are shuffled, only the best hits of eac
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from linkloom.operators.ordering import top_per_group
 from linkloom.scratch import materialize, measure, release
 
 QUERY_BLOCK_BYTES = 2 * 1024 * 1024
+VOCABULARY_BYTES = 4 * 1024 * 1024
 
 # ASCII letters and digits in lower case, other ASCII as spaces, and all other bytes as they are.
 _TERM_BYTES = np.array(
@@ -72,6 +74,7 @@ def search(
     k: int = 50,
     bm25: Bm25 = Bm25(),
     block_bytes: int = QUERY_BLOCK_BYTES,
+    vocabulary_bytes: int = VOCABULARY_BYTES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of the ``k`` best documents for each query.
 
@@ -81,20 +84,51 @@ def search(
     hits, and such a document is not even counted. On both sides, rows without an id are left out
     and a repeated id counts once, with its greatest text.
 
-    Queries go to the tasks in blocks of about ``block_bytes``, and each block reads the corpus
-    once. That bounds memory and never changes a result.
+    Queries go to the tasks in blocks of about ``block_bytes``. The corpus is read once for as many
+    blocks as have ``vocabulary_bytes`` of distinct terms between them. Both bound memory and never
+    change a result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     corpus = unique_documents(docs.select("doc_id", "text"))
     asked = readable_texts(unique_documents(queries.selectExpr("query_id AS doc_id", "text")))
     blocks = max(1, math.ceil(total_bytes(asked) / block_bytes))
-    tables = (asked.where(block_of(blocks, "doc_id") == block).toArrow() for block in range(blocks))
-    return reduce(DataFrame.union, [_search_block(corpus, table, k, bm25) for table in tables])
 
+    @lru_cache(maxsize=1)
+    def block(number: int) -> _Block:
+        rows = asked.where(block_of(blocks, "doc_id") == number).toArrow()
+        return _Block(rows["doc_id"].to_numpy(), _terms(rows["text"]))
 
-def _search_block(docs: DataFrame, queries: pa.Table, k: int, bm25: Bm25) -> DataFrame:
-    vocabulary, codes = _terms(queries["text"])
+    ranked = []
+    for vocabulary, numbers in _passes(map(block, range(blocks)), vocabulary_bytes):
+        ranked += _search_pass(corpus, vocabulary, map(block, numbers), k, bm25)
+    return reduce(DataFrame.union, ranked)
+
+
+class _Block(NamedTuple):
+    """The ids and the terms of some queries."""
+
+    ids: np.ndarray
+    terms: Words
+
+
+def _passes(blocks: Iterable[_Block], max_bytes: int) -> Iterator[tuple[pa.Array, list[int]]]:
+    """The distinct terms and the numbers of each run of blocks whose terms fit together."""
+    vocabulary, numbers = pa.array([], pa.string()), []
+    for number, block in enumerate(blocks):
+        joint = pa.concat_arrays([vocabulary, block.terms.vocabulary]).unique()
+        if numbers and joint.nbytes > max_bytes:
+            yield vocabulary, numbers
+            joint, numbers = block.terms.vocabulary, []
+        vocabulary = joint
+        numbers.append(number)
+    yield vocabulary, numbers
+
+
+def _search_pass(
+    docs: DataFrame, vocabulary: pa.Array, blocks: Iterable[_Block], k: int, bm25: Bm25
+) -> list[DataFrame]:
+    """Count the ``vocabulary`` in the texts once, and rank the stored counts for each block."""
     counted, corpus = measure(
         map_texts(docs, partial(_count_terms, vocabulary), _COUNTS),
         n_documents="count_if(n_terms > 0)",
@@ -103,19 +137,22 @@ def _search_block(docs: DataFrame, queries: pa.Table, k: int, bm25: Bm25) -> Dat
     weights = np.zeros(len(vocabulary), np.int64)
     for term, holders in counted.select(F.explode("terms")).groupBy("col").count().collect():
         weights[term] = bm25.weight(holders, corpus["n_documents"])
-    terms = codes.distinct()
-    asked = queries["doc_id"].to_numpy(), Vectors(terms, weights[terms.values])
-    work = partial(_best_of_task, *asked, k, bm25, corpus)
-    hits = map_batches(counted.where("size(terms) > 0"), work, _HITS)
-    # Lists are merged in two steps, so that no task hears of one query from very many others.
-    lanes = math.isqrt(len(counted.inputFiles())) + 1
-    merged = top_per_group(hits, f"query_id, pmod(xxhash64(doc_id), {lanes})", k, "score", "doc_id")
-    best = top_per_group(merged.drop("place"), "query_id", k, "score", "doc_id")
-    ranked = materialize(best.selectExpr("query_id", "place AS rank", "doc_id", "score"))
+    lanes, ranked = math.isqrt(len(counted.inputFiles())) + 1, []
+    for ids, words in blocks:
+        terms = words.mapped(pc.index_in(words.vocabulary, vocabulary).to_numpy()).distinct()
+        work = partial(_best_of_task, ids, Vectors(terms, weights[terms.values]), k, bm25, corpus)
+        ranked.append(_merge(map_batches(counted.where("size(terms) > 0"), work, _HITS), k, lanes))
     release(counted)
     return ranked
 
 
+def _merge(hits: DataFrame, k: int, lanes: int) -> DataFrame:
+    """Lists are merged in two steps, so that no task hears of one query from very many others."""
+    merged = top_per_group(hits, f"query_id, pmod(xxhash64(doc_id), {lanes})", k, "score", "doc_id")
+    best = top_per_group(merged.drop("place"), "query_id", k, "score", "doc_id")
+    return materialize(best.selectExpr("query_id", "place AS rank", "doc_id", "score"))
+
+
 def _terms(texts: pa.Array | pa.ChunkedArray) -> Words:
     raw = Ragged.from_binary(texts)
     return split_words(raw.with_values(_TERM_BYTES[raw.values]).to_binary().cast(pa.string()))
@@ -151,6 +188,9 @@ def _best_of_task(
             counts = Ragged.from_list(rows["counts"])
             percents = bm25.length_percents(rows["n_terms"].to_numpy(), **corpus)
             impacts = bm25.impacts(counts.values, counts.each(percents))
-            best.offer(rows["doc_id"].to_numpy(), Vectors(Ragged.from_list(rows["terms"]), impacts))
+            vectors = Vectors(Ragged.from_list(rows["terms"]), impacts)
+            # The terms of other blocks would only lengthen the vectors and so loosen the bounds.
+            is_asked = np.isin(vectors.axes.values, queries.axes.values)
+            best.offer(rows["doc_id"].to_numpy(), vectors.where(is_asked))
     numbers, doc_ids, scores = best.hits
     yield {"query_id": query_ids[numbers], "doc_id": doc_ids, "score": scores}

@@ -1,10 +1,13 @@
 """The pruned search returns exactly the hits that scoring every document gives."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from linkloom.llm import lexical_search
+from linkloom.llm.corpus import total_bytes
 from linkloom.llm.lexical_search import Bm25, search
 from linkloom.llm.norm_buckets import TopProducts, Vectors
 from linkloom.llm.ragged import Ragged
@@ -32,6 +35,19 @@ def test_hits_equal_brute_force_whatever_the_blocks(spark, docs, texts, k, bm25,
     assert sorted(found.collect()) == brute_force.best_matches(texts, corpora.by_id(asked), *shape)
 
 
+@pytest.mark.parametrize(("vocabulary_bytes", "passes"), [(2**20, 1), (1, 3)])
+def test_blocks_share_a_pass_over_the_texts_while_their_terms_fit(spark, vocabulary_bytes, passes):
+    chance, words = random.Random(8), [f"w{n:03}" for n in range(300)]
+    texts = {n: " ".join(chance.choices(words, k=chance.randint(0, 30))) for n in range(400)}
+    asked = {n: " ".join(chance.sample(words, 4)) + " " for n in range(30)}
+    docs, queries = corpora.frame(spark, [*texts.items()]), as_queries(spark, [*asked.items()])
+    third = total_bytes(queries) // 3 + 1
+    with patch.object(lexical_search, "map_texts", wraps=lexical_search.map_texts) as read:
+        found = search(docs, queries, 5, block_bytes=third, vocabulary_bytes=vocabulary_bytes)
+    assert sorted(found.collect()) == brute_force.best_matches(texts, asked, 5, 20, 50)
+    assert read.call_count == passes
+
+
 def test_many_copies_rank_by_id_and_a_term_of_all_documents_finds_none(spark):
     rows = [(n, "common copy" if n % 3 else f"common word{n}") for n in range(3000, 0, -1)]
     asked = [(1, "copy common"), (2, "common")]
