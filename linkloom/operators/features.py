@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import normal_title
 from linkloom.operators.joins import sized
-from linkloom.operators.links import articles, title_owners
+from linkloom.operators.links import articles
 from linkloom.operators.markup import article_texts, plain_text
-from linkloom.operators.traffic import sum_per_title
 from linkloom.scratch import observed
 
 _COUNTS = ("pageview", "editcount")
@@ -31,10 +30,7 @@ def page_features(
     lowest stays. A page table has ``wikitext`` instead, and is refused if it repeats an owner.
     """
     versions = texts.groupBy(normal_title().alias("title"), "page_id").count()
-    owners = versions.groupBy("title").agg(
-        F.expr("max(page_id) AS owner"), F.expr("max_by(count, page_id) > 1 AS is_repeated")
-    )
-    counted = _with_counts(owners, views, edits, fill).withColumnRenamed("title", "owned_title")
+    counted = _owners(versions, views, edits, fill, "max_by(count, page_id) > 1 AS is_repeated")
     if "description" not in texts.columns:
         refusal = "raise_error(concat('the page table repeats page ', owner))"
         unique = counted.selectExpr(f"if(is_repeated, {refusal}, owner) AS page_id", *_COUNTS)
@@ -59,13 +55,25 @@ def article_features(
     Counts meet the titles before the text is joined in, so the text is shuffled once at most, and
     by the page id that a later join with the ranks uses too.
     """
-    owners = title_owners(articles(pages.where("wikitext IS NOT NULL"), redirects))
-    return article_texts(pages).join(_with_counts(owners, views, edits, 0).drop("title"), "page_id")
+    written = articles(pages.where("wikitext IS NOT NULL"), redirects)
+    owners = _owners(written.select(normal_title().alias("title"), "page_id"), views, edits, 0)
+    return article_texts(pages).join(owners.selectExpr("owner AS page_id", *_COUNTS), "page_id")
 
 
-def _with_counts(
-    titles: DataFrame, views: DataFrame, edits: DataFrame, fill: int | None
+def _owners(
+    pages: DataFrame, views: DataFrame, edits: DataFrame, fill: int | None, *aggregates: str
 ) -> DataFrame:
-    viewed = titles.join(sum_per_title(views, "pageview", "pageview"), "title", "left")
-    counted = viewed.join(sum_per_title(edits, "editcount", "editcount"), "title", "left")
-    return counted if fill is None else counted.fillna(fill, ["pageview", "editcount"])
+    """Each ``owned_title`` of ``pages`` with its ``owner``, its counts and more SQL ``aggregates``.
+
+    All three inputs go through one hash aggregation, so they meet without a join or a sort.
+    """
+    rows = pages
+    for counts, name in zip((views, edits), _COUNTS):
+        titled = counts.where("title <> ''").select(
+            normal_title().alias("title"), F.expr(f"nvl({name}, 0) AS {name}")
+        )
+        rows = rows.unionByName(titled, allowMissingColumns=True)
+    totals = (F.nvl(F.sum(name), F.lit(fill)).alias(name) for name in _COUNTS)
+    titles = rows.groupBy(F.expr("title AS owned_title"))
+    found = titles.agg(F.expr("max(page_id) AS owner"), *map(F.expr, aggregates), *totals)
+    return found.where("owner IS NOT NULL")

@@ -39,3 +39,19 @@ def test_a_page_table_is_converted_without_a_sort_and_must_not_repeat_an_owner(s
     assert "Sort" not in physical_plan(found)
     with pytest.raises(PySparkException, match="repeats page 2"):
         features(spark, pages + pages[:2], schema).collect()
+
+
+def test_titles_and_both_counts_meet_in_one_aggregation_without_a_join(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = features(spark, TEXTS, "page_id bigint, title string, wikitext string")
+        plan = physical_plan(found)
+        assert_same_rows(found, OWNED)
+    assert plan.count("Join") == 1 and "Sort" not in plan
+
+
+def test_a_null_count_is_zero_and_only_an_absent_one_is_missing(spark):
+    views = frame(spark, [("A b", None), (None, 5), ("", 6)], schemas.VIEW_TOTALS)
+    edits = frame(spark, [("C", None), ("C", 2), (None, 1)], schemas.EDIT_COUNTS)
+    texts = frame(spark, [*TEXTS, (6, "", "z")], schemas.TEXTS)
+    counts = page_features(texts, views, edits, fill=None).drop("title", "description")
+    assert_same_rows(counts, [(2, 0, None), (3, None, 2), (5, None, None), (6, None, None)])
