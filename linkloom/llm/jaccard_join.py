@@ -10,6 +10,8 @@ can hold a corpus, so the sets are first dealt into cells in a way that parts no
    family of near copies meets in a few cells, however many shingles it shares. Where that throws
    together shingles with quite different holders, as on templated pages, the cell is parted again.
 4. Cells are cut into tiles of bounded size, and each tile is joined by a tree of its own.
+5. A large cell that does not link up is parted by what else its pairs must share, see
+   :mod:`linkloom.llm.crowded_cells`.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import task_count, texts_of, total_bytes, unique_documents, without
 from linkloom.llm.count_tree import CountTree, Points, count_vectors, is_similar
+from linkloom.llm.crowded_cells import FEW_SLICES, MANY_SLICES, part_crowded
 from linkloom.llm.linkage import smallest_linked
 from linkloom.llm.pooling import BLOCK_BYTES, Tally, pool
 from linkloom.llm.ragged import Ragged
@@ -40,9 +43,6 @@ from linkloom.scratch import materialize, measure, release
 # However small a set is, it takes up this much of a tile, which bounds the pairs in the tile.
 _MIN_WEIGHT = 2048
 
-# Up to so many slices, joining each with each takes no more copies than trying to connect them.
-_FEW_SLICES = 3
-
 _PROFILES = """
     doc_id long, n_shingles long, n_shared long, digest binary, shared binary,
     leading array<long>, most_holders long
@@ -120,8 +120,8 @@ class _Join(NamedTuple):
         """
         two = "array(pmod(xxhash64(doc_id, 1), slices), pmod(xxhash64(doc_id, 2), slices))"
         chosen = f"explode(if(is_typical, sequence(0L, slices - 1), array_distinct({two}))) slice"
-        placed = self.members.where(f"slices > {_FEW_SLICES}").selectExpr("*", chosen)
-        small = self.members.where(f"slices <= {_FEW_SLICES}")
+        placed = self.members.where(f"slices > {FEW_SLICES}").selectExpr("*", chosen)
+        small = self.members.where(f"slices <= {FEW_SLICES}")
         settled = _meetings(small.selectExpr("*", "0 AS kind", "array(slices) AS shape"))
         return settled.union(_tiled(placed, "cell, slice", is_probe="true", is_indexed="true"))
 
@@ -158,7 +158,7 @@ def _prepared(texts: DataFrame, similarity: Similarity) -> Iterator[_Join]:
     unsliced = materialize(_cell_members(parts, similarity))
     sizes = unsliced.groupBy("cell").agg(_slice_count(similarity).alias("slices"))
     members = materialize(lookup(unsliced, sizes, "cell").withColumn("label", F.col("doc_id")))
-    is_sliced = F.expr(f"max(slices) > {_FEW_SLICES} AS is_sliced")
+    is_sliced = F.expr(f"max(slices) > {FEW_SLICES} AS is_sliced")
     needed = sized(members.groupBy("doc_id").agg(is_sliced))
     sets = materialize(linkable.join(needed, "doc_id").select("doc_id", "is_sliced", "shared"))
     release(profiles, parts, unsliced)
@@ -171,7 +171,7 @@ def _prepared(texts: DataFrame, similarity: Similarity) -> Iterator[_Join]:
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     with _prepared(texts, similarity) as join:
         roots = [_roots(join.links(join.first_tiles()))]
-        divided = join.members.where(f"slices > {_FEW_SLICES}")
+        divided = join.members.where(f"slices > {FEW_SLICES}")
         if not divided.isEmpty():
             remainder = join._replace(sets=join.sets.where("is_sliced"))
             roots += _roots_across_slices(remainder, _relabel(divided, roots[0]))
@@ -187,16 +187,23 @@ def _roots_across_slices(join: _Join, members: DataFrame) -> list[DataFrame]:
     In each cell, the members outside its largest group meet all others. The smaller set of a
     similar pair reaches its own size, so two sets that do not are never brought together.
     """
-    groups = members.groupBy("cell", "label").count()
-    largest = groups.groupBy("cell").agg(F.expr("max(struct(count, label)).label AS largest"))
-    marked, found = measure(lookup(members, largest, "cell"), strays="count_if(label <> largest)")
+    marked, found = measure(_with_largest(members), strays="sum(if(label <> largest, weight, 0))")
     if not found["strays"]:
         return []
+    percent, tile_shingles = join.similarity.percent, join.similarity.tile_shingles
+    if found["strays"] > MANY_SLICES * tile_shingles:
+        marked = materialize(_with_largest(part_crowded(marked, join.sets, percent, tile_shingles)))
     tiles = join.grid(marked, needs=["label <> largest", "reach >= n_shingles"])
     links, found = measure(join.links(tiles), size="count(*)")
     return [_roots(links)] if found["size"] else []
 
 
+def _with_largest(members: DataFrame) -> DataFrame:
+    groups = members.groupBy("cell", "label").count()
+    largest = groups.groupBy("cell").agg(F.expr("max(struct(count, label)).label AS largest"))
+    return lookup(members, largest, "cell")
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """For each linked ``label`` but the smallest of its group, that smallest one as ``root``."""
     stored = materialize(links.select("src", "dst"))

@@ -77,7 +77,9 @@ def templated(count: int) -> tuple[list[str], dict[int, int]]:
     return texts, brute_force.smallest_reached(range(count), links)
 
 
-@pytest.mark.parametrize(("count", "per_slice", "copies"), [(8000, 256, 16), (1500, 16, 64)])
+@pytest.mark.parametrize(
+    ("count", "per_slice", "copies"), [(8000, 256, 16), (1500, 16, 64), (3000, 16, 48)]
+)
 def test_templated_pages_lose_no_link_and_go_to_few_tiles(spark, sizes, count, per_slice, copies):
     texts, expected = templated(count)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
