@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -147,6 +148,42 @@ def test_suggestions_are_the_best_of_all_pairs_with_a_reason(spark, monkeypatch,
     assert_same_rows(suggested.select("page_id", "place", "target_id"), expected)
 
 
+def test_equal_examples_reach_the_link_model_as_one_counted_row(spark, monkeypatch):
+    pages, seen = range(300), []
+    edges = {(src, dst) for src in pages for dst in (src % 20, src % 3) if src != dst}
+    degrees, votes = Counter(src for src, _ in edges), Counter(dst for _, dst in edges)
+    expected = Counter()
+    for src, dst in permutations(pages, 2):
+        label, reasons = int((src, dst) in edges), ((src, dst) == (0, 299), (dst, src) in edges)
+        if any(reasons) or votes[dst] - label > 1:
+            logs = np.log([1 + degrees[src] - label, 1 + votes[dst] - label])
+            expected[label, *reasons, (votes[dst] - label) / 299, *logs] += 1
+
+    def record(examples, _):
+        seen.extend(rows_of(examples))
+        return LinearModel({"peer_share": 1.0})
+
+    monkeypatch.setattr(missing_links, "_train", record)
+    missing_links.suggest_links(club(spark, 300), frame(spark, edges, schemas.EDGES))
+    assert len(seen) < expected.total() / 50
+    assert_same_rows(seen, [(*example, copies) for example, copies in expected.items()])
+
+
+def test_weighted_examples_give_the_model_of_their_copies(spark, monkeypatch):
+    rows = [(0, 0.0, 9000), (1, 0.0, 3), (0, 0.5, 2), (1, 0.5, 40), (1, 1.0, 10)]
+    examples = frame(spark, rows, "label int, peer_share double, copies bigint").coalesce(1)
+    copied = missing_links._train(examples, ["peer_share"])
+    monkeypatch.setattr(missing_links, "_MIN_EXAMPLES_TO_WEIGH", 0)
+    weighted = missing_links._train(examples, ["peer_share"])
+    assert weighted.weights == pytest.approx(copied.weights, rel=1e-3)
+
+
+def test_runs_that_are_no_title_are_dropped_before_the_join(spark):
+    runs = spark.range(100_000).selectExpr("id", "xxhash64(id) AS run")
+    likely = missing_links._likely_titles(runs, runs.where("id < 1000"), 1000)
+    assert likely.where("id < 1000").count() == 1000 and likely.count() < 1200
+
+
 def test_no_probability_is_claimed_when_nothing_could_be_learned(spark):
     suggested = missing_links.suggest_links(club(spark, 3), frame(spark, [], schemas.EDGES))
     assert rows_of(suggested.select("page_id", "target_id", "probability")) == [(0, 2, None)]
