@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import Direction, Graph, simple
+from linkloom.graph.messaging import Direction, Graph, simple, starting_at
 from linkloom.operators.joins import lookup
 from linkloom.operators.sketches import distinct_estimate
 from linkloom.scratch import checkpoint, materialize
 from linkloom.session import settings
 
 _HOPS_PER_LAYOUT = 16
-# Messages come sorted by receiver, so a task can merge them holding one sketch at a time.
-_MERGE_IN_ORDER = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+# A task merges into at most this many bytes of sketches before it turns to sorting its messages.
+_MAX_OPEN_SKETCH_BYTES = 256 * 1024 * 1024
 
 
 def click_depth(pages: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -43,18 +43,24 @@ def estimated_reach(
     Every page holds a HyperLogLog sketch of what it reaches and merges in those of its targets once
     per click (Boldi, Rosa and Vigna, 2011). The work is linear in the edges and no pair of pages
     is ever listed. The standard error is ``1.04 / sqrt(2 ** precision)``, 2.3% by default. All
-    edges must end at one of ``pages``.
+    edges must end at one of ``pages``. Pages that link to each other are merged in the same task,
+    which gets each sketch once however many of them need it.
     """
     if clicks < 1:
         raise ValueError("clicks must be at least 1")
     # A link from every page to itself keeps what it reached with fewer clicks in its sketch.
-    looped = simple(edges).union(pages.selectExpr("page_id", "page_id"))
-    graph = Graph(looped, message_cost=20, by_receiver=True)
-    with graph, settings(graph.session, _MERGE_IN_ORDER):
-        first = F.expr(f"hll_sketch_agg(dst, {int(precision)}) AS sketch")
-        sketches = graph.adopt(graph.edges).groupBy(F.expr("src AS page_id")).agg(first)
-        for _ in range(clicks - 1):
-            messages = graph.send(sketches, Direction.AGAINST)
+    looped = simple(starting_at(edges, pages)).union(pages.selectExpr("page_id", "page_id"))
+    sketch_bytes = 2 ** int(precision)
+    # Tasks are small enough to hold a sketch for every edge, should no two pages share a target.
+    graph = Graph(looped, message_cost=max(8, sketch_bytes // 32), by_receiver=True)
+    most_open = str(_MAX_OPEN_SKETCH_BYTES // max(sketch_bytes, 1024))
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": most_open}
+    with graph, settings(graph.session, in_memory):
+        first = F.expr(f"hll_sketch_agg(sender, {int(precision)}) AS sketch")
+        sketches = graph.paths(Direction.AGAINST).groupBy("page_id").agg(first)
+        for done in range(1, clicks):
+            # After one click a sketch is still a short list of hashes, which would not shrink.
+            messages = graph.send(sketches, Direction.AGAINST, ["sketch"] if done > 1 else [])
             sketches = messages.groupBy("page_id").agg(F.expr("hll_union_agg(sketch) AS sketch"))
         sizes = materialize(sketches.select("page_id", distinct_estimate("sketch").alias("reach")))
     return pages.select("page_id").join(graph.hand_back(sizes), "page_id")

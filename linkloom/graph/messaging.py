@@ -1,6 +1,7 @@
 """The join that every iterative algorithm repeats: values of pages, sent along the edges."""
 
 import math
+from collections.abc import Sequence
 from contextlib import ExitStack
 from enum import Enum
 from typing import NamedTuple, Self
@@ -8,13 +9,18 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.compression import pack, unpack
 from linkloom.operators.joins import lookup
-from linkloom.scratch import cached, checkpoint, measure
+from linkloom.scratch import cached, checkpoint, materialize, measure, release
 from linkloom.session import bound_to, child_session
 
 # Below the first figure a task costs more to start than to run. The second bounds a task's work.
 MIN_EDGES_PER_TASK = 60_000
 MAX_EDGES_PER_TASK = 8_000_000
+# Homes are dealt to the tasks by hash, which takes several each to come out even.
+_HOMES_PER_TASK = 16
+# A page has about this many founders of neighbourhoods among its neighbours.
+_FOUNDERS_IN_SIGHT = 4
 
 
 class Direction(Enum):
@@ -29,6 +35,7 @@ class _Layout(NamedTuple):
     edges: DataFrame
     senders: DataFrame
     hubs: DataFrame | None
+    routes: DataFrame | None = None
 
 
 class Graph:
@@ -54,18 +61,15 @@ class Graph:
         """``message_cost`` is how many times the work of a single number one edge causes.
 
         ``is_stored`` says that the edges are a Parquet table and need not be written again.
-        ``by_receiver`` makes each task yield the messages to one page in a row.
+        ``by_receiver`` is for large values. The edges then lie at the home of their receiver (see
+        :meth:`homes`), and a step shuffles a value once per home that needs it, not once per edge.
         """
-        self._order = "page_id" if by_receiver else "sender"
         if is_stored:
             self.edges, self.size = edges, edges.count()
         else:
             self.edges, counted = measure(edges.select("src", "dst"), size="count(*)")
             self.size = counted["size"]
-        work = self.size * message_cost
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        busy_cores = max(1, min(cores, math.ceil(work / MIN_EDGES_PER_TASK)))
-        self.partitions = max(busy_cores, math.ceil(work / MAX_EDGES_PER_TASK))
+        self.partitions = self.tasks_for(message_cost)
         self._layouts: dict[Direction, _Layout] = {}
         self._cleanup = ExitStack()
         loop_settings = {
@@ -82,6 +86,10 @@ class Graph:
             # With a class loader of its own, each loop would compile the same code again.
             "spark.sql.artifact.isolation.enabled": "false",
         }
+        self._uses_homes = by_receiver and self.size > MIN_EDGES_PER_TASK
+        if self._uses_homes:
+            # Rows that are partitioned by home need no shuffle to be joined by home and sender.
+            loop_settings["spark.sql.requireAllClusterKeysForCoPartition"] = "false"
         self.session = child_session(edges.sparkSession, loop_settings)
 
     def __enter__(self) -> Self:
@@ -90,6 +98,13 @@ class Graph:
     def __exit__(self, *_) -> None:
         self._cleanup.close()
 
+    def tasks_for(self, message_cost: int) -> int:
+        """How many tasks to share a step over in which each edge causes this much work."""
+        work = self.size * message_cost
+        cores = self.edges.sparkSession.sparkContext.defaultParallelism
+        busy_cores = max(1, min(cores, math.ceil(work / MIN_EDGES_PER_TASK)))
+        return max(busy_cores, math.ceil(work / MAX_EDGES_PER_TASK))
+
     def adopt(self, frame: DataFrame) -> DataFrame:
         """A stored input as a frame of the loop's session."""
         return bound_to(self.session, frame)
@@ -106,14 +121,23 @@ class Graph:
         """``page_id`` and ``degree`` of every page with an edge to send on."""
         return self._layout(direction).senders
 
-    def send(self, state: DataFrame, direction: Direction = Direction.ALONG) -> DataFrame:
+    def paths(self, direction: Direction = Direction.ALONG) -> DataFrame:
+        """A message without a value for every edge: only ``sender`` and ``page_id``."""
+        return self._layout(direction).edges.select("sender", "page_id").where("sender IS NOT NULL")
+
+    def send(
+        self, state: DataFrame, direction: Direction = Direction.ALONG, packed: Sequence[str] = ()
+    ) -> DataFrame:
         """One message per edge whose sender has a row in ``state``, which is keyed by ``page_id``.
 
         A message has the ``sender``, the receiver as ``page_id`` and the other columns of the
-        sender's state. Sent both ways, it also says whether it travels along its edge.
+        sender's state. Sent both ways, it also says whether it travels along its edge. The binary
+        columns named in ``packed`` are compressed on their way from home to home.
         """
-        edges, _, hubs = self._layout(direction)
+        edges, _, hubs, routes = self._layout(direction)
         values = state.withColumnRenamed("page_id", "sender")
+        if routes is not None:
+            return _deliver(values, routes, edges, packed)
         if hubs is None:
             return edges.join(values.hint("shuffle_hash"), "sender")
         return edges.join(_copies(values, hubs, "sender"), ["sender", "slice"]).drop("slice")
@@ -122,7 +146,8 @@ class Graph:
         """Messages that travelled both ways, each with the ``state`` of its receiver.
 
         The messages to a page with very many neighbours are salted by the column ``spread_by``,
-        so that what is aggregated from them is combined in many tasks first.
+        so that what is aggregated from them is combined in many tasks first. A graph that is laid
+        out ``by_receiver`` does not salt them.
         """
         hubs = self._layout(Direction.BOTH).hubs
         if hubs is None:
@@ -133,11 +158,58 @@ class Graph:
         )
         return sliced.join(_copies(state, hubs, "page_id"), ["page_id", "slice"]).drop("slice")
 
+    def homes(self, tasks: int) -> DataFrame:
+        """``page_id``, ``degree`` and a ``home`` that a page shares with many of its neighbours.
+
+        Some pages, sparsely linked ones first, found a neighbourhood. Each page joins that of a
+        neighbour, and then moves to the commonest around it. Neighbourhoods that are too large for
+        one of ``tasks`` are divided. Homes only decide where work is done, never its result.
+        """
+        pages = self.senders(Direction.BOTH)
+        drawn = pages.selectExpr("page_id", "float(degree * abs(hash(page_id) / 2.1E9)) AS lot")
+        calls = self.send(drawn.where(f"lot < {_FOUNDERS_IN_SIGHT}"), Direction.BOTH)
+        joined = calls.groupBy("page_id").agg(F.expr("min_by(sender, lot) AS founder"))
+        votes = self.send(joined, Direction.BOTH).groupBy("page_id", "founder").count()
+        commonest = F.expr("max_by(founder, count + hash(founder) / 1E10) AS founder")
+        chosen = attach(pages, votes.groupBy("page_id").agg(commonest))
+        placed, _ = checkpoint(chosen.withColumn("founder", F.expr("nvl(founder, page_id)")))
+        # Only a few rows per task can have several pieces.
+        pieces = F.expr(f"ceil(sum(degree) / {self._home_size(tasks)}) AS pieces")
+        crowded = placed.groupBy("founder").agg(pieces).where("pieces > 1")
+        piece = "pmod(xxhash64(page_id), nvl(pieces, 1))"
+        home = f"pmod(hash(founder, {piece}), {_HOMES_PER_TASK * tasks}) AS home"
+        divided = placed.join(F.broadcast(crowded), "founder", "left")
+        return divided.selectExpr("page_id", "degree", home)
+
+    def _home_size(self, tasks: int) -> int:
+        """The link ends that a neighbourhood may have: a quarter of a task's."""
+        return max(MIN_EDGES_PER_TASK, 2 * self.size // tasks) // 4
+
     def _layout(self, direction: Direction) -> _Layout:
         if direction not in self._layouts:
-            self._layouts[direction] = self._lay_out(direction)
+            lay_out = self._lay_out_at_homes if self._uses_homes else self._lay_out
+            self._layouts[direction] = lay_out(direction)
         return self._layouts[direction]
 
+    def _lay_out_at_homes(self, direction: Direction) -> _Layout:
+        """The edges to a hub lie at their senders' homes, where they are combined first."""
+        with Graph(self.edges, message_cost=8, is_stored=True) as plain:
+            homes, size = plain.homes(self.partitions), plain._home_size(self.partitions)
+            hubs = F.broadcast(plain.senders(Direction.BOTH).where(f"degree > {size}"))
+            to_hubs = plain.send(homes, Direction.BOTH).join(hubs, "page_id", "left_semi")
+            to_others = plain.send(homes.where(f"degree <= {size}"), Direction.BOTH).selectExpr(
+                "home", "page_id AS sender", "sender AS page_id", "NOT is_along AS is_along"
+            )
+            placed = to_others.union(to_hubs.select(to_others.columns))
+            if direction is not Direction.BOTH:
+                placed = placed.where(f"is_along = {direction is Direction.ALONG}").drop("is_along")
+            stored = materialize(placed)
+        self._cleanup.callback(release, stored)
+        edges = self.hold(self.adopt(stored).repartition("home"))
+        routes, _ = checkpoint(edges.groupBy("home", "sender").count().repartition("sender"))
+        senders = routes.groupBy(F.expr("sender AS page_id")).agg(F.expr("sum(count) AS degree"))
+        return _Layout(edges, senders, None, routes.drop("count"))
+
     def _lay_out(self, direction: Direction) -> _Layout:
         edges = self.adopt(self.edges.selectExpr(*direction.value, "_metadata.row_index position"))
         degrees = edges.groupBy(F.expr("sender AS page_id")).agg(F.expr("count(*) AS degree"))
@@ -152,7 +224,23 @@ class Graph:
             sliced = edges.join(hubs, "sender", "left")
             edges = sliced.selectExpr("*", "pmod(xxhash64(position), nvl(slices, 1)) AS slice")
         arranged = edges.drop("position", "slices").repartition(*keys)
-        return _Layout(self.hold(arranged.sortWithinPartitions(self._order)), senders, hubs)
+        return _Layout(self.hold(arranged.sortWithinPartitions("sender")), senders, hubs)
+
+
+def _deliver(
+    values: DataFrame, routes: DataFrame, edges: DataFrame, packed: Sequence[str]
+) -> DataFrame:
+    """Copy each sender's values to the homes on its ``routes``, and there to each of its edges."""
+    keys = ["home", "sender"]
+    parcels = values.withColumns({name: pack(name) for name in packed}).hint("shuffle_hash")
+    copies = routes.join(parcels, "sender").repartition("home").hint("shuffle_hash")
+    if not packed:
+        return edges.join(copies, keys).drop("home")
+    # Spark would shuffle unpacked values again for a join, so their receivers are joined first.
+    receivers = F.collect_list(F.struct(*edges.drop(*keys).columns)).alias("receivers")
+    addressed = edges.groupBy(keys).agg(receivers).join(copies, keys)
+    opened = addressed.withColumns({name: unpack(name) for name in packed})
+    return opened.selectExpr(*values.columns, "inline(receivers)")
 
 
 def _copies(values: DataFrame, hubs: DataFrame, key: str) -> DataFrame:

@@ -94,6 +94,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a frame and count the rows that all its shuffles write."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        below = sum(written(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> list:
     steady = (round(value, 6) if isinstance(value, float) else value for value in row)
     return [(value is not None, value) for value in steady]
