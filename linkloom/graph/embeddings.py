@@ -20,14 +20,19 @@ def link_embeddings(
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
     looped = simple(starting_at(edges, pages)).union(pages.selectExpr("page_id", "page_id"))
-    with Graph(looped, message_cost=2 + dimensions // 4) as graph:
-        start = [f"xxhash64({seed}, '{axis}', page_id) / 9.3E18 AS {axis}" for axis in axes]
-        vectors = graph.senders(Direction.BOTH).selectExpr("*", *start)
+    # Tasks are small enough to hold a vector for every edge, should no two pages share a neighbour.
+    with Graph(looped, message_cost=4 + dimensions // 2, by_receiver=True) as graph:
+        start = [f"xxhash64({seed}, '{axis}', sender) / 9.3E18 AS {axis}" for axis in axes]
+        starters = graph.senders(Direction.BOTH).withColumn("sender", F.col("page_id"))
+        vectors = starters.selectExpr("page_id", "degree", *start)
+        # A start vector follows from the id, so the receiver works it out and none is shuffled.
+        messages = graph.paths(Direction.BOTH).selectExpr("page_id", *start)
         totals = [F.count("*").alias("degree"), *(F.sum(axis).alias(axis) for axis in axes)]
         means = [f"{axis} / degree AS {axis}" for axis in axes]
         for _ in range(hops):
-            sums = graph.send(vectors, Direction.BOTH).groupBy("page_id").agg(*totals)
+            sums = messages.groupBy("page_id").agg(*totals)
             vectors = sums.selectExpr("page_id", "degree", *means)
+            messages = graph.send(vectors, Direction.BOTH)
         common = {axis: f"nvl(sum({axis} * degree) / sum(degree), 0)" for axis in axes}
         vectors, centre = measure(vectors, **common)
     centred = F.array([F.col(axis) - centre[axis] for axis in axes])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from linkloom.graph import distances, messaging
+from linkloom.graph import distances, embeddings, messaging
 from tests.support import assert_same_rows, rows_of, shuffled_rows
 from tests.test_graph import graph
 
@@ -44,3 +44,14 @@ def test_reach_sends_a_sketch_once_per_home_and_stays_the_same(spark, monkeypatc
     shuffled = shuffles_before(monkeypatch, distances, "materialize")
     assert_same_rows(distances.estimated_reach(*tables), plain)
     assert 0 < sum(shuffled) < len(topics) / 2
+
+
+def test_embeddings_send_a_vector_once_per_home_and_stay_the_same(spark, monkeypatch, topics):
+    tables = graph(spark, topics, [999])
+    plain = rows_of(embeddings.link_embeddings(*tables, dimensions=8))
+    as_if_large(monkeypatch, 4000)
+    assert_same_rows(embeddings.link_embeddings(*tables, dimensions=8), plain)
+    monkeypatch.setattr(messaging, "MIN_EDGES_PER_TASK", 5000)
+    shuffled = shuffles_before(monkeypatch, embeddings, "measure")
+    assert_same_rows(embeddings.link_embeddings(*tables, dimensions=8), plain)
+    assert 0 < sum(shuffled) < len(topics) / 2
