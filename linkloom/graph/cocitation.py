@@ -10,17 +10,24 @@ ways that miss none who could clear the bar:
 * The very largest sources, the hubs, are a bit mask on each article. Partners with only hubs in
   common differ only in mask and number of linkers. Within a mask, the few with the fewest linkers
   beat all the others, so only those few are compared.
+
+The pairs of the short lists are far more than the links, so they are not shuffled either. A list
+goes to the few homes of its targets, where each article's partners are counted and the best kept.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph.messaging import simple
+from linkloom.graph import partner_counts
+from linkloom.graph.messaging import Graph, simple
 from linkloom.operators.joins import lookup
 from linkloom.operators.ordering import top_per_group, top_rows
 from linkloom.scratch import materialize, measure, release
+from linkloom.workers import ship_package
 
 MAX_HUBS = 62
+# An article with more linkers has no home, since all their lists would meet in one task.
+MAX_LINKERS_AT_HOME = 5_000
 
 _SIMILARITY = "shared / (both_linkers - shared)"
 _PARTNER = ["page_id", "related_id", "both_linkers"]
@@ -28,6 +35,8 @@ _PARTNER = ["page_id", "related_id", "both_linkers"]
 _SIGNATURE = [f"signature_{word}" for word in range(4)]
 # The blocks of a long list only serve to set bars, so they are this much smaller than a short list.
 _BLOCK_DIVISOR = 4
+# About how many pairs one link is part of, by which the tasks are sized.
+_PAIRS_PER_LINK = 64
 
 
 def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFrame:
@@ -37,7 +46,10 @@ def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFram
     are long lists, and the ``MAX_HUBS`` longest are hubs. Neither setting changes the result.
     """
     links, found = _described_links(edges, block)
-    partners = _within_blocks(links.where("hub IS NULL"), k, block)
+    listed = links.where("hub IS NULL")
+    partners = _at_homes(listed, k, block, found["tasks"])
+    if found["homeless"]:
+        partners = partners.union(_within_blocks(listed.where("home IS NULL"), k, block))
     if found["long"]:
         partners = _through_long_lists(links.where("size IS NOT NULL"), partners, k, block)
     if found["hubs"]:
@@ -51,9 +63,12 @@ def related_articles(edges: DataFrame, k: int = 5, block: int = 256) -> DataFram
 def _described_links(edges: DataFrame, block: int) -> tuple[DataFrame, dict]:
     """The links with what is known of their target, and their source's ``hub`` bit or ``size``.
 
-    Only long lists that are not hubs have a size.
+    Only long lists that are not hubs have a size. Homes are made for so many ``tasks``.
     """
     links = materialize(simple(edges))
+    with Graph(links, message_cost=8, is_stored=True) as graph:
+        tasks = graph.tasks_for(_PAIRS_PER_LINK)
+        homes = materialize(graph.homes(tasks).selectExpr("page_id AS dst", "home"))
     long_lists = materialize(links.groupBy("src").count().where(f"count > {block}"))
     hubs = top_rows(long_lists, MAX_HUBS, "count", "src").drop("count")
     sources = long_lists.join(F.broadcast(hubs), "src", "left").selectExpr(
@@ -70,9 +85,16 @@ def _described_links(edges: DataFrame, block: int) -> tuple[DataFrame, dict]:
             for n, name in enumerate(_SIGNATURE)
         ),
     )
-    described = measure(lookup(marked, targets, "dst"), hubs="count(hub)", long="count(size)")
-    release(links, long_lists)
-    return described
+    home = F.expr(f"if(linkers <= {MAX_LINKERS_AT_HOME}, home, NULL)")
+    housed = targets.join(graph.hand_back(homes), "dst").withColumn("home", home)
+    described, found = measure(
+        lookup(marked, housed, "dst"),
+        hubs="count(hub)",
+        long="count(size)",
+        homeless="count_if(home IS NULL)",
+    )
+    release(links, long_lists, homes)
+    return described, found | {"tasks": tasks}
 
 
 def _best(partners: DataFrame, k: int) -> DataFrame:
@@ -84,6 +106,40 @@ def _bars(partners: DataFrame, k: int) -> DataFrame:
     return _best(partners, k).where(f"place = {k}").selectExpr("page_id", f"{_SIMILARITY} AS bar")
 
 
+def _part(block: int) -> Column:
+    """The ``part`` of its list that a link lies in. A short list has only one."""
+    blocks = f"shiftleft(1L, int(ceil(log2(size * {_BLOCK_DIVISOR} / {block}))))"
+    return F.expr(f"pmod(xxhash64(dst), nvl({blocks}, 1)) AS part")
+
+
+def _at_homes(links: DataFrame, k: int, block: int, tasks: int) -> DataFrame:
+    """Of the pairs of :func:`_within_blocks`, those with a home that may be among the best.
+
+    An article without a home is offered the best partners that each home has for it.
+    """
+    ship_package(links.sparkSession)
+    marks = ["mask", "n_long", *_SIGNATURE]
+    marked = f"if(mask <> 0 OR n_long > 0, array(dst, {', '.join(marks)}), array()) AS marks"
+    targets = F.expr(f"collect_list(struct(bigint(dst) AS dst, linkers, home, {marked})) targets")
+    parted = links.select("*", _part(block)).repartition(tasks, "src", "part")
+    lists = parted.groupBy("src", "size", "part").agg(targets).where("size(targets) > 1")
+    packed = lists.selectExpr(
+        "targets.home AS homes",
+        "size IS NULL AS is_short",
+        "targets.dst AS ids",
+        "targets.linkers AS linkers",
+        "flatten(targets.marks) AS marks",
+        "filter(targets, target -> target.home IS NULL).dst AS homeless",
+    )
+    copies = packed.selectExpr("*", "explode(array_distinct(array_compact(homes))) AS home")
+    asked = copies.selectExpr("*", "filter(ids, (id, at) -> homes[at] = home) AS askers")
+    schema = ", ".join(f"{name} bigint" for name in partner_counts.COLUMNS)
+    groups = asked.drop("homes").repartition(tasks, "home").groupBy("home")
+    met = groups.applyInArrow(lambda own: partner_counts.best_partners(own, k, len(marks)), schema)
+    id_type = links.schema["dst"].dataType
+    return met.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "related_id")})
+
+
 def _within_blocks(links: DataFrame, k: int, block: int) -> DataFrame:
     """The pairs that meet in a short list or in a block of a long one, in both directions.
 
@@ -92,12 +148,10 @@ def _within_blocks(links: DataFrame, k: int, block: int) -> DataFrame:
     long list meets in all shorter ones. Of the partners that share nothing but one source, only
     those with the fewest linkers can be among the best, so the others are dropped at once.
     """
-    blocks = f"shiftleft(1L, int(ceil(log2(size * {_BLOCK_DIVISOR} / {block}))))"
-    part = F.expr(f"pmod(xxhash64(dst), nvl({blocks}, 1)) AS part")
     target = f"struct(linkers, dst, mask, n_long, {', '.join(_SIGNATURE)})"
     targets = F.expr(f"sort_array(collect_list({target})) AS targets")
     pairs = (
-        _spread(links.groupBy("src", "size", part).agg(targets), "src", "part")
+        _spread(links.groupBy("src", "size", _part(block)).agg(targets), "src", "part")
         .selectExpr("size", "targets", "posexplode(targets) AS (position, a)")
         .selectExpr("size", "a", "posexplode(slice(targets, 1, position)) AS (ahead, b)")
     )

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from linkloom.graph import distances, embeddings, messaging
+from linkloom.graph import cocitation, distances, embeddings, messaging
 from tests.support import assert_same_rows, rows_of, shuffled_rows
-from tests.test_graph import graph
+from tests.test_graph import graph, related_by_brute_force
 
 
 @pytest.fixture
@@ -55,3 +55,20 @@ def test_embeddings_send_a_vector_once_per_home_and_stay_the_same(spark, monkeyp
     shuffled = shuffles_before(monkeypatch, embeddings, "measure")
     assert_same_rows(embeddings.link_embeddings(*tables, dimensions=8), plain)
     assert 0 < sum(shuffled) < len(topics) / 2
+
+
+def test_related_articles_shuffle_lists_and_not_their_pairs(spark):
+    sample = random.Random(9).sample
+    edges = [(-1 - src, dst) for src in range(100) for dst in sample(range(500), 60)]
+    found = cocitation.related_articles(graph(spark, edges)[1])
+    assert 0 < shuffled_rows(found) < 4 * len(edges)
+    assert_same_rows(found, related_by_brute_force(edges, 5))
+
+
+def test_articles_with_too_many_linkers_for_a_home_get_their_partners(spark, monkeypatch, topics):
+    monkeypatch.setattr(cocitation, "MAX_LINKERS_AT_HOME", 20)
+    monkeypatch.setattr(cocitation, "MAX_HUBS", 2)
+    sample = random.Random(9).sample
+    edges = topics + [(-n, dst) for n in range(30, 90, 10) for dst in sample(range(400), n)]
+    found = cocitation.related_articles(graph(spark, edges)[1], k=3, block=24)
+    assert_same_rows(found, related_by_brute_force(edges, 3))
