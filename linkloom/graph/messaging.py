@@ -148,15 +148,17 @@ class Graph:
         The messages to a page with very many neighbours are salted by the column ``spread_by``,
         so that what is aggregated from them is combined in many tasks first. A graph that is laid
         out ``by_receiver`` does not salt them.
+
+        The salt is added as ``slice``. Grouping by it and ``page_id`` takes no further shuffle.
         """
         hubs = self._layout(Direction.BOTH).hubs
         if hubs is None:
-            return attach(messages, state, "inner")
+            return attach(messages, state, "inner").withColumn("slice", F.lit(0))
         hubs = hubs.withColumnRenamed("sender", "page_id")
         sliced = messages.join(hubs, "page_id", "left").selectExpr(
             *messages.columns, f"pmod(xxhash64({spread_by}), nvl(slices, 1)) AS slice"
         )
-        return sliced.join(_copies(state, hubs, "page_id"), ["page_id", "slice"]).drop("slice")
+        return sliced.join(_copies(state, hubs, "page_id"), ["page_id", "slice"])
 
     def homes(self, tasks: int) -> DataFrame:
         """``page_id``, ``degree`` and a ``home`` that a page shares with many of its neighbours.

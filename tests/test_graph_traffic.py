@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from linkloom.graph import cocitation, distances, embeddings, messaging
+from linkloom.graph import cocitation, communities, distances, embeddings, messaging
 from tests.support import assert_same_rows, rows_of, shuffled_rows
 from tests.test_graph import graph, related_by_brute_force
 
@@ -72,3 +72,19 @@ def test_articles_with_too_many_linkers_for_a_home_get_their_partners(spark, mon
     edges = topics + [(-n, dst) for n in range(30, 90, 10) for dst in sample(range(400), n)]
     found = cocitation.related_articles(graph(spark, edges)[1], k=3, block=24)
     assert_same_rows(found, related_by_brute_force(edges, 3))
+
+
+def test_late_passes_skip_settled_pages_and_find_the_same_communities(spark, monkeypatch, topics):
+    tables = graph(spark, topics + [(400, 3), (400, 30), (401, 400), (402, 401), (402, 60)])
+    plain = rows_of(communities.communities(*tables))
+    sent, send = [], messaging.Graph.send
+
+    def counting(*arguments):
+        messages = send(*arguments)
+        sent.append(messages.count())
+        return messages
+
+    monkeypatch.setattr(messaging.Graph, "send", counting)
+    monkeypatch.setattr(communities, "_MIN_MESSAGES_SAVED", -(10**9), raising=False)
+    assert_same_rows(communities.communities(*tables), plain)
+    assert sent[-1] < len(topics) / 5
